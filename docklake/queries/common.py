@@ -1,0 +1,168 @@
+"""Steps that many of the ready-made queries start with, in Spark and as SQL common table expressions."""
+
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docklake.jobs.ingest import adopt
+from docklake.operators.asof import Ticks
+from docklake.plans import staging
+from docklake.plans.districts import station_districts
+from docklake.plans.status import hourly_status
+from docklake.plans.walking import on_the_map
+from docklake.sources.datasets import DISTRICTS, FILE_REGISTRY, LANDING_FILES, SNAPSHOTS
+from docklake.sources.landing import LandingFolder
+from docklake.sources.storage import scratch_folder
+from docklake.sources.warehouse import Warehouse
+
+
+def warehouse_on(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse whose raw rows are the folder's snapshots."""
+    return Warehouse.scratch(spark, history=SNAPSHOTS.read(spark, data_dir))
+
+
+def warehouse_with_registry(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse that has also taken over the folder's file registry."""
+    return adopt(warehouse_on(spark, data_dir), FILE_REGISTRY.read(spark, data_dir))
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> LandingFolder:
+    """A new landing folder with the files whose bytes the folder's ``landing_files`` table holds."""
+    return LandingFolder(spark, scratch_folder(spark, "landing")).deliver(LANDING_FILES.read(spark, data_dir))
+
+
+def replay(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Iterator[tuple[Warehouse, datetime]]:
+    """One new warehouse as each run found it: with the rows loaded by then, and for the last run with all."""
+    final = warehouse_on(spark, data_dir)
+    for run_time in run_times[:-1]:
+        yield Warehouse(spark, final.root, final.history.where(F.col("ingest_time") <= F.lit(run_time))), run_time
+    yield final, run_times[-1]
+
+
+def run_number(stamp: str, run_times: Sequence[datetime]) -> Column:
+    """Which of the runs, from 1, left this time stamp."""
+    return F.array_position(F.lit(list(run_times)), F.col(stamp)).cast("int")
+
+
+def staged_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.district_info(DISTRICTS.read(spark, data_dir))
+
+
+def located_stations(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
+    """The accepted stations that lie in a district. Their names are read only if ``named``."""
+    stations = staging.station_info(SNAPSHOTS.read(spark, data_dir), labels=["station_name"] if named else [])
+    return station_districts(stations, staged_districts(spark, data_dir))
+
+
+def located_grid(spark: SparkSession, data_dir: str, ticks: Ticks, named: bool = False) -> DataFrame:
+    """The hourly status of the located stations."""
+    readings = staging.status_readings(SNAPSHOTS.read(spark, data_dir))
+    return hourly_status(located_stations(spark, data_dir, named), readings, ticks)
+
+
+def mapped_grid(spark: SparkSession, data_dir: str, ticks: Ticks) -> DataFrame:
+    """The hourly status of the accepted stations that have a position, in a district or not."""
+    snapshots = SNAPSHOTS.read(spark, data_dir)
+    stations = on_the_map(staging.station_info(snapshots, labels=[]))
+    return hourly_status(stations, staging.status_readings(snapshots), ticks)
+
+
+def sql_time(moment: datetime) -> str:
+    return f"TIMESTAMPTZ '{moment.isoformat()}'"
+
+
+def sql_runs(run_times: Sequence[datetime]) -> str:
+    """``runs``: when each ran and up to which load it saw; ``first_accepted``: the run that added a code."""
+    seen = [*map(sql_time, run_times[:-1]), "TIMESTAMPTZ 'infinity'"]
+    values = ", ".join(f"({n + 1}, {sql_time(moment)}, {seen[n]})" for n, moment in enumerate(run_times))
+    return f"""
+    runs(run, run_time, seen_until) AS (VALUES {values}),
+    verdicts AS (
+        SELECT run, stationcode AS station_code FROM runs JOIN station_snapshots ON ingest_time <= seen_until
+        WHERE stationcode IS NOT NULL AND {SQL_IN_CITY} GROUP BY ALL HAVING {SQL_NO_OLD_REPORT}),
+    first_accepted AS (SELECT station_code, min(run) AS added_in_run FROM verdicts GROUP BY ALL)"""
+
+
+def sql_containing(points: str) -> str:
+    """``containing``: every distinct position of ``points`` with each district that strictly contains it."""
+    return f"""
+    edges AS (
+        SELECT c_ar, ring[i].x AS x1, ring[i].y AS y1, ring[i + 1].x AS x2, ring[i + 1].y AS y2
+        FROM (SELECT c_ar, ring, unnest(range(1, len(ring))) AS i
+              FROM (SELECT c_ar, unnest(geom) AS ring FROM districts))),
+    containing AS (
+        SELECT lon, lat, c_ar
+        FROM (SELECT DISTINCT lon, lat FROM {points}) JOIN edges ON lat BETWEEN least(y1, y2) AND greatest(y1, y2)
+        GROUP BY ALL
+        HAVING count(*) FILTER ((y1 > lat) != (y2 > lat) AND lon < x1 + (lat - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1
+           AND NOT bool_or((x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1)
+                           AND lon BETWEEN least(x1, x2) AND greatest(x1, x2))),
+    lowest_containing AS (SELECT lon, lat, min(c_ar) AS arrondissement_id FROM containing GROUP BY ALL)"""
+
+
+def sql_ticks(ticks: Ticks) -> str:
+    """``ticks``: one row per hour."""
+    series = f"generate_series({sql_time(ticks.first)}, {sql_time(ticks.last)}, INTERVAL 1 HOUR)"
+    return f"ticks AS (SELECT unnest({series}) AS normalized_time)"
+
+
+def sql_grid(stations: str, ticks: Ticks) -> str:
+    """``grid``: each of ``stations`` at each tick, with its last counts."""
+    return f"""{SQL_LOADS}, {sql_ticks(ticks)},
+    grid AS (
+        SELECT slots.*, numbikesavailable, numdocksavailable, update_time AS last_record_time
+        FROM (SELECT * FROM {stations}, ticks) slots
+        ASOF LEFT JOIN loads ON slots.station_code = loads.station_code AND normalized_time >= update_time)"""
+
+
+SQL_IN_CITY = "is_installed = 'OUI' AND nom_arrondissement_communes = 'Paris'"
+SQL_NO_OLD_REPORT = "min(duedate) > TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+
+SQL_ACCEPTED = f"""
+    accepted AS (
+        SELECT stationcode AS station_code FROM station_snapshots
+        WHERE stationcode IS NOT NULL AND {SQL_IN_CITY} GROUP BY ALL HAVING {SQL_NO_OLD_REPORT})"""
+
+SQL_LOADS = """
+    loads AS (
+        SELECT stationcode AS station_code, ingest_time AS update_time, numbikesavailable, numdocksavailable
+        FROM station_snapshots WHERE stationcode IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY stationcode, ingest_time
+            ORDER BY file_name DESC, numbikesavailable DESC NULLS LAST, numdocksavailable DESC NULLS LAST))"""
+
+SQL_LAST_POINT = """first(coordonnees_geo ORDER BY ingest_time DESC, coordonnees_geo.lon DESC, coordonnees_geo.lat DESC)
+                        FILTER (coordonnees_geo.lon IS NOT NULL AND coordonnees_geo.lat IS NOT NULL)"""
+
+SQL_STATIONS = f"""{SQL_ACCEPTED},
+    stations AS (
+        SELECT station_code, station_name, postal_code, point.lon, point.lat FROM (
+            SELECT station_code,
+                   first(name ORDER BY ingest_time DESC, name DESC) FILTER (name IS NOT NULL) AS station_name,
+                   first(code_insee_commune ORDER BY ingest_time DESC, code_insee_commune DESC)
+                       FILTER (code_insee_commune IS NOT NULL) AS postal_code,
+                   {SQL_LAST_POINT} AS point
+            FROM accepted JOIN station_snapshots ON stationcode = station_code GROUP BY station_code))"""
+
+SQL_ON_THE_MAP = f"""{SQL_STATIONS},
+    on_the_map AS (SELECT station_code, lon, lat FROM stations WHERE abs(lon) <= 180 AND abs(lat) <= 90)"""
+
+SQL_LOCATED = f"""{SQL_STATIONS}, {sql_containing("stations")},
+    located AS (
+        SELECT station_code, station_name, lon, lat, arrondissement_id, l_aroff AS arrondissement_name,
+               surface / 1e6 AS surface_km2
+        FROM stations JOIN lowest_containing USING (lon, lat) JOIN districts ON c_ar = arrondissement_id)"""
+
+SQL_STATUSES = """
+    statuses AS (
+        SELECT file_name, process_status, last_updated, error_message,
+               min(ingestion_timestamp) OVER (PARTITION BY file_name) AS registered_at
+        FROM file_registry
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY file_name
+            ORDER BY last_updated DESC, process_status != 'PROCESSED', process_status != 'PENDING',
+                     error_message DESC))"""
+
+SQL_OBJECTS = "objects AS (SELECT *, string_split(object_uri, '/')[-1] AS file_name FROM bucket_listing)"
