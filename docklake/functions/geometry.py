@@ -2,6 +2,8 @@
 
 A shape is an array of closed rings of ``struct<x, y>``. Each outer ring runs counter-clockwise and is
 followed by its holes, which run clockwise. Signed areas therefore add pieces and subtract holes.
+
+The functions take column names.
 """
 
 from pyspark.sql import Column
@@ -13,103 +15,77 @@ EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
 
 
-def on_globe(lon: Column, lat: Column) -> Column:
+def on_globe(lon: str, lat: str) -> Column:
     """Whether the coordinates are in range; false for NaN and null for a missing one."""
-    return lon.between(-180, 180) & lat.between(-90, 90)
+    return F.expr(f"abs({lon}) <= 180 AND abs({lat}) <= 90")
 
 
-def is_placeholder(lon: Column, lat: Column) -> Column:
+def is_placeholder(lon: str, lat: str) -> Column:
     """Whether this is (0, 0), which feeds send for a position they don't know."""
-    return (lon == 0) & (lat == 0)
+    return F.expr(f"{lon} = 0 AND {lat} = 0")
 
 
-def map_location(lon: Column, lat: Column) -> Column:
+def map_location(lon: str, lat: str) -> Column:
     """The point as ``lat,lon``, the form that dashboard maps take; null if a coordinate is."""
     return F.concat(decimal_text(lat), F.lit(","), decimal_text(lon))
 
 
-def _ring_edges(ring: Column) -> Column:
-    count = F.greatest(F.size(ring) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(ring, 1, count),
-        F.slice(ring, 2, count),
-        lambda a, b: F.struct(a.x.alias("x1"), a.y.alias("y1"), b.x.alias("x2"), b.y.alias("y2")),
-    )
+def _edges(rings: str) -> str:
+    edge = "named_struct('x1', ring[i].x, 'y1', ring[i].y, 'x2', vertex.x, 'y2', vertex.y)"
+    return f"flatten(transform({rings}, ring -> transform(slice(ring, 2, size(ring)), (vertex, i) -> {edge})))"
 
 
-def edges(rings: Column | str) -> Column:
+def edges(rings: str) -> Column:
     """All edges of a shape, as an array of ``struct<x1, y1, x2, y2>``."""
-    return F.flatten(F.transform(rings, _ring_edges))
+    return F.expr(_edges(rings))
 
 
-def strictly_inside(x: Column, y: Column, boundary: Column | str) -> Column:
+def strictly_inside(x: str, y: str, boundary: str) -> Column:
     """Whether the point lies inside the :func:`edges` of a shape and on none of them.
 
     A ray going east from an inner point crosses an odd number of edges. So it is enough to pass the
     edges that such a ray can meet. There is no division, and level edges need no special case.
     """
-
-    def crossings(edge: Column) -> Column:
-        x1, y1, x2, y2 = edge.x1, edge.y1, edge.x2, edge.y2
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        touches = (side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2))
-        crosses = ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
-        out_of_reach = ~y.between(F.least(y1, y2), F.greatest(y1, y2))
-        # A touched edge gives null, which turns the whole sum null.
-        return F.when(out_of_reach, 0).when(~touches, crosses.cast("int"))
-
-    total = F.aggregate(boundary, F.lit(0), lambda so_far, edge: so_far + crossings(edge))
-    return (total % 2).eqNullSafe(1)
+    side = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+    # A touched edge gives null, which turns the whole sum null.
+    crossings = f"""
+        CASE WHEN {y} < least(e.y1, e.y2) OR {y} > greatest(e.y1, e.y2) OR {x} > greatest(e.x1, e.x2) THEN 0
+             WHEN {x} >= least(e.x1, e.x2) AND {side} = 0 THEN NULL
+             ELSE int((e.y1 > {y}) != (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1))
+        END"""
+    return F.expr(f"aggregate({boundary}, 0, (so_far, e) -> so_far + {crossings}) % 2 <=> 1")
 
 
-def _measure(boundary: Column, origin: Column) -> Column:
+def _area_and_centroid(rings: str) -> str:
     # Triangles are fanned out from a vertex of the shape. From (0, 0), a district's area would be the
     # difference of numbers a million times larger.
-    x0, y0 = origin.x, origin.y
-
-    def totals(area: Column, x: Column, y: Column) -> Column:
-        return F.struct(area.alias("area"), x.alias("x"), y.alias("y"))
-
-    def add_triangle(so_far: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = edge.x1 - x0, edge.y1 - y0, edge.x2 - x0, edge.y2 - y0
-        area = (x1 * y2 - x2 * y1) / 2
-        return totals(so_far.area + area, so_far.x + area * (x1 + x2), so_far.y + area * (y1 + y2))
-
-    def finish(sums: Column) -> Column:
-        weight = sums.area * 3
-        return totals(sums.area, x0 + F.try_divide(sums.x, weight), y0 + F.try_divide(sums.y, weight))
+    x0, y0 = f"get(get({rings}, 0), 0).x", f"get(get({rings}, 0), 0).y"
+    area = f"((e.x1 - {x0}) * (e.y2 - {y0}) - (e.x2 - {x0}) * (e.y1 - {y0})) / 2"
+    triangle = f"struct({area} AS area, (e.x1 + e.x2 - 2 * {x0}) / 3 AS x, (e.y1 + e.y2 - 2 * {y0}) / 3 AS y)"
+    return f"""aggregate(
+        transform({_edges(rings)}, e -> {triangle}),
+        struct(0D AS area, 0D AS x, 0D AS y),
+        (s, t) -> struct(s.area + t.area AS area, s.x + t.area * t.x AS x, s.y + t.area * t.y AS y),
+        s -> struct(s.area AS area, {x0} + try_divide(s.x, s.area) AS x, {y0} + try_divide(s.y, s.area) AS y))"""
 
-    zero = F.lit(0.0)
-    return F.aggregate(boundary, totals(zero, zero, zero), add_triangle, finish)
 
-
-def area_and_centroid(rings: Column | str) -> Column:
+def area_and_centroid(rings: str) -> Column:
     """``struct<area, x, y>``: the shape's area in square degrees and its centre of mass."""
-    return _measure(edges(rings), F.get(F.get(rings, 0), 0))
-
-
-def polygons(rings: Column) -> Column:
-    """The rings grouped into polygons, each an outer ring followed by its holes."""
-    end = F.size(rings)
-    outer = F.transform(rings, lambda ring, i: F.when(_measure(_ring_edges(ring), F.get(ring, 0)).area > 0, i))
-    starts = F.array_union(F.array(F.lit(0)), F.array_compact(outer))
-    return F.zip_with(
-        starts,
-        F.slice(starts, F.lit(2), end),
-        lambda start, following: F.slice(rings, start + 1, F.coalesce(following, end) - start),
-    )
-
-
-def geojson(pieces: Column) -> Column:
-    """GeoJSON text for a shape's :func:`polygons`: a Polygon if there is one, else a MultiPolygon."""
-
-    def positions(polygon: Column) -> Column:
-        return F.transform(polygon, lambda ring: F.transform(ring, lambda vertex: F.array(vertex.x, vertex.y)))
-
-    def text(kind: str, coordinates: Column) -> Column:
-        return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
-
-    coordinates = F.transform(pieces, positions)
-    return F.when(F.size(pieces) == 1, text("Polygon", coordinates[0])).when(
-        pieces.isNotNull(), text("MultiPolygon", coordinates)
+    return F.expr(_area_and_centroid(rings))
+
+
+def geojson(rings: str) -> Column:
+    """The shape as GeoJSON text: a Polygon if it has one outer ring, else a MultiPolygon."""
+    positions = "transform(one, vertex -> array(vertex.x, vertex.y))"
+    with_hole = f"array_append(slice(polygons, 1, size(polygons) - 1), array_append(element_at(polygons, -1), {positions}))"
+    return F.expr(
+        f"""aggregate(
+            {rings},
+            CAST(array() AS array<array<array<array<double>>>>),
+            (polygons, one) -> if(size(polygons) = 0 OR {_area_and_centroid("array(one)")}.area > 0,
+                                  array_append(polygons, array({positions})),
+                                  {with_hole}),
+            polygons -> if(size(polygons) = 1,
+                           to_json(struct('Polygon' AS type, polygons[0] AS coordinates)),
+                           to_json(struct('MultiPolygon' AS type, polygons AS coordinates))))"""
     )

@@ -14,8 +14,10 @@ def share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
-def decimal_text(number: Column) -> Column:
+def decimal_text(number: str) -> Column:
     """A double as text that reads back to the same number, without an exponent wherever that fits."""
-    text = number.cast("string")
-    plain = F.regexp_replace(F.format_string("%.25f", number), r"(?<=\d)0+$", "")
-    return F.when(text.contains("E") & (plain.try_cast("double") == number), plain).otherwise(text)
+    text = f"string({number})"
+    plain = f"regexp_replace(format_string('%.25f', {number}), '(?<=[0-9])0+$', '')"
+    # Spark writes an exponent outside this range.
+    needs_none = f"abs({number}) >= 1e-3 AND abs({number}) < 1e7"
+    return F.expr(f"CASE WHEN {needs_none} THEN {text} WHEN try_cast({plain} AS double) = {number} THEN {plain} ELSE {text} END")

@@ -52,14 +52,14 @@ def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 def _centres(profiles: DataFrame, types: int) -> list[list[float]]:
     """Run k-means, and make sure that no type stays empty while there are profiles that differ."""
-    count = profiles.count()
-    if not count:
-        return []
-    # The seeded start draws partition by partition, so the layout must depend on the profiles alone.
     distinct = profiles.groupBy("features").agg(F.count("*").alias("stations"))
+    count = distinct.count()
+    if count <= types:
+        return sorted(row.features for row in distinct.collect())
+    # The seeded start draws partition by partition, so the layout must depend on the profiles alone.
     laid_out = distinct.repartition(4 + count // _PROFILES_PER_TASK, "features").sortWithinPartitions("features")
     vectors = materialise(laid_out).withColumn("features", array_to_vector("features"))
-    model = KMeans(k=types, seed=_SEED, weightCol="stations").fit(vectors)
+    model = KMeans(k=types, initSteps=types, seed=_SEED, weightCol="stations").fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     while True:
         farthest = F.max(F.struct("gap", "features"))

@@ -55,7 +55,7 @@ def _tested(points: DataFrame, polygons: DataFrame, attributes: list[str], how:
         .withColumn("_level", F.explode_outer("_levels"))
         .withColumns({"_row": F.expr(f"floor(lat / {_CELL_SIZE})"), "_column": F.expr(f"floor(lon / {_CELL_SIZE})")})
     )
-    inside = geometry.strictly_inside(F.col("lon"), F.col("lat"), "_edges")
+    inside = geometry.strictly_inside("lon", "lat", "_edges")
     return probes.join(_cells(extents, attributes), _CELL, how).withColumn("_inside", inside)
 
 

@@ -28,8 +28,9 @@ def daily_volatility(grid: DataFrame) -> DataFrame:
 
 
 def overall_volatility(grid: DataFrame) -> DataFrame:
-    """The spread of each station's hourly bike count over all ticks of the grid."""
-    return grid.groupBy("station_code", "station_name").agg(F.count(BIKES).alias("observations"), *spread())
+    """The spread of each station's hourly bike count over all ticks of the grid, under its latest name."""
+    name = F.max_by("station_name", TICK).alias("station_name")
+    return grid.groupBy("station_code").agg(name, F.count(BIKES).alias("observations"), *spread())
 
 
 def most_volatile(volatility: DataFrame, top: int = 1) -> DataFrame:

@@ -66,8 +66,7 @@ def densest_district(densities: DataFrame) -> DataFrame:
 
 def with_geojson(districts: DataFrame) -> DataFrame:
     """Turn ``geom`` from rings into GeoJSON text."""
-    grouped = districts.withColumn("geom", geometry.polygons(F.col("geom")))
-    return grouped.withColumn("geom", geometry.geojson(F.col("geom")))
+    return districts.withColumn("geom", geometry.geojson("geom"))
 
 
 def _measured(districts: DataFrame) -> DataFrame:

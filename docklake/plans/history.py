@@ -1,7 +1,6 @@
 """How stations change over time: their name, size, position and district."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docklake.functions import geometry
 from docklake.operators import timeline
@@ -16,7 +15,7 @@ def _versions(snapshots: DataFrame, attributes: list[str]) -> DataFrame:
         "ingest_time", "stationcode AS station_code", *attributes, "coordonnees_geo.lon", "coordonnees_geo.lat"
     )
     complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns))
-    placed = complete.where(~geometry.is_placeholder(F.col("lon"), F.col("lat")))
+    placed = complete.where(~geometry.is_placeholder("lon", "lat"))
     readings = greatest_per_key(placed, ["ingest_time", "station_code"])
     return timeline.runs(readings, "station_code", "ingest_time", [*attributes, "lon", "lat"])
 

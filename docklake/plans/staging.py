@@ -115,7 +115,7 @@ def station_info_snapshots(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
 
 def with_location(rows: DataFrame) -> DataFrame:
     """Add ``location``, the point as the text that dashboard maps take."""
-    return rows.withColumn("location", geometry.map_location(F.col("lon"), F.col("lat")))
+    return rows.withColumn("location", geometry.map_location("lon", "lat"))
 
 
 def status_readings(snapshots: DataFrame) -> DataFrame:

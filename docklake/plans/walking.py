@@ -19,7 +19,7 @@ SHORT_WALK_M = 400
 
 def on_the_map(stations: DataFrame) -> DataFrame:
     """The code and position of the stations whose position is a place on Earth."""
-    return stations.where(geometry.on_globe(F.col("lon"), F.col("lat"))).select("station_code", "lon", "lat")
+    return stations.where(geometry.on_globe("lon", "lat")).select("station_code", "lon", "lat")
 
 
 def nearest_available(grid: DataFrame, radius_m: float = WALK_FOR_A_BIKE_M) -> DataFrame:

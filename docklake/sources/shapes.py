@@ -36,35 +36,33 @@ def _from_wkb(wkb: str) -> Column:
     return decode(wkb)
 
 
-def _with_geojson_shape(exports: DataFrame) -> DataFrame:
-    # Inside brackets, text that is cut short or followed by more fails as a whole, and is not read in part.
-    listed = F.concat(F.lit("["), "geojson", F.lit("]"))
-    members = F.from_json(listed, "array<struct<type: string, coordinates: string>>", _STRICT_JSON)
-    as_multi_polygon = F.expr(
-        """CASE _member.type
-               WHEN 'Point' THEN concat('[[[', _member.coordinates, ']]]')
-               WHEN 'Polygon' THEN concat('[', _member.coordinates, ']')
-               ELSE _member.coordinates
-           END"""
-    )
-    shape = F.struct(
-        F.col("_member.type").alias("geometry_type"),
-        F.from_json(as_multi_polygon, _NESTED, _STRICT_JSON).alias("polygons"),
-    )
+def _geojson_type(text: str) -> Column:
+    # The parser ignores whatever follows a value. Only a single, complete value lets it reach the end mark.
+    listed = F.concat(F.lit("["), text, F.lit(',{"type":"end"}]'))
+    types = F.from_json(listed, "array<struct<type: string>>", _STRICT_JSON)["type"]
+    return F.when(F.slice(types, 2, 2) == F.lit(["end"]), types[0])
+
+
+def _geojson_polygons(text: str, kind: Column) -> Column:
+    def coordinates(depth: int) -> Column:
+        schema = f"coordinates {'array<' * depth}double{'>' * depth}"
+        return F.from_json(text, schema, _STRICT_JSON)["coordinates"]
+
     return (
-        exports.withColumn("_members", F.when(F.isnull("wkb"), members))
-        .withColumn("_member", F.expr("CASE WHEN size(_members) = 1 THEN _members[0] END"))
-        .withColumn("_geojson_shape", shape)
+        F.when(kind == "Point", F.array(F.array(F.array(coordinates(1)))))
+        .when(kind == "Polygon", F.array(coordinates(3)))
+        .when(kind == "MultiPolygon", coordinates(4))
     )
 
 
 def decode(exports: DataFrame) -> DataFrame:
     """Add ``geometry_type``, ``polygons`` and, for a broken shape, the ``reason``. WKB wins over GeoJSON."""
-    shape = F.when(F.isnull("wkb"), F.col("_geojson_shape")).otherwise(_from_wkb("wkb"))
+    kind = F.col("geometry_type")
+    from_geojson = F.struct(kind, _geojson_polygons("geojson", kind).alias("polygons"))
     reason = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _DEFECTS.items())
     return (
-        _with_geojson_shape(exports)
-        .withColumn("_shape", shape)
+        exports.withColumn("geometry_type", _geojson_type("geojson"))
+        .withColumn("_shape", F.when(F.isnull("wkb"), from_geojson).otherwise(_from_wkb("wkb")))
         .select(*exports.columns, "_shape.*")
         .withColumn("reason", F.expr(f"CASE {reason} END"))
     )

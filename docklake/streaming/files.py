@@ -29,6 +29,8 @@ OVERDUE_FILES = TableSpec(
 
 PROCESSING_LIMIT = 15 * clock.MINUTE
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's file sources give no row for these, so each micro-batch looks for them itself.
+_HIDDEN_FROM_SPARK = "size_bytes = 0 OR left(file_name, 1) IN ('_', '.')"
 
 
 def ingest_files(
@@ -46,9 +48,8 @@ def ingest_files(
     files = arrivals.select(base_name("path").alias("file_name"), F.col("length").alias("size_bytes"))
 
     def load(batch: DataFrame) -> None:
-        # A file without bytes starts a micro-batch but has no row in it.
-        without_bytes = landing.list_files().where("size_bytes = 0")
-        hourly_ingest(warehouse, landing, now(), batch.where("size_bytes > 0").union(without_bytes), lookback)
+        overlooked = landing.list_files().where(_HIDDEN_FROM_SPARK)
+        hourly_ingest(warehouse, landing, now(), batch.where(f"NOT ({_HIDDEN_FROM_SPARK})").union(overlooked), lookback)
 
     return runner.start(files, warehouse, "ingest_files", load, every)
 
