@@ -65,6 +65,12 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(period_number(instant, HOUR), F.lit(24)).cast("int")
 
 
+def wall_clock(instant: Column | str, time_zone: str) -> Column:
+    """What the local clock shows at the instant, as a timestamp without a zone."""
+    since_epoch = F.unix_micros(F.from_utc_timestamp(instant, time_zone)) * F.lit(MICROSECOND)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+
+
 def local_hour(instant: Column | str, time_zone: str) -> Column:
     """The hour of the day on the local clock, 0 to 23."""
     return utc_hour(F.from_utc_timestamp(instant, time_zone))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from docklake.functions import clock
 
 SNAPSHOT_SUFFIX = ".parquet"
-_STAMP_AT_END = r"_([0-9]{14})\.parquet\z"
+_STAMP_LENGTH = 14
+_STAMP_AT_END = rf"_([0-9]{{{_STAMP_LENGTH}}})\.parquet\z"
 # Position and width of year, month, day, hour, minute and second in a stamp.
 _STAMP_FIELDS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
 
@@ -28,11 +29,8 @@ def stamp_in(file_name: Column | str) -> Column:
 
 def stamp_at(instant: Column | str, time_zone: str) -> Column:
     """The stamp that a snapshot taken at this instant gets."""
-    wall = F.from_utc_timestamp(instant, time_zone)
-    day = clock.utc_date(wall)
-    minute, second = (F.pmod(clock.period_number(wall, unit), 60) for unit in (clock.MINUTE, clock.SECOND))
-    fields = (F.year(day), F.month(day), F.day(day), clock.utc_hour(wall), minute, second)
-    return F.format_string("%04d%02d%02d%02d%02d%02d", *fields)
+    # A time without a zone prints as it is, whereas date_format would go through the session's clock.
+    return F.left(F.translate(clock.wall_clock(instant, time_zone).cast("string"), "- :", ""), F.lit(_STAMP_LENGTH))
 
 
 def wall_time(stamp: Column | str) -> Column:
@@ -43,11 +41,11 @@ def wall_time(stamp: Column | str) -> Column:
     return F.when((year > 0) & (second < 60), F.try_make_timestamp(*fields, F.lit("UTC")))
 
 
-def instants_showing(wall: Column | str, time_zone: str) -> Column:
-    """The instants at which the local clock shows a :func:`wall_time`, earliest first.
+def instants_showing(wall: Column | str, time_zone: str) -> tuple[Column, Column]:
+    """The first and the last instant at which the local clock shows a :func:`wall_time`.
 
-    There is none in the hour that the clock skips in spring, and there are two in the hour it repeats in
-    autumn. Each is found by trying the offsets in force a day before and a day after.
+    Both are null in the hour that the clock skips in spring, and they differ in the hour it repeats in
+    autumn. They are found by trying the offsets in force a day before and a day after.
     """
     shown = F.unix_micros(wall)
 
@@ -55,6 +53,6 @@ def instants_showing(wall: Column | str, time_zone: str) -> Column:
         return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), time_zone)) - micros
 
     day = clock.DAY // clock.MICROSECOND
-    guesses = F.array_distinct(F.array(shown - offset_at(shown - day), shown - offset_at(shown + day)))
-    matches = F.filter(guesses, lambda micros: micros + offset_at(micros) == shown)
-    return F.transform(F.sort_array(matches), lambda micros: F.timestamp_micros(micros))
+    guesses = (shown - offset_at(shown - day), shown - offset_at(shown + day))
+    matches = [F.when(guess + offset_at(guess) == shown, F.timestamp_micros(guess)) for guess in guesses]
+    return F.least(*matches), F.greatest(*matches)

@@ -15,7 +15,7 @@ from docklake.jobs.ingest import hourly_ingest
 from docklake.network import PARIS, Network
 from docklake.operators.asof import TICK, Ticks
 from docklake.operators.expectations import require_passed, run_tests
-from docklake.operators.skew import salted_join
+from docklake.operators.skew import lookup_join
 from docklake.plans import districts as district_plans
 from docklake.plans import quality, staging
 from docklake.plans.status import status_mart
@@ -84,7 +84,7 @@ def extend_station_status(warehouse: Warehouse, codes: DataFrame) -> Table:
     if mark is None:
         return table.append(staging.station_status(warehouse.snapshots(), codes))
     newer = warehouse.snapshots(since=mark).where(F.col("ingest_time") > F.lit(mark))
-    return table.upsert(staging.station_status(newer, codes), days=[mark.date()])
+    return table.upsert(staging.station_status(newer, codes))
 
 
 def backfill_late_stations(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +96,7 @@ def backfill_late_stations(warehouse: Warehouse) -> DataFrame:
     earliest = table.read().groupBy("station_code").agg(F.min("update_time").alias("stored_from"))
     stations = warehouse[catalog.STATION_CODES].read().select("station_code").join(earliest, "station_code", "left")
     readings = staging.status_readings(warehouse.snapshots()).where(F.col("update_time") <= F.lit(mark))
-    skipped = salted_join(readings, stations, ["station_code"], ["update_time"]).where(
+    skipped = lookup_join(readings, stations, ["station_code"], ["update_time"]).where(
         "stored_from IS NULL OR update_time < stored_from"
     )
     added = materialise(staging.one_per_load(skipped.select(*readings.columns)))
@@ -117,7 +117,7 @@ def upsert_status_mart(
     """Write the past day's 25 ticks to the status mart, replacing rows of the same station and tick."""
     ticks = Ticks.past_day(run_time)
     rows = status_mart(located, readings, districts, ticks).withColumn("written_at", F.lit(run_time))
-    return warehouse[catalog.STATUS_MART].upsert(rows, ticks.days)
+    return warehouse[catalog.STATUS_MART].upsert(rows)
 
 
 def backfill_status_mart(

@@ -1,30 +1,69 @@
 """Joining and de-duplicating rows when one key may hold a large part of them."""
 
+import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docklake.sources.storage import materialise
 
-def salted_join(
+SALTS = 16
+_MAX_SALTS = 4096
+_MAX_HOT_KEYS = 100
+_FACT_KEEPING_JOINS = ("inner", "left", "left_semi", "left_anti")
+# What a row costs in a hash table on top of its values.
+_ROW_OVERHEAD_BYTES = 32
+
+
+def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    salts: int = 16,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Join many facts to a smaller lookup, which is computed and measured right away.
+
+    A lookup within the session's broadcast threshold is broadcast, and the facts are not shuffled at all.
+    A larger one goes through :func:`salted_join`. Left to itself, Spark would take an aggregate of the
+    raw table to be nearly as large as that table, and shuffle the facts before it found out.
+    """
+    lookup = materialise(lookup)
+    if _size_bytes(lookup) <= _broadcast_threshold(lookup.sparkSession):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, spread_by, how, F.lit(salts))
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str, salts: Column
 ) -> DataFrame:
-    """Join many facts to a much smaller lookup without sending all facts of a key to one task.
+    """A sort-merge join that does not send all facts of a key to one task.
 
-    Spark broadcasts the lookup while it is under the session's threshold. Beyond that, the facts of a key
-    are dealt over ``salts`` partitions, and adaptive execution splits those that are still too large. The
-    salt is a hash of ``spread_by`` and not a random number, so a retried task deals its rows the same way.
+    The facts of a key are dealt over ``salts`` partitions, a number that may depend on the key, and adaptive
+    execution splits those that are still too large. The salt is a hash of ``spread_by`` and not a random
+    number, so a retried task deals its rows the same way.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _FACT_KEEPING_JOINS:
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows once per salt")
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Spark's size estimate overlooks the copies, so it must not be allowed to broadcast them.
+    return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def salts_by_size(rows: DataFrame, key: str, rows_per_salt: int) -> Column:
+    """The salts that each value of ``key`` needs in a :func:`salted_join`, judging by its share of ``rows``.
+
+    Only the hundred most frequent values get more than one. Any other holds less than 1% of the rows.
+    """
+    crowded = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
+    salts = F.when(F.isnull(key), 1)
+    for value, count in crowded.orderBy(F.desc("count"), key).take(_MAX_HOT_KEYS):
+        salts = salts.when(F.col(key) == value, min(math.ceil(count / rows_per_salt), _MAX_SALTS))
+    return salts.otherwise(1)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,3 +73,15 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     ranked = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_best")).select(*keys, "_best.*")
+
+
+def _size_bytes(rows: DataFrame) -> int:
+    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """In bytes; negative where broadcasts are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

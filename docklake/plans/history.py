@@ -1,23 +1,36 @@
 """How stations change over time: their name, size, position and district."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docklake.functions import geometry
+from docklake.functions import clock, geometry
 from docklake.operators import timeline
-from docklake.operators.skew import greatest_per_key
+from docklake.operators.skew import greatest_per_key, lookup_join
 from docklake.operators.spatial import locate
 from docklake.plans.districts import boundaries
+from docklake.sources.storage import materialise
 
 
-def _versions(snapshots: DataFrame, attributes: list[str]) -> DataFrame:
-    """The periods in which these attributes and the position stood still, from rows that give them all."""
-    rows = snapshots.selectExpr(
-        "ingest_time", "stationcode AS station_code", *attributes, "coordonnees_geo.lon", "coordonnees_geo.lat"
-    )
+def _possible_changes(rows: DataFrame, attributes: list[str]) -> DataFrame:
+    """Thin the rows out to those at which a station's attributes could change.
+
+    On most days all rows of a station agree, and the first stands for them. Other days keep every row.
+    """
+    station_day = ["station_code", "day"]
+    dated = rows.withColumn("day", clock.utc_date("ingest_time"))
+    variants = materialise(dated.groupBy(*station_day, *attributes).agg(F.min("ingest_time").alias("ingest_time")))
+    unsteady = variants.groupBy(*station_day).count().where("count > 1").drop("count")
+    return variants.unionByName(lookup_join(dated, unsteady, station_day, ["ingest_time"], "left_semi")).drop("day")
+
+
+def _versions(snapshots: DataFrame, labels: list[str]) -> DataFrame:
+    """The periods in which these columns and the position stood still, from rows that give them all."""
+    attributes = [*labels, "lon", "lat"]
+    rows = snapshots.selectExpr("ingest_time", "stationcode AS station_code", *labels, "coordonnees_geo.*")
     complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns))
     placed = complete.where(~geometry.is_placeholder("lon", "lat"))
-    readings = greatest_per_key(placed, ["ingest_time", "station_code"])
-    return timeline.runs(readings, "station_code", "ingest_time", [*attributes, "lon", "lat"])
+    readings = greatest_per_key(_possible_changes(placed, attributes), ["ingest_time", "station_code"])
+    return timeline.runs(readings, "station_code", "ingest_time", attributes).drop("row_count")
 
 
 def station_history(snapshots: DataFrame) -> DataFrame:

@@ -103,20 +103,17 @@ def snapshot_file_times(listing: DataFrame, network: Network = PARIS) -> DataFra
     """
     state = """
         CASE WHEN stamp IS NULL THEN 'absent'
-             WHEN size(instants) = 1 THEN 'ok'
-             WHEN size(instants) > 1 THEN 'ambiguous'
-             ELSE 'invalid'
+             WHEN snapshot_time IS NULL THEN 'invalid'
+             WHEN snapshot_time < last_shown THEN 'ambiguous'
+             ELSE 'ok'
         END AS stamp_state"""
+    first_shown, last_shown = file_names.instants_showing("wall_time", network.time_zone)
+    upload_stamp = file_names.stamp_at("uploaded_at", network.time_zone).alias("upload_stamp")
     return (
         listing.withColumn("stamp", file_names.stamp_in("object_uri"))
         .withColumn("wall_time", file_names.wall_time("stamp"))
-        .withColumn("instants", file_names.instants_showing("wall_time", network.time_zone))
-        .select(
-            "object_uri",
-            F.expr(state),
-            F.get("instants", 0).alias("snapshot_time"),
-            file_names.stamp_at("uploaded_at", network.time_zone).alias("upload_stamp"),
-        )
+        .withColumns({"snapshot_time": first_shown, "last_shown": last_shown})
+        .select("object_uri", F.expr(state), "snapshot_time", upload_stamp)
     )
 
 

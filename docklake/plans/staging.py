@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import geometry
 from docklake.network import PARIS, YES, Network
-from docklake.operators.skew import greatest_per_key, salted_join
+from docklake.operators.skew import greatest_per_key, lookup_join
 
 # A station's text attributes and the source columns they come from. The "postal code" is in fact the
 # commune's statistical code.
@@ -41,7 +41,7 @@ def station_codes(snapshots: DataFrame, network: Network = PARIS) -> DataFrame:
 
 def of_stations(rows: DataFrame, codes: DataFrame, time: str) -> DataFrame:
     """Keep the rows whose ``station_code`` is among ``codes``. A busy station is spread out by ``time``."""
-    return salted_join(rows, codes.select("station_code"), ["station_code"], [time], "left_semi")
+    return lookup_join(rows, codes.select("station_code"), ["station_code"], [time], "left_semi")
 
 
 def summarise_stations(

@@ -1,11 +1,17 @@
 """Each station's counts at every full hour, which the status mart stores and the dashboards read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.operators.asof import TICK, Ticks, asof_grid
+from docklake.operators.skew import salted_join, salts_by_size
 from docklake.plans.districts import boundaries, with_geojson
 from docklake.plans.staging import with_location
+from docklake.sources.table import DAY_COLUMN
+
+# A district's rows stay together up to this many stations, so that few files have to hold its boundary.
+_STATIONS_PER_SALT = 200
 
 
 def hourly_status(stations: DataFrame, readings: DataFrame, ticks: Ticks) -> DataFrame:
@@ -18,10 +24,22 @@ def hourly_status(stations: DataFrame, readings: DataFrame, ticks: Ticks) -> Dat
 
 
 def status_mart(located: DataFrame, readings: DataFrame, districts: DataFrame, ticks: Ticks) -> DataFrame:
-    """The hourly status of located stations with all that a map needs, the district's boundary included."""
+    """The hourly status of located stations with all that a map needs, the district's boundary included.
+
+    The boundary is many times the size of the rest of a row, so it is attached last, by a merge join on
+    ``day`` and district. That leaves the rows in the order that a table partitioned by day is written in,
+    and once they are wide they are neither shuffled nor sorted. ``located`` is read twice, so store it first.
+    """
     grid = hourly_status(with_location(located).drop("lon", "lat"), readings, ticks)
-    # The boundary is many times the size of the rest of a row, so it is attached after every shuffle.
-    return grid.join(with_geojson(boundaries(districts)), "arrondissement_id", "left")
+    each_day = F.explode(F.sequence(F.lit(ticks.days[0]), F.lit(ticks.days[-1])))
+    return salted_join(
+        grid.withColumn(DAY_COLUMN, clock.utc_date(TICK)),
+        with_geojson(boundaries(districts)).withColumn(DAY_COLUMN, each_day),
+        on=[DAY_COLUMN, "arrondissement_id"],
+        spread_by=["station_code"],
+        how="left",
+        salts=salts_by_size(located, "arrondissement_id", _STATIONS_PER_SALT),
+    )
 
 
 def status_by_report_time(snapshots: DataFrame, codes: DataFrame, ticks: Ticks) -> DataFrame:

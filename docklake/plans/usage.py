@@ -9,7 +9,7 @@ from docklake.functions import clock
 from docklake.functions.numbers import share
 from docklake.network import PARIS, YES, Network
 from docklake.operators import timeline
-from docklake.operators.skew import greatest_per_key, salted_join
+from docklake.operators.skew import greatest_per_key, lookup_join
 
 MAX_STEP = 2 * clock.HOUR
 ROLLING_DAYS = 7
@@ -109,7 +109,7 @@ def anomalies(
         .where(f"distance > {min_bikes} AND distance > {deviations} * usual_deviation")
         .select(*group, "bikes", "usual_bikes", "usual_deviation")
     )
-    return salted_join(readings, unusual_counts, [*group, "bikes"], ["update_time"]).selectExpr(
+    return lookup_join(readings, unusual_counts, [*group, "bikes"], ["update_time"]).selectExpr(
         "station_code", "update_time", "bikes AS numbikesavailable", "usual_bikes", "usual_deviation"
     )
 

@@ -10,7 +10,7 @@ from docklake.functions import geometry
 from docklake.operators import proximity
 from docklake.operators.asof import TICK
 from docklake.operators.components import connected_cells
-from docklake.operators.skew import salted_join
+from docklake.operators.skew import lookup_join
 from docklake.sources.storage import materialise
 
 WALK_FOR_A_BIKE_M = 500
@@ -39,11 +39,11 @@ def walk_groups(stations: DataFrame, radius_m: float = SHORT_WALK_M, crowd: int
     stations = materialise(on_the_map(stations))
     sites = materialise(proximity.neighbourhoods(stations, radius_m, crowd))
     links = sites.selectExpr("cell AS a", "explode(reached_cells) AS b").where("a <= b")
-    labelled = salted_join(sites.drop("reached_cells"), connected_cells(links), ["cell"], ["lon", "lat"], salts=4)
-    members = materialise(salted_join(stations, labelled.drop("cell"), ["lon", "lat"], ["station_code"], salts=4))
+    labelled = lookup_join(sites.drop("reached_cells"), connected_cells(links), ["cell"], ["lon", "lat"], salts=4)
+    members = materialise(lookup_join(stations, labelled.drop("cell"), ["lon", "lat"], ["station_code"], salts=4))
     groups = members.groupBy("component").agg(
         F.min("station_code").alias("group_code"), F.count("*").alias("group_size")
     )
-    return salted_join(members, groups, ["component"], ["station_code"]).selectExpr(
+    return lookup_join(members, groups, ["component"], ["station_code"]).selectExpr(
         "station_code", "group_code", "group_size", "in_reach - 1 AS neighbour_count"
     )

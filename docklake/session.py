@@ -13,6 +13,10 @@ SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs several hundred generated classes, and by default only 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column operator takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

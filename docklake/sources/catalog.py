@@ -52,8 +52,7 @@ STATION_DENSITY_MART = TableSpec(
     f"station_density double, geom {schemas.RINGS}",
     key=("arrondissement_id",),
 )
-# Every row repeats its district's boundary. As GeoJSON text, Parquet's dictionary stores it once per row
-# group. The rows are too wide for a compacting shuffle.
+# Every row repeats its district's boundary as GeoJSON text, which makes them too wide for a compacting shuffle.
 STATUS_MART = TableSpec(
     "status_mart",
     "station_code string, normalized_time timestamp, numdocksavailable bigint, numbikesavailable bigint, "
@@ -62,6 +61,7 @@ STATUS_MART = TableSpec(
     key=("station_code", "normalized_time"),
     day_of="normalized_time",
     compact=False,
+    bulky=("geom",),
 )
 BIKE_DENSITY_MART = TableSpec(
     "bike_density_mart",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.sources import schemas
+from docklake.sources.storage import parquet_stream
 
 
 @dataclass(frozen=True)
@@ -15,18 +16,17 @@ class Dataset:
     schema: str
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows of the table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table as a stream that picks up files added to it later."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
-        return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        return parquet_stream(spark, self.schema, f"{data_dir}/{{{self.name}}}.parquet", files_per_batch)
 
 
 SNAPSHOTS = Dataset("station_snapshots", schemas.SNAPSHOTS)

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A stream that is far behind catches up in micro-batches of this size, so a stop costs one of them at most.
+BYTES_PER_BATCH = "256g"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +37,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parquet_stream(spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the Parquet files under a path, as a stream that picks up files added later."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(schema).option(*limit).parquet(path, recursiveFileLookup=True)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
 

@@ -17,10 +17,10 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from docklake.functions import clock
-from docklake.sources.storage import FileSystem
+from docklake.sources.storage import FileSystem, OwnFolder, parquet_stream
 
 DAY_COLUMN = "day"
 _ROWS, _READY, _PUBLISHED = "rows", "_READY", "_PUBLISHED"
@@ -36,6 +36,7 @@ class TableSpec:
     """A table's name and columns, its key, and the column whose UTC day partitions it.
 
     ``compact`` gathers each day into few, evenly sized files before writing. It costs a shuffle.
+    ``bulky`` names columns of long values that repeat from row to row.
     """
 
     name: str
@@ -43,10 +44,18 @@ class TableSpec:
     key: tuple[str, ...] = ()
     day_of: str | None = None
     compact: bool = True
+    bulky: tuple[str, ...] = ()
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        """Zstandard removes the repeats of a bulky column twice as fast as Parquet's dictionary does."""
+        switched_off = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
+        options = {f"{feature}#{name}": "false" for name in self.bulky for feature in switched_off}
+        return options | {"compression": "zstd"} if self.bulky else {}
 
 
 class Table:
-    """One table of a warehouse."""
+    """One table of a warehouse. Writes pick the table's columns by name and ignore any others."""
 
     def __init__(self, spark: SparkSession, files: FileSystem, root: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -57,6 +66,7 @@ class Table:
 
     @cached_property
     def schema(self) -> StructType:
+        """The table's columns, without the partition column."""
         return StructType.fromDDL(self.spec.schema)
 
     def is_written(self) -> bool:
@@ -77,7 +87,11 @@ class Table:
             raise UnfinishedWriteError(f"{self.spec.name} is being written, or its job stopped and must run again")
         if days is None:
             return self._scan([self.path] if self._files.exists(self.path) else [])
-        return self._scan([_partition(self.path, day) for day in sorted(set(days).intersection(self.days()))])
+        return self._scan_days(self.path, days)
+
+    def stream(self) -> DataFrame:
+        """The table as a stream of the files added to it. The rows of a rewritten day come again."""
+        return parquet_stream(self.spark, self.spec.schema, self.create().path)
 
     def latest(self, column: str) -> datetime | None:
         """The greatest time in a column, or None. If it partitions the table, only the newest day is read."""
@@ -102,48 +116,57 @@ class Table:
 
     def append(self, rows: DataFrame) -> Self:
         """Add all of the rows, or after a stop none of them."""
-        return self.recover()._write(rows, replaces=[])
+        return self._commit(self._stage(rows), replaces=[])
+
+    def append_missing(self, rows: DataFrame, days: Iterable[date] | None = None) -> Self:
+        """Add the rows whose key is not stored yet, looking only at ``days`` if given. No file is rewritten."""
+        if self.recover().is_written():
+            rows = rows.join(self.read(days), list(self.spec.key), "left_anti")
+        return self.append(rows)
 
     def replace(self, rows: DataFrame) -> Self:
         """Make these the table's only rows. They may be computed from the table itself."""
-        return self._write(rows, replaces=[_WHOLE_TABLE] if self.recover().is_written() else [])
+        stage = self._stage(rows)
+        return self._commit(stage, replaces=[_WHOLE_TABLE] if self.is_written() else [])
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> Self:
         """Drop what is stored for ``days`` and add the rows. Other days keep their files."""
-        stored = set(days).intersection(self.recover().days())
-        return self._write(rows, replaces=sorted(day.isoformat() for day in stored))
+        stage = self._stage(rows)
+        return self._commit(stage, replaces=set(days).intersection(self.days()))
+
+    def replace_between(self, rows: DataFrame, first: datetime, last: datetime) -> Self:
+        """Drop what is stored for the times from ``first`` through ``last`` and add the rows."""
+        stage = self._stage(rows)
+        days = set(clock.days_between(first, last)).intersection(self.days())
+        if days:
+            self._add(stage, self.read(days).where(~F.col(self.spec.day_of).between(F.lit(first), F.lit(last))))
+        return self._commit(stage, replaces=days)
+
+    def upsert(self, rows: DataFrame) -> Self:
+        """Replace the stored rows that have the key of a new row, and add the other new rows.
+
+        The key must hold the column that partitions the table. The rows are computed once, and only the
+        days in which a key comes again are rewritten.
+        """
+        stage, key = self._stage(rows), list(self.spec.key)
+        staged = f"{stage.path}/{_ROWS}"
+        shared_days = set(self._days_in(staged)).intersection(self.days())
+        if not shared_days:
+            return self._commit(stage, replaces=[])
+        new_keys = self._scan_days(staged, shared_days).select(*key)
+        days = self.days_of(self.read(shared_days).join(new_keys, key, "left_semi"))
+        if days:
+            self._add(stage, self.read(days).join(new_keys, key, "left_anti"))
+        return self._commit(stage, replaces=days)
 
     def merge(
-        self,
-        rows: DataFrame,
-        days: Iterable[date],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        self, rows: DataFrame, days: Iterable[date], combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Self:
         """Rewrite ``days`` as ``combine(stored rows, rows)``. They must include each stored day of the rows."""
         overlap = set(days).intersection(self.recover().days())
         rows = rows.to(self.schema)
         return self.replace_days(combine(self.read(overlap), rows) if overlap else rows, overlap)
 
-    def upsert(self, rows: DataFrame, days: Iterable[date]) -> Self:
-        """Replace the stored rows that have the key of a new row, and add the other new rows."""
-
-        def newer_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(self.spec.key), "left_anti").unionByName(new)
-
-        return self.merge(rows, days, newer_wins)
-
-    def replace_between(self, rows: DataFrame, first: datetime, last: datetime) -> Self:
-        """Drop what is stored for the times from ``first`` through ``last`` and add the rows."""
-        outside = ~F.col(self.spec.day_of).between(F.lit(first), F.lit(last))
-        days = clock.days_between(first, last)
-        return self.merge(rows, days, lambda stored, new: stored.where(outside).unionByName(new))
-
-    def append_missing(self, rows: DataFrame, days: Iterable[date] | None = None) -> Self:
-        """Add the rows whose key is not stored yet, looking only at ``days`` if given. No file is rewritten."""
-        if self.recover().is_written():
-            rows = rows.join(self.read(days), list(self.spec.key), "left_anti")
-        return self.append(rows)
-
     def _day(self) -> Column:
         column = self.spec.day_of
         return F.col(column) if self.schema[column].dataType == DateType() else clock.utc_date(column)
@@ -157,16 +180,31 @@ class Table:
         # Knowing that there are no rows lets the optimiser drop the unions and joins they are part of.
         return rows if paths else rows.where("false")
 
+    def _scan_days(self, folder: str, days: Iterable[date]) -> DataFrame:
+        present = set(days).intersection(self._days_in(folder))
+        return self._scan([_partition(folder, day) for day in sorted(present)])
+
     def _unpublished(self) -> list[str]:
         stages = (f"{self._staging}/{name}" for name in self._files.names(self._staging))
         exists = self._files.exists
         return [stage for stage in stages if exists(f"{stage}/{_READY}") and not exists(f"{stage}/{_PUBLISHED}")]
 
-    def _write(self, rows: DataFrame, replaces: list[str]) -> Self:
+    def _stage(self, rows: DataFrame) -> OwnFolder:
+        self.recover()
         stage = self._files.new_folder(self._staging)
-        self._save(rows.to(self.schema), f"{stage.path}/{_ROWS}", "errorifexists", compact=self.spec.compact)
+        self._add(stage, rows)
+        return stage
+
+    def _add(self, stage: OwnFolder, rows: DataFrame) -> None:
+        try:
+            self._save(rows, f"{stage.path}/{_ROWS}", "append", compact=self.spec.compact)
+        except Exception:
+            stage.remove()
+            raise
+
+    def _commit(self, stage: OwnFolder, replaces: Iterable[date | str]) -> Self:
         # The marker gets its name only once its text is complete.
-        self._files.write_text(f"{stage.path}/{_READY}.part", json.dumps(replaces))
+        self._files.write_text(f"{stage.path}/{_READY}.part", json.dumps(sorted(map(str, replaces))))
         self._files.move_into(f"{stage.path}/{_READY}.part", f"{stage.path}/{_READY}")
         self._publish(stage.path)
         stage.remove(_READY)
@@ -174,14 +212,15 @@ class Table:
         return self
 
     def _save(self, rows: DataFrame, path: str, mode: str, compact: bool = False, **options: str) -> None:
-        partitions = []
-        if self.spec.day_of:
-            partitions = [DAY_COLUMN]
+        partitions = [DAY_COLUMN] if self.spec.day_of else []
+        # Rows that bring their day along, and come ordered by it, spare the writer its sort.
+        if partitions and DAY_COLUMN not in rows.columns:
             rows = rows.withColumn(DAY_COLUMN, self._day())
-            if compact:
-                # Unlike repartition, rebalance splits a large day over as many tasks as it needs.
-                rows = rows.hint("rebalance", DAY_COLUMN)
-        rows.write.mode(mode).options(**options).partitionBy(*partitions).parquet(path)
+        rows = rows.to(StructType([*self.schema, *(StructField(name, DateType()) for name in partitions)]))
+        if partitions and compact:
+            # Unlike repartition, rebalance splits a large day over as many tasks as it needs.
+            rows = rows.hint("rebalance", DAY_COLUMN)
+        rows.write.mode(mode).options(**self.spec.write_options, **options).partitionBy(*partitions).parquet(path)
 
     def _publish(self, stage: str) -> None:
         staged = f"{stage}/{_ROWS}"
@@ -195,9 +234,8 @@ class Table:
 
     def _publish_days(self, staged: str, replaced: set[date]) -> None:
         written = set(self._days_in(staged))
-        if rewritten := sorted(written & replaced):
-            rows = self._scan([_partition(staged, day) for day in rewritten])
-            self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+        if written & replaced:
+            self._save(self._scan_days(staged, replaced), self.path, "overwrite", partitionOverwriteMode="dynamic")
         for day in sorted(replaced - written):
             self._scan([]).write.mode("overwrite").parquet(_partition(self.path, day))
         for day in sorted(written - replaced):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docklake.functions import clock
 from docklake.operators.asof import TICK, Ticks, carry_forward
-from docklake.operators.skew import greatest_per_key, salted_join
+from docklake.operators.skew import greatest_per_key, lookup_join
 from docklake.operators.spatial import locate
 from docklake.plans.districts import boundaries
 from docklake.plans.staging import status_readings
@@ -80,7 +80,7 @@ def district_station_hours(sightings: DataFrame, districts: DataFrame) -> DataFr
     """
     positions = locate(sightings.select("lon", "lat").distinct(), boundaries(districts))
     placed = positions.where("arrondissement_id IS NOT NULL")
-    rows = salted_join(sightings, placed, ["lon", "lat"], ["station_code", "ingest_time"])
+    rows = lookup_join(sightings, placed, ["lon", "lat"], ["station_code", "ingest_time"])
     return rows.groupBy("arrondissement_id", clock.hour_start("ingest_time").alias("hour_start"), "station_code").agg(
         F.max("bikes").alias("bikes")
     )
