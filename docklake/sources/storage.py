@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A stream that is far behind catches up in micro-batches of this size, so a stop costs one of them at most.
-BYTES_PER_BATCH = "256g"
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -53,9 +53,9 @@ def test_a_run_time_is_floored_in_utc_whatever_its_offset():
     ],
 )
 def test_a_stamp_stands_for_no_one_or_two_instants(spark, zone, stamp, instants):
-    assert evaluate(spark, [stamp], "string", file_names.instants_showing(file_names.wall_time("value"), zone)) == [
-        instants
-    ]
+    first_and_last = F.array(*file_names.instants_showing(file_names.wall_time("value"), zone))
+    expected = [instants[0], instants[-1]] if instants else [None, None]
+    assert evaluate(spark, [stamp], "string", first_and_last) == [expected]
 
 
 def test_density_takes_halves_away_from_zero_and_has_no_value_without_a_surface(spark):
