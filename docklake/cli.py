@@ -1,201 +1,118 @@
-"""The command line: one command per job, for cron or any scheduler to call."""
+"""The command line: one command per job, for cron or any scheduler to call, and one per report."""
 
-import argparse
+import inspect
 import logging
 import sys
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from docklake import commands
 from docklake.functions import clock
-from docklake.jobs import ingest, maintenance, maps, registry, reports, transform
-from docklake.learning import backtest, outlook, station_types
-from docklake.operators.asof import Ticks
-from docklake.operators.expectations import ExpectationError, require_passed
+from docklake.jobs.maintenance import RowCountError
+from docklake.learning.outlook import NotTrainedError
+from docklake.operators.expectations import ExpectationError
+from docklake.reports import Reports
 from docklake.session import build_session
-from docklake.sources import catalog, schemas
-from docklake.sources.landing import LandingFolder
-from docklake.sources.storage import materialise
 from docklake.sources.table import UnfinishedWriteError
-from docklake.sources.warehouse import Warehouse
-from docklake.streaming.files import ingest_files
+from docklake.sources.warehouse import NotSetUpError, Warehouse
 
-Command = Callable[[Warehouse, argparse.Namespace], None]
+REPORTS = tuple(method for name, method in vars(Reports).items() if not name.startswith("_"))
 
+# How each parameter of a command or report is given on the command line.
 _OPTIONS = {
-    "landing": {"required": True, "help": "folder in which snapshot files land"},
-    "districts": {"required": True, "help": "Parquet export of the district boundaries"},
-    "listing": {"required": True, "help": "Parquet inventory of the bucket"},
-    "first": {"required": True, "type": clock.utc, "help": "first tick, a full hour"},
-    "last": {"required": True, "type": clock.utc, "help": "last tick, a full hour"},
-    "split": {"required": True, "type": clock.utc, "help": "learn before this time and test from it on"},
+    "warehouse": {"help": "folder of the warehouse"},
+    "run_time": {"type": clock.utc, "help": "ISO 8601, in UTC unless it has an offset; now by default"},
+    "landing": {"help": "folder in which snapshot files land"},
+    "districts": {"help": "Parquet export of the district boundaries"},
+    "shapes": {"help": "Parquet export of WKB or GeoJSON shapes"},
+    "listing": {"help": "Parquet inventory of the bucket"},
+    "history": {"help": "Parquet table of the raw rows that an earlier loader left"},
+    "file_registry": {"help": "Parquet table of that loader's file statuses"},
+    "city": {"help": "commune whose stations are analysed"},
+    "reports_after": {"type": clock.utc, "help": "a station with a report no later than this counts as dead"},
+    "time_zone": {"help": "IANA name of the city's time zone"},
+    "region_code": {"help": "ISO 3166-2 code to tag the districts with"},
     "lookback": {
         "type": lambda days: int(days) * clock.DAY,
         "metavar": "DAYS",
         "help": "look for earlier loads of a file in the last DAYS only",
     },
-    "max-attempts": {"type": int, "help": "give up on files that have failed this often"},
+    "max_attempts": {"type": int, "help": "give up on files that have failed this often"},
+    "first": {"type": clock.utc, "help": "first tick, a full hour"},
+    "last": {"type": clock.utc, "help": "last tick, a full hour"},
+    "table": {"choices": commands.LIVE_TABLES, "help": "the table to keep up to date"},
     "every": {"help": 'keep running at this interval, such as "1 minute", and do not stop when caught up'},
+    "split": {"type": clock.utc, "help": "learn before this time and test from it on"},
+    "since": {"type": clock.utc, "help": "start of the period; a day before the run time by default"},
+    "station": {"help": "code of the station"},
+    "top": {"type": int, "help": "how many stations to list per day"},
+    "output": {"help": "write all rows to this new folder, and do not show the first ones"},
+    "output_format": {"choices": ("parquet", "csv", "json"), "help": "parquet by default"},
 }
-_COMMANDS: dict[Command, Sequence[str]] = {}
-
-
-def command(*options: str) -> Callable[[Command], Command]:
-    """Offer the function as a command of the same name, with these options."""
-
-    def register(function: Command) -> Command:
-        _COMMANDS[function] = options
-        return function
-
-    return register
-
-
-def _landing(warehouse: Warehouse, args: argparse.Namespace) -> LandingFolder:
-    return LandingFolder(warehouse.spark, args.landing)
-
-
-def _districts(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    return warehouse.spark.read.schema(schemas.DISTRICTS).parquet(args.districts)
-
-
-def _show_files(outcomes: DataFrame, *by: str) -> None:
-    totals = outcomes.groupBy(*by).agg(F.count("*").alias("files"), F.sum("rows_appended").alias("rows_appended"))
-    totals.orderBy(*by).show()
-
-
-@command("landing", "districts")
-def init(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Set up the warehouse from the districts and the first snapshot files."""
-    ingest.initial_load(warehouse, _landing(warehouse, args), _districts(warehouse, args), args.run_time)
-
-
-@command("districts")
-def load_districts(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Refresh the district table."""
-    ingest.load_districts(warehouse, _districts(warehouse, args))
-
-
-@command("landing", "lookback")
-def hourly(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Register and load the snapshot files that have landed."""
-    outcomes = ingest.hourly_ingest(warehouse, _landing(warehouse, args), args.run_time, lookback=args.lookback)
-    _show_files(outcomes, "process_status", "failure")
-
-
-@command("landing", "lookback", "every")
-def watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load snapshot files as a stream."""
-    ingest_files(warehouse, _landing(warehouse, args), args.every, args.lookback).awaitTermination()
-
-
-@command("landing", "max-attempts")
-def retry(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Give the failed files another attempt."""
-    _show_files(ingest.retry_failed(warehouse, _landing(warehouse, args), args.run_time, args.max_attempts), "outcome")
-
-
-@command("listing")
-def reconcile(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Bring the registry in line with the bucket and the raw table."""
-    listing = warehouse.spark.read.schema(schemas.BUCKET_LISTING).parquet(args.listing)
-    registry.register_bucket(warehouse, listing, args.run_time)
-    registry.mark_loaded(warehouse, args.run_time)
-    registry.fail_empty_snapshots(warehouse, args.run_time)
-
-
-@command()
-def daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Update and test the staging models and marts."""
-    transform.daily_transform(warehouse, args.run_time)
-
-
-@command("landing")
-def run_all(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load, transform and test in one go."""
-    transform.landing_to_marts(warehouse, _landing(warehouse, args), args.run_time)
-
-
-@command("first", "last")
-def backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Add the early rows of stations accepted late, and rebuild the status mart for a stretch of hours."""
-    ticks = Ticks(args.first, args.last)
-    transform.backfill_late_stations(warehouse)
-    inputs = (catalog.STATION_DISTRICTS, catalog.STATION_STATUS, catalog.DISTRICT_INFO)
-    transform.backfill_status_mart(warehouse, *(warehouse[spec].read() for spec in inputs), ticks, args.run_time)
-
-
-@command()
-def check(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run the declared tests on all days of all models."""
-    report = materialise(transform.check_models(warehouse))
-    report.orderBy("model_name", "test_name").show(truncate=False)
-    require_passed(report)
-
-
-@command()
-def publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """After the daily run: update the density map, the side marts, station history and coverage sketches."""
-    mart = warehouse[catalog.STATUS_MART]
-    day, week = Ticks.past_day(args.run_time), Ticks.week_before(args.run_time)
-    maps.export_density_map(warehouse)
-    reports.publish_bike_density(warehouse, mart.read(day.days), day)
-    reports.publish_weekly_volatility(warehouse, mart.read(week.days), args.run_time)
-    reports.publish_station_history(warehouse)
-    reports.update_coverage_sketches(warehouse)
-
-
-@command()
-def repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Remove second loads and exact copies from the active raw table."""
-    repaired = maintenance.repair_double_loads(warehouse, warehouse[catalog.RAW_SNAPSHOTS].recover().read())
-    repaired.groupBy().sum("rows_before", "reloaded_rows", "copied_rows", "rows_after").show()
-
-
-@command()
-def archive(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Compact the raw table, and move days older than a week to the archive."""
-    maintenance.archive_snapshots(warehouse, warehouse[catalog.RAW_SNAPSHOTS].recover().read(), args.run_time.date())
-
-
-@command()
-def quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Split the raw rows into a clean table and a quarantine."""
-    maintenance.quarantine_snapshots(warehouse, warehouse.snapshots())
-    maintenance.verdict_counts(warehouse).groupBy("verdict").sum("row_count").orderBy("verdict").show()
-
-
-@command("split")
-def train(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Learn the station types, and train and test the bike forecast and the risk of running empty."""
-    station_types.cluster_stations(warehouse)
-    backtest.backtest_forecast(warehouse, args.split)
-    backtest.backtest_empty_risk(warehouse, args.split)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="docklake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for function, options in _COMMANDS.items():
-        name = function.__name__.replace("_", "-")
-        sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        sub.add_argument("--warehouse", required=True, help="folder of the warehouse")
-        sub.add_argument("--run-time", type=clock.utc, default=datetime.now(UTC), help="ISO 8601; now by default")
-        for option in options:
-            sub.add_argument(f"--{option}", **_OPTIONS[option])
-        sub.set_defaults(function=function)
+_EXPECTED_ERRORS = (ExpectationError, NotSetUpError, NotTrainedError, RowCountError, UnfinishedWriteError)
+
+
+def report(
+    warehouse: Warehouse,
+    method: Callable[..., DataFrame],
+    run_time: datetime,
+    since: datetime | None = None,
+    output: str | None = None,
+    output_format: str = "parquet",
+    **options: object,
+) -> None:
+    """Show or export a dashboard tile or a report."""
+    rows = method(Reports(warehouse, run_time, since), **options)
+    if output:
+        rows.write.option("header", True).save(output, output_format)
+    else:
+        rows.show(truncate=False)
+
+
+def _add_options(parser: ArgumentParser, function: Callable) -> None:
+    """Offer the function's parameters as options. Those without a default are required."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name in _OPTIONS:
+            default = datetime.now(UTC) if name == "run_time" else parameter.default
+            presence = {"required": True} if default is parameter.empty else {"default": default}
+            parser.add_argument(f"--{name.replace('_', '-')}", **presence, **_OPTIONS[name])
+
+
+def _described(function: Callable) -> dict[str, str]:
+    return {"name": function.__name__.replace("_", "-"), "help": function.__doc__, "description": function.__doc__}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="docklake", description=__doc__)
+    jobs = parser.add_subparsers(required=True, metavar="command")
+    for command in commands.ALL:
+        for_command = jobs.add_parser(**_described(command))
+        for_command.set_defaults(command=command)
+        _add_options(for_command, command)
+    reports = jobs.add_parser(**_described(report)).add_subparsers(required=True, metavar="report")
+    for method in REPORTS:
+        for_report = reports.add_parser(**_described(method))
+        for_report.set_defaults(command=report, method=method)
+        _add_options(for_report, report)
+        _add_options(for_report, method)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command, and return the exit status: 1 if the data or the warehouse's state stopped it."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
+    options = vars(_parser().parse_args(argv))
+    command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("docklake").setLevel(logging.INFO)
+    warehouse = Warehouse.open(build_session(), options.pop("warehouse"))
     try:
-        args.function(Warehouse(build_session(), args.warehouse), args)
-    except (ExpectationError, ingest.NotSetUpError, outlook.NotTrainedError, UnfinishedWriteError) as error:
+        if command not in commands.SET_UP:
+            warehouse.require_set_up()
+        command(warehouse, **options)
+    except _EXPECTED_ERRORS as error:
         print(f"docklake: {error}", file=sys.stderr)
         return 1
     return 0

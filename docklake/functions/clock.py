@@ -6,7 +6,7 @@ microseconds since the epoch instead, so a table gets the same partitions whoeve
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -33,12 +33,23 @@ def full_hour(moment: datetime) -> datetime:
     return EPOCH + (moment - EPOCH) // HOUR * HOUR
 
 
+def next_full_hour(moment: datetime) -> datetime:
+    """The first full UTC hour at or after ``moment``."""
+    return full_hour(moment - MICROSECOND) + HOUR
+
+
 def days_between(first: datetime, last: datetime) -> list[date]:
     """The UTC dates from that of ``first`` through that of ``last``."""
     start, end = (moment.astimezone(UTC).date() for moment in (first, last))
     return [start + offset * DAY for offset in range((end - start).days + 1)]
 
 
+def instants_of(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
+    """Compute timestamp aggregates of the rows, in UTC. Collected as they are, they would lose their zone."""
+    values = rows.agg(*map(F.unix_micros, aggregates)).first()
+    return [None if micros is None else EPOCH + micros * MICROSECOND for micros in values]
+
+
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between the epoch and the instant; negative before it."""
     micros, unit = F.unix_micros(instant), F.lit(length // MICROSECOND)

@@ -77,7 +77,8 @@ def area_and_centroid(rings: str) -> Column:
 def geojson(rings: str) -> Column:
     """The shape as GeoJSON text: a Polygon if it has one outer ring, else a MultiPolygon."""
     positions = "transform(one, vertex -> array(vertex.x, vertex.y))"
-    with_hole = f"array_append(slice(polygons, 1, size(polygons) - 1), array_append(element_at(polygons, -1), {positions}))"
+    last_with_hole = f"array_append(element_at(polygons, -1), {positions})"
+    with_hole = f"array_append(slice(polygons, 1, size(polygons) - 1), {last_with_hole})"
     return F.expr(
         f"""aggregate(
             {rings},

@@ -20,4 +20,5 @@ def decimal_text(number: str) -> Column:
     plain = f"regexp_replace(format_string('%.25f', {number}), '(?<=[0-9])0+$', '')"
     # Spark writes an exponent outside this range.
     needs_none = f"abs({number}) >= 1e-3 AND abs({number}) < 1e7"
-    return F.expr(f"CASE WHEN {needs_none} THEN {text} WHEN try_cast({plain} AS double) = {number} THEN {plain} ELSE {text} END")
+    reads_back = f"try_cast({plain} AS double) = {number}"
+    return F.expr(f"CASE WHEN {needs_none} THEN {text} WHEN {reads_back} THEN {plain} ELSE {text} END")

@@ -9,35 +9,36 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.network import PARIS, Network
+from docklake.jobs.concurrent import together
 from docklake.plans import registry
 from docklake.plans.registry import FAILED, PENDING, PROCESSED
-from docklake.sources.catalog import FILE_REGISTRY, RAW_DISTRICTS, RAW_SNAPSHOTS
+from docklake.sources.catalog import FILE_REGISTRY, RAW_ARCHIVE, RAW_DISTRICTS, RAW_SNAPSHOTS
 from docklake.sources.landing import LandingFolder
 from docklake.sources.storage import materialise
 from docklake.sources.table import Table
 from docklake.sources.warehouse import Warehouse
 
 
-class NotSetUpError(RuntimeError):
-    """The warehouse has not been set up, or its set-up stopped early."""
-
-
-def load_districts(warehouse: Warehouse, districts: DataFrame, network: Network = PARIS) -> Table:
+def load_districts(warehouse: Warehouse, districts: DataFrame) -> Table:
     """Replace the district table with a boundary export. Rows without a region code get the network's."""
-    tagged = districts.withColumn("iso_code", F.coalesce("iso_code", F.lit(network.region_code)))
+    tagged = districts.withColumn("iso_code", F.coalesce("iso_code", F.lit(warehouse.network.region_code)))
     return warehouse[RAW_DISTRICTS].replace(tagged)
 
 
-def initial_load(
-    warehouse: Warehouse, landing: LandingFolder, districts: DataFrame, run_time: datetime, network: Network = PARIS
-) -> None:
-    """Set the warehouse up from the districts and the first snapshot files, replacing what it held."""
+def initial_load(warehouse: Warehouse, landing: LandingFolder, districts: DataFrame, run_time: datetime) -> None:
+    """Set the warehouse up from the districts and the first snapshot files.
+
+    A second set-up replaces the district table, the raw table and the registry. An archive is kept, and the
+    files in it are not loaded again.
+    """
     warehouse.mark_set_up(complete=False)
     log = warehouse[FILE_REGISTRY].create()
-    load_districts(warehouse, districts, network)
-    outcomes = _outcomes(landing, landing.list_files().withColumn("is_loaded", F.lit(False)))
-    warehouse[RAW_SNAPSHOTS].replace(_loadable_rows(landing, outcomes, run_time))
+    outcomes = _outcomes(landing, landing.list_files(), warehouse[RAW_ARCHIVE].recover().read())
+    together(
+        warehouse.spark,
+        lambda: load_districts(warehouse, districts),
+        lambda: warehouse[RAW_SNAPSHOTS].replace(_loadable_rows(landing, outcomes, run_time)),
+    )
     log.replace(registry.first_entries(outcomes.withColumn("process_status", _status_after()), run_time))
     warehouse.mark_set_up(complete=True)
 
@@ -64,15 +65,17 @@ def hourly_ingest(
     """Register the landed files, load the pending ones, and record how each went.
 
     ``files`` names the files to consider, say from a bucket inventory; by default the folder is listed.
-    Returns each file's ``process_status`` afterwards, its ``rows_appended`` and its ``failure`` in this run.
+    ``lookback`` is that of :func:`append_files`. Returns each file's ``process_status`` afterwards, its
+    ``rows_appended`` and its ``failure`` in this run.
     """
-    _require_set_up(warehouse)
+    warehouse.require_set_up()
     landed = register_landed(warehouse, landing.list_files() if files is None else files, run_time)
     is_pending = F.col("process_status") == PENDING
     outcomes = append_files(warehouse, landing, landed.where(is_pending), run_time, lookback)
     record_outcomes(warehouse, outcomes, run_time)
     handled = outcomes.select("file_name", _status_after().alias("process_status"), "rows_appended", "failure")
-    return handled.union(landed.where(~is_pending).selectExpr("file_name", "process_status", "0", "NULL"))
+    untouched = landed.where(~is_pending).selectExpr("file_name", "process_status", "0 AS rows_appended")
+    return handled.unionByName(untouched, allowMissingColumns=True)
 
 
 def retry_failed(
@@ -82,7 +85,7 @@ def retry_failed(
 
     Returns each retried file's ``outcome``, its ``process_status`` afterwards and its ``rows_appended``.
     """
-    _require_set_up(warehouse)
+    warehouse.require_set_up()
     log = warehouse[FILE_REGISTRY].recover().read()
     failed = registry.file_status(log).where(F.col("process_status") == FAILED)
     if max_attempts is not None:
@@ -119,8 +122,7 @@ def append_files(
     than some ``lookback``, pass that, and only the partitions since then are read.
     """
     raw = warehouse[RAW_SNAPSHOTS].recover()
-    loaded = registry.loaded_files(warehouse.snapshots(since=run_time - lookback if lookback else None))
-    outcomes = _outcomes(landing, files.join(loaded, "file_name", "left").fillna({"is_loaded": False}))
+    outcomes = _outcomes(landing, files, warehouse.snapshots(since=run_time - lookback if lookback else None))
     raw.append(_loadable_rows(landing, outcomes, run_time))
     return outcomes
 
@@ -131,32 +133,29 @@ def record_outcomes(warehouse: Warehouse, outcomes: DataFrame, run_time: datetim
     warehouse[FILE_REGISTRY].append(registry.status_changes(changed, run_time))
 
 
-def _require_set_up(warehouse: Warehouse) -> None:
-    if not warehouse.is_set_up():
-        raise NotSetUpError(f"{warehouse.root} is not set up; nothing was done")
-
-
 def _status_after() -> Column:
     return F.when(F.col("outcome").isin("loaded", "already_loaded"), PROCESSED).otherwise(FAILED)
 
 
-def _outcomes(landing: LandingFolder, files: DataFrame) -> DataFrame:
+def _outcomes(landing: LandingFolder, files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Decide once what becomes of each file, so that rows and statuses follow from the same decision."""
-    files = materialise(files.drop("error_message"))
-    checked = landing.check(files.where("NOT is_loaded AND size_bytes IS NOT NULL"))
+    to_check = (
+        files.drop("error_message")
+        .join(registry.loaded_files(snapshots), "file_name", "left")
+        .withColumn("size_bytes", F.expr("if(is_loaded, NULL, size_bytes)"))
+    )
     outcome = """
         CASE WHEN is_loaded THEN 'already_loaded'
              WHEN size_bytes IS NULL THEN 'missing'
              WHEN failure IS NULL THEN 'loaded'
              ELSE 'failed'
         END"""
-    message = "coalesce(error_message, if(outcome = 'missing', 'not in the landing folder', ''))"
-    return materialise(
-        files.join(checked, "file_name", "left")
-        .withColumn("outcome", F.expr(outcome))
-        .withColumns({"rows_appended": F.expr("if(outcome = 'loaded', row_count, 0)"), "error_message": F.expr(message)})
-        .drop("is_loaded", "row_count")
-    )
+    results = {
+        "rows_appended": F.expr("if(outcome = 'loaded', row_count, 0)"),
+        "error_message": F.expr("if(outcome = 'missing', 'not in the landing folder', error_message)"),
+    }
+    decided = landing.check(to_check).withColumn("outcome", F.expr(outcome)).withColumns(results)
+    return materialise(decided.drop("is_loaded", "row_count"))
 
 
 def _loadable_rows(landing: LandingFolder, outcomes: DataFrame, run_time: datetime) -> DataFrame:

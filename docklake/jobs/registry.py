@@ -23,12 +23,15 @@ def register_bucket(warehouse: Warehouse, listing: DataFrame, run_time: datetime
 def mark_loaded(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Mark every registered file with raw rows PROCESSED, and return the registry with ``previous_status``.
 
-    This touches nearly every file, so the log is rewritten, and with that compacted to one row per file.
+    This touches nearly every file, so the log is rewritten, and with that compacted to one row per loaded
+    file. The other files keep all their rows, which count their attempts.
     """
     log = warehouse[FILE_REGISTRY].recover()
-    marked = materialise(registry.with_loaded_marked(registry.file_status(log.read()), warehouse.snapshots(), run_time))
-    log.replace(marked)
-    return marked
+    entries = log.read()
+    marked = materialise(registry.with_loaded_marked(registry.file_status(entries), warehouse.snapshots(), run_time))
+    loaded = marked.where("is_loaded").select(*entries.columns)
+    log.replace(loaded.unionByName(entries.join(loaded, "file_name", "left_anti")))
+    return marked.drop("is_loaded")
 
 
 def fail_empty_snapshots(warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from docklake.functions import clock
 from docklake.operators.asof import Ticks
 from docklake.plans import dashboards, history, profiling
 from docklake.sources.catalog import BIKE_DENSITY_MART, VOLATILITY_MART
@@ -26,26 +25,23 @@ COVERAGE_SKETCHES = TableSpec(
 )
 
 
-def publish_bike_density(warehouse: Warehouse, grid: DataFrame, ticks: Ticks) -> Table:
+def update_bike_density(warehouse: Warehouse, grid: DataFrame, ticks: Ticks) -> Table:
     """Replace these ticks in the bike density mart, from an hourly status that covers them."""
     densities = dashboards.district_bike_density(grid.where(ticks.covers()))
     return warehouse[BIKE_DENSITY_MART].replace_between(densities, ticks.first, ticks.last)
 
 
-def publish_weekly_volatility(warehouse: Warehouse, grid: DataFrame, week_end: datetime) -> Table:
+def update_weekly_volatility(warehouse: Warehouse, grid: DataFrame, week_end: datetime) -> Table:
     """Replace the volatility mart with the seven days before ``week_end``, from an hourly status."""
     week = grid.where(Ticks.week_before(week_end).covers())
     return warehouse[VOLATILITY_MART].replace(dashboards.overall_volatility(week))
 
 
-def publish_station_history(warehouse: Warehouse) -> Table:
+def update_station_history(warehouse: Warehouse) -> Table:
     """Rebuild the versioned history of every station."""
     return warehouse[STATION_HISTORY].replace(history.station_history(warehouse.snapshots()))
 
 
 def update_coverage_sketches(warehouse: Warehouse) -> Table:
-    """Sketch the raw rows of the days that are new, and again of the last stored day, which was still open."""
-    table = warehouse[COVERAGE_SKETCHES].recover()
-    open_days = table.days()[-1:]
-    recent = warehouse.snapshots(since=clock.midnight(open_days[0]) if open_days else None)
-    return table.replace_days(profiling.coverage_sketches(recent), open_days)
+    """Store the sketches of the days that are new, from which any range of days can be estimated."""
+    return warehouse.extend(COVERAGE_SKETCHES, profiling.coverage_sketches)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from docklake.functions import clock
 from docklake.jobs.concurrent import together
 from docklake.jobs.ingest import hourly_ingest
-from docklake.network import PARIS, Network
 from docklake.operators.asof import TICK, Ticks
 from docklake.operators.expectations import require_passed, run_tests
 from docklake.operators.skew import lookup_join
@@ -26,45 +25,48 @@ from docklake.sources.table import Table
 from docklake.sources.warehouse import Warehouse
 
 
-def daily_transform(warehouse: Warehouse, run_time: datetime, network: Network = PARIS) -> None:
+def daily_transform(warehouse: Warehouse, run_time: datetime) -> None:
     """Bring every model up to date, then test them. A failed test raises ``ExpectationError``."""
     spark, ticks = warehouse.spark, Ticks.past_day(run_time)
-    raw_districts = warehouse[catalog.RAW_DISTRICTS].read()
-    summary, districts = together(
+    stations, districts = together(
+        spark, lambda: update_stations(warehouse, run_time), lambda: stage_districts(warehouse).read()
+    )
+    located, *_ = together(
         spark,
-        lambda: update_station_summary(warehouse, network).read(),
-        lambda: warehouse[catalog.DISTRICT_INFO].replace(staging.district_info(raw_districts)).read(),
+        lambda: place_stations(warehouse, stations, districts).read(),
+        lambda: warehouse[catalog.STATION_INFO].replace(stations),
+        lambda: extend_station_status(warehouse, warehouse[catalog.STATION_CODES].read()),
     )
-    codes = add_station_codes(warehouse, staging.accepted(summary, network), run_time).read()
-
-    def place_stations() -> DataFrame:
-        described = staging.describe_stations(summary.join(codes, "station_code", "left_semi"))
-        stations = warehouse[catalog.STATION_INFO].replace(described).read()
-        placed = warehouse[catalog.STATION_DISTRICTS].replace(district_plans.station_districts(stations, districts))
-        return placed.read()
-
-    located, _ = together(spark, place_stations, lambda: extend_station_status(warehouse, codes))
+    readings = _readings_for(warehouse, located, ticks)
     together(
         spark,
         lambda: publish_station_density(warehouse, located, districts),
-        lambda: upsert_status_mart(
-            warehouse, located, _readings_for(warehouse, located, summary, ticks), districts, run_time
-        ),
+        lambda: upsert_status_mart(warehouse, located, readings, districts, run_time),
     )
     require_tested(warehouse, ticks)
 
 
-def landing_to_marts(
-    warehouse: Warehouse, landing: LandingFolder, run_time: datetime, network: Network = PARIS
-) -> None:
+def landing_to_marts(warehouse: Warehouse, landing: LandingFolder, run_time: datetime) -> None:
     """The whole chain: load the waiting files, transform, and test."""
     hourly_ingest(warehouse, landing, run_time)
-    daily_transform(warehouse, run_time, network)
+    daily_transform(warehouse, run_time)
+
+
+def stage_districts(warehouse: Warehouse) -> Table:
+    """Replace the district info from the raw districts."""
+    return warehouse[catalog.DISTRICT_INFO].replace(staging.district_info(warehouse[catalog.RAW_DISTRICTS].read()))
+
 
+def update_stations(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Add the newly accepted stations to the list, and return the current static data of all on it."""
+    summary = update_station_summary(warehouse).read()
+    codes = add_station_codes(warehouse, staging.accepted(summary, warehouse.network), run_time).read()
+    return staging.describe_stations(summary.join(codes, "station_code", "left_semi"))
 
-def update_station_summary(warehouse: Warehouse, network: Network = PARIS) -> Table:
+
+def update_station_summary(warehouse: Warehouse) -> Table:
     """Fold the raw rows loaded since the last run into the stored summary of each station."""
-    table = warehouse[catalog.STATION_SUMMARY].recover()
+    table, network = warehouse[catalog.STATION_SUMMARY].recover(), warehouse.network
     if not table.is_written():
         return table.replace(staging.summarise_stations(warehouse.snapshots(), network))
     recent = staging.summarise_stations(warehouse.snapshots(since=table.latest("last_ingest_time")), network)
@@ -77,14 +79,22 @@ def add_station_codes(warehouse: Warehouse, codes: DataFrame, run_time: datetime
     return warehouse[catalog.STATION_CODES].append_missing(dated)
 
 
+def place_stations(warehouse: Warehouse, stations: DataFrame, districts: DataFrame) -> Table:
+    """Replace the table that says which district each station lies in."""
+    return warehouse[catalog.STATION_DISTRICTS].replace(district_plans.station_districts(stations, districts))
+
+
 def extend_station_status(warehouse: Warehouse, codes: DataFrame) -> Table:
-    """Merge in the status of the stations in ``codes`` from loads after the latest one stored."""
+    """Merge in the status of the stations in ``codes`` from loads after the latest one stored.
+
+    The merge is on station and time. Past the mark there is no row to update, so no file is rewritten.
+    """
     table = warehouse[catalog.STATION_STATUS].recover()
     mark = table.latest("update_time")
     if mark is None:
         return table.append(staging.station_status(warehouse.snapshots(), codes))
-    newer = warehouse.snapshots(since=mark).where(F.col("ingest_time") > F.lit(mark))
-    return table.upsert(staging.station_status(newer, codes))
+    newer = warehouse.snapshots(since=mark + clock.MICROSECOND)
+    return table.append_missing(staging.station_status(newer, codes), table.days(since=mark.date()))
 
 
 def backfill_late_stations(warehouse: Warehouse) -> DataFrame:
@@ -95,7 +105,7 @@ def backfill_late_stations(warehouse: Warehouse) -> DataFrame:
         return table.read(days=[])
     earliest = table.read().groupBy("station_code").agg(F.min("update_time").alias("stored_from"))
     stations = warehouse[catalog.STATION_CODES].read().select("station_code").join(earliest, "station_code", "left")
-    readings = staging.status_readings(warehouse.snapshots()).where(F.col("update_time") <= F.lit(mark))
+    readings = staging.status_readings(warehouse.as_of(mark).snapshots())
     skipped = lookup_join(readings, stations, ["station_code"], ["update_time"]).where(
         "stored_from IS NULL OR update_time < stored_from"
     )
@@ -153,12 +163,12 @@ def require_tested(warehouse: Warehouse, ticks: Ticks) -> None:
     warehouse.files.write_text(marker, max(warehouse[catalog.STATION_STATUS].days(), default=date.min).isoformat())
 
 
-def _readings_for(warehouse: Warehouse, located: DataFrame, summary: DataFrame, ticks: Ticks) -> DataFrame:
+def _readings_for(warehouse: Warehouse, located: DataFrame, ticks: Ticks) -> DataFrame:
     """As little of the status table as still gives every located station its last reading at each tick.
 
     A quiet station's last reading may be years old, but the previous run left it in the mart, at the tick
-    that both runs share. Status rows stored since then are later than any of these carried readings.
-    Stations that have none, mostly new ones, need their rows from their first load on.
+    that both runs share. Status rows stored since then are later than any of these carried readings. Only
+    for stations that have none, mostly new ones, are older rows looked up, from their first load on.
     """
     status, mart = warehouse[catalog.STATION_STATUS], warehouse[catalog.STATUS_MART].recover()
     if ticks.days[0] not in mart.days():
@@ -169,7 +179,13 @@ def _readings_for(warehouse: Warehouse, located: DataFrame, summary: DataFrame,
         .withColumnRenamed("last_record_time", "update_time")
         .select(*staging.STATUS_COLUMNS)
     )
-    others = summary.join(located, "station_code", "left_semi").join(carried, "station_code", "left_anti")
-    needed_from = carried.agg(F.max("update_time").alias("time")).union(others.select("first_ingest_time"))
-    first_day = needed_from.agg(clock.utc_date(F.min("time"))).first()[0]
-    return status.read(status.days(first_day) if first_day else []).unionByName(carried)
+    (carried_until,) = clock.instants_of(carried, F.max("update_time"))
+    if carried_until is None:
+        return status.read()
+    summary = warehouse[catalog.STATION_SUMMARY].read()
+    newcomers = summary.join(located, "station_code", "left_semi").join(carried, "station_code", "left_anti")
+    (first_load,) = clock.instants_of(newcomers, F.min("first_ingest_time"))
+    readings = status.since(carried_until).unionByName(carried)
+    if first_load and first_load < carried_until:
+        return readings.unionByName(staging.of_stations(status.since(first_load), newcomers, "update_time"))
+    return readings

@@ -1,16 +1,14 @@
 """Training a model on the past, trying it on the hours since, and recording how well it did."""
 
 import logging
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.learning import outlook
-from docklake.network import PARIS, Network
 from docklake.sources.storage import materialise
-from docklake.sources.table import TableSpec
+from docklake.sources.table import Table, TableSpec
 from docklake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,10 +17,27 @@ FORECAST_QUALITY = TableSpec("bike_forecast_quality", "forecasts bigint, rmse do
 RISK_QUALITY = TableSpec(
     "empty_risk_quality", "forecasts bigint, roc_auc double, brier_score double, constant_brier_score double"
 )
+_HELD_OUT = (
+    "station_code string, earlier_hour timestamp, target_hour timestamp, actual_bikes bigint, earlier_bikes bigint"
+)
 # Probabilities that agree to this many decimals count as ties in the ROC curve.
 _ROC_DECIMALS = 4
 
 
+def backtest_forecast(warehouse: Warehouse, split: datetime) -> DataFrame:
+    """Train the bike forecast before ``split``, store it and its errors, and return the held-out forecasts."""
+    forecasts = _train_and_try(warehouse, outlook.BIKE_FORECAST, split)
+    _report(warehouse[FORECAST_QUALITY].replace(forecast_quality(forecasts)))
+    return forecasts
+
+
+def backtest_empty_risk(warehouse: Warehouse, split: datetime) -> DataFrame:
+    """Train the risk model before ``split``, store it and its quality, and return the held-out risks."""
+    risks = _train_and_try(warehouse, outlook.EMPTY_RISK, split)
+    _report(warehouse[RISK_QUALITY].replace(risk_quality(risks, warehouse[outlook.EMPTY_RISK.rhythms].read())))
+    return risks
+
+
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
     """The root mean squared error of the forecasts, and that of assuming no change."""
     return forecasts.selectExpr(
@@ -32,9 +47,9 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def risk_quality(risks: DataFrame, training_hours: DataFrame) -> DataFrame:
+def risk_quality(risks: DataFrame, rhythms: DataFrame) -> DataFrame:
     """The area under the ROC curve, and the mean squared error beside that of the training share of zeros."""
-    usual_risk = training_hours.selectExpr("avg(int(earlier_bikes = 0))").scalar()
+    usual_risk = rhythms.select(F.inline(F.map_values("rhythm"))).selectExpr("sum(empty_hours) / sum(hours)").scalar()
     steps = (
         risks.withColumns({"outcome": F.expr("int(actual_bikes = 0)"), "usual_risk": usual_risk})
         .groupBy(F.round("empty_probability", _ROC_DECIMALS).alias("step"))
@@ -54,31 +69,15 @@ def risk_quality(risks: DataFrame, training_hours: DataFrame) -> DataFrame:
     )
 
 
-def _backtest(
-    warehouse: Warehouse,
-    model: outlook.Model,
-    split: datetime,
-    network: Network,
-    report: TableSpec,
-    judge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
+def _train_and_try(warehouse: Warehouse, model: outlook.Model, split: datetime) -> DataFrame:
+    """Store the model, and its predictions for the hours from ``split`` on whose outcome is known."""
     hourly = materialise(outlook.hourly_bikes(warehouse.snapshots()))
-    outlook.train(warehouse, model, hourly, split, network)
+    outlook.train(warehouse, model, hourly, split)
     held_out = hourly.where((F.col("target_hour") >= F.lit(split)) & F.isnotnull("actual_bikes"))
-    scored = outlook.score(warehouse, model, held_out, network)
-    quality = warehouse[report].replace(judge(scored, hourly.where(F.col("earlier_hour") < F.lit(split))))
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", model.name, quality.read().first().asDict())
-    return scored
-
+    trials = TableSpec(f"{model.name}_trials", f"{_HELD_OUT}, {model.output} double", ("station_code", "target_hour"))
+    return warehouse[trials].replace(outlook.score(warehouse, model, held_out)).read()
 
-def backtest_forecast(warehouse: Warehouse, split: datetime, network: Network = PARIS) -> DataFrame:
-    """Train the bike forecast before ``split``, store it and its errors, and return the held-out forecasts."""
-    return _backtest(
-        warehouse, outlook.BIKE_FORECAST, split, network, FORECAST_QUALITY, lambda scored, _: forecast_quality(scored)
-    )
 
-
-def backtest_empty_risk(warehouse: Warehouse, split: datetime, network: Network = PARIS) -> DataFrame:
-    """Train the risk model before ``split``, store it and its quality, and return the held-out risks."""
-    return _backtest(warehouse, outlook.EMPTY_RISK, split, network, RISK_QUALITY, risk_quality)
+def _report(quality: Table) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", quality.spec.name, quality.read().first().asDict())

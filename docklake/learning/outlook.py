@@ -5,22 +5,29 @@ hour and at the target hour of the local day. A trained model is two tables of t
 and a handful of weights, so scoring is one join and an arithmetic expression.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
-from docklake.network import PARIS, YES, Network
-from docklake.sources.table import TableSpec
+from docklake.network import YES
+from docklake.sources.storage import materialise
+from docklake.sources.table import Table, TableSpec
 from docklake.sources.warehouse import Warehouse
 
 HORIZON_HOURS = 3
+STATION_OUTLOOK = TableSpec(
+    "station_outlook",
+    "station_code string, target_hour timestamp, earlier_bikes bigint, predicted_bikes double, "
+    "empty_probability double",
+    key=("station_code", "target_hour"),
+    day_of="target_hour",
+)
+
 _INTERCEPT = "intercept"
 # Sums over partitions differ in their last bits from run to run. Rounded weights don't.
 _WEIGHT_DECIMALS = 6
@@ -33,39 +40,54 @@ class NotTrainedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Model:
-    """A linear model: SQL for its features and label, how to fit it, and SQL that turns a ``score`` into output.
-
-    ``untrained`` are the weights to use when there is nothing to learn from.
+    """A generalised linear model.
+
+    Attributes:
+        name: The start of its tables' names.
+        family: The distribution of its label, as Spark ML names it.
+        features: SQL for each feature, over :func:`hourly_bikes` and what the station usually shows.
+        decimals: How finely training tells the values of a feature apart.
+        label: SQL for what is to be predicted.
+        output: The name of the prediction.
+        response: SQL that turns the weighted sum of the features, ``score``, into the prediction.
+        untrained: The weights to use when there is nothing to learn from.
     """
 
     name: str
+    family: str
     features: dict[str, str]
+    decimals: int
     label: str
-    estimator: Callable[[], LinearRegression | LogisticRegression]
     output: str
+    response: str
     untrained: dict[str, float]
 
     @property
     def rhythms(self) -> TableSpec:
+        """The table of each station's totals per hour of the local day, over the training hours."""
         totals = "struct<hours: bigint, bikes: bigint, empty_hours: bigint>"
         return TableSpec(f"{self.name}_rhythms", f"station_code string, rhythm map<int, {totals}>", ("station_code",))
 
     @property
     def weights(self) -> TableSpec:
+        """The table of the intercept and the weight of each feature."""
         return TableSpec(f"{self.name}_weights", "feature string, weight double", ("feature",))
 
 
 BIKE_FORECAST = Model(
     name="bike_forecast",
+    family="gaussian",
     features={name: name for name in ("earlier_bikes", "usual_earlier", "usual_at_target")},
+    decimals=0,
     label="actual_bikes",
-    estimator=lambda: LinearRegression(solver="normal", regParam=_RIDGE),
-    output="greatest(score, 0D) AS predicted_bikes",
+    output="predicted_bikes",
+    response="greatest(score, 0D)",
     untrained={"earlier_bikes": 1.0},
 )
 # Counts enter by their square root: the step from 0 bikes to 2 matters more than that from 20 to 22.
 EMPTY_RISK = Model(
     name="empty_risk",
+    family="binomial",
     features={
         "is_empty": "int(earlier_bikes = 0)",
         "root_of_earlier_bikes": "sqrt(earlier_bikes)",
@@ -73,9 +95,10 @@ EMPTY_RISK = Model(
         "root_of_usual_at_target": "sqrt(usual_at_target)",
         "usually_empty_at_target": "usually_empty_at_target",
     },
+    decimals=1,
     label="int(actual_bikes = 0)",
-    estimator=lambda: LogisticRegression(regParam=_RIDGE, tol=1e-4),
-    output="1 / (1 + exp(-score)) AS empty_probability",
+    output="empty_probability",
+    response="1 / (1 + exp(-score))",
     untrained={_INTERCEPT: -3.0, "is_empty": 3.0},
 )
 
@@ -99,17 +122,47 @@ def hourly_bikes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _rhythms(hourly: DataFrame, network: Network) -> DataFrame:
+def train(warehouse: Warehouse, model: Model, hourly: DataFrame, until: datetime) -> None:
+    """Learn from the :func:`hourly_bikes` before ``until``, and store the model."""
+    end, time_zone = F.lit(clock.full_hour(until)), warehouse.network.time_zone
+    rhythms = warehouse[model.rhythms].replace(_rhythms(hourly.where(F.col("earlier_hour") < end), time_zone)).read()
+    labelled = hourly.where((F.col("target_hour") < end) & F.isnotnull("actual_bikes"))
+    weights = _fit(model, _with_rhythm(labelled, rhythms, time_zone, in_training=True))
+    by_feature = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+    warehouse[model.weights].replace(warehouse.spark.tvf.explode(by_feature).toDF("feature", "weight"))
+
+
+def score(warehouse: Warehouse, model: Model, hourly: DataFrame) -> DataFrame:
+    """Add the stored model's output to each row of :func:`hourly_bikes`. ``actual_bikes`` is not looked at."""
+    weights = dict(warehouse[model.weights].read().collect())
+    if not weights:
+        raise NotTrainedError(f"{model.name} has not been trained in {warehouse.root}")
+    terms = {_INTERCEPT: "1", **model.features}
+    weighted_sum = sum(F.expr(term) * weights.get(name, 0.0) for name, term in terms.items())
+    examples = _with_rhythm(hourly, warehouse[model.rhythms].read(), warehouse.network.time_zone, in_training=False)
+    prediction = F.expr(model.response).alias(model.output)
+    return examples.withColumn("score", weighted_sum).select(*hourly.columns, prediction)
+
+
+def publish_outlook(warehouse: Warehouse, run_time: datetime) -> Table:
+    """Store what both trained models expect of the stations loaded so far in the hour of ``run_time``."""
+    rows = hourly_bikes(warehouse.as_of(run_time).snapshots(since=clock.full_hour(run_time)))
+    for model in (BIKE_FORECAST, EMPTY_RISK):
+        rows = score(warehouse, model, rows)
+    return warehouse[STATION_OUTLOOK].upsert(rows)
+
+
+def _rhythms(hourly: DataFrame, time_zone: str) -> DataFrame:
     totals = "struct(count(*) AS hours, sum(earlier_bikes) AS bikes, count_if(earlier_bikes = 0) AS empty_hours)"
     return (
-        hourly.groupBy("station_code", clock.local_hour("earlier_hour", network.time_zone).alias("local_hour"))
-        .agg(F.expr(f"{totals} AS totals"))
+        hourly.groupBy("station_code", clock.local_hour("earlier_hour", time_zone).alias("local_hour"))
+        .agg(F.expr(totals).alias("totals"))
         .groupBy("station_code")
         .agg(F.expr("map_from_entries(collect_list(struct(local_hour, totals))) AS rhythm"))
     )
 
 
-def _with_rhythm(hourly: DataFrame, rhythms: DataFrame, network: Network, in_training: bool) -> DataFrame:
+def _with_rhythm(hourly: DataFrame, rhythms: DataFrame, time_zone: str, in_training: bool) -> DataFrame:
     """Add what the station usually shows. Where that is not known, it is taken to stay as it is.
 
     A training row is part of the rhythm, and is taken out of it again, or its label would leak into it.
@@ -120,8 +173,7 @@ def _with_rhythm(hourly: DataFrame, rhythms: DataFrame, network: Network, in_tra
         return f"coalesce(try_divide({when}.{total} - {own_share}, {when}.hours - {own_hours}), {otherwise})"
 
     totals = {
-        name: F.try_element_at("rhythm", clock.local_hour(f"{name}_hour", network.time_zone))
-        for name in ("earlier", "target")
+        when: F.try_element_at("rhythm", clock.local_hour(f"{when}_hour", time_zone)) for when in ("earlier", "target")
     }
     is_empty, was_empty = "int(actual_bikes = 0)", "int(earlier_bikes = 0)"
     return (
@@ -137,34 +189,19 @@ def _with_rhythm(hourly: DataFrame, rhythms: DataFrame, network: Network, in_tra
 
 
 def _fit(model: Model, examples: DataFrame) -> dict[str, float]:
-    features = F.array(*(F.expr(f"double({feature})") for feature in model.features.values()))
-    data = examples.select(features.alias("features"), F.expr(f"double({model.label}) AS label")).persist()
-    try:
-        if not data.selectExpr("min(label) < max(label)").first()[0]:
-            return model.untrained
-        fitted = model.estimator().fit(data.withColumn("features", array_to_vector("features")))
-    finally:
-        data.unpersist()
+    """The weights that fit the examples best.
+
+    Examples with the same rounded features are pooled into one with their mean label. All of them count, but
+    the solver iterates over the pools, whose number depends on the size of stations and not on that of the data.
+    """
+    scale = 10.0**model.decimals
+    rounded = [(F.rint(F.expr(sql) * scale) / scale).alias(name) for name, sql in model.features.items()]
+    pools = materialise(
+        examples.groupBy(*rounded).agg(F.avg(F.expr(model.label)).alias("label"), F.count("*").alias("examples"))
+    )
+    if not pools.selectExpr("min(label) < max(label)").first()[0]:
+        return model.untrained
+    estimator = GeneralizedLinearRegression(family=model.family, regParam=_RIDGE, tol=1e-3, weightCol="examples")
+    fitted = estimator.fit(pools.withColumn("features", array_to_vector(F.array(*model.features))))
     weights = {_INTERCEPT: fitted.intercept, **dict(zip(model.features, fitted.coefficients.toArray()))}
     return {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights.items()}
-
-
-def train(warehouse: Warehouse, model: Model, hourly: DataFrame, until: datetime, network: Network = PARIS) -> None:
-    """Learn from the :func:`hourly_bikes` before ``until``, and store the model."""
-    end = F.lit(clock.full_hour(until))
-    rhythms = warehouse[model.rhythms].replace(_rhythms(hourly.where(F.col("earlier_hour") < end), network)).read()
-    labelled = hourly.where((F.col("target_hour") < end) & F.isnotnull("actual_bikes"))
-    weights = _fit(model, _with_rhythm(labelled, rhythms, network, in_training=True))
-    entries = F.explode(F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))))
-    warehouse[model.weights].replace(warehouse.spark.range(1, numPartitions=1).select(entries.alias("feature", "weight")))
-
-
-def score(warehouse: Warehouse, model: Model, hourly: DataFrame, network: Network = PARIS) -> DataFrame:
-    """Add the stored model's output to each row of :func:`hourly_bikes`. ``actual_bikes`` is not looked at."""
-    weights = dict(warehouse[model.weights].read().collect())
-    if not weights:
-        raise NotTrainedError(f"{model.name} has not been trained in {warehouse.root}")
-    terms = {_INTERCEPT: "1", **model.features}
-    total = " + ".join(f"{weights.get(name, 0.0)!r}D * {term}" for name, term in terms.items())
-    examples = _with_rhythm(hourly, warehouse[model.rhythms].read(), network, in_training=False)
-    return examples.withColumn("score", F.expr(total)).selectExpr(*hourly.columns, model.output)

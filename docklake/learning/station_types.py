@@ -51,7 +51,7 @@ def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def _centres(profiles: DataFrame, types: int) -> list[list[float]]:
-    """Run k-means, and make sure that no type stays empty while there are profiles that differ."""
+    """The centre of each type, by k-means. With no more distinct profiles than types, each is its own."""
     distinct = profiles.groupBy("features").agg(F.count("*").alias("stations"))
     count = distinct.count()
     if count <= types:
@@ -60,9 +60,13 @@ def _centres(profiles: DataFrame, types: int) -> list[list[float]]:
     laid_out = distinct.repartition(4 + count // _PROFILES_PER_TASK, "features").sortWithinPartitions("features")
     vectors = materialise(laid_out).withColumn("features", array_to_vector("features"))
     model = KMeans(k=types, initSteps=types, seed=_SEED, weightCol="stations").fit(vectors)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    return _all_in_use(profiles, sorted(centre.tolist() for centre in model.clusterCenters()), types)
+
+
+def _all_in_use(profiles: DataFrame, centres: list[list[float]], types: int) -> list[list[float]]:
+    """Replace the centres that are nearest to no profile, one by one, with the profile farthest from any."""
+    farthest = F.max(F.struct("gap", "features"))
     while True:
-        farthest = F.max(F.struct("gap", "features"))
         in_use = dict(_with_nearest(profiles, centres).groupBy("cluster_id").agg(farthest).collect())
         centres = [centres[cluster] for cluster in sorted(in_use)]
         gap, outlier = max(in_use.values())
@@ -71,9 +75,10 @@ def _centres(profiles: DataFrame, types: int) -> list[list[float]]:
         centres.append(outlier)
 
 
-def cluster_stations(warehouse: Warehouse, types: int = TYPES, network: Network = PARIS) -> DataFrame:
+def cluster_stations(warehouse: Warehouse, types: int = TYPES) -> DataFrame:
     """Store each type's mean profile, and return each station's type and its distance from that mean."""
-    profiles = materialise(fill_profiles(warehouse.snapshots(), network).withColumn("features", F.expr(_ROUNDED)))
+    exact = fill_profiles(warehouse.snapshots(), warehouse.network)
+    profiles = materialise(exact.withColumn("features", F.expr(_ROUNDED)))
     assigned = _with_nearest(profiles, _centres(profiles, types))
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))}) AS mean_profile")
     means = assigned.groupBy("cluster_id").agg(F.count("*").alias("station_count"), mean_profile)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from docklake.sources.storage import materialise
 
 SALTS = 16
+MAX_HOT_KEYS = 100
 _MAX_SALTS = 4096
-_MAX_HOT_KEYS = 100
 _FACT_KEEPING_JOINS = ("inner", "left", "left_semi", "left_anti")
 # What a row costs in a hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 32
@@ -54,14 +54,19 @@ def salted_join(
     return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def salts_by_size(rows: DataFrame, key: str, rows_per_salt: int) -> Column:
-    """The salts that each value of ``key`` needs in a :func:`salted_join`, judging by its share of ``rows``.
+def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict[object, int]:
+    """The values of ``key`` that have ``more_than`` so many rows, with their counts.
 
-    Only the hundred most frequent values get more than one. Any other holds less than 1% of the rows.
+    At most the hundred most frequent are returned. Any other holds less than 1% of the rows.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
+    crowded = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > more_than)
+    return dict(crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
+
+
+def salts_by_size(rows: DataFrame, key: str, rows_per_salt: int) -> Column:
+    """The salts that each value of ``key`` needs in a :func:`salted_join`: one, but more for the hot keys."""
     salts = F.when(F.isnull(key), 1)
-    for value, count in crowded.orderBy(F.desc("count"), key).take(_MAX_HOT_KEYS):
+    for value, count in hot_keys(rows, key, rows_per_salt).items():
         salts = salts.when(F.col(key) == value, min(math.ceil(count / rows_per_salt), _MAX_SALTS))
     return salts.otherwise(1)
 
@@ -76,6 +81,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _size_bytes(rows: DataFrame) -> int:
+    """About what the rows take up in memory, measured on all of them."""
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 

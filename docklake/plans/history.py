@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions import clock, geometry
-from docklake.operators import timeline
 from docklake.operators.skew import greatest_per_key, lookup_join
 from docklake.operators.spatial import locate
+from docklake.operators.timeline import Timeline
 from docklake.plans.districts import boundaries
 from docklake.sources.storage import materialise
 
+_LOADS = Timeline("station_code", "ingest_time")
+_PERIODS = Timeline("station_code", "start_time")
+
 
 def _possible_changes(rows: DataFrame, attributes: list[str]) -> DataFrame:
     """Thin the rows out to those at which a station's attributes could change.
@@ -30,13 +33,13 @@ def _versions(snapshots: DataFrame, labels: list[str]) -> DataFrame:
     complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns))
     placed = complete.where(~geometry.is_placeholder("lon", "lat"))
     readings = greatest_per_key(_possible_changes(placed, attributes), ["ingest_time", "station_code"])
-    return timeline.runs(readings, "station_code", "ingest_time", attributes).drop("row_count")
+    return _LOADS.runs(readings, attributes).drop("row_count")
 
 
 def station_history(snapshots: DataFrame) -> DataFrame:
     """Numbered versions of each station's name, capacity and position, with the period each was valid."""
     versions = _versions(snapshots, ["name", "capacity"])
-    return timeline.with_position(versions, "station_code", "start_time", "version_number").selectExpr(
+    return _PERIODS.with_position(versions, "version_number").selectExpr(
         "station_code",
         "int(version_number)",
         "start_time AS valid_from",
@@ -56,7 +59,7 @@ def district_moves(snapshots: DataFrame, districts: DataFrame) -> DataFrame:
     stays = _versions(snapshots, []).select("station_code", "start_time", "lon", "lat")
     placed = locate(stays, boundaries(districts))
     return (
-        timeline.with_previous(placed, "station_code", "start_time", ["arrondissement_id"])
+        _PERIODS.with_previous(placed, ["arrondissement_id"])
         .where("previous IS NOT NULL AND NOT arrondissement_id <=> previous.arrondissement_id")
         .selectExpr(
             "station_code",

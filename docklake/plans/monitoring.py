@@ -37,6 +37,15 @@ def loads_per_file(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def file_contents(snapshots: DataFrame) -> DataFrame:
+    """What each loaded file brought: its rows, its distinct stations, and the bikes that they add up to."""
+    return snapshots.groupBy("file_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("stationcode").alias("station_count"),
+        F.sum("numbikesavailable").alias("total_bikes"),
+    )
+
+
 def load_reconciliation(listing: DataFrame, statuses: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Compare bucket, registry and raw table file by file, and name the gravest thing that is wrong."""
     finding = f"""
@@ -50,10 +59,8 @@ def load_reconciliation(listing: DataFrame, statuses: DataFrame, snapshots: Data
              ELSE 'ok'
         END AS finding"""
     listed = snapshot_objects(listing).select("file_name").distinct().withColumn("in_bucket", F.lit(True))
-    sides = (
-        listed.unionByName(statuses.select("file_name", "process_status"), allowMissingColumns=True)
-        .unionByName(loads_per_file(snapshots), allowMissingColumns=True)
-    )
+    known = listed.unionByName(statuses.select("file_name", "process_status"), allowMissingColumns=True)
+    sides = known.unionByName(loads_per_file(snapshots), allowMissingColumns=True)
     # One aggregate over the three sides does the work of two full outer joins.
     merged = sides.groupBy("file_name").agg(*(F.max(name).alias(name) for name in sides.columns[1:]))
     return merged.fillna({"in_bucket": False, "row_count": 0, "load_count": 0}).selectExpr("*", finding)

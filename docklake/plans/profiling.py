@@ -18,18 +18,21 @@ FLOOD_SHARE = 0.02
 _COVERAGE = {"stations": ["stationcode"], "files": ["file_name"], "reports": ["stationcode", "duedate"]}
 
 
-def _sketch(columns: Sequence[str]) -> Column:
-    """Aggregate: a HyperLogLog sketch of the combinations of these columns that have no null."""
-    # Sketches take few types and skip the empty string, so they are fed hashes.
+def _hashed(columns: Sequence[str]) -> Column:
+    """A hash of the columns, null if any is. Sketches take few types and skip the empty string, so they get this.
+
+    It is selected before the aggregate, where it is compiled; within one it would be interpreted.
+    """
     complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
-    return F.hll_sketch_agg(F.when(F.expr(complete), F.xxhash64(*columns)), SKETCH_BITS)
+    return F.when(F.expr(complete), F.xxhash64(*columns))
 
 
 def coverage_sketches(snapshots: DataFrame) -> DataFrame:
-    """Per UTC day of loading: the row count, and sketches of the distinct stations, files and reports."""
-    return snapshots.groupBy(clock.utc_date("ingest_time").alias("ingest_date")).agg(
-        F.count("*").alias("row_count"), *(_sketch(columns).alias(name) for name, columns in _COVERAGE.items())
-    )
+    """Per UTC day of loading: the row count, and HyperLogLog sketches of the stations, files and reports."""
+    hashes = [_hashed(columns).alias(name) for name, columns in _COVERAGE.items()]
+    sketches = [F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in _COVERAGE]
+    dated = snapshots.select(clock.utc_date("ingest_time").alias("ingest_date"), *hashes)
+    return dated.groupBy("ingest_date").agg(F.count("*").alias("row_count"), *sketches)
 
 
 def coverage(sketches: DataFrame) -> DataFrame:
@@ -42,7 +45,10 @@ def coverage(sketches: DataFrame) -> DataFrame:
     return daily.union(sketches.agg(F.lit("all"), *figures))
 
 
-def _quantiles(rows: DataFrame, keys: Sequence[Column], value: str, percents: Sequence[int], *exact: Column) -> DataFrame:
+def _quantiles(
+    rows: DataFrame, keys: Sequence[Column], value: str, percents: Sequence[int], *exact: Column
+) -> DataFrame:
+    """Per group: the row count, the ``exact`` aggregates, and percentiles of ``value`` from a single summary."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     named = {f"{value}_p{percent}": F.get("_estimates", index) for index, percent in enumerate(percents)}
     summary = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *exact, estimates.alias("_estimates"))
@@ -86,13 +92,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
     for field in rows.schema:
         is_struct = isinstance(field.dataType, StructType)
         names += [f"{field.name}.{inner}" for inner in field.dataType.names] if is_struct else [field.name]
+    hashes = {f"_hash_{number}": name for number, name in enumerate(names)}
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({name}) AS null_count"),
-            F.hll_sketch_estimate(_sketch([name])).alias("approx_distinct"),
+            F.expr(f"count(*) - count({hashed}) AS null_count"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})) AS approx_distinct"),
         )
-        for name in names
+        for hashed, name in hashes.items()
     )
-    return rows.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))
+    hashed_rows = rows.select(*(_hashed([name]).alias(hashed) for hashed, name in hashes.items()))
+    return hashed_rows.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))

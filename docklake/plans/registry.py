@@ -52,7 +52,12 @@ def loaded_files(snapshots: DataFrame) -> DataFrame:
 
 def first_entries(files: DataFrame, run_time: datetime) -> DataFrame:
     """Add the registry's columns to files that are new to it. They are PENDING unless they bring a status."""
-    defaults = {"process_status": PENDING, "ingestion_timestamp": run_time, "last_updated": run_time, "error_message": ""}
+    defaults = {
+        "process_status": PENDING,
+        "ingestion_timestamp": run_time,
+        "last_updated": run_time,
+        "error_message": "",
+    }
     return files.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in files.columns})
 
 
@@ -90,14 +95,11 @@ def pending_files(statuses: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def with_loaded_marked(statuses: DataFrame, snapshots: DataFrame, run_time: datetime) -> DataFrame:
-    """The registry's state once every file with raw rows is PROCESSED, and each file's ``previous_status``."""
+    """The registry's state once every file that ``is_loaded`` is PROCESSED, with each ``previous_status``."""
     marked = {"process_status": PROCESSED, "last_updated": run_time, "error_message": ""}
     changes = {name: F.when(F.col("is_loaded"), value).otherwise(F.col(name)) for name, value in marked.items()}
-    return (
-        statuses.join(loaded_files(snapshots), "file_name", "left")
-        .withColumns({"previous_status": F.col("process_status"), **changes})
-        .drop("is_loaded")
-    )
+    flagged = statuses.join(loaded_files(snapshots), "file_name", "left")
+    return flagged.withColumns({"previous_status": F.col("process_status"), **changes})
 
 
 def processed_without_rows(statuses: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ def status_mart(located: DataFrame, readings: DataFrame, districts: DataFrame, t
     )
 
 
+def with_positions(mart: DataFrame) -> DataFrame:
+    """Add ``lon`` and ``lat`` to rows of the status mart, read back from their ``location``."""
+    lat, lon = (F.expr(f"double(split_part(location, ',', {part}))") for part in (1, 2))
+    return mart.withColumns({"lon": lon, "lat": lat})
+
+
 def status_by_report_time(snapshots: DataFrame, codes: DataFrame, ticks: Ticks) -> DataFrame:
     """The hourly status by the time that stations reported, so that a late load lands in the right hour."""
     reports = snapshots.selectExpr(

@@ -1,15 +1,15 @@
 """How stations are used, from their real readings. Nothing here is carried forward."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
-from docklake.functions.numbers import share
-from docklake.network import PARIS, YES, Network
-from docklake.operators import timeline
+from docklake.network import NO, PARIS, YES, Network
 from docklake.operators.skew import greatest_per_key, lookup_join
+from docklake.operators.timeline import Timeline
 
 MAX_STEP = 2 * clock.HOUR
 ROLLING_DAYS = 7
@@ -20,25 +20,61 @@ def installed(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("is_installed") == YES)
 
 
+def bike_counts(snapshots: DataFrame) -> DataFrame:
+    """The station, load time and ``bikes`` of each row that gives them."""
+    return snapshots.where("stationcode IS NOT NULL AND numbikesavailable IS NOT NULL").selectExpr(
+        "stationcode AS station_code", "ingest_time AS update_time", "numbikesavailable AS bikes"
+    )
+
+
 def bike_readings(snapshots: DataFrame) -> DataFrame:
     """One count of ``bikes`` per station and load time: the greatest that any row gives."""
-    return (
-        snapshots.where("stationcode IS NOT NULL AND numbikesavailable IS NOT NULL")
-        .groupBy(F.col("stationcode").alias("station_code"), F.col("ingest_time").alias("update_time"))
-        .agg(F.max("numbikesavailable").alias("bikes"))
-    )
+    return bike_counts(snapshots).groupBy("station_code", "update_time").agg(F.max("bikes").alias("bikes"))
+
+
+def _timeline(snapshots: DataFrame) -> Timeline:
+    return Timeline("station_code", "update_time").sized_for(snapshots, "stationcode")
+
+
+def _periods(snapshots: DataFrame, readings: DataFrame, kind: str) -> DataFrame:
+    """The runs of a station's consecutive readings that are of one ``kind``; null stands for the normal ones."""
+    runs = _timeline(snapshots).runs(readings, [kind])
+    return runs.where(F.isnotnull(kind)).withColumnRenamed("row_count", "readings")
 
 
 def empty_full_spells(snapshots: DataFrame) -> DataFrame:
     """The periods in which an installed station had no bike to take, or else no dock to return to."""
     counts = installed(snapshots).selectExpr(
-        "ingest_time", "stationcode AS station_code", "numbikesavailable AS bikes", "numdocksavailable AS docks"
+        "ingest_time AS update_time",
+        "stationcode AS station_code",
+        "numbikesavailable AS bikes",
+        "numdocksavailable AS docks",
     )
-    readings = greatest_per_key(counts.dropna(), ["ingest_time", "station_code"]).withColumn(
+    readings = greatest_per_key(counts.dropna(), ["update_time", "station_code"]).withColumn(
         "spell_kind", F.expr("CASE WHEN bikes <= 0 THEN 'empty' WHEN docks <= 0 THEN 'full' END")
     )
-    spells = timeline.runs(readings, "station_code", "ingest_time", ["spell_kind"])
-    return spells.where("spell_kind IS NOT NULL").withColumnRenamed("row_count", "readings")
+    return _periods(snapshots, readings, "spell_kind")
+
+
+def outages(snapshots: DataFrame) -> DataFrame:
+    """The periods in which an installed station refused rentals, returns or both, whatever its counts.
+
+    Rows with a flag that is neither yes nor no are skipped. Where the rows of one load disagree, no wins.
+    """
+    renting, returning = F.col("is_renting"), F.col("is_returning")
+    kind = """
+        CASE WHEN no_renting AND no_returning THEN 'closed'
+             WHEN no_renting THEN 'no_renting'
+             WHEN no_returning THEN 'no_returning'
+        END"""
+    readings = (
+        installed(snapshots)
+        .where(F.isnotnull("stationcode") & renting.isin(YES, NO) & returning.isin(YES, NO))
+        .groupBy(F.col("stationcode").alias("station_code"), F.col("ingest_time").alias("update_time"))
+        .agg(F.bool_or(renting == NO).alias("no_renting"), F.bool_or(returning == NO).alias("no_returning"))
+        .withColumn("outage_kind", F.expr(kind))
+    )
+    return _periods(snapshots, readings, "outage_kind")
 
 
 def bike_flows(snapshots: DataFrame, max_step: timedelta = MAX_STEP) -> DataFrame:
@@ -48,7 +84,8 @@ def bike_flows(snapshots: DataFrame, max_step: timedelta = MAX_STEP) -> DataFram
     """
     readings = bike_readings(installed(snapshots).where("numbikesavailable >= 0"))
     return (
-        timeline.with_previous(readings, "station_code", "update_time", ["update_time", "bikes"])
+        _timeline(snapshots)
+        .with_previous(readings, ["update_time", "bikes"])
         .where(clock.seconds_between("previous.update_time", "update_time") <= max_step.total_seconds())
         .withColumn("change", F.expr("bikes - previous.bikes"))
         .groupBy("station_code", clock.utc_date("update_time").alias("flow_date"))
@@ -62,21 +99,32 @@ def bike_flows(snapshots: DataFrame, max_step: timedelta = MAX_STEP) -> DataFram
     )
 
 
+def _histogram(readings: DataFrame, group: Sequence[str]) -> DataFrame:
+    """How many ``times`` each group shows each count. A station's docks bound its size, not its readings."""
+    return readings.groupBy(*group, "bikes").agg(F.count("*").alias("times"))
+
+
+def _median(value: str, group: Sequence[str]) -> Column:
+    """The exact median of a column over the readings that a group of a :func:`_histogram` stands for."""
+    return F.percentile(value, 0.5, F.col("times")).over(Window.partitionBy(*group))
+
+
 def hourly_profile(snapshots: DataFrame, network: Network = PARIS) -> DataFrame:
     """Each station's typical bike count by hour of the local day, on weekdays and at weekends."""
+    when = {
+        "is_weekend": clock.is_weekend("update_time", network.time_zone),
+        "local_hour": clock.local_hour("update_time", network.time_zone),
+    }
+    group = ["station_code", *when]
     return (
-        bike_readings(installed(snapshots))
-        .groupBy(
-            "station_code",
-            clock.is_weekend("update_time", network.time_zone).alias("is_weekend"),
-            clock.local_hour("update_time", network.time_zone).alias("local_hour"),
-        )
+        _histogram(bike_readings(installed(snapshots)).withColumns(when), group)
+        .withColumn("median", _median("bikes", group))
+        .groupBy(*group)
         .agg(
-            F.count("*").alias("readings"),
-            F.avg("bikes").alias("mean_bikes"),
-            # Spark's exact median keeps a count per distinct value, and a station has few of those.
-            F.median("bikes").alias("median_bikes"),
-            share(F.col("bikes") <= 0).alias("empty_share"),
+            F.expr("sum(times) AS readings"),
+            F.expr("sum(times * double(bikes)) / sum(times) AS mean_bikes"),
+            F.expr("max(median) AS median_bikes"),
+            F.expr("sum(if(bikes <= 0, times, 0)) / sum(times) AS empty_share"),
         )
     )
 
@@ -89,51 +137,54 @@ def anomalies(
     Far is more than ``min_bikes`` and more than ``deviations`` times the median absolute deviation, which
     unlike the standard deviation is not inflated by the very readings that are sought.
     """
-    group = ["station_code", "local_hour"]
-    readings = bike_readings(installed(snapshots)).withColumn(
-        "local_hour", clock.local_hour("update_time", network.time_zone)
-    )
-    # Both medians come from a histogram, whose size depends on the station's docks and not on its readings.
-    histogram = readings.groupBy(*group, "bikes").agg(F.count("*").alias("times"))
-    in_group = Window.partitionBy(*group)
-    unusual_counts = (
-        histogram.withColumns(
-            {
-                "readings": F.sum("times").over(in_group),
-                "usual_bikes": F.percentile("bikes", 0.5, F.col("times")).over(in_group),
-            }
-        )
+    group, usual = ["station_code", "local_hour"], ["usual_bikes", "usual_deviation"]
+    local_hour = clock.local_hour("update_time", network.time_zone)
+    distance = F.abs(F.col("bikes") - F.col("usual_bikes"))
+    is_far = (distance > min_bikes) & (distance > deviations * F.col("usual_deviation"))
+    rows = installed(snapshots)
+    groups_with_anomalies = (
+        _histogram(bike_readings(rows).withColumn("local_hour", local_hour), group)
+        .withColumn("readings", F.sum("times").over(Window.partitionBy(*group)))
+        .withColumn("usual_bikes", _median("bikes", group))
         .where(F.col("readings") >= min_readings)
-        .withColumn("distance", F.expr("abs(bikes - usual_bikes)"))
-        .withColumn("usual_deviation", F.percentile("distance", 0.5, F.col("times")).over(in_group))
-        .where(f"distance > {min_bikes} AND distance > {deviations} * usual_deviation")
-        .select(*group, "bikes", "usual_bikes", "usual_deviation")
+        .withColumn("distance", distance)
+        .withColumn("usual_deviation", _median("distance", group))
+        .where(is_far)
+        .select(*group, *usual)
+        .distinct()
     )
-    return lookup_join(readings, unusual_counts, [*group, "bikes"], ["update_time"]).selectExpr(
-        "station_code", "update_time", "bikes AS numbikesavailable", "usual_bikes", "usual_deviation"
+    # The histogram has lost the times, so the readings of these few groups are formed once more.
+    counts = bike_counts(rows).withColumn("local_hour", local_hour)
+    return (
+        lookup_join(counts, groups_with_anomalies, group, ["update_time"])
+        .groupBy("station_code", "update_time", *usual)
+        .agg(F.max("bikes").alias("bikes"))
+        .where(is_far)
+        .select("station_code", "update_time", F.col("bikes").alias("numbikesavailable"), *usual)
     )
 
 
 def rolling_volatility(snapshots: DataFrame, codes: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     """The spread of each station's readings over the ``days`` calendar days that end on each date.
 
-    Readings are reduced to daily moments once, and the window slides over those. The moments are whole
-    numbers, so the variance loses nothing to cancellation and is exactly 0 for a constant series.
+    Readings are reduced to daily figures once, and the window slides over those. The week's spread is that
+    within its days plus that between their means, which unlike a sum of squares loses no precision.
     """
     daily = (
         bike_readings(snapshots)
         .groupBy("station_code", clock.utc_date("update_time").alias("end_date"))
         .agg(
             F.expr("count(*) AS readings"),
-            F.expr("sum(bikes) AS total"),
-            F.expr("sum(pow(bikes, 2)) AS squares"),
+            F.expr("sum(double(bikes)) AS total"),
             F.expr("min(bikes) AS min_bikes"),
             F.expr("max(bikes) AS max_bikes"),
+            F.expr("struct(count(*) AS readings, avg(bikes) AS mean, var_pop(bikes) AS variance) AS spreads"),
         )
     )
     week = Window.partitionBy("station_code").orderBy(F.unix_date("end_date")).rangeBetween(1 - days, 0)
-    combine = {"readings": F.sum, "total": F.sum, "squares": F.sum, "min_bikes": F.min, "max_bikes": F.max}
-    variance = "try_divide(greatest(readings * squares - pow(total, 2), 0), double(readings) * (readings - 1))"
+    combine = {"readings": F.sum, "total": F.sum, "min_bikes": F.min, "max_bikes": F.max, "spreads": F.collect_list}
+    of_a_day = "day.readings * (day.variance + pow(day.mean - total / readings, 2))"
+    squares = f"aggregate(spreads, 0D, (so_far, day) -> so_far + {of_a_day})"
     return (
         daily.join(codes, "station_code", "left_semi")
         .withColumns({name: function(name).over(week) for name, function in combine.items()})
@@ -142,7 +193,7 @@ def rolling_volatility(snapshots: DataFrame, codes: DataFrame, days: int = ROLLI
             "end_date",
             "readings",
             "total / readings AS mean_bikes",
-            f"sqrt({variance}) AS stddev_bikes",
+            f"sqrt(try_divide({squares}, readings - 1)) AS stddev_bikes",
             "min_bikes",
             "max_bikes",
         )
@@ -151,17 +202,18 @@ def rolling_volatility(snapshots: DataFrame, codes: DataFrame, days: int = ROLLI
 
 def fleet_mix(snapshots: DataFrame) -> DataFrame:
     """The share of electric bikes among the available ones per commune and UTC day, however it is spelled."""
-    rows = snapshots.where("mechanical >= 0 AND ebike >= 0").selectExpr(
+    usable = "stationcode IS NOT NULL AND nom_arrondissement_communes IS NOT NULL AND mechanical >= 0 AND ebike >= 0"
+    rows = snapshots.where(usable).selectExpr(
         "ingest_time", "stationcode", "lower(trim(nom_arrondissement_communes)) AS commune", "ebike", "mechanical"
     )
     return (
-        greatest_per_key(rows.dropna(), ["ingest_time", "stationcode", "commune"])
+        greatest_per_key(rows, ["ingest_time", "stationcode", "commune"])
         .groupBy("commune", clock.utc_date("ingest_time").alias("ingest_date"))
         .agg(
             F.count_distinct("stationcode").alias("station_count"),
             F.count("*").alias("readings"),
             F.avg("mechanical").alias("mean_mechanical"),
             F.avg("ebike").alias("mean_ebike"),
-            F.expr("try_divide(sum(ebike), sum(ebike) + sum(mechanical)) AS ebike_share"),
+            F.expr("try_divide(sum(double(ebike)), sum(double(ebike) + mechanical)) AS ebike_share"),
         )
     )

@@ -13,7 +13,7 @@ from docklake.operators.components import connected_cells
 from docklake.operators.skew import lookup_join
 from docklake.sources.storage import materialise
 
-WALK_FOR_A_BIKE_M = 500
+WALKING_DISTANCE_M = 500
 SHORT_WALK_M = 400
 
 
@@ -22,16 +22,24 @@ def on_the_map(stations: DataFrame) -> DataFrame:
     return stations.where(geometry.on_globe("lon", "lat")).select("station_code", "lon", "lat")
 
 
-def nearest_available(grid: DataFrame, radius_m: float = WALK_FOR_A_BIKE_M) -> DataFrame:
+def nearest_available(grid: DataFrame, radius_m: float = WALKING_DISTANCE_M) -> DataFrame:
     """For each tick at which a station is empty, the nearest station within walking distance with a bike.
 
     ``grid`` is an hourly status with the stations' positions.
     """
-    counts = materialise(grid.selectExpr("station_code", "numbikesavailable AS bikes", TICK, "lon", "lat"))
-    found = proximity.nearest(counts.where("bikes = 0").drop("bikes"), counts.where("bikes > 0"), radius_m, [TICK])
-    return found.selectExpr(
-        "station_code", TICK, "nearest.station_code AS nearest_code", "nearest.bikes AS nearest_bikes", "distance_m"
-    )
+    return _nearest_with_any(grid, "numbikesavailable", radius_m).withColumnRenamed("stock", "nearest_bikes")
+
+
+def nearest_free_dock(grid: DataFrame, radius_m: float = WALKING_DISTANCE_M) -> DataFrame:
+    """For each tick at which a station is full, the nearest station within walking distance with a free dock."""
+    return _nearest_with_any(grid, "numdocksavailable", radius_m).withColumnRenamed("stock", "nearest_docks")
+
+
+def _nearest_with_any(grid: DataFrame, count: str, radius_m: float) -> DataFrame:
+    """For each station and tick with a ``count`` of 0, the nearest station with more, and its ``stock``."""
+    stocks = materialise(grid.select("station_code", F.col(count).alias("stock"), TICK, "lon", "lat"))
+    found = proximity.nearest(stocks.where("stock = 0").drop("stock"), stocks.where("stock > 0"), radius_m, [TICK])
+    return found.selectExpr("station_code", TICK, "nearest.station_code AS nearest_code", "nearest.stock", "distance_m")
 
 
 def walk_groups(stations: DataFrame, radius_m: float = SHORT_WALK_M, crowd: int = proximity.CROWD) -> DataFrame:

@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklake.jobs import reports
+from docklake.jobs import side_tables
 from docklake.operators.asof import Ticks
 from docklake.plans import dashboards
 from docklake.queries import period
-from docklake.queries.common import SQL_LOCATED, SQL_ON_THE_MAP, located_grid, mapped_grid, sql_grid
+from docklake.queries.inputs import located_grid, mapped_grid
+from docklake.queries.sql import SQL_LOCATED, SQL_ON_THE_MAP, sql_grid
 from docklake.sources.warehouse import Warehouse
 
 HUB_STATION = "1000"
@@ -33,7 +34,7 @@ def station_volatility_7d(
 ) -> DataFrame:
     """Store how much each station's bike count varied over the seven days before ``week_end``."""
     grid = located_grid(spark, data_dir, Ticks.week_before(week_end), named=True)
-    return reports.publish_weekly_volatility(Warehouse.scratch(spark), grid, week_end).read()
+    return side_tables.update_weekly_volatility(Warehouse.scratch(spark), grid, week_end).read()
 
 
 STATION_VOLATILITY_7D_SQL = f"""
@@ -101,7 +102,7 @@ DISTRICT_BIKE_TREND_SQL = f"""
 
 def district_bike_density(spark: SparkSession, data_dir: str, ticks: Ticks = period.WHOLE_PERIOD) -> DataFrame:
     """The bike density tile: store parked bikes per square kilometre in each district, hour by hour."""
-    return reports.publish_bike_density(Warehouse.scratch(spark), located_grid(spark, data_dir, ticks), ticks).read()
+    return side_tables.update_bike_density(Warehouse.scratch(spark), located_grid(spark, data_dir, ticks), ticks).read()
 
 
 DISTRICT_BIKE_DENSITY_SQL = f"""
@@ -148,6 +149,24 @@ DISTRICT_SERVICE_LEVELS_SQL = f"""
     FROM grid WHERE numbikesavailable IS NOT NULL AND numdocksavailable IS NOT NULL GROUP BY ALL"""
 
 
+def district_bike_tides(spark: SparkSession, data_dir: str, ticks: Ticks = period.WHOLE_PERIOD) -> DataFrame:
+    """How many bikes each district usually gains or loses at each local hour, on weekdays and at weekends."""
+    return dashboards.bike_tides(located_grid(spark, data_dir, ticks))
+
+
+DISTRICT_BIKE_TIDES_SQL = f"""
+    WITH {_SQL_WHOLE_PERIOD},
+    changes AS (
+        SELECT now.arrondissement_id, now.normalized_time, timezone('Europe/Paris', now.normalized_time) AS wall,
+               sum(now.numbikesavailable - earlier.numbikesavailable) AS net_change
+        FROM grid now JOIN grid earlier
+          ON now.station_code = earlier.station_code AND now.normalized_time = earlier.normalized_time + INTERVAL 1 HOUR
+        GROUP BY ALL)
+    SELECT arrondissement_id, isodow(wall) >= 6 AS is_weekend, hour(wall)::INT AS local_hour, count(*) AS hours,
+           avg(net_change) AS mean_net_change
+    FROM changes WHERE net_change IS NOT NULL GROUP BY ALL"""
+
+
 def heatmap_cells(spark: SparkSession, data_dir: str, ticks: Ticks = period.PAST_DAY) -> DataFrame:
     """The past day's hourly bike counts per map cell, for more stations than a map can draw."""
     return dashboards.heatmap_cells(mapped_grid(spark, data_dir, ticks))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.jobs import maps, transform
 from docklake.plans import districts, staging
-from docklake.queries import common
-from docklake.queries.common import SQL_ACCEPTED, SQL_LOCATED, sql_containing
+from docklake.queries import inputs
+from docklake.queries.sql import SQL_ACCEPTED, SQL_LOCATED, sql_containing
 from docklake.sources import shapes
 from docklake.sources.catalog import STATION_DENSITY_MART
 from docklake.sources.datasets import DISTRICTS, GEOMETRY_EXPORTS, SNAPSHOTS
@@ -14,14 +14,14 @@ from docklake.sources.warehouse import Warehouse
 
 def _with_density_mart(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    located = common.located_stations(spark, data_dir)
-    transform.publish_station_density(warehouse, located, common.staged_districts(spark, data_dir))
+    located = inputs.located_stations(spark, data_dir)
+    transform.publish_station_density(warehouse, located, inputs.staged_districts(spark, data_dir))
     return warehouse
 
 
 def station_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted station with the district whose boundary contains it."""
-    return common.located_stations(spark, data_dir, named=True)
+    return inputs.located_stations(spark, data_dir, named=True)
 
 
 STATION_DISTRICTS_SQL = f"WITH {SQL_LOCATED} SELECT * FROM located"
@@ -30,7 +30,7 @@ STATION_DISTRICTS_SQL = f"WITH {SQL_LOCATED} SELECT * FROM located"
 def unlocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted stations that the marts drop because they lack a position or lie in no district."""
     stations = staging.station_info(SNAPSHOTS.read(spark, data_dir), labels=["station_name"])
-    return districts.unlocated_stations(stations, common.staged_districts(spark, data_dir))
+    return districts.unlocated_stations(stations, inputs.staged_districts(spark, data_dir))
 
 
 UNLOCATED_STATIONS_SQL = f"""
@@ -43,7 +43,7 @@ def district_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct accepted stations any snapshot has ever placed in each district."""
     snapshots = SNAPSHOTS.read(spark, data_dir)
     codes = staging.station_codes(snapshots)
-    return districts.stations_ever_in_district(snapshots, codes, common.staged_districts(spark, data_dir))
+    return districts.stations_ever_in_district(snapshots, codes, inputs.staged_districts(spark, data_dir))
 
 
 DISTRICT_STATION_COUNTS_SQL = f"""
@@ -70,7 +70,7 @@ STATION_DENSITY_MART_SQL = f"""
 
 def top_station_density_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district with the most stations per square kilometre."""
-    return districts.densest_district(districts.station_density(common.located_stations(spark, data_dir)))
+    return districts.densest_district(districts.station_density(inputs.located_stations(spark, data_dir)))
 
 
 TOP_STATION_DENSITY_DISTRICT_SQL = f"""

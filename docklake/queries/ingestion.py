@@ -9,7 +9,7 @@ from docklake.functions import clock
 from docklake.jobs import ingest, transform
 from docklake.jobs.concurrent import together
 from docklake.plans import dashboards, registry
-from docklake.queries import common, period
+from docklake.queries import inputs, period
 from docklake.sources import catalog
 from docklake.sources.datasets import DISTRICTS
 from docklake.sources.landing import LandingFolder
@@ -19,7 +19,7 @@ from docklake.sources.warehouse import Warehouse
 def running_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, LandingFolder]:
     """A warehouse that carries on from the folder's raw rows and registry, and the files that wait for it."""
     warehouse, landing = together(
-        spark, lambda: common.warehouse_with_registry(spark, data_dir), lambda: common.landed_files(spark, data_dir)
+        spark, lambda: inputs.warehouse_with_registry(spark, data_dir), lambda: inputs.landed_files(spark, data_dir)
     )
     return warehouse, landing
 
@@ -27,7 +27,7 @@ def running_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, La
 def initial_load(spark: SparkSession, data_dir: str, run_time: datetime = period.LOAD_TIME) -> DataFrame:
     """Set up an empty warehouse from the districts and the landed files, and count what it then holds."""
     warehouse = Warehouse.scratch(spark)
-    ingest.initial_load(warehouse, common.landed_files(spark, data_dir), DISTRICTS.read(spark, data_dir), run_time)
+    ingest.initial_load(warehouse, inputs.landed_files(spark, data_dir), DISTRICTS.read(spark, data_dir), run_time)
     files = registry.file_status(warehouse[catalog.FILE_REGISTRY].read()).agg(
         F.count_if(F.col("process_status") == registry.PROCESSED).alias("processed_files"),
         F.count_if(F.col("process_status") == registry.FAILED).alias("failed_files"),
@@ -64,7 +64,7 @@ def failed_file_retry(spark: SparkSession, data_dir: str, run_time: datetime = p
 
 def snapshot_append(spark: SparkSession, data_dir: str, run_time: datetime = period.LOAD_TIME) -> DataFrame:
     """Append the loadable files to an empty raw table, and return it with the point as two columns."""
-    warehouse, landing = Warehouse.scratch(spark), common.landed_files(spark, data_dir)
+    warehouse, landing = Warehouse.scratch(spark), inputs.landed_files(spark, data_dir)
     ingest.append_files(warehouse, landing, landing.list_files(), run_time)
     stored = warehouse[catalog.RAW_SNAPSHOTS].read()
     return stored.select(*(f"{name}.*" if name == "coordonnees_geo" else name for name in stored.columns))
@@ -72,15 +72,15 @@ def snapshot_append(spark: SparkSession, data_dir: str, run_time: datetime = per
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each landed file's schema differs from the declared one."""
-    landing = common.landed_files(spark, data_dir)
+    landing = inputs.landed_files(spark, data_dir)
     return landing.schema_drift(landing.list_files())
 
 
 def landing_to_marts(spark: SparkSession, data_dir: str, run_time: datetime = period.LOAD_TIME) -> DataFrame:
     """Load, transform and test in one go, then read each district's stations and bikes from the marts."""
-    warehouse = ingest.adopt(common.warehouse_on(spark, data_dir))
+    warehouse = ingest.adopt(inputs.warehouse_on(spark, data_dir))
     ingest.load_districts(warehouse, DISTRICTS.read(spark, data_dir))
-    transform.landing_to_marts(warehouse, common.landed_files(spark, data_dir), run_time)
+    transform.landing_to_marts(warehouse, inputs.landed_files(spark, data_dir), run_time)
     tick = clock.full_hour(run_time)
     last_hour = dashboards.heatmap_at(warehouse[catalog.STATUS_MART].read([tick.date()]), tick)
     bikes = last_hour.groupBy("arrondissement_id").agg(F.sum("numbikesavailable").alias("total_bikes"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.learning import backtest, station_types
 from docklake.queries import period
-from docklake.queries.common import warehouse_on
+from docklake.queries.inputs import warehouse_on
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

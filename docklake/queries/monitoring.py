@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.plans import monitoring
 from docklake.queries import period
-from docklake.queries.common import SQL_OBJECTS, SQL_STATUSES, sql_time
 from docklake.queries.registry import file_status
+from docklake.queries.sql import SQL_OBJECTS, SQL_STATUSES, sql_time
 from docklake.sources.datasets import BUCKET_LISTING, SNAPSHOTS
 
 
@@ -39,7 +39,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_RECONCILIATION_SQL = f"""
     WITH {SQL_STATUSES}, {SQL_OBJECTS},
     listed AS (SELECT DISTINCT file_name, true AS is_listed FROM objects WHERE suffix(file_name, '.parquet')),
-    loaded AS (SELECT file_name, count(*) AS n, count(DISTINCT ingest_time) AS times FROM station_snapshots GROUP BY ALL)
+    loaded AS (
+        SELECT file_name, count(*) AS n, count(DISTINCT ingest_time) AS times FROM station_snapshots GROUP BY ALL)
     SELECT file_name, coalesce(is_listed, false) AS in_bucket, process_status, coalesce(n, 0) AS row_count,
            coalesce(times, 0) AS load_count,
            CASE WHEN times > 1 THEN 'loaded_twice'
@@ -79,7 +80,8 @@ def ingest_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_HEALTH_DAILY_SQL = f"""
     WITH {SQL_STATUSES},
     timed AS (
-        SELECT *, if(process_status = 'PROCESSED', (epoch_us(last_updated) - epoch_us(registered_at)) / 1e6, NULL) AS delay
+        SELECT *,
+               if(process_status = 'PROCESSED', (epoch_us(last_updated) - epoch_us(registered_at)) / 1e6, NULL) AS delay
         FROM statuses)
     SELECT timezone('UTC', registered_at)::DATE AS registered_date, count(*) AS file_count,
            count(*) FILTER (process_status = 'PROCESSED') AS processed_files,

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklake.jobs import reports
+from docklake.jobs import side_tables
 from docklake.plans import profiling
-from docklake.queries import common
+from docklake.queries import inputs
 from docklake.sources.datasets import SNAPSHOTS
 
 
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate from them the distinct stations, files and reports per day and in all."""
-    return profiling.coverage(reports.update_coverage_sketches(common.warehouse_on(spark, data_dir)).read())
+    return profiling.coverage(side_tables.update_coverage_sketches(inputs.warehouse_on(spark, data_dir)).read())
 
 
 def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

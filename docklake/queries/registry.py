@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from docklake.jobs import registry as registry_jobs
 from docklake.plans import registry
 from docklake.queries import period
-from docklake.queries.common import SQL_OBJECTS, SQL_STATUSES, sql_time, warehouse_with_registry
+from docklake.queries.inputs import warehouse_with_registry
+from docklake.queries.sql import SQL_OBJECTS, SQL_STATUSES, sql_time
 from docklake.sources.datasets import BUCKET_LISTING, FILE_REGISTRY
 
 _SQL_NOW = sql_time(period.LOAD_TIME)

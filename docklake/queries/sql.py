@@ -1,72 +1,12 @@
-"""Steps that many of the ready-made queries start with, in Spark and as SQL common table expressions."""
+"""Common table expressions from which the SQL beside the queries is put together, in DuckDB's dialect.
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+This SQL states each result as plainly as possible and shares no logic with the Spark code. Only tests run it.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from datetime import datetime
 
-from docklake.jobs.ingest import adopt
 from docklake.operators.asof import Ticks
-from docklake.plans import staging
-from docklake.plans.districts import station_districts
-from docklake.plans.status import hourly_status
-from docklake.plans.walking import on_the_map
-from docklake.sources.datasets import DISTRICTS, FILE_REGISTRY, LANDING_FILES, SNAPSHOTS
-from docklake.sources.landing import LandingFolder
-from docklake.sources.storage import scratch_folder
-from docklake.sources.warehouse import Warehouse
-
-
-def warehouse_on(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose raw rows are the folder's snapshots."""
-    return Warehouse.scratch(spark, history=SNAPSHOTS.read(spark, data_dir))
-
-
-def warehouse_with_registry(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that has also taken over the folder's file registry."""
-    return adopt(warehouse_on(spark, data_dir), FILE_REGISTRY.read(spark, data_dir))
-
-
-def landed_files(spark: SparkSession, data_dir: str) -> LandingFolder:
-    """A new landing folder with the files whose bytes the folder's ``landing_files`` table holds."""
-    return LandingFolder(spark, scratch_folder(spark, "landing")).deliver(LANDING_FILES.read(spark, data_dir))
-
-
-def replay(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Iterator[tuple[Warehouse, datetime]]:
-    """One new warehouse as each run found it: with the rows loaded by then, and for the last run with all."""
-    final = warehouse_on(spark, data_dir)
-    for run_time in run_times[:-1]:
-        yield Warehouse(spark, final.root, final.history.where(F.col("ingest_time") <= F.lit(run_time))), run_time
-    yield final, run_times[-1]
-
-
-def run_number(stamp: str, run_times: Sequence[datetime]) -> Column:
-    """Which of the runs, from 1, left this time stamp."""
-    return F.array_position(F.lit(list(run_times)), F.col(stamp)).cast("int")
-
-
-def staged_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.district_info(DISTRICTS.read(spark, data_dir))
-
-
-def located_stations(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
-    """The accepted stations that lie in a district. Their names are read only if ``named``."""
-    stations = staging.station_info(SNAPSHOTS.read(spark, data_dir), labels=["station_name"] if named else [])
-    return station_districts(stations, staged_districts(spark, data_dir))
-
-
-def located_grid(spark: SparkSession, data_dir: str, ticks: Ticks, named: bool = False) -> DataFrame:
-    """The hourly status of the located stations."""
-    readings = staging.status_readings(SNAPSHOTS.read(spark, data_dir))
-    return hourly_status(located_stations(spark, data_dir, named), readings, ticks)
-
-
-def mapped_grid(spark: SparkSession, data_dir: str, ticks: Ticks) -> DataFrame:
-    """The hourly status of the accepted stations that have a position, in a district or not."""
-    snapshots = SNAPSHOTS.read(spark, data_dir)
-    stations = on_the_map(staging.station_info(snapshots, labels=[]))
-    return hourly_status(stations, staging.status_readings(snapshots), ticks)
 
 
 def sql_time(moment: datetime) -> str:

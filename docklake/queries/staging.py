@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from docklake.jobs import transform
 from docklake.plans import quality, staging
-from docklake.queries import common, period
-from docklake.queries.common import SQL_ACCEPTED, SQL_IN_CITY, SQL_LOADS, SQL_NO_OLD_REPORT, SQL_STATIONS, sql_runs
+from docklake.queries import inputs, period
+from docklake.queries.sql import SQL_ACCEPTED, SQL_IN_CITY, SQL_LOADS, SQL_NO_OLD_REPORT, SQL_STATIONS, sql_runs
 from docklake.sources.catalog import STATION_CODES, STATION_STATUS
 from docklake.sources.datasets import SNAPSHOTS
 from docklake.sources.warehouse import Warehouse
@@ -20,14 +20,14 @@ def _stage_codes(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def _replay_staging(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Warehouse:
-    for warehouse, run_time in common.replay(spark, data_dir, run_times):
+    for warehouse, run_time in inputs.replay(spark, data_dir, run_times):
         transform.extend_station_status(warehouse, _stage_codes(warehouse, run_time))
     return warehouse
 
 
 def station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stations worth analysing: installed, in the city, and with no report from before the cutoff."""
-    return _stage_codes(common.warehouse_on(spark, data_dir), period.TRANSFORM_TIME).select("station_code")
+    return _stage_codes(inputs.warehouse_on(spark, data_dir), period.TRANSFORM_TIME).select("station_code")
 
 
 STATION_CODES_SQL = f"WITH {SQL_ACCEPTED} SELECT station_code FROM accepted"
@@ -37,13 +37,13 @@ def station_codes_incremental(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = period.STAGING_RUNS
 ) -> DataFrame:
     """Grow the station list over several runs, and show which codes a full rebuild would no longer accept."""
-    for warehouse, run_time in common.replay(spark, data_dir, run_times):
+    for warehouse, run_time in inputs.replay(spark, data_dir, run_times):
         _stage_codes(warehouse, run_time)
     rebuilt = staging.station_codes(warehouse.snapshots()).withColumn("still_accepted", F.lit(True))
     return (
         warehouse[STATION_CODES]
         .read()
-        .select("station_code", common.run_number("added_at", run_times).alias("added_in_run"))
+        .select("station_code", inputs.run_number("added_at", run_times).alias("added_in_run"))
         .join(rebuilt, "station_code", "left")
         .fillna({"still_accepted": False})
     )
@@ -56,7 +56,7 @@ STATION_CODES_INCREMENTAL_SQL = f"""
 
 def station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts of accepted stations, one row per station and load time, partitioned by day."""
-    warehouse = common.warehouse_on(spark, data_dir)
+    warehouse = inputs.warehouse_on(spark, data_dir)
     return transform.extend_station_status(warehouse, staging.station_codes(warehouse.snapshots())).read()
 
 
@@ -122,7 +122,7 @@ STATION_INFO_SNAPSHOTS_SQL = f"""
 
 def district_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts under readable column names, with their area in square kilometres."""
-    return common.staged_districts(spark, data_dir)
+    return inputs.staged_districts(spark, data_dir)
 
 
 DISTRICT_INFO_SQL = """
@@ -133,11 +133,12 @@ DISTRICT_INFO_SQL = """
 
 def schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared unique and not-null tests, run on the staging models before any clean-up."""
-    return quality.check_uncleaned_staging(SNAPSHOTS.read(spark, data_dir), common.staged_districts(spark, data_dir))
+    return quality.check_uncleaned_staging(SNAPSHOTS.read(spark, data_dir), inputs.staged_districts(spark, data_dir))
 
 
 SCHEMA_TESTS_SQL = f"""
-    WITH codes AS (SELECT stationcode FROM station_snapshots WHERE {SQL_IN_CITY} GROUP BY ALL HAVING {SQL_NO_OLD_REPORT}),
+    WITH codes AS (
+        SELECT stationcode FROM station_snapshots WHERE {SQL_IN_CITY} GROUP BY ALL HAVING {SQL_NO_OLD_REPORT}),
     staged AS (SELECT stationcode, ingest_time FROM station_snapshots JOIN codes USING (stationcode)),
     results(model_name, test_name, column_names, violations) AS (
         SELECT 'station_codes', 'unique', 'station_code', count(*)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docklake.operators.asof import TICK, Ticks
-from docklake.queries import common, period
-from docklake.queries.common import SQL_LOADS, SQL_OBJECTS, sql_containing, sql_grid
+from docklake.queries import inputs, period
+from docklake.queries.sql import SQL_LOADS, SQL_OBJECTS, sql_containing, sql_grid
 from docklake.sources.datasets import BUCKET_LISTING, FILE_REGISTRY, SNAPSHOTS
 from docklake.sources.table import TableSpec
 from docklake.sources.warehouse import Warehouse
 from docklake.streaming import alerts, files, reports, status
 
 
-def _caught_up(spark: SparkSession, table: TableSpec, start: Callable[..., StreamingQuery], *inputs: object) -> DataFrame:
+def _caught_up(spark: SparkSession, table: TableSpec, start: Callable[..., StreamingQuery], *args: object) -> DataFrame:
+    """Run a stream in a new warehouse until it has caught up, and return the table that it maintains."""
     warehouse = Warehouse.scratch(spark)
-    start(warehouse, *inputs).awaitTermination()
+    start(warehouse, *args).awaitTermination()
     return warehouse[table].read()
 
 
@@ -44,8 +45,8 @@ STREAM_STATUS_GRID_SQL = f"""
 
 def stream_district_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly station and bike totals per district, from snapshots placed as they stream in."""
-    inputs = SNAPSHOTS.stream(spark, data_dir), common.staged_districts(spark, data_dir)
-    return _caught_up(spark, status.DISTRICT_AVAILABILITY, status.district_availability, *inputs)
+    sources = SNAPSHOTS.stream(spark, data_dir), inputs.staged_districts(spark, data_dir)
+    return _caught_up(spark, status.DISTRICT_AVAILABILITY, status.district_availability, *sources)
 
 
 STREAM_DISTRICT_AVAILABILITY_SQL = f"""
@@ -80,7 +81,8 @@ def stream_daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DAILY_VOLATILITY_SQL = """
     SELECT stationcode AS station_code, timezone('UTC', duedate)::DATE AS report_date, count(*) AS reports,
-           avg(bikes) AS mean_bikes, stddev_samp(bikes) AS stddev_bikes, min(bikes) AS min_bikes, max(bikes) AS max_bikes
+           avg(bikes) AS mean_bikes, stddev_samp(bikes) AS stddev_bikes,
+           min(bikes) AS min_bikes, max(bikes) AS max_bikes
     FROM (SELECT DISTINCT stationcode, duedate, numbikesavailable AS bikes FROM station_snapshots)
     WHERE stationcode IS NOT NULL AND duedate IS NOT NULL AND bikes IS NOT NULL GROUP BY ALL"""
 
@@ -99,15 +101,16 @@ STREAM_EMPTY_ALERTS_SQL = """
                   > lag(ingest_time) OVER (PARTITION BY station_code ORDER BY ingest_time) AS after_gap
         FROM sightings),
     episodes AS (
-        SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY station_code ORDER BY ingest_time) AS episode FROM gaps)
+        SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY station_code ORDER BY ingest_time) AS episode
+        FROM gaps)
     SELECT station_code, min(ingest_time) AS first_seen, max(ingest_time) AS last_seen, count(*) AS sightings
     FROM episodes GROUP BY station_code, episode HAVING last_seen >= first_seen + INTERVAL 3 HOUR"""
 
 
 def stream_overdue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that were not processed within 15 minutes, from the streams of uploads and registry rows."""
-    inputs = BUCKET_LISTING.stream(spark, data_dir), FILE_REGISTRY.stream(spark, data_dir)
-    return _caught_up(spark, files.OVERDUE_FILES, files.overdue_files, *inputs)
+    sources = BUCKET_LISTING.stream(spark, data_dir), FILE_REGISTRY.stream(spark, data_dir)
+    return _caught_up(spark, files.OVERDUE_FILES, files.overdue_files, *sources)
 
 
 STREAM_OVERDUE_FILES_SQL = f"""

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklake.jobs import reports
+from docklake.jobs import side_tables
 from docklake.operators.asof import Ticks
 from docklake.plans import history, staging, usage, walking
-from docklake.queries import common, period
-from docklake.queries.common import SQL_ACCEPTED, SQL_ON_THE_MAP, sql_containing, sql_grid
+from docklake.queries import inputs, period
+from docklake.queries.sql import SQL_ACCEPTED, SQL_ON_THE_MAP, sql_containing, sql_grid
 from docklake.sources.datasets import SNAPSHOTS
 
 _SQL_METRES_APART = """2 * 6371000 * asin(least(1, sqrt(
-    sin(radians(a.lat - b.lat) / 2) ** 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(a.lon - b.lon) / 2) ** 2)))"""
+    sin(radians(a.lat - b.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(a.lon - b.lon) / 2) ** 2)))"""
 
 
 def _sql_readings(condition: str = "is_installed = 'OUI'") -> str:
@@ -22,12 +23,36 @@ def _sql_readings(condition: str = "is_installed = 'OUI'") -> str:
         GROUP BY ALL)"""
 
 
+def _sql_periods(kind: str) -> str:
+    return f"""
+    SELECT station_code, min(ingest_time) AS start_time, {kind}, last(next_time ORDER BY ingest_time) AS end_time,
+           count(*) AS readings
+    FROM (SELECT *, lead(ingest_time) OVER station AS next_time,
+                 row_number() OVER station
+                 - row_number() OVER (PARTITION BY station_code, {kind} ORDER BY ingest_time) AS run
+          FROM readings WINDOW station AS (PARTITION BY station_code ORDER BY ingest_time))
+    WHERE {kind} IS NOT NULL GROUP BY station_code, {kind}, run"""
+
+
+def _sql_nearest_with_any(count: str, named: str) -> str:
+    return f"""
+    WITH {SQL_ON_THE_MAP}, {sql_grid("on_the_map", period.PAST_DAY)},
+    options AS (
+        SELECT a.station_code, normalized_time, b.station_code AS nearest_code, b.{count} AS {named},
+               {_SQL_METRES_APART} AS metres, round(metres, 2) AS distance_m
+        FROM grid a JOIN grid b USING (normalized_time)
+        WHERE a.{count} = 0 AND b.{count} >= 1 AND metres <= 500
+        QUALIFY 1 = row_number() OVER (PARTITION BY a.station_code, normalized_time ORDER BY distance_m, nearest_code))
+    SELECT station_code, normalized_time, nearest_code, {named}, distance_m
+    FROM grid LEFT JOIN options USING (station_code, normalized_time) WHERE {count} = 0"""
+
+
 def empty_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a station had no bike to take or no dock to return to."""
     return usage.empty_full_spells(SNAPSHOTS.read(spark, data_dir))
 
 
-EMPTY_FULL_SPELLS_SQL = """
+EMPTY_FULL_SPELLS_SQL = f"""
     WITH readings AS (
         SELECT stationcode AS station_code, ingest_time,
                CASE WHEN numbikesavailable <= 0 THEN 'empty' WHEN numdocksavailable <= 0 THEN 'full' END AS spell_kind
@@ -35,15 +60,26 @@ EMPTY_FULL_SPELLS_SQL = """
         WHERE is_installed = 'OUI' AND stationcode IS NOT NULL
           AND numbikesavailable IS NOT NULL AND numdocksavailable IS NOT NULL
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY stationcode, ingest_time ORDER BY numbikesavailable DESC, numdocksavailable DESC)),
-    numbered AS (
-        SELECT *, lead(ingest_time) OVER station AS next_time,
-               row_number() OVER station
-               - row_number() OVER (PARTITION BY station_code, spell_kind ORDER BY ingest_time) AS spell
-        FROM readings WINDOW station AS (PARTITION BY station_code ORDER BY ingest_time))
-    SELECT station_code, min(ingest_time) AS start_time, spell_kind, last(next_time ORDER BY ingest_time) AS end_time,
-           count(*) AS readings
-    FROM numbered WHERE spell_kind IS NOT NULL GROUP BY station_code, spell_kind, spell"""
+            PARTITION BY stationcode, ingest_time ORDER BY numbikesavailable DESC, numdocksavailable DESC))
+    {_sql_periods("spell_kind")}"""
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which an installed station refused rentals, returns or both."""
+    return usage.outages(SNAPSHOTS.read(spark, data_dir))
+
+
+STATION_OUTAGES_SQL = f"""
+    WITH readings AS (
+        SELECT stationcode AS station_code, ingest_time,
+               CASE min(is_renting) || ' ' || min(is_returning)
+                    WHEN 'NON NON' THEN 'closed' WHEN 'NON OUI' THEN 'no_renting' WHEN 'OUI NON' THEN 'no_returning'
+               END AS outage_kind
+        FROM station_snapshots
+        WHERE is_installed = 'OUI' AND stationcode IS NOT NULL
+          AND is_renting IN ('OUI', 'NON') AND is_returning IN ('OUI', 'NON')
+        GROUP BY stationcode, ingest_time)
+    {_sql_periods("outage_kind")}"""
 
 
 def station_bike_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +161,7 @@ FLEET_MIX_SQL = """
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the versions of each station's name, capacity and position, with their validity periods."""
-    return reports.publish_station_history(common.warehouse_on(spark, data_dir)).read()
+    return side_tables.update_station_history(inputs.warehouse_on(spark, data_dir)).read()
 
 
 STATION_HISTORY_SQL = """
@@ -148,7 +184,7 @@ STATION_HISTORY_SQL = """
 
 def station_district_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a station changed district."""
-    return history.district_moves(SNAPSHOTS.read(spark, data_dir), common.staged_districts(spark, data_dir))
+    return history.district_moves(SNAPSHOTS.read(spark, data_dir), inputs.staged_districts(spark, data_dir))
 
 
 STATION_DISTRICT_MOVES_SQL = f"""
@@ -167,19 +203,18 @@ STATION_DISTRICT_MOVES_SQL = f"""
 
 def nearest_available_station(spark: SparkSession, data_dir: str, ticks: Ticks = period.PAST_DAY) -> DataFrame:
     """For each hour and each empty station, the nearest station within walking distance that has a bike."""
-    return walking.nearest_available(common.mapped_grid(spark, data_dir, ticks))
+    return walking.nearest_available(inputs.mapped_grid(spark, data_dir, ticks))
 
 
-NEAREST_AVAILABLE_STATION_SQL = f"""
-    WITH {SQL_ON_THE_MAP}, {sql_grid("on_the_map", period.PAST_DAY)},
-    options AS (
-        SELECT a.station_code, normalized_time, b.station_code AS nearest_code, b.numbikesavailable AS nearest_bikes,
-               {_SQL_METRES_APART} AS metres, round(metres, 2) AS distance_m
-        FROM grid a JOIN grid b USING (normalized_time)
-        WHERE a.numbikesavailable = 0 AND b.numbikesavailable >= 1 AND metres <= 500
-        QUALIFY 1 = row_number() OVER (PARTITION BY a.station_code, normalized_time ORDER BY distance_m, nearest_code))
-    SELECT station_code, normalized_time, nearest_code, nearest_bikes, distance_m
-    FROM grid LEFT JOIN options USING (station_code, normalized_time) WHERE numbikesavailable = 0"""
+NEAREST_AVAILABLE_STATION_SQL = _sql_nearest_with_any("numbikesavailable", "nearest_bikes")
+
+
+def nearest_free_dock(spark: SparkSession, data_dir: str, ticks: Ticks = period.PAST_DAY) -> DataFrame:
+    """For each hour and each full station, the nearest station within walking distance that has a free dock."""
+    return walking.nearest_free_dock(inputs.mapped_grid(spark, data_dir, ticks))
+
+
+NEAREST_FREE_DOCK_SQL = _sql_nearest_with_any("numdocksavailable", "nearest_docks")
 
 
 def station_walk_groups(spark: SparkSession, data_dir: str) -> DataFrame:

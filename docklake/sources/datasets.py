@@ -20,8 +20,12 @@ class Dataset:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows of the table."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        """All rows of the table in a data folder."""
+        return self.read_path(spark, self.path(data_dir))
+
+    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """All rows of a table with these columns, wherever it lies."""
+        return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table as a stream that picks up files added to it later."""

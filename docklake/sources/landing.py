@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docklake.sources.schemas import POINT, POSITION_COLUMN, SOURCE_COLUMNS
 from docklake.sources.storage import FileSystem
@@ -34,14 +35,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
 }
 _DECLARED = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SOURCE_COLUMNS.items()])
-_FINDINGS = pa.schema(
-    [
-        ("file_name", pa.string()),
-        ("row_count", pa.int64()),
-        ("read_error", pa.string()),
-        ("schema_error", pa.string()),
-    ]
-)
+_FINDING = pa.struct([("row_count", pa.int64()), ("read_error", pa.string()), ("schema_error", pa.string())])
 _READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 
 
@@ -104,7 +98,10 @@ def _gathered(batches: Iterator[pa.RecordBatch], at_least: int = 8192) -> Iterat
 
 
 def _check_piece(files: pyarrow.fs.FileSystem, path: str, piece: dict) -> dict:
-    finding = {"file_name": piece["file_name"], "row_count": 0}
+    """Read one piece of a file to its end, and say how many rows it has or what is wrong with it."""
+    if piece["size_bytes"] is None:
+        return {}
+    finding = {"row_count": 0}
     try:
         with files.open_input_file(path) as source:
             file = pq.ParquetFile(source, page_checksum_verification=True)
@@ -158,10 +155,10 @@ class LandingFolder:
         return self.spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string, size_bytes bigint")
 
     def check(self, files: DataFrame) -> DataFrame:
-        """Read the files to their end, and give each its ``row_count``, ``failure`` and ``error_message``.
+        """Read the files to their end, and add each one's ``row_count``, ``failure`` and ``error_message``.
 
         ``failure`` is null for a loadable file. Otherwise it is the first that applies of ``unreadable``,
-        ``schema`` (a source column is missing or retyped) and ``empty``.
+        ``schema`` (a source column is missing or retyped) and ``empty``. Files without a size are not opened.
         """
         folder = self.path
 
@@ -169,16 +166,17 @@ class LandingFolder:
             store, base = _connect(folder)
             for batch in batches:
                 findings = [_check_piece(store, f"{base}/{piece['file_name']}", piece) for piece in batch.to_pylist()]
-                yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
+                yield batch.append_column("finding", pa.array(findings, _FINDING))
 
+        pieces = self._pieces(files)
+        finding = StructType.fromDDL("finding struct<row_count: bigint, read_error: string, schema_error: string>")
         per_file = (
-            self._pieces(files)
-            .mapInArrow(check_pieces, "file_name string, row_count bigint, read_error string, schema_error string")
-            .groupBy("file_name")
+            pieces.mapInArrow(check_pieces, StructType([*pieces.schema, *finding]))
+            .groupBy(*files.columns)
             .agg(
-                F.sum("row_count").alias("row_count"),
-                F.min("read_error").alias("read_error"),
-                F.min("schema_error").alias("schema_error"),
+                F.sum("finding.row_count").alias("row_count"),
+                F.min("finding.read_error").alias("read_error"),
+                F.min("finding.schema_error").alias("schema_error"),
             )
         )
         failure = (
@@ -187,7 +185,7 @@ class LandingFolder:
             .when(F.col("row_count") == 0, EMPTY)
         )
         message = F.coalesce("read_error", "schema_error", failure, F.lit(""))
-        return per_file.select("file_name", "row_count", failure.alias("failure"), message.alias("error_message"))
+        return per_file.select(*files.columns, "row_count", failure.alias("failure"), message.alias("error_message"))
 
     def read(self, files: DataFrame) -> DataFrame:
         """The rows of loadable files: the source columns by name, points decoded, and ``file_name``."""
@@ -206,7 +204,8 @@ class LandingFolder:
                 yield rows.set_column(position, POSITION_COLUMN, decode_points(rows[position]))
 
         columns = SOURCE_COLUMNS | {POSITION_COLUMN: POINT, "file_name": "string"}
-        return self._pieces(files).mapInArrow(decode, ", ".join(map(" ".join, columns.items())))
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        return self._pieces(files.select("file_name", "size_bytes")).mapInArrow(decode, schema)
 
     def schema_drift(self, files: DataFrame) -> DataFrame:
         """One row per file and column that is ``missing``, ``extra`` or ``retyped``. Only footers are read.
@@ -233,14 +232,15 @@ class LandingFolder:
                 ]
                 yield pa.RecordBatch.from_pylist(rows, report)
 
-        names = self._dealt(files.select("file_name"))
+        names = self._dealt(files.select("file_name"), "file_name")
         return names.mapInArrow(compare, "file_name string, column_name string, drift string")
 
     def _pieces(self, files: DataFrame) -> DataFrame:
-        counted = files.selectExpr("file_name", f"size_bytes div {self.split_bytes} + 1 AS pieces")
-        return self._dealt(counted.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece"))
+        """One row per file and ``piece`` of it that a task reads. Most files are a single piece."""
+        counted = files.selectExpr("*", f"coalesce(size_bytes, 0) div {self.split_bytes} + 1 AS pieces")
+        return self._dealt(counted.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece"), "file_name", "piece")
 
-    def _dealt(self, work: DataFrame) -> DataFrame:
+    def _dealt(self, work: DataFrame, *by: str) -> DataFrame:
         # A row stands for a whole file. Without a fixed number of partitions, adaptive execution would see
         # a few bytes per row and give them all to one task.
-        return work.repartition(self.spark.sparkContext.defaultParallelism, *work.columns)
+        return work.repartition(self.spark.sparkContext.defaultParallelism, *by)

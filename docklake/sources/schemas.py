@@ -24,8 +24,8 @@ SOURCE_COLUMNS = {
 POSITION_COLUMN = "coordonnees_geo"
 
 # A loaded row has its position decoded, and says which file it came from and when.
-_LOADED_COLUMNS = SOURCE_COLUMNS | {POSITION_COLUMN: POINT, "file_name": "string", "ingest_time": "timestamp"}
-SNAPSHOTS = ", ".join(f"{name} {kind}" for name, kind in _LOADED_COLUMNS.items())
+LOADED_COLUMNS = SOURCE_COLUMNS | {POSITION_COLUMN: POINT, "file_name": "string", "ingest_time": "timestamp"}
+SNAPSHOTS = ", ".join(f"{name} {kind}" for name, kind in LOADED_COLUMNS.items())
 
 DISTRICTS = (
     "c_ar bigint, n_sq_ar bigint, c_arinsee string, l_ar string, l_aroff string, surface double, "

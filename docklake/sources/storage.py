@@ -37,10 +37,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def parquet_stream(spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None, **options: str
+) -> DataFrame:
     """The rows of the Parquet files under a path, as a stream that picks up files added later."""
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return spark.readStream.schema(schema).option(*limit).parquet(path, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).option(*limit).options(**options).parquet(path, recursiveFileLookup=True)
 
 
 class FileSystem:
@@ -55,6 +57,7 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -63,7 +66,13 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """How many data files a folder holds, and its size in bytes."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount() - self.exists(f"{folder}/_SUCCESS"), summary.getLength()
+
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it is there."""
         self._fs.mkdirs(self._path(path))
 
     def read_text(self, path: str) -> str:
@@ -77,6 +86,7 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small file, replacing its text if it has any."""
         stream = self._fs.create(self._path(path))
         try:
             stream.write(text.encode())

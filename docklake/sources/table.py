@@ -9,20 +9,24 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from docklake.functions import clock
 from docklake.sources.storage import FileSystem, OwnFolder, parquet_stream
 
+log = logging.getLogger(__name__)
+
 DAY_COLUMN = "day"
+SMALL_FILE_BYTES = 4 * 2**20
 _ROWS, _READY, _PUBLISHED = "rows", "_READY", "_PUBLISHED"
 _WHOLE_TABLE = "*"
 
@@ -33,25 +37,34 @@ class UnfinishedWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns, its key, and the column whose UTC day partitions it.
-
-    ``compact`` gathers each day into few, evenly sized files before writing. It costs a shuffle.
-    ``bulky`` names columns of long values that repeat from row to row.
+    """The declaration of a table.
+
+    Attributes:
+        name: The table's folder in the warehouse.
+        schema: Its columns, as DDL.
+        key: The columns that identify a row, if any do.
+        day_of: The timestamp or date column whose UTC day partitions the table.
+        oldest_day: Older rows share the partition of this day, so that stray times don't each get a folder.
+        compact: Whether a write gathers each day into few, evenly sized files, which costs a shuffle.
+        bulky: Columns of long values that repeat from row to row.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     day_of: str | None = None
+    oldest_day: date | None = None
     compact: bool = True
     bulky: tuple[str, ...] = ()
 
     @property
     def write_options(self) -> dict[str, str]:
         """Zstandard removes the repeats of a bulky column twice as fast as Parquet's dictionary does."""
+        if not self.bulky:
+            return {}
         switched_off = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
         options = {f"{feature}#{name}": "false" for name in self.bulky for feature in switched_off}
-        return options | {"compression": "zstd"} if self.bulky else {}
+        return options | {"compression": "zstd"}
 
 
 class Table:
@@ -69,6 +82,8 @@ class Table:
         """The table's columns, without the partition column."""
         return StructType.fromDDL(self.spec.schema)
 
+    # Reading
+
     def is_written(self) -> bool:
         """Whether the table has any data file or partition."""
         return any(not name.startswith(("_", ".")) for name in self._files.names(self.path))
@@ -81,6 +96,11 @@ class Table:
         """The partitions that these rows belong to. The calendar bounds what is collected."""
         return sorted(row[0] for row in rows.select(self._day()).distinct().collect())
 
+    def scattered_days(self) -> list[date]:
+        """The partitions that are worth compacting: those of several files that are small on average."""
+        usage = {day: self._files.usage(_partition(self.path, day)) for day in self.days()}
+        return [day for day, (files, size) in usage.items() if files > 1 and size < files * SMALL_FILE_BYTES]
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows, or those of some days, in which case other partitions are not even listed."""
         if self._unpublished():
@@ -89,19 +109,30 @@ class Table:
             return self._scan([self.path] if self._files.exists(self.path) else [])
         return self._scan_days(self.path, days)
 
+    def since(self, moment: datetime | None) -> DataFrame:
+        """The rows whose partitioning time is at or after ``moment``; all of them if that is None."""
+        if moment is None:
+            return self.read()
+        return self.read(self.days(moment.astimezone(UTC).date())).where(F.col(self.spec.day_of) >= F.lit(moment))
+
     def stream(self) -> DataFrame:
-        """The table as a stream of the files added to it. The rows of a rewritten day come again."""
-        return parquet_stream(self.spark, self.spec.schema, self.create().path)
+        """The table as a stream of the files added to it.
+
+        The rows of a rewritten day come again in new files, so it is no error if the old ones are gone.
+        """
+        return parquet_stream(self.spark, self.spec.schema, self.create().path, ignoreMissingFiles="true")
 
     def latest(self, column: str) -> datetime | None:
         """The greatest time in a column, or None. If it partitions the table, only the newest day is read."""
         newest_first = [[day] for day in reversed(self.days())] if column == self.spec.day_of else [None]
         for days in newest_first:
-            micros = self.read(days).agg(F.unix_micros(F.max(column))).first()[0]
-            if micros is not None:
-                return clock.EPOCH + micros * clock.MICROSECOND
+            (latest,) = clock.instants_of(self.read(days), F.max(column))
+            if latest:
+                return latest
         return None
 
+    # Writing
+
     def create(self) -> Self:
         """Create the table without rows if it is absent."""
         self._files.make_folder(self.path)
@@ -110,6 +141,7 @@ class Table:
     def recover(self) -> Self:
         """Finish the change that a stopped run staged. Its staging folder is marked and left in place."""
         for stage in self._unpublished():
+            log.warning("%s: finishing the write of a run that stopped", self.spec.name)
             self._publish(stage)
             self._files.write_text(f"{stage}/{_PUBLISHED}", "")
         return self
@@ -146,17 +178,15 @@ class Table:
         """Replace the stored rows that have the key of a new row, and add the other new rows.
 
         The key must hold the column that partitions the table. The rows are computed once, and only the
-        days in which a key comes again are rewritten.
+        days that they fall on are rewritten.
         """
         stage, key = self._stage(rows), list(self.spec.key)
         staged = f"{stage.path}/{_ROWS}"
-        shared_days = set(self._days_in(staged)).intersection(self.days())
-        if not shared_days:
-            return self._commit(stage, replaces=[])
-        new_keys = self._scan_days(staged, shared_days).select(*key)
-        days = self.days_of(self.read(shared_days).join(new_keys, key, "left_semi"))
+        days = set(self._days_in(staged)).intersection(self.days())
         if days:
-            self._add(stage, self.read(days).join(new_keys, key, "left_anti"))
+            new_keys = self._scan_days(staged, days).select(*key)
+            # Keys compress so well that the size of their files says nothing about that of a broadcast.
+            self._add(stage, self.read(days).join(new_keys.hint("merge"), key, "left_anti"))
         return self._commit(stage, replaces=days)
 
     def merge(
@@ -167,9 +197,13 @@ class Table:
         rows = rows.to(self.schema)
         return self.replace_days(combine(self.read(overlap), rows) if overlap else rows, overlap)
 
+    # Files and partitions
+
     def _day(self) -> Column:
+        """The partition of a row."""
         column = self.spec.day_of
-        return F.col(column) if self.schema[column].dataType == DateType() else clock.utc_date(column)
+        day = F.col(column) if self.schema[column].dataType == DateType() else clock.utc_date(column)
+        return F.greatest(day, F.lit(self.spec.oldest_day)) if self.spec.oldest_day else day
 
     def _days_in(self, folder: str) -> list[date]:
         partitions = (name.partition("=") for name in self._files.names(folder))
@@ -184,7 +218,22 @@ class Table:
         present = set(days).intersection(self._days_in(folder))
         return self._scan([_partition(folder, day) for day in sorted(present)])
 
+    def _writer(self, rows: DataFrame, compact: bool = False) -> DataFrameWriter:
+        """A writer of the rows in the table's columns and partitions."""
+        if not self.spec.day_of:
+            return rows.to(self.schema).write.options(**self.spec.write_options)
+        # Rows that bring their day along, and come ordered by it, spare the writer its sort.
+        dated = rows if DAY_COLUMN in rows.columns else rows.withColumn(DAY_COLUMN, self._day())
+        dated = dated.to(StructType([*self.schema, StructField(DAY_COLUMN, DateType())]))
+        if compact:
+            # Unlike repartition, rebalance splits a large day over as many tasks as it needs.
+            dated = dated.hint("rebalance", DAY_COLUMN)
+        return dated.write.options(**self.spec.write_options).partitionBy(DAY_COLUMN)
+
+    # Staging and publishing
+
     def _unpublished(self) -> list[str]:
+        """The staging folders of changes that are complete but may not be in the table yet."""
         stages = (f"{self._staging}/{name}" for name in self._files.names(self._staging))
         exists = self._files.exists
         return [stage for stage in stages if exists(f"{stage}/{_READY}") and not exists(f"{stage}/{_PUBLISHED}")]
@@ -197,36 +246,29 @@ class Table:
 
     def _add(self, stage: OwnFolder, rows: DataFrame) -> None:
         try:
-            self._save(rows, f"{stage.path}/{_ROWS}", "append", compact=self.spec.compact)
+            self._writer(rows, self.spec.compact).parquet(f"{stage.path}/{_ROWS}", mode="append")
         except Exception:
             stage.remove()
             raise
 
     def _commit(self, stage: OwnFolder, replaces: Iterable[date | str]) -> Self:
+        """Declare the staged rows complete, together with what they replace, and publish them."""
+        replaced = sorted(map(str, replaces))
         # The marker gets its name only once its text is complete.
-        self._files.write_text(f"{stage.path}/{_READY}.part", json.dumps(sorted(map(str, replaces))))
+        self._files.write_text(f"{stage.path}/{_READY}.part", json.dumps(replaced))
         self._files.move_into(f"{stage.path}/{_READY}.part", f"{stage.path}/{_READY}")
         self._publish(stage.path)
         stage.remove(_READY)
         stage.remove()
+        log.info("%s: written, replacing %s", self.spec.name, ", ".join(replaced) or "nothing")
         return self
 
-    def _save(self, rows: DataFrame, path: str, mode: str, compact: bool = False, **options: str) -> None:
-        partitions = [DAY_COLUMN] if self.spec.day_of else []
-        # Rows that bring their day along, and come ordered by it, spare the writer its sort.
-        if partitions and DAY_COLUMN not in rows.columns:
-            rows = rows.withColumn(DAY_COLUMN, self._day())
-        rows = rows.to(StructType([*self.schema, *(StructField(name, DateType()) for name in partitions)]))
-        if partitions and compact:
-            # Unlike repartition, rebalance splits a large day over as many tasks as it needs.
-            rows = rows.hint("rebalance", DAY_COLUMN)
-        rows.write.mode(mode).options(**self.spec.write_options, **options).partitionBy(*partitions).parquet(path)
-
     def _publish(self, stage: str) -> None:
+        """Bring a complete change into the table. Doing so again, wholly or in part, does no harm."""
         staged = f"{stage}/{_ROWS}"
         replaces = json.loads(self._files.read_text(f"{stage}/{_READY}"))
         if replaces == [_WHOLE_TABLE]:
-            self._save(self._scan([staged]), self.path, "overwrite", partitionOverwriteMode="static")
+            self._overwrite(self._scan([staged]), "static")
         elif replaces:
             self._publish_days(staged, {date.fromisoformat(day) for day in replaces})
         elif self._files.exists(staged):
@@ -234,13 +276,19 @@ class Table:
 
     def _publish_days(self, staged: str, replaced: set[date]) -> None:
         written = set(self._days_in(staged))
-        if written & replaced:
-            self._save(self._scan_days(staged, replaced), self.path, "overwrite", partitionOverwriteMode="dynamic")
-        for day in sorted(replaced - written):
-            self._scan([]).write.mode("overwrite").parquet(_partition(self.path, day))
+        # One job can overwrite many days, but it sorts the rows by day, which bulky ones are too wide for.
+        at_once = set() if self.spec.bulky else written & replaced
+        if at_once:
+            self._overwrite(self._scan_days(staged, at_once), "dynamic")
+        for day in sorted(replaced - at_once):
+            writer = self._scan_days(staged, [day]).write.options(**self.spec.write_options)
+            writer.parquet(_partition(self.path, day), mode="overwrite")
         for day in sorted(written - replaced):
             self._files.move_into(_partition(staged, day), _partition(self.path, day))
 
+    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", partition_mode).parquet(self.path, mode="overwrite")
+
 
 def _partition(folder: str, day: date) -> str:
     return f"{folder}/{DAY_COLUMN}={day.isoformat()}"

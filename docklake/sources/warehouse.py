@@ -1,32 +1,72 @@
 """A warehouse: a folder of tables on storage that all executors share."""
 
-from datetime import UTC, date, datetime
+import copy
+import json
+from collections.abc import Callable
+from dataclasses import asdict
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docklake.functions import clock
+from docklake.network import PARIS, Network
+from docklake.sources import schemas
 from docklake.sources.catalog import RAW_ARCHIVE, RAW_SNAPSHOTS
 from docklake.sources.storage import FileSystem, scratch_folder
 from docklake.sources.table import Table, TableSpec
 
+_SETTINGS = "settings.json"
 _SET_UP, _COMPLETE = "_SET_UP", "complete"
 
 
+class NotSetUpError(RuntimeError):
+    """The warehouse has not been set up, or its set-up stopped early."""
+
+
 class Warehouse:
-    """The tables under ``root``; ``warehouse[spec]`` gives one of them.
+    """The tables of one ``network`` under ``root``; ``warehouse[spec]`` gives one of them.
 
     ``history`` adopts snapshot rows that were loaded before the warehouse existed. They count as part of
     the raw table but are read where they lie, so taking over years of snapshots copies nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, history: DataFrame | None = None, network: Network = PARIS
+    ) -> None:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
         self.history = history
+        self.network = network
+        self._loaded_by: datetime | None = None
+
+    @classmethod
+    def configure(
+        cls, spark: SparkSession, root: str, network: Network = PARIS, history_path: str | None = None
+    ) -> Self:
+        """Store the settings with which later runs :meth:`open` the warehouse, and open it."""
+        history_path = history_path and FileSystem(spark, history_path).qualify(history_path)
+        settings = json.dumps({"network": asdict(network), "history": history_path}, default=str, indent=2)
+        FileSystem(spark, root).write_text(f"{root}/{_SETTINGS}", settings)
+        return cls.open(spark, root)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """The warehouse under ``root`` with its stored settings, or with the defaults if it has none."""
+        warehouse = cls(spark, root)
+        if stored := warehouse.files.read_text(warehouse.folder(_SETTINGS)):
+            settings = json.loads(stored)
+            network = settings["network"]
+            warehouse.network = Network(**network | {"reports_after": clock.utc(network["reports_after"])})
+            if settings["history"]:
+                rows = spark.read.schema(schemas.SNAPSHOTS).parquet(settings["history"])
+                warehouse.history = rows.select(*schemas.LOADED_COLUMNS)
+        return warehouse
 
     @classmethod
-    def scratch(cls, spark: SparkSession, history: DataFrame | None = None) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, history: DataFrame | None = None) -> Self:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), history)
 
@@ -37,20 +77,40 @@ class Warehouse:
         """Where to keep things that are not tables, such as models, exports and stream checkpoints."""
         return f"{self.root}/{name}"
 
+    def as_of(self, moment: datetime) -> Self:
+        """The same tables, but with only the raw rows loaded by ``moment``, to run a job as it would have then."""
+        earlier = copy.copy(self)
+        earlier._loaded_by = moment
+        return earlier
+
     def snapshots(self, since: datetime | None = None) -> DataFrame:
         """All raw rows, whether adopted, archived or active; or those ingested at or after ``since``."""
-        first_day = since.astimezone(UTC).date() if since else date.min
-        parts = [] if self.history is None else [self.history]
-        for table in (self[RAW_ARCHIVE], self[RAW_SNAPSHOTS]):
-            parts.append(table.read(table.days(first_day)))
-        rows, *others = parts
-        for other in others:
-            rows = rows.unionByName(other)
-        return rows.where(F.col("ingest_time") >= F.lit(since)) if since else rows
+        rows, archive = self[RAW_SNAPSHOTS].since(since), self[RAW_ARCHIVE]
+        if archive.is_written():
+            rows = rows.unionByName(archive.since(since))
+        if self.history is not None:
+            rows = rows.unionByName(self.history.where(F.col("ingest_time") >= F.lit(since)) if since else self.history)
+        return rows.where(F.col("ingest_time") <= F.lit(self._loaded_by)) if self._loaded_by else rows
+
+    def extend(self, spec: TableSpec, model: Callable[[DataFrame], DataFrame]) -> Table:
+        """Update a table each of whose days is the ``model`` of that day's raw rows.
+
+        Only the new days are computed, and again the last stored one, which was still open.
+        """
+        table = self[spec].recover()
+        open_days = table.days()[-1:]
+        recent = self.snapshots(since=clock.midnight(open_days[0]) if open_days else None)
+        return table.replace_days(model(recent), open_days)
 
     def is_set_up(self) -> bool:
         """Whether the last set-up ran to its end."""
         return self.files.read_text(self.folder(_SET_UP)) == _COMPLETE
 
+    def require_set_up(self) -> None:
+        """Raise :class:`NotSetUpError` unless the last set-up ran to its end."""
+        if not self.is_set_up():
+            raise NotSetUpError(f"{self.root} is not set up; nothing was done")
+
     def mark_set_up(self, complete: bool) -> None:
+        """Record that a set-up has started, or that it is complete."""
         self.files.write_text(self.folder(_SET_UP), _COMPLETE if complete else "started")

@@ -21,7 +21,10 @@ UPLOADS = TableSpec(
     "uploads", "object_uri string, file_name string, uploaded_at timestamp", key=("object_uri",), day_of="uploaded_at"
 )
 CONFIRMATIONS = TableSpec(
-    "confirmations", "file_name string, confirmed_at timestamp", key=("file_name", "confirmed_at"), day_of="confirmed_at"
+    "confirmations",
+    "file_name string, confirmed_at timestamp",
+    key=("file_name", "confirmed_at"),
+    day_of="confirmed_at",
 )
 OVERDUE_FILES = TableSpec(
     "overdue_files", f"{UPLOADS.schema}, deadline timestamp", key=("object_uri",), day_of="uploaded_at"

@@ -1,5 +1,7 @@
 """Streams over the stations' own reports, which every snapshot repeats until the station reports again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,17 +12,22 @@ from docklake.sources.table import TableSpec
 from docklake.sources.warehouse import Warehouse
 from docklake.streaming import runner
 
+# Dead docks keep repeating reports from years ago, each from another date. They share one partition.
+_OLDEST_DAY = date(2025, 1, 1)
+
 BIKE_REPORTS = TableSpec(
     "bike_reports",
     "station_code string, report_time timestamp, numbikesavailable bigint",
     key=("station_code", "report_time", "numbikesavailable"),
     day_of="report_time",
+    oldest_day=_OLDEST_DAY,
 )
 STATION_REPORTS = TableSpec(
     "station_reports",
     f"{BIKE_REPORTS.schema}, numdocksavailable bigint",
     key=(*BIKE_REPORTS.key, "numdocksavailable"),
     day_of="report_time",
+    oldest_day=_OLDEST_DAY,
 )
 REPORTED_VOLATILITY = TableSpec(
     "reported_volatility",
@@ -28,6 +35,7 @@ REPORTED_VOLATILITY = TableSpec(
     "min_bikes bigint, max_bikes bigint",
     key=("station_code", "report_date"),
     day_of="report_date",
+    oldest_day=_OLDEST_DAY,
 )
 
 

@@ -1,7 +1,7 @@
 """Live views of the stations' counts, from a stream of raw snapshot rows in any order."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from docklake.operators.asof import TICK, Ticks, carry_forward
 from docklake.operators.skew import greatest_per_key, lookup_join
 from docklake.operators.spatial import locate
 from docklake.plans.districts import boundaries
-from docklake.plans.staging import status_readings
+from docklake.plans.staging import district_info, status_readings
 from docklake.plans.usage import installed
+from docklake.sources.catalog import RAW_DISTRICTS
 from docklake.sources.table import Table, TableSpec
 from docklake.sources.warehouse import Warehouse
 from docklake.streaming import runner
@@ -56,21 +57,39 @@ def latest_status(warehouse: Warehouse, snapshots: DataFrame, every: str | None
     return runner.start(status_readings(snapshots), warehouse, "latest_status", update, every)
 
 
-def status_grid(warehouse: Warehouse, snapshots: DataFrame, ticks: Ticks, every: str | None = None) -> StreamingQuery:
+def status_grid(
+    warehouse: Warehouse, snapshots: DataFrame, ticks: Ticks | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep every station's last counts at each tick, correcting past hours when rows arrive late.
 
-    The grid of all rows is, tick by tick, the greater of the stored grid and that of the micro-batch alone.
-    So no earlier row needs to be kept or read again.
+    Without ``ticks``, the grid spans all rows seen so far and grows with them. The grid of all rows is, tick
+    by tick, the greater of the stored grid and that of the micro-batch alone. So no earlier row needs to be
+    kept or read again.
     """
 
     def update(batch: DataFrame) -> None:
-        first_day = batch.agg(clock.utc_date(F.min("update_time"))).first()[0]
-        if first_day is not None:
-            grid = carry_forward(batch, "station_code", "update_time", ticks)
-            days = [day for day in ticks.days if day >= first_day]
-            _keep_greatest(warehouse[STATUS_GRID], grid.withColumnRenamed("update_time", "last_record_time"), days)
-
-    return runner.start(status_readings(snapshots), warehouse, "status_grid", update, every)
+        table = warehouse[STATUS_GRID].recover()
+        stored_until = table.latest(TICK)
+        touched = _ticks_touched(batch, ticks, stored_until)
+        if touched is None:
+            return
+        if stored_until and stored_until < touched.last:
+            batch = batch.unionByName(table.since(stored_until).drop(TICK))
+        _keep_greatest(table, carry_forward(batch, "station_code", "last_record_time", touched), touched.days)
+
+    readings = status_readings(snapshots).withColumnRenamed("update_time", "last_record_time")
+    return runner.start(readings, warehouse, "status_grid", update, every)
+
+
+def _ticks_touched(readings: DataFrame, ticks: Ticks | None, stored_until: datetime | None) -> Ticks | None:
+    """The ticks that new readings can change, and those by which they make an open grid grow."""
+    earliest, latest = clock.instants_of(readings, F.min("last_record_time"), F.max("last_record_time"))
+    if earliest is None:
+        return None
+    first, last = clock.next_full_hour(earliest), clock.next_full_hour(latest)
+    if ticks:
+        return Ticks(max(first, ticks.first), ticks.last) if first <= ticks.last else None
+    return Ticks(min(first, stored_until), max(last, stored_until)) if stored_until else Ticks(first, last)
 
 
 def district_station_hours(sightings: DataFrame, districts: DataFrame) -> DataFrame:
@@ -87,9 +106,12 @@ def district_station_hours(sightings: DataFrame, districts: DataFrame) -> DataFr
 
 
 def district_availability(
-    warehouse: Warehouse, snapshots: DataFrame, districts: DataFrame, every: str | None = None
+    warehouse: Warehouse, snapshots: DataFrame, districts: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the stations and bikes seen in each district per hour. ``districts`` is the static district info."""
+    """Keep the stations and bikes seen in each district per hour.
+
+    ``districts`` is a fixed district info. Without it, each micro-batch takes the warehouse's current districts.
+    """
     sightings = (
         installed(snapshots)
         .where("stationcode IS NOT NULL AND numbikesavailable IS NOT NULL")
@@ -99,7 +121,8 @@ def district_availability(
     def update(batch: DataFrame) -> None:
         station_hours = warehouse[DISTRICT_STATION_HOURS]
         days = station_hours.days_of(batch.selectExpr("ingest_time AS hour_start"))
-        _keep_greatest(station_hours, district_station_hours(batch, districts), days)
+        current = district_info(warehouse[RAW_DISTRICTS].read()) if districts is None else districts
+        _keep_greatest(station_hours, district_station_hours(batch, current), days)
         totals = (
             station_hours.read(days)
             .groupBy("arrondissement_id", "hour_start")

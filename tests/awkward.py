@@ -92,10 +92,11 @@ def snapshots(rng):
 
 
 def registry_and_listing(rng, loaded_names):
-    stamps = ["20251026023000", "20251026030000", "20250330023000", "20250229120000", "20251017235960", "20251017240000"]
+    stamps = ["20251026023000", "20251026030000", "20250330023000"]
+    stamps += ["20250229120000", "20251017235960", "20251017240000"]
     names = [*rng.sample(loaded_names, 30), *(f"c_{stamp}.parquet" for stamp in stamps), "c_20251020080000.PARQUET"]
     names += ["c_120251020080000.parquet", "c_20251020080000.parquet.tmp", "c_20251020080000.parquet\n", ".parquet"]
-    times = [at("30 23:50"), at("31 00:05"), at("31 00:05") + MICROSECOND, at("31 00:00"), at("31 08:00"), at("31 09:00")]
+    times = [at(text) for text in ("30 23:50", "31 00:05", "31 00:05:00.000001", "31 00:00", "31 08:00", "31 09:00")]
     registry = [
         (name, rng.choice(["PENDING", "PROCESSED", "FAILED"]), rng.choice(times), rng.choice(times), rng.choice("ab"))
         for name in names

@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docklake.functions.clock import utc
-from docklake.sources import schemas
+from docklake.queries.period import LOAD_TIME
+from docklake.sources import datasets, schemas
 from docklake.sources.warehouse import Warehouse
 
 SOURCE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in schemas.SOURCE_COLUMNS.items())
@@ -138,6 +139,21 @@ def parquet_bytes(table, **options):
     return buffer.getvalue()
 
 
+def loadable_rows(data_dir):
+    """The raw rows that the landed files of a data folder should give, read one file after the other."""
+    declared, rows = arrow([], SOURCE_SCHEMA).schema, []
+    for file in pq.read_table(datasets.LANDING_FILES.path(data_dir)).to_pylist():
+        try:
+            table = pq.ParquetFile(pa.BufferReader(file["content"])).read(use_threads=False).select(declared.names)
+        except (pa.ArrowException, OSError, KeyError):
+            continue
+        for row in records(table) if table.schema.types == declared.types else []:
+            point = row["coordonnees_geo"] or b""
+            position = dict(zip(("lon", "lat"), struct.unpack("<dd", point[5:]))) if len(point) == 21 else None
+            rows.append(row | {"coordonnees_geo": position, "file_name": file["file_name"], "ingest_time": LOAD_TIME})
+    return rows
+
+
 def data_files(table):
     """The data files of a stored table, as paths within it."""
     folder = Path(table.path.removeprefix("file:"))

@@ -1,42 +1,170 @@
+"""A warehouse that is run through the command line alone."""
+
+import csv
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
+import pytest
 
-from docklake.cli import main
+from docklake import cli, commands
+from docklake.learning.outlook import STATION_OUTLOOK
 from docklake.plans.registry import file_status
-from docklake.sources import catalog, schemas
-from tests.support import arrow, at, box, counts, district, parquet_bytes, rows, source_table
+from docklake.queries import dashboards, districts
+from docklake.sources import catalog, datasets
+from docklake.sources.warehouse import Warehouse
+from docklake.streaming.files import OVERDUE_FILES
+from docklake.streaming.status import DISTRICT_AVAILABILITY
+from tests.awkward import write_tables
+from tests.support import assert_same_rows, at, box, counts, district, duck, parquet_bytes, rows, snapshot, source_table
+
+
+@pytest.fixture(scope="module", autouse=True)
+def in_the_test_session(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cli, "build_session", lambda: spark)
+        yield
+
+
+def status_of(warehouse, command, **options):
+    given = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    return cli.main([*command.split(), f"--warehouse={warehouse.root}", *given])
+
+
+def run(warehouse, command, **options):
+    assert status_of(warehouse, command, **options) == 0
 
 
-def test_a_warehouse_is_run_from_the_command_line(spark, monkeypatch, warehouse, tmp_path, capsys):
-    monkeypatch.setattr("docklake.cli.build_session", lambda: spark)
-    folder, districts, listing = tmp_path / "landing", tmp_path / "districts.parquet", tmp_path / "listing.parquet"
-    folder.mkdir()
-    pq.write_table(arrow([district(1, box(0, 0, 1, 1))], schemas.DISTRICTS), districts)
-    pq.write_table(arrow([("bucket/elsewhere.parquet", 1, at("20 00:00"))], schemas.BUCKET_LISTING), listing)
-    landing = f"--landing={folder}"
+@pytest.fixture
+def landing(tmp_path):
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
 
-    def run(command, time, *options):
-        return main([command, f"--warehouse={warehouse.root}", f"--run-time=2025-10-{time}", *options])
 
-    assert run("hourly", "20T05:00", landing) == 1
+@pytest.fixture
+def boundaries(spark, tmp_path):
+    return datasets.DISTRICTS.path(write_tables(tmp_path, {datasets.DISTRICTS: [district(1, box(0, 0, 1, 1))]}))
+
+
+@pytest.fixture
+def listing(spark, tmp_path):
+    (tmp_path / "listing").mkdir()
+    objects = [("bucket/elsewhere.parquet", 1, at("20 00:00")), ("bucket/first.parquet", 1, at("20 05:59"))]
+    return write_tables(tmp_path / "listing", {datasets.BUCKET_LISTING: objects})
+
+
+@pytest.fixture(scope="module")
+def adopted(spark, sample_dir, tmp_path_factory):
+    """A warehouse that has taken over the sample tables and built its marts."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("adopted")))
+    registry = datasets.FILE_REGISTRY.path(sample_dir)
+    run(warehouse, "configure", history=datasets.SNAPSHOTS.path(sample_dir))
+    run(warehouse, "adopt", districts=datasets.DISTRICTS.path(sample_dir), file_registry=registry)
+    run(warehouse, "daily", run_time=at("31 00:20"))
+    run(warehouse, "backfill", first=at("17 00:00"), last=at("29 23:00"))
+    run(warehouse, "publish", run_time=at("31 00:20"))
+    return warehouse
+
+
+def test_no_job_runs_before_the_set_up(warehouse, landing, capsys):
+    assert status_of(warehouse, "hourly", landing=landing) == 1
+    assert status_of(warehouse, "daily") == 1
     assert "is not set up" in capsys.readouterr().err
+    assert not warehouse.files.exists(warehouse.root)
+
 
-    (folder / "first.parquet").write_bytes(parquet_bytes(source_table("1", "2", "2")))
-    (folder / "second.parquet").write_bytes(b"")
-    assert run("init", "20T06:00", landing, f"--districts={districts}") == 0
-    (folder / "second.parquet").write_bytes(parquet_bytes(source_table("1", numbikesavailable=9)))
-    assert run("retry", "30T07:00", landing) == 0
-    for command, *options in [
-        ("repair",),
-        ("archive",),
-        ("reconcile", f"--listing={listing}"),
-        ("daily",),
-        ("backfill", "--first=2025-10-29T00:00", "--last=2025-10-29T23:00"),
-        ("publish",),
-        ("check",),
-    ]:
-        assert run(command, "31T00:20", *options) == 0
+def test_from_the_first_files_to_the_side_marts(warehouse, landing, boundaries, listing):
+    (landing / "first.parquet").write_bytes(parquet_bytes(source_table("1", "2", "2")))
+    (landing / "second.parquet").write_bytes(b"")
+    run(warehouse, "init", landing=landing, districts=boundaries, run_time=at("20 06:00"))
+    (landing / "second.parquet").write_bytes(parquet_bytes(source_table("1", numbikesavailable=9)))
+    run(warehouse, "retry", landing=landing, run_time=at("30 07:00"))
+    now = at("31 00:20")
+    run(warehouse, "repair")
+    run(warehouse, "archive", run_time=now)
+    run(warehouse, "reconcile", listing=listing, run_time=now)
+    run(warehouse, "daily", run_time=now)
+    run(warehouse, "backfill", first=at("29 00:00"), last=at("29 23:00"), run_time=now)
+    run(warehouse, "publish", run_time=now)
+    run(warehouse, "check")
 
     assert counts(warehouse[catalog.RAW_ARCHIVE].read(), "file_name") == {"first.parquet": 2}
-    assert counts(file_status(warehouse[catalog.FILE_REGISTRY].read()), "process_status") == {"PROCESSED": 2, "PENDING": 1}
+    statuses = file_status(warehouse[catalog.FILE_REGISTRY].read())
+    assert counts(statuses, "process_status") == {"PROCESSED": 2, "PENDING": 1}
     volatility = warehouse[catalog.VOLATILITY_MART].read()
     assert rows(volatility.select("station_code", "observations", "max_bikes")) == [("1", 48, 9), ("2", 48, 5)]
+
+
+def test_streams_follow_the_warehouses_own_tables(warehouse, landing, boundaries, listing):
+    (landing / "first.parquet").write_bytes(parquet_bytes(source_table("1", "2")))
+    run(warehouse, "init", landing=landing, districts=boundaries, run_time=at("20 06:00"))
+    run(warehouse, "stream", table="district_availability")
+    (landing / "second.parquet").write_bytes(parquet_bytes(source_table("3")))
+    run(warehouse, "hourly", landing=landing, run_time=at("20 06:30"), lookback=2)
+    run(warehouse, "archive", run_time=at("21 00:00"))
+    run(warehouse, "stream", table="district_availability")
+    run(warehouse, "watch-uploads", listing=listing)
+    assert rows(warehouse[DISTRICT_AVAILABILITY].read()) == [(1, at("20 06:00"), 3, 15)]
+    assert counts(warehouse[OVERDUE_FILES].read(), "file_name") == {"elsewhere.parquet": 1}
+
+
+def test_later_commands_use_the_configured_network(warehouse, tmp_path, boundaries):
+    stations = [snapshot("in Paris"), snapshot("in Lyon", nom_arrondissement_communes="Lyon")]
+    history = datasets.SNAPSHOTS.path(write_tables(tmp_path, {datasets.SNAPSHOTS: stations}))
+    run(warehouse, "configure", city="Lyon", region_code="FR-69", history=history)
+    run(warehouse, "adopt", districts=boundaries)
+    run(warehouse, "daily", run_time=at("31 00:20"))
+    assert counts(warehouse[catalog.STATUS_MART].read(), "station_code") == {"in Lyon": 25}
+    assert counts(warehouse[catalog.RAW_DISTRICTS].read(), "iso_code") == {"FR-69": 1}
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "sql"),
+    [
+        ("station-density", {}, districts.STATION_DENSITY_MART_SQL),
+        ("most-volatile", {"since": at("17 00:00"), "top": 10}, dashboards.VOLATILITY_RANKING_SQL),
+        ("station-trend", {"since": at("17 00:00"), "station": "1000"}, dashboards.STATION_TREND_SQL),
+        ("top-bike-density", {}, dashboards.TOP_BIKE_DENSITY_DISTRICT_SQL),
+    ],
+    ids=["station-density", "most-volatile", "station-trend", "top-bike-density"],
+)
+def test_tiles_from_the_stored_marts_match_sql_over_the_raw_rows(adopted, sample_dir, tmp_path, name, options, sql):
+    run(adopted, f"report {name}", run_time=at("31 00:20"), output=tmp_path / "tile", **options)
+    assert_same_rows(pq.read_table(tmp_path / "tile"), duck(sample_dir, sql))
+
+
+def test_every_report_can_be_exported_as_csv(adopted, sample_dir, tmp_path, landing):
+    listing = {"listing": datasets.BUCKET_LISTING.path(sample_dir)}
+    options = {"reconciliation": listing, "file-times": listing}
+    options |= {"station-trend": {"station": "1000"}, "schema-drift": {"landing": landing}}
+
+    def exported_columns(method):
+        name = method.__name__.replace("_", "-")
+        export = {"output": tmp_path / name, "output_format": "csv"}
+        run(adopted, f"report {name}", run_time=at("31 00:20"), **export, **options.get(name, {}))
+        return next(csv.reader(min((tmp_path / name).glob("*.csv")).read_text().splitlines()))
+
+    with ThreadPoolExecutor(4) as pool:
+        assert all(len(columns) >= 3 for columns in pool.map(exported_columns, cli.REPORTS))
+
+
+def test_forecasts_come_from_the_stored_models(adopted, sample_dir, capsys):
+    assert status_of(adopted, "forecast", run_time=at("30 08:30")) == 1
+    assert "has not been trained" in capsys.readouterr().err
+    run(adopted, "train", split=at("28 00:00"))
+    for _ in range(2):
+        run(adopted, "forecast", run_time=at("30 08:30"))
+    sound = adopted[STATION_OUTLOOK].read().where("predicted_bikes >= 0 AND empty_probability BETWEEN 0 AND 1")
+    expected = """
+        SELECT stationcode, TIMESTAMPTZ '2025-10-30 11:00', max(numbikesavailable) FROM station_snapshots
+        WHERE stationcode IS NOT NULL AND is_renting = 'OUI' AND numbikesavailable >= 0
+          AND ingest_time BETWEEN '2025-10-30 08:00' AND '2025-10-30 08:30'
+        GROUP BY stationcode"""
+    assert_same_rows(sound.select("station_code", "target_hour", "earlier_bikes"), duck(sample_dir, expected))
+
+
+@pytest.mark.parametrize("command", commands.ALL, ids=lambda command: command.__name__)
+def test_each_parameter_of_a_command_is_an_option(command, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([command.__name__.replace("_", "-"), "--help"])
+    offered = capsys.readouterr().out
+    assert all(f"--{name.replace('_', '-')}" in offered for name in command.__annotations__ if name != "return")

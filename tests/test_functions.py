@@ -82,7 +82,8 @@ def test_area_and_centroid_add_pieces_and_subtract_holes(spark):
 
 
 def test_geojson_keeps_holes_with_their_outer_ring(spark):
-    rings = [box(0, 0, 4, 4), hole(1, 1, 2, 2), box(5, 5, 9, 9), hole(6, 6, 7, 7), hole(7.5, 7.5, 8, 8), box(-2, -2, -1, -1)]
+    rings = [box(0, 0, 4, 4), hole(1, 1, 2, 2)]
+    rings += [box(5, 5, 9, 9), hole(6, 6, 7, 7), hole(7.5, 7.5, 8, 8), box(-2, -2, -1, -1)]
     plain = [[[vertex["x"], vertex["y"]] for vertex in one] for one in rings]
     single, multiple, nothing = evaluate(spark, [rings[:2], rings, None], RINGS, geometry.geojson("value"))
     assert json.loads(single) == {"type": "Polygon", "coordinates": plain[:2]}

@@ -64,8 +64,7 @@ def test_each_file_gets_the_first_failure_that_applies(landing):
 
 
 def test_loadable_files_all_read_alike(landing):
-    files = landing.list_files()
-    rows = landing.read(files.join(landing.check(files).where("failure IS NULL"), "file_name"))
+    rows = landing.read(landing.check(landing.list_files()).where("failure IS NULL"))
     assert list(counts(rows, "file_name").values()) == [3] * 6
     expected = [(code, f"Station {code}", 20, at("30 08:01"), {"lon": 0.5, "lat": 0.5}) for code in "122"] * 6
     assert_same_rows(rows.select("stationcode", "name", "capacity", "duedate", "coordonnees_geo"), expected)
@@ -88,7 +87,8 @@ def test_a_large_file_is_split_but_loads_or_fails_as_a_whole(spark, tmp_path):
     content = parquet_bytes(source_table(*map(str, range(100))), row_group_size=10)
     landing = landed(spark, tmp_path, {"sound": content, "bad at the end": damaged(content, 9)}, split_bytes=3000)
     files = landing.list_files()
-    assert_same_rows(landing.check(files).select("file_name", "failure"), [("sound", None), ("bad at the end", "unreadable")])
+    failures = landing.check(files).select("file_name", "failure")
+    assert_same_rows(failures, [("sound", None), ("bad at the end", "unreadable")])
     rows = landing.read(files.where("file_name = 'sound'")).selectExpr("stationcode", "spark_partition_id() AS task")
     assert counts(rows, "stationcode") == dict.fromkeys(map(str, range(100)), 1)
     assert len(counts(rows, "task")) > 1 or spark.sparkContext.defaultParallelism == 1

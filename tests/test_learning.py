@@ -3,8 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklake.learning import backtest, outlook, station_types
-from docklake.queries.common import sql_time, warehouse_on
+from docklake.queries.inputs import warehouse_on
 from docklake.queries.period import TRAINING_END
+from docklake.queries.sql import sql_time
 from docklake.sources import schemas
 from tests.support import assert_same_rows, at, counts, duck, frame, records, rows, snapshot
 
@@ -15,13 +16,16 @@ HOURLY_SQL = """
         GROUP BY ALL)"""
 HELD_OUT_SQL = f"""
     WITH {HOURLY_SQL}
-    SELECT stationcode, target.hour, target.bikes AS actual, earlier.bikes FROM hourly target JOIN hourly earlier USING (stationcode)
+    SELECT stationcode, target.hour, target.bikes AS actual, earlier.bikes
+    FROM hourly target JOIN hourly earlier USING (stationcode)
     WHERE target.hour = earlier.hour + INTERVAL 3 HOUR AND target.hour >= {sql_time(TRAINING_END)}"""
 PROFILES_SQL = """
     SELECT stationcode, list(fill ORDER BY hour) FROM (
-        SELECT stationcode, hour(timezone('Europe/Paris', ingest_time)) AS hour, avg(numbikesavailable / capacity) AS fill
+        SELECT stationcode, hour(timezone('Europe/Paris', ingest_time)) AS hour,
+               avg(numbikesavailable / capacity) AS fill
         FROM station_snapshots
-        WHERE stationcode IS NOT NULL AND is_installed = 'OUI' AND capacity > 0 AND numbikesavailable BETWEEN 0 AND capacity
+        WHERE stationcode IS NOT NULL AND is_installed = 'OUI'
+          AND capacity > 0 AND numbikesavailable BETWEEN 0 AND capacity
         GROUP BY ALL)
     GROUP BY ALL HAVING count(*) = 24"""
 
@@ -89,7 +93,8 @@ def test_odd_rows_are_all_scored(spark, awkward_dir):
 
 def test_without_training_hours_the_forecast_is_no_change(spark, warehouse):
     warehouse.history = frame(spark, [snapshot(bikes=4), snapshot(loaded="30 11:59", bikes=9)], schemas.SNAPSHOTS)
-    assert rows(backtest.backtest_forecast(warehouse, TRAINING_END).select("actual_bikes", "predicted_bikes")) == [(9, 4.0)]
+    scored = backtest.backtest_forecast(warehouse, TRAINING_END)
+    assert rows(scored.select("actual_bikes", "predicted_bikes")) == [(9, 4.0)]
 
 
 def test_station_types_explain_most_of_the_profiles_in_every_run(spark, larger_sample_dir):
@@ -98,7 +103,9 @@ def test_station_types_explain_most_of_the_profiles_in_every_run(spark, larger_s
     stations = records(station_types.cluster_stations(warehouse))
     assert sorted(station["station_code"] for station in stations) == sorted(profiles)
     points = np.array([profiles[station["station_code"]] for station in stations])
-    clusters, distances, fills = (np.array([s[name] for s in stations]) for name in ("cluster_id", "distance", "mean_fill"))
+    clusters, distances, fills = (
+        np.array([station[name] for station in stations]) for name in ("cluster_id", "distance", "mean_fill")
+    )
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(4)])
     assert distances == pytest.approx(np.linalg.norm(points - means[clusters], axis=1))
     assert fills == pytest.approx(points.mean(axis=1))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from docklake.jobs import reports
+from docklake.jobs import side_tables
 from docklake.plans import profiling as plans
 from docklake.queries import profiling
 from docklake.sources import schemas
@@ -41,7 +41,7 @@ def test_sketches_are_extended_and_combine_over_any_days(spark, warehouse):
     loads = [[("a", "28 10:00"), ("", "29 10:00")], [("b", "29 11:00"), ("b", "30 10:00"), (None, "31 10:00")]]
     for load in loads:
         warehouse[RAW_SNAPSHOTS].append(frame(spark, [snapshot(*row) for row in load], schemas.SNAPSHOTS))
-        sketches = reports.update_coverage_sketches(warehouse)
+        sketches = side_tables.update_coverage_sketches(warehouse)
     estimates = plans.coverage(sketches.read(sketches.days(at("29 00:00").date())))
     assert rows(estimates.select("period_name", "row_count", "approx_stations")) == [
         ("2025-10-29", 2, 2),
@@ -54,9 +54,11 @@ def test_sketches_are_extended_and_combine_over_any_days(spark, warehouse):
 def test_fill_quantiles(spark, data_dir):
     exact = duck(
         data_dir,
-        """SELECT nom_arrondissement_communes AS commune, hour(ingest_time), count(*), list(numbikesavailable / capacity)
+        """SELECT nom_arrondissement_communes AS commune, hour(ingest_time), count(*),
+                  list(numbikesavailable / capacity)
            FROM station_snapshots
-           WHERE is_installed = 'OUI' AND commune IS NOT NULL AND capacity > 0 AND numbikesavailable BETWEEN 0 AND capacity
+           WHERE is_installed = 'OUI' AND commune IS NOT NULL
+             AND capacity > 0 AND numbikesavailable BETWEEN 0 AND capacity
            GROUP BY ALL""",
     )
     for found, wanted in zip(rows(profiling.approx_fill_quantiles(spark, data_dir)), rows(exact), strict=True):

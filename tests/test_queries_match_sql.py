@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,12 +19,29 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folders):
+    """The selected queries, run several at a time: on small tables, one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(run, case["query"], case["tables"]) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    result, expected = query(spark, data_dir), duck(data_dir, sql)
-    assert result.columns == expected.column_names
+def test_query_matches_its_sql(results, folders, tables, query, sql):
+    result, expected = results[query, tables].result(), duck(folders[tables], sql)
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
-    if tables == "awkward_dir":
+    if tables == "awkward":
         assert expected.num_rows, "the awkward tables should give every query something to find"

@@ -78,11 +78,10 @@ def test_broken_shapes_are_quarantined_with_their_reason(spark, warehouse):
     point, text = to_wkb(*SOUND[0]), to_geojson(*SOUND[0])
     cases = [(reason, to_wkb(*shape), None) for reason, *shape in in_both_encodings]
     cases += [(reason, None, to_geojson(*shape)) for reason, *shape in in_both_encodings]
-    cases += [("undecodable", wkb, text) for wkb in (b"", point[:-1], point + b"\0", struct.pack("<BII", 1, 3, 2**32 - 1))]
-    cases += [
-        ("undecodable", None, geojson)
-        for geojson in ("", "null", text[:-1], text + "x", text + "]", f"{text},{text}", f"[{text}]", '{"type":"Point"}')
-    ]
+    damaged_wkb = [b"", point[:-1], point + b"\0", struct.pack("<BII", 1, 3, 2**32 - 1)]
+    damaged_json = ["", "null", text[:-1], text + "x", text + "]", f"{text},{text}", f"[{text}]", '{"type":"Point"}']
+    cases += [("undecodable", wkb, text) for wkb in damaged_wkb]
+    cases += [("undecodable", None, geojson) for geojson in damaged_json]
     cases += [("undecodable", None, to_geojson("Point", value)) for value in ([1, None], ["1", "2"], [[1, 2]], "[1,2]")]
     cases += [
         ("undecodable", None, json.dumps({"coordinates": [[TRIANGLE]]})),
@@ -106,7 +105,8 @@ def test_wkb_reads_back_whole_and_never_in_part(polygons, order, data):
 
 def test_sample_shapes_encode_back_to_what_was_exported(spark, larger_sample_dir):
     decoded, kinds = {}, {}
-    for row in records(geometry_normalise(spark, larger_sample_dir).orderBy("polygon_index", "ring_index", "vertex_index")):
+    positions = geometry_normalise(spark, larger_sample_dir)
+    for row in records(positions.orderBy("polygon_index", "ring_index", "vertex_index")):
         rings = decoded.setdefault(row["shape_id"], {}).setdefault(row["polygon_index"], {})
         rings.setdefault(row["ring_index"], []).append([row["lon"], row["lat"]])
         kinds[row["shape_id"]] = row["geometry_type"]

@@ -7,15 +7,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docklake.functions.clock import utc
 from docklake.jobs import ingest
 from docklake.plans.registry import file_status
-from docklake.queries import common, period, streams
+from docklake.queries import inputs, period, streams
 from docklake.sources import catalog
 from docklake.sources.datasets import BUCKET_LISTING, FILE_REGISTRY, SNAPSHOTS
 from docklake.sources.landing import LandingFolder
 from docklake.sources.table import Table
 from docklake.streaming import alerts, files, reports, status
-from tests.support import arrow, assert_same_rows, at, counts, duck, parquet_bytes, rows, snapshot, source_table, stop_at
+from tests.support import (
+    arrow,
+    assert_same_rows,
+    at,
+    counts,
+    duck,
+    parquet_bytes,
+    rows,
+    snapshot,
+    source_table,
+    stop_at,
+)
 
 
 def arrive(folder, dataset, table):
@@ -53,7 +65,7 @@ SNAPSHOT_STREAMS = [
 def test_snapshot_streams_end_at_the_batch_result(spark, monkeypatch, warehouse, tmp_path, awkward_dir, job, spec, sql):
     extra = {
         status.status_grid: [period.WHOLE_PERIOD],
-        status.district_availability: [common.staged_districts(spark, awkward_dir)],
+        status.district_availability: [inputs.staged_districts(spark, awkward_dir)],
     }
 
     def start():
@@ -70,6 +82,27 @@ def test_snapshot_streams_end_at_the_batch_result(spark, monkeypatch, warehouse,
     assert_same_rows(warehouse[spec].read().select(*expected.column_names), expected)
 
 
+def test_an_open_grid_grows_in_both_directions(spark, warehouse, tmp_path):
+    batches = [[("quiet", "30 22:00", 1)], [("other", "31 00:30", 2)], [("other", "30 20:59", 3)]]
+    for batch in batches:
+        arrive(tmp_path, SNAPSHOTS, arrow([snapshot(*row) for row in batch], SNAPSHOTS.schema))
+        status.status_grid(warehouse, SNAPSHOTS.stream(spark, str(tmp_path))).awaitTermination()
+    ticks = [at(text) for text in ("30 21:00", "30 22:00", "30 23:00", "31 00:00", "31 01:00")]
+    assert_same_rows(
+        warehouse[status.STATUS_GRID].read().select("station_code", "normalized_time", "numbikesavailable"),
+        [*(("quiet", tick, 1) for tick in ticks[1:]), *(("other", *shown) for shown in zip(ticks, [3, 3, 3, 3, 2]))],
+    )
+
+
+def test_reports_from_years_ago_share_a_partition_but_keep_their_dates(spark, warehouse, tmp_path):
+    for reported in (["2020-05-01", "2021-06-02"], ["2021-06-02 12:00"]):
+        arrive(tmp_path, SNAPSHOTS, arrow([snapshot(duedate=utc(time)) for time in reported], SNAPSHOTS.schema))
+        reports.daily_volatility(warehouse, SNAPSHOTS.stream(spark, str(tmp_path))).awaitTermination()
+    table = warehouse[reports.REPORTED_VOLATILITY]
+    assert rows(table.read().selectExpr("string(report_date)", "reports")) == [("2020-05-01", 1), ("2021-06-02", 2)]
+    assert len(table.days()) == 1
+
+
 def test_a_late_sighting_unites_episodes_that_began_days_before(spark, warehouse, tmp_path):
     def alerts_after(*times):
         arrive(tmp_path, SNAPSHOTS, arrow([snapshot(loaded=time, bikes=0) for time in times], SNAPSHOTS.schema))
@@ -86,10 +119,11 @@ def test_a_late_sighting_unites_episodes_that_began_days_before(spark, warehouse
 
 def test_overdue_files_do_not_depend_on_which_stream_is_ahead(spark, monkeypatch, warehouse, tmp_path, awkward_dir):
     def start():
-        inputs = (dataset.stream(spark, str(tmp_path)) for dataset in (BUCKET_LISTING, FILE_REGISTRY))
-        return files.overdue_files(warehouse, *inputs)
+        sources = (dataset.stream(spark, str(tmp_path)) for dataset in (BUCKET_LISTING, FILE_REGISTRY))
+        return files.overdue_files(warehouse, *sources)
 
-    uploads, updates = waves(awkward_dir, BUCKET_LISTING, "uploaded_at"), waves(awkward_dir, FILE_REGISTRY, "last_updated")
+    uploads = waves(awkward_dir, BUCKET_LISTING, "uploaded_at")
+    updates = waves(awkward_dir, FILE_REGISTRY, "last_updated")
     for number, (upload, update) in enumerate(zip(uploads, reversed(updates))):
         arrive(tmp_path, BUCKET_LISTING, upload)
         arrive(tmp_path, FILE_REGISTRY, update)
@@ -123,5 +157,8 @@ def test_files_are_loaded_once_as_they_land(spark, monkeypatch, warehouse, tmp_p
     statuses = file_status(warehouse[catalog.FILE_REGISTRY].read())
     assert_same_rows(
         statuses.selectExpr("file_name", "process_status", "error_message != ''"),
-        [*((name, "PROCESSED", False) for name in loaded), ("bad.parquet", "FAILED", True), ("no bytes.parquet", "FAILED", True)],
+        [
+            *((name, "PROCESSED", False) for name in loaded),
+            *((name, "FAILED", True) for name in ("bad.parquet", "no bytes.parquet")),
+        ],
     )

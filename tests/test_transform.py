@@ -5,11 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from docklake.functions.clock import utc
-from docklake.jobs import ingest, maps, reports, transform
+from docklake.jobs import ingest, maps, side_tables, transform
 from docklake.operators.asof import Ticks
 from docklake.operators.expectations import ExpectationError, Expectations, failures, run_tests
 from docklake.plans import quality
-from docklake.queries import common, districts, ingestion, marts, period, staging
+from docklake.queries import districts, ingestion, marts, period, staging
+from docklake.queries.sql import SQL_LOCATED, sql_grid
 from docklake.sources import catalog, datasets, schemas
 from docklake.sources.table import Table
 from docklake.sources.warehouse import Warehouse
@@ -26,12 +27,12 @@ from tests.support import (
     duck,
     frame,
     hole,
+    loadable_rows,
     records,
     rows,
     snapshot,
     stop_at,
 )
-from tests.test_ingest import loadable_rows
 
 FIRST_RUN, SECOND_RUN = at("30 00:20"), at("31 00:20")
 EARLY_ROWS = [
@@ -110,8 +111,8 @@ def test_a_second_run_carries_old_readings_in_and_follows_changes(between_runs,
     assert bikes_at(after_both_runs, "30 00:00") == carried
     assert bikes_at(after_both_runs, "30 01:00") == carried | {"busy": 2}
     assert bikes_at(after_both_runs, "31 00:00") == dict(zip(carried, [7, 3, 8, 9, 10]))
-    densities = after_both_runs[catalog.STATION_DENSITY_MART].read()
-    assert_same_rows(densities.select("arrondissement_id", "station_count", "station_density"), [(1, 4, 2.0), (2, 1, None)])
+    mart = after_both_runs[catalog.STATION_DENSITY_MART].read()
+    assert_same_rows(mart.select("arrondissement_id", "station_count", "station_density"), [(1, 4, 2.0), (2, 1, None)])
     for spec in (catalog.STATION_STATUS, catalog.STATUS_MART):
         older = {name for name in data_files(between_runs[spec]) if "10-30" not in name}
         assert older and older <= data_files(after_both_runs[spec])
@@ -153,8 +154,12 @@ def test_violations_fail_the_run(between_runs, tmp_path):
 
 def test_every_declared_test_runs_and_nulls_are_no_repeats(spark):
     model = frame(spark, [("a", 1), ("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1)], "key string, n int")
-    tests = [(model, Expectations("m", ("key", "n"), ("key", "n"))), (model.limit(0), Expectations("none", ("key",), ("n",)))]
-    report = run_tests(tests)
+    report = run_tests(
+        [
+            (model, Expectations("m", unique=("key", "n"), not_null=("key", "n"))),
+            (model.limit(0), Expectations("none", unique=("key",), not_null=("n",))),
+        ]
+    )
     assert counts(report, "passed") == {True: 3, False: 2}
     assert failures(report) == ["m: not_null(key) has 2 violations", "m: unique(key,n) has 1 violations"]
 
@@ -174,13 +179,14 @@ def test_backfills_add_early_rows_and_replace_only_their_hours(after_both_runs,
 
 
 def test_a_renamed_station_has_one_row_in_the_volatility_mart(after_both_runs, warehouse):
-    mart = reports.publish_weekly_volatility(warehouse, after_both_runs[catalog.STATUS_MART].read(), SECOND_RUN)
+    mart = side_tables.update_weekly_volatility(warehouse, after_both_runs[catalog.STATUS_MART].read(), SECOND_RUN)
     busy = mart.read().where("station_code = 'busy'")
     assert rows(busy.select("station_name", "observations", "min_bikes", "max_bikes")) == [("Renamed", 37, 1, 7)]
 
 
 def test_the_density_map_is_written_as_geojson(after_both_runs, tmp_path):
-    exported = {row["arrondissement_id"]: row for row in records(maps.export_density_map(copy_of(after_both_runs, tmp_path)))}
+    features = maps.export_density_map(copy_of(after_both_runs, tmp_path))
+    exported = {row["arrondissement_id"]: row for row in records(features)}
     assert [exported[number]["label"] for number in (1, 2)] == ["District 1: 2.0 st/km²", None]
     assert (exported[1]["centroid_lon"], exported[1]["centroid_lat"]) == pytest.approx(((2 - 0.375) / 1.75, 0.5))
     assert json.loads(exported[2]["feature"]) == {
@@ -194,16 +200,18 @@ def test_the_density_map_is_written_as_geojson(after_both_runs, tmp_path):
             "station_density": None,
         },
     }
-    lines = [line for path in Path(tmp_path, maps.DENSITY_MAP_FOLDER).glob("part-*") for line in path.read_text().splitlines()]
+    parts = Path(tmp_path, maps.DENSITY_MAP_FOLDER).glob("part-*")
+    lines = [line for path in parts for line in path.read_text().splitlines()]
     assert sorted(lines) == sorted(row["feature"] for row in exported.values())
     boundaries = after_both_runs[catalog.STATUS_MART].read().where("arrondissement_id = 2").select("geom").distinct()
     assert [json.loads(geom) for (geom,) in rows(boundaries)] == [json.loads(exported[2]["feature"])["geometry"]]
 
 
 def test_the_whole_chain_matches_sql_over_the_old_and_the_landed_rows(spark, sample_dir, tmp_path):
-    tables = {dataset: pq.read_table(dataset.path(sample_dir)).to_pylist() for dataset in (datasets.SNAPSHOTS, datasets.DISTRICTS)}
+    given = (datasets.SNAPSHOTS, datasets.DISTRICTS)
+    tables = {dataset: pq.read_table(dataset.path(sample_dir)).to_pylist() for dataset in given}
     tables[datasets.SNAPSHOTS] += loadable_rows(sample_dir)
     sql = f"""
-        WITH {common.SQL_LOCATED}, {common.sql_grid("located", Ticks(period.LOAD_TIME, period.LOAD_TIME))}
+        WITH {SQL_LOCATED}, {sql_grid("located", Ticks(period.LOAD_TIME, period.LOAD_TIME))}
         SELECT arrondissement_id, count(*), sum(numbikesavailable)::BIGINT FROM grid GROUP BY ALL"""
     assert_same_rows(ingestion.landing_to_marts(spark, sample_dir), duck(write_tables(tmp_path, tables), sql))
