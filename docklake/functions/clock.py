@@ -50,6 +50,12 @@ def instants_of(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
     return [None if micros is None else EPOCH + micros * MICROSECOND for micros in values]
 
 
+def is_within(column: str, first: datetime | None, last: datetime | None) -> Column:
+    """Whether the instant lies from ``first`` through ``last``. None leaves that end open."""
+    has_begun = F.col(column) >= F.lit(first) if first else F.lit(True)
+    return has_begun & (F.col(column) <= F.lit(last)) if last else has_begun
+
+
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between the epoch and the instant; negative before it."""
     micros, unit = F.unix_micros(instant), F.lit(length // MICROSECOND)

@@ -31,6 +31,7 @@ def map_location(lon: str, lat: str) -> Column:
 
 
 def _edges(rings: str) -> str:
+    """The SQL of :func:`edges`: each vertex after a ring's first, paired with the one before."""
     edge = "named_struct('x1', ring[i].x, 'y1', ring[i].y, 'x2', vertex.x, 'y2', vertex.y)"
     return f"flatten(transform({rings}, ring -> transform(slice(ring, 2, size(ring)), (vertex, i) -> {edge})))"
 
@@ -57,6 +58,7 @@ def strictly_inside(x: str, y: str, boundary: str) -> Column:
 
 
 def _area_and_centroid(rings: str) -> str:
+    """The SQL of :func:`area_and_centroid`: a sum over one signed triangle per edge."""
     # Triangles are fanned out from a vertex of the shape. From (0, 0), a district's area would be the
     # difference of numbers a million times larger.
     x0, y0 = f"get(get({rings}, 0), 0).x", f"get(get({rings}, 0), 0).y"

@@ -37,14 +37,14 @@ def fill_profiles(snapshots: DataFrame, network: Network = PARIS) -> DataFrame:
 
 
 def _distance(a: Column | str, b: Column | str) -> Column:
+    """The Euclidean distance between two arrays."""
     squares = F.zip_with(a, b, lambda x, y: F.pow(x - y, 2))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the ``cluster_id`` of the nearest centre, and the ``gap`` to it."""
-    literal = ", ".join(f"array({', '.join(f'{fill!r}D' for fill in centre)})" for centre in centres)
-    gaps = F.transform(F.expr(f"CAST(array({literal}) AS array<array<double>>)"), lambda c: _distance("features", c))
+    gaps = F.transform(F.lit(centres).cast("array<array<double>>"), lambda centre: _distance("features", centre))
     return profiles.withColumn("gaps", gaps).selectExpr(
         *profiles.columns, "int(array_position(gaps, array_min(gaps)) - 1) AS cluster_id", "array_min(gaps) AS gap"
     )
@@ -80,7 +80,7 @@ def cluster_stations(warehouse: Warehouse, types: int = TYPES) -> DataFrame:
     exact = fill_profiles(warehouse.snapshots(), warehouse.network)
     profiles = materialise(exact.withColumn("features", F.expr(_ROUNDED)))
     assigned = _with_nearest(profiles, _centres(profiles, types))
-    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))}) AS mean_profile")
+    mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS))).alias("mean_profile")
     means = assigned.groupBy("cluster_id").agg(F.count("*").alias("station_count"), mean_profile)
     # The table has one row per type.
     stored = F.broadcast(warehouse[STATION_TYPES].replace(means).read())

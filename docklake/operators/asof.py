@@ -49,11 +49,11 @@ class Ticks:
 
     def covers(self, column: str = TICK) -> Column:
         """Whether a timestamp column lies from the first tick through the last."""
-        return F.col(column).between(F.lit(self.first), F.lit(self.last))
+        return clock.is_within(column, self.first, self.last)
 
 
 def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
-    """The readings that some tick shows, with the hours ``_from`` and ``_through`` which it does."""
+    """The readings that some tick shows, each with the first and last such hour as ``_from`` and ``_through``."""
     first, last = ticks.hour_numbers
     just_before = F.timestamp_micros(F.unix_micros(time) - 1)
     shown_from = F.greatest(clock.period_number(just_before, clock.HOUR) + 1, F.lit(first))
@@ -91,6 +91,7 @@ def asof_grid(entities: DataFrame, readings: DataFrame, key: str, time: str, tic
     first, last = (F.lit(number) for number in ticks.hour_numbers)
     # The spans leave their window partitioned and sorted by key, which is all that a merge join needs.
     joined = entities.join(_spans(readings, key, time, ticks).hint("merge"), key, "left")
+    # A key's earliest span also brings the ticks before it, and an entity without any brings all ticks.
     start = F.when(~F.col("_is_earliest"), F.col("_from")).otherwise(first)
     repeated = joined.withColumn("_hour", F.explode(F.sequence(start, F.coalesce("_through", last))))
     has_reading = F.col("_hour") >= F.col("_from")

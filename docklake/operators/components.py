@@ -29,6 +29,7 @@ def _contract_tile(links: pa.Table) -> pa.Table:
     _, first_seen, numbers = np.unique(coordinates, axis=0, return_index=True, return_inverse=True)
     a, b = numbers.reshape(2, -1)
     root = np.arange(len(first_seen))
+    # Each link hooks its higher root to its lower one, and the chains that this makes are then flattened.
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
@@ -37,6 +38,7 @@ def _contract_tile(links: pa.Table) -> pa.Table:
 
 
 def _components(links: DataFrame, bits: int) -> DataFrame:
+    """Contract the links within tiles ``2 ** bits`` cells wide, and those that remain within wider ones."""
     tile_a, tile_b = (f"transform({end}, coordinate -> shiftright(coordinate, {bits}))" for end in "ab")
     crossing = links.where(f"{tile_a} != {tile_b}")
     # A crossing link leaves a loop at each end, so that both its cells get a label.

@@ -20,21 +20,22 @@ from pyspark.sql import functions as F
 from docklake.functions.geometry import EARTH_RADIUS_M
 
 CROWD = 128
-# Each level divides a cube's side by four. At the last, it is some sixteen millionth of the search ball.
+# Each level divides a cube's side by four. At the last, a cube of a kilometre has shrunk below a millimetre.
 _MAX_DEPTH = 12
 _AXES = ("_x", "_y", "_z")
 # Coordinates are in ball diameters, so this is the squared radius.
 _REACH = 0.25
+# How far it is along the axis ``a`` from a point to the near and far end of a box, and to the site that stands for it.
+_TO_NEAREST_CORNER = "greatest({a}_low - {a}, {a} - {a}_high, 0)"
+_TO_FARTHEST_CORNER = "greatest({a} - {a}_low, {a}_high - {a})"
+_TO_SITE = "{a} - _site.{a}"
 
 
 def _squared(per_axis: str) -> Column:
+    """The squared length of one of the distances above, over all three axes."""
     return F.expr(" + ".join(f"pow({per_axis.format(a=axis)}, 2)" for axis in _AXES))
 
 
-_TO_NEAREST_CORNER = "greatest({a}_low - {a}, {a} - {a}_high, 0)"
-_TO_FARTHEST_CORNER = "greatest({a} - {a}_low, {a}_high - {a})"
-
-
 def _diameter(radius_m: float) -> float:
     """Twice the straight distance between two points that are ``radius_m`` apart on the ground."""
     return 4 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
@@ -48,6 +49,7 @@ def _in_space(points: DataFrame, radius_m: float) -> DataFrame:
 
 
 def _cell(level: int) -> Column:
+    """The cube of this level that a point lies in, as three whole numbers."""
     return F.array(*(F.expr(f"floor({axis} * {4**level})") for axis in _AXES))
 
 
@@ -97,6 +99,7 @@ def neighbourhoods(points: DataFrame, radius_m: float, crowd: int = CROWD) -> Da
     for level in range(1, depth + 1):
         boxes = _boxes(sites, [], level, F.sum("_points").alias("_points"), F.min("cell").alias("_reached"))
         pairs = probes.join(boxes, "_parent").where(_squared(_TO_NEAREST_CORNER) <= _REACH)
+        # A box that is wholly within reach counts at once. One that straddles the ball's surface is opened.
         settled.append(pairs.where(is_all_in_reach))
         probes = pairs.where(~is_all_in_reach).select(*own, F.col("_box").alias("_parent"))
     leaves = _leaves(sites, [], depth, F.col("_points"), F.col("cell").alias("_reached"))
@@ -123,6 +126,7 @@ def nearest(
     half_angle_per_unit = _diameter(radius_m) / (2 * EARTH_RADIUS_M)
 
     def rank(squared: Column, target: str) -> Column:
+        """What orders the targets: the distance on the ground, then the target itself; null if out of reach."""
         metres = F.asin(F.sqrt(squared) * half_angle_per_unit) * (2 * EARTH_RADIUS_M)
         ranked = F.struct(F.round(metres, 2).alias("distance_m"), F.col(target).alias("nearest"))
         return F.when(squared <= _REACH, ranked)
@@ -133,7 +137,7 @@ def nearest(
         # A box is represented by the site that would win a tie in it. Nothing in the box can rank better
         # than that site would at the box's nearest corner.
         boxes = _boxes(sites, within, level, F.min(F.struct("nearest", *_AXES)).alias("_site"))
-        best_seen = F.min(rank(_squared("{a} - _site.{a}"), "_site.nearest")).over(Window.partitionBy(*seekers.columns))
+        best_seen = F.min(rank(_squared(_TO_SITE), "_site.nearest")).over(Window.partitionBy(*seekers.columns))
         probes = (
             probes.join(boxes, [*within, "_parent"])
             .withColumn("_best_possible", rank(_squared(_TO_NEAREST_CORNER), "_site.nearest"))

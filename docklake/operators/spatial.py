@@ -33,6 +33,7 @@ def _extents(polygons: DataFrame) -> DataFrame:
 
 
 def _cells(extents: DataFrame, attributes: list[str]) -> DataFrame:
+    """One row per polygon and cell of its box, with the ``_edges`` that a ray going east from there can meet."""
     rows = "explode(sequence(floor(_south / _size), floor(_north / _size)))"
     columns = "explode(sequence(floor(_west / _size), floor(_east / _size)))"
     in_row = "greatest(e.y1, e.y2) >= _row * _size AND least(e.y1, e.y2) <= (_row + 1) * _size"

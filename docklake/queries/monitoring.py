@@ -61,7 +61,7 @@ def missing_snapshot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_SNAPSHOT_HOURS_SQL = """
     WITH covered AS (
-        SELECT DISTINCT split_part(file_name, '_', 1) AS feed, epoch_us(ingest_time) // 3600000000 AS hour
+        SELECT DISTINCT split_part(file_name, '_', 1) AS feed, floor(epoch(ingest_time) / 3600)::BIGINT AS hour
         FROM station_snapshots),
     span AS (SELECT unnest(generate_series(min(hour), max(hour))) AS hour FROM covered),
     uncovered AS (

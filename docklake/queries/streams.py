@@ -51,7 +51,7 @@ def stream_district_availability(spark: SparkSession, data_dir: str) -> DataFram
 
 STREAM_DISTRICT_AVAILABILITY_SQL = f"""
     WITH sightings AS (
-        SELECT stationcode, to_timestamp(epoch_us(ingest_time) // 3600000000 * 3600) AS hour_start,
+        SELECT stationcode, to_timestamp(floor(epoch(ingest_time) / 3600) * 3600) AS hour_start,
                coordonnees_geo.lon, coordonnees_geo.lat, numbikesavailable
         FROM station_snapshots
         WHERE is_installed = 'OUI' AND stationcode IS NOT NULL AND numbikesavailable IS NOT NULL),

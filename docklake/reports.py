@@ -107,7 +107,7 @@ class Reports:
     # Usage, from the raw rows
 
     def status_by_report_time(self) -> DataFrame:
-        """The hourly status by the time that stations reported, not that at which they were loaded."""
+        """The hourly status by the time that stations reported, from the rows loaded in the period."""
         codes = self._stored(catalog.STATION_CODES)
         return status.status_by_report_time(self._snapshots(), codes, self._ticks())
 

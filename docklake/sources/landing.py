@@ -8,6 +8,7 @@ deals them out to tasks, and each task opens its share with Arrow. Large files a
 
 import sys
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ _ARROW_TYPES = {
 }
 _DECLARED = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SOURCE_COLUMNS.items()])
 _FINDING = pa.struct([("row_count", pa.int64()), ("read_error", pa.string()), ("schema_error", pa.string())])
+_BATCH_ROWS = 8192
 _READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 
 
@@ -84,13 +86,13 @@ def _batches(file: pq.ParquetFile, piece: dict, declared: bool) -> Iterator[pa.R
         yield batch.select(_DECLARED.names).cast(_DECLARED, safe=False) if declared else batch
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], at_least: int = 8192) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the batches of small files, which would each cost a trip to the JVM."""
     waiting, rows = [], 0
     for batch in batches:
         waiting.append(batch)
         rows += batch.num_rows
-        if rows >= at_least:
+        if rows >= _BATCH_ROWS:
             yield pa.concat_batches(waiting)
             waiting, rows = [], 0
     if rows:
@@ -147,10 +149,11 @@ class LandingFolder:
         def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, base = _connect(folder)
             for _ in batches:
-                entries = [entry for entry in files.get_file_info(pyarrow.fs.FileSelector(base)) if entry.is_file]
-                names = pa.array([entry.base_name for entry in entries], pa.string())
-                sizes = pa.array([entry.size for entry in entries], pa.int64())
-                yield pa.record_batch({"file_name": names, "size_bytes": sizes})
+                found = (entry for entry in files.get_file_info(pyarrow.fs.FileSelector(base)) if entry.is_file)
+                for entries in batched(found, _BATCH_ROWS):
+                    names = pa.array([entry.base_name for entry in entries], pa.string())
+                    sizes = pa.array([entry.size for entry in entries], pa.int64())
+                    yield pa.record_batch({"file_name": names, "size_bytes": sizes})
 
         return self.spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string, size_bytes bigint")
 

@@ -109,11 +109,12 @@ class Table:
             return self._scan([self.path] if self._files.exists(self.path) else [])
         return self._scan_days(self.path, days)
 
-    def since(self, moment: datetime | None) -> DataFrame:
-        """The rows whose partitioning time is at or after ``moment``; all of them if that is None."""
-        if moment is None:
-            return self.read()
-        return self.read(self.days(moment.astimezone(UTC).date())).where(F.col(self.spec.day_of) >= F.lit(moment))
+    def since(self, first: datetime | None, last: datetime | None = None) -> DataFrame:
+        """The rows whose partitioning time lies from ``first`` through ``last``. None leaves that end open."""
+        first_day = first.astimezone(UTC).date() if first else date.min
+        last_day = last.astimezone(UTC).date() if last else date.max
+        rows = self.read(day for day in self.days(first_day) if day <= last_day)
+        return rows.where(clock.is_within(self.spec.day_of, first, last))
 
     def stream(self) -> DataFrame:
         """The table as a stream of the files added to it.
@@ -171,7 +172,7 @@ class Table:
         stage = self._stage(rows)
         days = set(clock.days_between(first, last)).intersection(self.days())
         if days:
-            self._add(stage, self.read(days).where(~F.col(self.spec.day_of).between(F.lit(first), F.lit(last))))
+            self._add(stage, self.read(days).where(~clock.is_within(self.spec.day_of, first, last)))
         return self._commit(stage, replaces=days)
 
     def upsert(self, rows: DataFrame) -> Self:

@@ -8,7 +8,6 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.network import PARIS, Network
@@ -85,12 +84,13 @@ class Warehouse:
 
     def snapshots(self, since: datetime | None = None) -> DataFrame:
         """All raw rows, whether adopted, archived or active; or those ingested at or after ``since``."""
-        rows, archive = self[RAW_SNAPSHOTS].since(since), self[RAW_ARCHIVE]
+        period = since, self._loaded_by
+        rows, archive = self[RAW_SNAPSHOTS].since(*period), self[RAW_ARCHIVE]
         if archive.is_written():
-            rows = rows.unionByName(archive.since(since))
+            rows = rows.unionByName(archive.since(*period))
         if self.history is not None:
-            rows = rows.unionByName(self.history.where(F.col("ingest_time") >= F.lit(since)) if since else self.history)
-        return rows.where(F.col("ingest_time") <= F.lit(self._loaded_by)) if self._loaded_by else rows
+            rows = rows.unionByName(self.history.where(clock.is_within("ingest_time", *period)))
+        return rows
 
     def extend(self, spec: TableSpec, model: Callable[[DataFrame], DataFrame]) -> Table:
         """Update a table each of whose days is the ``model`` of that day's raw rows.

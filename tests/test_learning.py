@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklake.learning import backtest, outlook, station_types
+from docklake.queries import learning
 from docklake.queries.inputs import warehouse_on
 from docklake.queries.period import TRAINING_END
 from docklake.queries.sql import sql_time
@@ -87,8 +88,12 @@ def test_the_risk_ranks_and_beats_a_constant_on_held_out_hours(spark, sample_dir
 
 
 def test_odd_rows_are_all_scored(spark, awkward_dir):
-    scored = backtest.backtest_empty_risk(warehouse_on(spark, awkward_dir), TRAINING_END)
-    assert_same_rows(held_out(scored.where("empty_probability BETWEEN 0 AND 1")), duck(awkward_dir, HELD_OUT_SQL))
+    expected = rows(duck(awkward_dir, HELD_OUT_SQL))
+    forecasts = learning.availability_forecast(spark, awkward_dir).where("predicted_bikes >= 0")
+    assert_same_rows(held_out(forecasts), expected)
+    risks = learning.empty_station_risk(spark, awkward_dir).where("empty_probability BETWEEN 0 AND 1")
+    outcomes = [(code, hour, earlier, actual == 0) for code, hour, actual, earlier in expected]
+    assert_same_rows(risks.drop("empty_probability"), outcomes)
 
 
 def test_without_training_hours_the_forecast_is_no_change(spark, warehouse):

@@ -14,7 +14,7 @@ from docklake.queries.sql import SQL_LOCATED, sql_grid
 from docklake.sources import catalog, datasets, schemas
 from docklake.sources.table import Table
 from docklake.sources.warehouse import Warehouse
-from tests.awkward import write_tables
+from tests.awkward import DISTRICTS, write_tables
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -207,6 +207,22 @@ def test_the_density_map_is_written_as_geojson(after_both_runs, tmp_path):
     assert [json.loads(geom) for (geom,) in rows(boundaries)] == [json.loads(exported[2]["feature"])["geometry"]]
 
 
+def test_exported_features_read_back_to_the_districts(spark, awkward_dir):
+    exported = districts.density_map_export(spark, awkward_dir)
+    sql = f"""
+        SELECT arrondissement_id, station_count, surface_km2, station_density, centroid_lon, centroid_lat,
+               arrondissement_name || ': ' || station_density || ' st/km²'
+        FROM ({districts.STATION_DENSITY_MART_SQL})
+        JOIN ({districts.DISTRICT_GEOMETRY_AUDIT_SQL}) USING (arrondissement_id)"""
+    assert_same_rows(exported.drop("feature"), duck(awkward_dir, sql))
+    boundaries = {row["c_ar"]: row["geom"] for row in DISTRICTS}
+    for row in records(exported):
+        shape = json.loads(row["feature"])["geometry"]
+        polygons = [shape["coordinates"]] if shape["type"] == "Polygon" else shape["coordinates"]
+        rings = [[{"x": x, "y": y} for x, y in ring] for polygon in polygons for ring in polygon]
+        assert rings == boundaries[row["arrondissement_id"]]
+
+
 def test_the_whole_chain_matches_sql_over_the_old_and_the_landed_rows(spark, sample_dir, tmp_path):
     given = (datasets.SNAPSHOTS, datasets.DISTRICTS)
     tables = {dataset: pq.read_table(dataset.path(sample_dir)).to_pylist() for dataset in given}
