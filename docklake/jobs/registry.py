@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklake.operators.skew import lookup_join
 from docklake.plans import registry
 from docklake.sources.catalog import FILE_REGISTRY
 from docklake.sources.landing import EMPTY
@@ -29,8 +30,9 @@ def mark_loaded(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     log = warehouse[FILE_REGISTRY].recover()
     entries = log.read()
     marked = materialise(registry.with_loaded_marked(registry.file_status(entries), warehouse.snapshots(), run_time))
-    loaded = marked.where("is_loaded").select(*entries.columns)
-    log.replace(loaded.unionByName(entries.join(loaded, "file_name", "left_anti")))
+    others = marked.where("is_loaded IS NULL").select("file_name")
+    kept = lookup_join(entries, others, ["file_name"], ["last_updated"], "left_semi")
+    log.replace(marked.where("is_loaded").select(*entries.columns).unionByName(kept))
     return marked.drop("is_loaded")
 
 

@@ -15,24 +15,41 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 FLOOD_SHARE = 0.02
 
+# The sketches of all scanning tasks are merged in two steps. One task alone would get thousands.
+_MERGE_TASKS = 256
 _COVERAGE = {"stations": ["stationcode"], "files": ["file_name"], "reports": ["stationcode", "duedate"]}
 
 
 def _hashed(columns: Sequence[str]) -> Column:
-    """A hash of the columns, null if any is. Sketches take few types and skip the empty string, so they get this.
-
-    It is selected before the aggregate, where it is compiled; within one it would be interpreted.
-    """
+    """A hash of the columns, null if any is. Sketches take few types and skip the empty string, so they get this."""
     complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
     return F.when(F.expr(complete), F.xxhash64(*columns))
 
 
+def _sketched(rows: DataFrame, keys: Sequence[str], sketches: dict[str, Sequence[str]]) -> DataFrame:
+    """Per group: the ``row_count``, and a HyperLogLog sketch of each named combination of columns.
+
+    ``<name>_rows`` counts the rows that went into a sketch, which are those without a null in its columns.
+    """
+    # Within the aggregate, the hashes would be interpreted and take twice as long.
+    hashes = [_hashed(columns).alias(name) for name, columns in sketches.items()]
+    hashed = rows.select(*keys, (F.spark_partition_id() % _MERGE_TASKS).alias("_part"), *hashes)
+    parts = hashed.groupBy(*keys, "_part").agg(
+        F.expr("count(*) AS row_count"),
+        *(F.expr(f"count({name}) AS {name}_rows") for name in sketches),
+        *(F.expr(f"hll_sketch_agg({name}, {SKETCH_BITS}) AS {name}") for name in sketches),
+    )
+    return parts.groupBy(*keys).agg(
+        F.expr("coalesce(sum(row_count), 0) AS row_count"),
+        *(F.expr(f"coalesce(sum({name}_rows), 0) AS {name}_rows") for name in sketches),
+        *(F.expr(f"hll_union_agg({name}) AS {name}") for name in sketches),
+    )
+
+
 def coverage_sketches(snapshots: DataFrame) -> DataFrame:
-    """Per UTC day of loading: the row count, and HyperLogLog sketches of the stations, files and reports."""
-    hashes = [_hashed(columns).alias(name) for name, columns in _COVERAGE.items()]
-    sketches = [F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in _COVERAGE]
-    dated = snapshots.select(clock.utc_date("ingest_time").alias("ingest_date"), *hashes)
-    return dated.groupBy("ingest_date").agg(F.count("*").alias("row_count"), *sketches)
+    """Per UTC day of loading: the row count, and sketches of the distinct stations, files and reports."""
+    dated = snapshots.withColumn("ingest_date", clock.utc_date("ingest_time"))
+    return _sketched(dated, ["ingest_date"], _COVERAGE).select("ingest_date", "row_count", *_COVERAGE)
 
 
 def coverage(sketches: DataFrame) -> DataFrame:
@@ -92,15 +109,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
     for field in rows.schema:
         is_struct = isinstance(field.dataType, StructType)
         names += [f"{field.name}.{inner}" for inner in field.dataType.names] if is_struct else [field.name]
-    hashes = {f"_hash_{number}": name for number, name in enumerate(names)}
+    columns = {f"sketch_{number}": name for number, name in enumerate(names)}
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({hashed}) AS null_count"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})) AS approx_distinct"),
+            "row_count",
+            F.expr(f"row_count - {sketch}_rows AS null_count"),
+            F.expr(f"hll_sketch_estimate({sketch}) AS approx_distinct"),
         )
-        for hashed, name in hashes.items()
+        for sketch, name in columns.items()
     )
-    hashed_rows = rows.select(*(_hashed([name]).alias(hashed) for hashed, name in hashes.items()))
-    return hashed_rows.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))
+    sketched = _sketched(rows, [], {sketch: [name] for sketch, name in columns.items()})
+    return sketched.select(F.inline(F.array(*profiles)))
