@@ -28,12 +28,15 @@ def load_districts(warehouse: Warehouse, districts: DataFrame) -> Table:
 def initial_load(warehouse: Warehouse, landing: LandingFolder, districts: DataFrame, run_time: datetime) -> None:
     """Set the warehouse up from the districts and the first snapshot files.
 
-    A second set-up replaces the district table, the raw table and the registry. An archive is kept, and the
-    files in it are not loaded again.
+    A second set-up replaces the district table, the raw table and the registry. Archived and adopted rows
+    are kept, and their files are not loaded again.
     """
     warehouse.mark_set_up(complete=False)
     log = warehouse[FILE_REGISTRY].create()
-    outcomes = _outcomes(landing, landing.list_files(), warehouse[RAW_ARCHIVE].recover().read())
+    kept = warehouse[RAW_ARCHIVE].recover().read()
+    if warehouse.history is not None:
+        kept = kept.unionByName(warehouse.history)
+    outcomes = _outcomes(landing, landing.list_files(), kept)
     together(
         warehouse.spark,
         lambda: load_districts(warehouse, districts),

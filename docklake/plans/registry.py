@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docklake.functions import clock
 from docklake.functions.file_names import SNAPSHOT_SUFFIX, base_name
 
+# The statuses of a file: waiting to be loaded, loaded, and tried in vain.
 PENDING, PROCESSED, FAILED = "PENDING", "PROCESSED", "FAILED"
 
 

@@ -4,10 +4,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A stream that is far behind catches up in micro-batches of this size, so a stop costs one of them at most.
 BYTES_PER_BATCH = 256 * 2**30
+_ANY_AGE = "36500d"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,12 +39,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those that are moved in when a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+
+
 def parquet_stream(
     spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
     """The rows of the Parquet files under a path, as a stream that picks up files added later."""
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return spark.readStream.schema(schema).option(*limit).options(**options).parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, schema).option(*limit).options(**options).parquet(path, recursiveFileLookup=True)
 
 
 class FileSystem:

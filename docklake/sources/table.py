@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 DAY_COLUMN = "day"
 SMALL_FILE_BYTES = 4 * 2**20
 _ROWS, _READY, _PUBLISHED = "rows", "_READY", "_PUBLISHED"
-_WHOLE_TABLE = "*"
+_WHOLE_TABLE = "all rows"
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -261,7 +261,7 @@ class Table:
         self._publish(stage.path)
         stage.remove(_READY)
         stage.remove()
-        log.info("%s: written, replacing %s", self.spec.name, ", ".join(replaced) or "nothing")
+        log.info("%s: %s", self.spec.name, f"replaced {', '.join(replaced)}" if replaced else "appended")
         return self
 
     def _publish(self, stage: str) -> None:

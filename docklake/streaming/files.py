@@ -13,6 +13,7 @@ from docklake.jobs.concurrent import together
 from docklake.jobs.ingest import hourly_ingest
 from docklake.plans.registry import PROCESSED, snapshot_objects
 from docklake.sources.landing import LandingFolder
+from docklake.sources.storage import file_stream
 from docklake.sources.table import TableSpec
 from docklake.sources.warehouse import Warehouse
 from docklake.streaming import runner
@@ -53,7 +54,7 @@ def ingest_files(
     if spark.conf.get(_LISTING_TASKS, None) is None:
         # By default Spark looks up each file of a micro-batch in a task of its own, which takes longer than the load.
         spark.conf.set(_LISTING_TASKS, cores)
-    arrivals = spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(landing.path)
+    arrivals = file_stream(spark, _BINARY_FILES).format("binaryFile").load(landing.path)
     files = arrivals.select(base_name("path").alias("file_name"), F.col("length").alias("size_bytes"))
 
     def load(batch: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """The streams give the batch result whatever the order of arrival, the batch sizes and the stops."""
 
+import os
 import random
 from pathlib import Path
 
@@ -33,7 +34,9 @@ from tests.support import (
 def arrive(folder, dataset, table):
     target = Path(dataset.path(folder))
     target.mkdir(exist_ok=True)
-    pq.write_table(table, target / f"{len(list(target.iterdir()))}.parquet")
+    file = target / f"{len(list(target.iterdir()))}.parquet"
+    pq.write_table(table, file)
+    return file
 
 
 def waves(data_dir, dataset, time):
@@ -82,6 +85,14 @@ def test_snapshot_streams_end_at_the_batch_result(spark, monkeypatch, warehouse,
     assert_same_rows(warehouse[spec].read().select(*expected.column_names), expected)
 
 
+def test_a_file_written_years_ago_still_counts_when_it_arrives(spark, warehouse, tmp_path):
+    for code, written in (("recent", at("30 00:00")), ("restored", utc("2020-01-01"))):
+        file = arrive(tmp_path, SNAPSHOTS, arrow([snapshot(code)], SNAPSHOTS.schema))
+        os.utime(file, (written.timestamp(), written.timestamp()))
+        status.latest_status(warehouse, SNAPSHOTS.stream(spark, str(tmp_path))).awaitTermination()
+    assert counts(warehouse[status.LATEST_STATUS].read(), "station_code") == {"recent": 1, "restored": 1}
+
+
 def test_an_open_grid_grows_in_both_directions(spark, warehouse, tmp_path):
     batches = [[("quiet", "30 22:00", 1)], [("other", "31 00:30", 2)], [("other", "30 20:59", 3)]]
     for batch in batches:
