@@ -46,6 +46,11 @@ def _sketched(rows: DataFrame, keys: Sequence[str], sketches: dict[str, Sequence
     )
 
 
+def _estimate(sketch: Column | str) -> Column:
+    """The distinct values in a sketch. Unless merged, if only with itself, its estimate depends on their order."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def coverage_sketches(snapshots: DataFrame) -> DataFrame:
     """Per UTC day of loading: the row count, and sketches of the distinct stations, files and reports."""
     dated = snapshots.withColumn("ingest_date", clock.utc_date("ingest_time"))
@@ -56,7 +61,7 @@ def coverage(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct counts for each day of ``sketches``, and for ``all`` of these days together."""
     figures = [
         F.expr("coalesce(sum(row_count), 0) AS row_count"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS approx_{name}") for name in _COVERAGE),
+        *(_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _COVERAGE),
     ]
     daily = sketches.groupBy(F.expr("string(ingest_date) AS period_name")).agg(*figures)
     return daily.union(sketches.agg(F.lit("all"), *figures))
@@ -115,7 +120,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             "row_count",
             F.expr(f"row_count - {sketch}_rows AS null_count"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS approx_distinct"),
+            _estimate(sketch).alias("approx_distinct"),
         )
         for sketch, name in columns.items()
     )

@@ -37,6 +37,10 @@ def log_distinct(log: Table, rows: DataFrame) -> list[date]:
 
     The days include those with nothing new, since a replayed batch must redo whatever follows from them.
     """
+    distinct = rows.select(*log.schema.names).distinct()
+    if not log.recover().is_written():
+        # The first micro-batch, which catches up on the history, need not be scanned for its days beforehand.
+        return log.append(distinct).days()
     days = log.days_of(rows)
-    log.append_missing(rows.select(*log.schema.names).distinct(), days)
+    log.append_missing(distinct, days)
     return days

@@ -1,12 +1,14 @@
 """The estimates stay within their error bounds of the exact figures."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from docklake.jobs import side_tables
 from docklake.plans import profiling as plans
 from docklake.queries import profiling
 from docklake.sources import schemas
 from docklake.sources.catalog import RAW_SNAPSHOTS
+from docklake.sources.datasets import SNAPSHOTS
 from tests.support import at, duck, frame, rows, snapshot
 
 
@@ -37,6 +39,14 @@ def test_daily_coverage(spark, data_dir):
     assert rows(profiling.approx_daily_coverage(spark, data_dir)) == expected
 
 
+def test_estimates_depend_neither_on_repeats_nor_on_the_order_of_rows(spark, sample_dir):
+    snapshots = SNAPSHOTS.read(spark, sample_dir).withColumn("ingest_time", F.lit(at("30 08:00")))
+    shuffled_with_repeats = snapshots.union(snapshots).repartition(5)
+    for estimates in (lambda given: plans.coverage(plans.coverage_sketches(given)), plans.column_profile):
+        once, again = (estimates(given).drop("row_count", "null_count") for given in (snapshots, shuffled_with_repeats))
+        assert rows(once) == rows(again)
+
+
 def test_sketches_are_extended_and_combine_over_any_days(spark, warehouse):
     loads = [[("a", "28 10:00"), ("", "29 10:00")], [("b", "29 11:00"), ("b", "30 10:00"), (None, "31 10:00")]]
     for load in loads:
