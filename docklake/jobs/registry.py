@@ -31,7 +31,7 @@ def mark_loaded(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     entries = log.read()
     marked = materialise(registry.with_loaded_marked(registry.file_status(entries), warehouse.snapshots(), run_time))
     others = marked.where("is_loaded IS NULL").select("file_name")
-    kept = lookup_join(entries, others, ["file_name"], ["last_updated"], "left_semi")
+    kept = lookup_join(entries, others, ["file_name"], "left_semi")
     log.replace(marked.where("is_loaded").select(*entries.columns).unionByName(kept))
     return marked.drop("is_loaded")
 

@@ -106,9 +106,8 @@ def backfill_late_stations(warehouse: Warehouse) -> DataFrame:
     earliest = table.read().groupBy("station_code").agg(F.min("update_time").alias("stored_from"))
     stations = warehouse[catalog.STATION_CODES].read().select("station_code").join(earliest, "station_code", "left")
     readings = staging.status_readings(warehouse.as_of(mark).snapshots())
-    skipped = lookup_join(readings, stations, ["station_code"], ["update_time"]).where(
-        "stored_from IS NULL OR update_time < stored_from"
-    )
+    was_skipped = "stored_from IS NULL OR update_time < stored_from"
+    skipped = lookup_join(readings, stations, ["station_code"]).where(was_skipped)
     added = materialise(staging.one_per_load(skipped.select(*readings.columns)))
     table.append(added)
     return added
@@ -187,5 +186,5 @@ def _readings_for(warehouse: Warehouse, located: DataFrame, ticks: Ticks) -> Dat
     (first_load,) = clock.instants_of(newcomers, F.min("first_ingest_time"))
     readings = status.since(carried_until).unionByName(carried)
     if first_load and first_load < carried_until:
-        return readings.unionByName(staging.of_stations(status.since(first_load), newcomers, "update_time"))
+        return readings.unionByName(staging.of_stations(status.since(first_load), newcomers))
     return readings

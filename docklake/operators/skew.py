@@ -18,37 +18,35 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    salts: int = SALTS,
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
     """Join many facts to a smaller lookup, which is computed and measured right away.
 
     A lookup within the session's broadcast threshold is broadcast, and the facts are not shuffled at all.
-    A larger one goes through :func:`salted_join`. Left to itself, Spark would take an aggregate of the
-    raw table to be nearly as large as that table, and shuffle the facts before it found out.
+    Left to itself, Spark would take an aggregate of the raw table to be nearly as large as that table, and
+    shuffle the facts before it found out.
+
+    A larger lookup goes through :func:`salted_join`, with the facts dealt by the partition they come from.
+    Unlike a hash of their values, that also splits a group of exact copies.
     """
     lookup = materialise(lookup)
     if _size_bytes(lookup) <= _broadcast_threshold(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, spread_by, how, F.lit(salts))
+    return salted_join(facts, lookup, on, how, salts=F.lit(salts), dealt_by=F.spark_partition_id())
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str, salts: Column
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: Column, dealt_by: Column
 ) -> DataFrame:
     """A sort-merge join that does not send all facts of a key to one task.
 
     The facts of a key are dealt over ``salts`` partitions, a number that may depend on the key, and adaptive
-    execution splits those that are still too large. The salt is a hash of ``spread_by`` and not a random
-    number, so a retried task deals its rows the same way.
+    execution splits those that are still too large. ``dealt_by`` is a whole number that must not be random,
+    so that a retried task deals its rows the same way.
     """
     if how not in _FACT_KEEPING_JOINS:
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows once per salt")
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    dealt = facts.withColumn("_salt", F.pmod(dealt_by, salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's size estimate overlooks the copies, so it must not be allowed to broadcast them.
     return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -23,7 +23,7 @@ def _possible_changes(rows: DataFrame, attributes: list[str]) -> DataFrame:
     dated = rows.withColumn("day", clock.utc_date("ingest_time"))
     variants = materialise(dated.groupBy(*station_day, *attributes).agg(F.min("ingest_time").alias("ingest_time")))
     unsteady = variants.groupBy(*station_day).count().where("count > 1").drop("count")
-    return variants.unionByName(lookup_join(dated, unsteady, station_day, ["ingest_time"], "left_semi")).drop("day")
+    return variants.unionByName(lookup_join(dated, unsteady, station_day, "left_semi")).drop("day")
 
 
 def _versions(snapshots: DataFrame, labels: list[str]) -> DataFrame:

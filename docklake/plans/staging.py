@@ -39,9 +39,9 @@ def station_codes(snapshots: DataFrame, network: Network = PARIS) -> DataFrame:
     return passing_codes(snapshots.where("stationcode IS NOT NULL"), network)
 
 
-def of_stations(rows: DataFrame, codes: DataFrame, time: str) -> DataFrame:
-    """Keep the rows whose ``station_code`` is among ``codes``. A busy station is spread out by ``time``."""
-    return lookup_join(rows, codes.select("station_code"), ["station_code"], [time], "left_semi")
+def of_stations(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Keep the rows whose ``station_code`` is among ``codes``."""
+    return lookup_join(rows, codes.select("station_code"), ["station_code"], "left_semi")
 
 
 def summarise_stations(
@@ -109,7 +109,7 @@ def station_info_snapshots(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
         "coordonnees_geo.lat",
         "ingest_time",
     )
-    described = with_location(of_stations(rows, codes, "ingest_time"))
+    described = with_location(of_stations(rows, codes))
     return described.select("station_code", *LABELS, "lon", "lat", "location", "ingest_time")
 
 
@@ -136,7 +136,7 @@ def one_per_load(readings: DataFrame) -> DataFrame:
 
 def station_status(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
     """The bike and dock counts of the stations in ``codes``, one row per station and load time."""
-    return of_stations(one_per_load(status_readings(snapshots)), codes, "update_time")
+    return of_stations(one_per_load(status_readings(snapshots)), codes)
 
 
 def district_info(districts: DataFrame) -> DataFrame:

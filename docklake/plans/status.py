@@ -36,9 +36,9 @@ def status_mart(located: DataFrame, readings: DataFrame, districts: DataFrame, t
         grid.withColumn(DAY_COLUMN, clock.utc_date(TICK)),
         with_geojson(boundaries(districts)).withColumn(DAY_COLUMN, each_day),
         on=[DAY_COLUMN, "arrondissement_id"],
-        spread_by=["station_code"],
         how="left",
         salts=salts_by_size(located, "arrondissement_id", _STATIONS_PER_SALT),
+        dealt_by=F.hash("station_code"),
     )
 
 

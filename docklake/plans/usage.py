@@ -156,7 +156,7 @@ def anomalies(
     # The histogram has lost the times, so the readings of these few groups are formed once more.
     counts = bike_counts(rows).withColumn("local_hour", local_hour)
     return (
-        lookup_join(counts, groups_with_anomalies, group, ["update_time"])
+        lookup_join(counts, groups_with_anomalies, group)
         .groupBy("station_code", "update_time", *usual)
         .agg(F.max("bikes").alias("bikes"))
         .where(is_far)

@@ -47,11 +47,11 @@ def walk_groups(stations: DataFrame, radius_m: float = SHORT_WALK_M, crowd: int
     stations = materialise(on_the_map(stations))
     sites = materialise(proximity.neighbourhoods(stations, radius_m, crowd))
     links = sites.selectExpr("cell AS a", "explode(reached_cells) AS b").where("a <= b")
-    labelled = lookup_join(sites.drop("reached_cells"), connected_cells(links), ["cell"], ["lon", "lat"], salts=4)
-    members = materialise(lookup_join(stations, labelled.drop("cell"), ["lon", "lat"], ["station_code"], salts=4))
+    labelled = lookup_join(sites.drop("reached_cells"), connected_cells(links), ["cell"], salts=4)
+    members = materialise(lookup_join(stations, labelled.drop("cell"), ["lon", "lat"], salts=4))
     groups = members.groupBy("component").agg(
         F.min("station_code").alias("group_code"), F.count("*").alias("group_size")
     )
-    return lookup_join(members, groups, ["component"], ["station_code"]).selectExpr(
+    return lookup_join(members, groups, ["component"]).selectExpr(
         "station_code", "group_code", "group_size", "in_reach - 1 AS neighbour_count"
     )

@@ -70,6 +70,7 @@ def unconfirmed(uploads: DataFrame, confirmations: DataFrame, limit: timedelta =
 
     With time cut into periods of that length, the wait ends in the next period. So only two confirmations
     can matter, the last of the upload's own period and the first of the next, however many a name has.
+    Very many uploads of one name at one time are split by adaptive execution, like any skewed join key.
     """
     period = clock.period_number("confirmed_at", limit).alias("period")
     deciding = (

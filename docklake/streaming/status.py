@@ -99,7 +99,7 @@ def district_station_hours(sightings: DataFrame, districts: DataFrame) -> DataFr
     """
     positions = locate(sightings.select("lon", "lat").distinct(), boundaries(districts))
     placed = positions.where("arrondissement_id IS NOT NULL")
-    rows = lookup_join(sightings, placed, ["lon", "lat"], ["station_code", "ingest_time"])
+    rows = lookup_join(sightings, placed, ["lon", "lat"])
     return rows.groupBy("arrondissement_id", clock.hour_start("ingest_time").alias("hour_start"), "station_code").agg(
         F.max("bikes").alias("bikes")
     )

@@ -1,12 +1,14 @@
 """What has to hold on tables far larger than these: the shape of the plans, and the handling of hot keys."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from docklake.operators import skew
 from docklake.operators.asof import Ticks
+from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
 from docklake.plans import staging, status
 from docklake.queries import dashboards, districts, inputs, period, usage
@@ -27,39 +29,62 @@ def largest_task(rows):
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Nothing is small enough to be broadcast, and no partitions are small enough to be merged."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture
 def facts(spark):
     """Key 0 has two thirds of the rows, and some have no key."""
-    return spark.range(3000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS key")
+    key = "CASE WHEN id % 3 > 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS key"
+    return spark.range(3000, numPartitions=16).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, facts, how):
     lookup = spark.range(30).selectExpr("id % 25 AS key", "id AS value")
-    assert_same_rows(skew.lookup_join(facts, lookup, ["key"], ["id"], how), facts.join(lookup, "key", how))
+    assert_same_rows(skew.lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+
+
+def test_a_salted_join_spreads_even_exact_copies(spark, as_if_large, facts):
+    copies, lookup = facts.drop("id"), spark.range(50).toDF("key")
+    assert largest_task(copies.join(lookup, "key")) > 0.66
+    assert largest_task(skew.lookup_join(copies, lookup, ["key"])) < 0.33
 
 
-def test_a_salted_join_spreads_a_hot_key(spark, as_if_large, facts):
-    lookup = spark.range(50).toDF("key")
-    assert largest_task(facts.join(lookup, "key")) > 0.66
-    assert largest_task(skew.lookup_join(facts, lookup, ["key"], ["id"])) < 0.33
+def test_adaptive_execution_splits_a_crowded_cell_of_the_spatial_join(spark, as_if_large, capsys):
+    points = spark.range(20_000, numPartitions=8).selectExpr("id", "0.5D AS lon", "0.5D AS lat")
+    located = locate(points, frame(spark, [(1, [box(0, 0, 1, 1)])], f"district bigint, geom {RINGS}"))
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(spark, small_limits):
+        assert counts(located, "district") == {1: 20_000}
+    assert "skew=true" in plan_of(located, capsys)
 
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, facts, capsys):
     for text_bytes, join in ((10, "BroadcastHashJoin"), (2**20, "SortMergeJoin")):
         lookup = spark.range(20).selectExpr("id AS key", f"repeat(chr(65 + id), {text_bytes}) AS text")
-        assert join in plan_of(skew.lookup_join(facts, lookup, ["key"], ["id"]), capsys)
+        assert join in plan_of(skew.lookup_join(facts, lookup, ["key"]), capsys)
 
 
 def test_busy_keys_are_found_and_too_many_make_all_keys_busy(facts):
