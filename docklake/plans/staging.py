@@ -136,7 +136,7 @@ def one_per_load(readings: DataFrame) -> DataFrame:
 
 def station_status(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
     """The bike and dock counts of the stations in ``codes``, one row per station and load time."""
-    return of_stations(one_per_load(status_readings(snapshots)), codes)
+    return one_per_load(of_stations(status_readings(snapshots), codes))
 
 
 def district_info(districts: DataFrame) -> DataFrame:
