@@ -1,6 +1,7 @@
 """Geometry in and out of the warehouse: publishers' shapes, and the station density map."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docklake.jobs.concurrent import together
 from docklake.plans.districts import map_features
@@ -40,5 +41,6 @@ def export_density_map(warehouse: Warehouse) -> DataFrame:
     Unlike one FeatureCollection, this form is written by many tasks at once. GDAL reads it as GeoJSONSeq.
     """
     features = map_features(warehouse[STATION_DENSITY_MART].read())
-    features.select("feature").write.mode("overwrite").text(warehouse.folder(DENSITY_MAP_FOLDER))
+    members = F.from_json("feature", "type string, geometry variant, properties variant").alias("members")
+    features.select(members).select("members.*").write.json(warehouse.folder(DENSITY_MAP_FOLDER), mode="overwrite")
     return features

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,6 +14,8 @@ SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default each file of a micro-batch is looked up in a task of its own, which takes longer than loading it.
+    LISTING_TASKS: "64",
     # A job runs several hundred generated classes, and by default only 100 stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every stream would compile its code anew.

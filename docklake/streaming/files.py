@@ -35,7 +35,6 @@ PROCESSING_LIMIT = 15 * clock.MINUTE
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file sources give no row for these, so each micro-batch looks for them itself.
 _HIDDEN_FROM_SPARK = "size_bytes = 0 OR left(file_name, 1) IN ('_', '.')"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def ingest_files(
@@ -50,15 +49,12 @@ def ingest_files(
     The stream carries only names and sizes. Bad files end up FAILED in the registry, with their error.
     """
     spark = warehouse.spark
-    cores = spark.sparkContext.defaultParallelism
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # By default Spark looks up each file of a micro-batch in a task of its own, which takes longer than the load.
-        spark.conf.set(_LISTING_TASKS, cores)
     arrivals = file_stream(spark, _BINARY_FILES).format("binaryFile").load(landing.path)
     files = arrivals.select(base_name("path").alias("file_name"), F.col("length").alias("size_bytes"))
 
     def load(batch: DataFrame) -> None:
-        arrived = batch.where(f"NOT ({_HIDDEN_FROM_SPARK})").coalesce(cores)
+        # Spark has split the batch by the files' sizes, but their names need few tasks.
+        arrived = batch.where(f"NOT ({_HIDDEN_FROM_SPARK})").coalesce(spark.sparkContext.defaultParallelism)
         overlooked = landing.list_files().where(_HIDDEN_FROM_SPARK)
         hourly_ingest(warehouse, landing, now(), arrived.union(overlooked), lookback)
 

@@ -200,9 +200,10 @@ def test_the_density_map_is_written_as_geojson(after_both_runs, tmp_path):
             "station_density": None,
         },
     }
-    parts = Path(tmp_path, maps.DENSITY_MAP_FOLDER).glob("part-*")
-    lines = [line for path in parts for line in path.read_text().splitlines()]
-    assert sorted(lines) == sorted(row["feature"] for row in exported.values())
+    parts = Path(tmp_path, maps.DENSITY_MAP_FOLDER).glob("*.json")
+    written = [json.loads(line) for path in parts for line in path.read_text().splitlines()]
+    written.sort(key=lambda feature: feature["properties"]["arrondissement_id"])
+    assert written == [json.loads(exported[number]["feature"]) for number in sorted(exported)]
     boundaries = after_both_runs[catalog.STATUS_MART].read().where("arrondissement_id = 2").select("geom").distinct()
     assert [json.loads(geom) for (geom,) in rows(boundaries)] == [json.loads(exported[2]["feature"])["geometry"]]
 
