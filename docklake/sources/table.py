@@ -46,7 +46,7 @@ class TableSpec:
         day_of: The timestamp or date column whose UTC day partitions the table.
         oldest_day: Older rows share the partition of this day, so that stray times don't each get a folder.
         compact: Whether a write gathers each day into few, evenly sized files, which costs a shuffle.
-        bulky: Columns of long values that repeat from row to row.
+        bulky: Columns of long values that come in runs of equal ones. Without runs, they are stored in full.
     """
 
     name: str
@@ -59,12 +59,18 @@ class TableSpec:
 
     @property
     def write_options(self) -> dict[str, str]:
-        """Zstandard removes the repeats of a bulky column twice as fast as Parquet's dictionary does."""
+        """Options that keep bulky values in Parquet's dictionary, where readers too hold each only once.
+
+        A dictionary that outgrows its limit is given up, so the limit is raised and row groups are kept short.
+        """
         if not self.bulky:
             return {}
-        switched_off = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
-        options = {f"{feature}#{name}": "false" for name in self.bulky for feature in switched_off}
-        return options | {"compression": "zstd"}
+        return {
+            "compression": "zstd",
+            "parquet.dictionary.page.size": str(16 * 2**20),
+            "parquet.block.row.count.limit": "500000",
+            **{f"parquet.column.statistics.enabled#{name}": "false" for name in self.bulky},
+        }
 
 
 class Table:
