@@ -12,6 +12,7 @@ from docklake.sources.storage import materialise
 SALTS = 16
 MAX_HOT_KEYS = 100
 _MAX_SALTS = 4096
+_MIN_ROWS_PER_SALT = 500
 _FACT_KEEPING_JOINS = ("inner", "left", "left_semi", "left_anti")
 # What a row costs in a hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 32
@@ -52,6 +53,30 @@ def salted_join(
     return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def balanced_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], dealt_by: Column, how: str = "inner"
+) -> DataFrame:
+    """A join in which each key gets as many tasks as its share of the facts calls for.
+
+    A key is crowded if it holds more than half of what a shuffle partition should. There cannot be more than
+    two such keys per partition, so their list is broadcast, and only their rows of the lookup are copied.
+    The facts are counted first, so they should be cheap to read. ``dealt_by`` is a whole number that must not
+    be random, so that a retried task deals its rows the same way.
+    """
+    if how not in _FACT_KEEPING_JOINS:
+        raise ValueError(f"a {how} join would repeat the lookup's unmatched rows once per salt")
+    on, total = list(on), facts.count()
+    if total <= _MIN_ROWS_PER_SALT:
+        return facts.join(lookup, on, how)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, total / (2 * partitions))
+    needs = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    crowded, salts = F.broadcast(needs.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
+    dealt = facts.join(crowded, on, "left").withColumn("_salt", F.pmod(dealt_by, salts))
+    copies = lookup.join(crowded, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
 def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict[object, int]:
     """The values of ``key`` that have ``more_than`` so many rows, with their counts.
 
