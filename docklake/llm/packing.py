@@ -8,9 +8,10 @@ hold alike blends of lengths. In a pool, the longest piece left goes to the chea
 import heapq
 import math
 from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docklake.llm.arrays import bounds_of, ranges
-from docklake.llm.text import WordMemo, Words, with_text_columns
+from docklake.llm.arrays import as_lists, from_lists
+from docklake.llm.text import SPACES, WordMemo, Words, is_among, utf8_lines, with_text_columns
 
 # White space of every kind, next to letters, digits, marks and punctuation.
-_PROBE = " It's  a\ttest:\n\n1 2 \N{COMBINING ACUTE ACCENT}e\r\n-\v- É\f. "
+_PROBE = " It's  a\tTest, one.two.) x:\n\n1 2 \N{COMBINING ACUTE ACCENT}e\r\n-\v- É\f. "
+# A word that hardly any text has.
+_DIVIDER = "\x01"
 _SLICE_BYTES = 1 << 21
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -141,8 +144,8 @@ def _pack_pool(pool: pa.Table, dtype: np.dtype, packing: Packing) -> pa.Table:
 class Encoder:
     """Token ids in the smallest type that holds them, which is how they are shuffled.
 
-    A tokenizer that drops white space gives a text the ids of its words one after the other. Each distinct word is
-    then tokenized only once per task, which is several times faster. Other tokenizers get the whole texts.
+    A tokenizer that drops white space and case gives a text the ids of its words one after the other. Each distinct
+    word is then tokenized only once per task, which is several times faster. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -151,30 +154,47 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self.dtype = np.dtype(np.uint16 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else np.uint32)
-        whole, *by_word = self._tokenize([_PROBE, *_PROBE.split()])
-        self._of_words: Callable | None = WordMemo(self._tokenize) if whole == b"".join(by_word) else None
+        probe = _plain_words(pa.array([_PROBE]))
+        whole, divider, *by_word = self._tokenize([_PROBE, _DIVIDER, *probe.strings(np.arange(len(probe)))]).to_pylist()
+        self._divider_id = divider[0] if len(divider) == 1 else -1
+        self._of_words = WordMemo(self._tokenize_words) if whole == sum(by_word, []) else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, and the end id after them."""
         if self._of_words:
-            words = Words(texts)
-            vocabulary, places = words.vocabulary()
-            ids, bounds = self._joined(self._of_words(vocabulary))
-            lengths = np.diff(bounds)[places]
-            ids, bounds = ids[ranges(bounds[places], lengths)], bounds_of(lengths)[words.bounds]
+            words = _plain_words(texts)
+            known, places = self._of_words(words)
+            ids, bounds = from_lists(known.take(places))
+            bounds = bounds[words.bounds]
         else:
-            ids, bounds = self._joined(self._tokenize(texts.fill_null("").to_pylist()))
-        return np.split(np.insert(ids, bounds[1:], self._end_id), bounds[1:-1] + np.arange(1, len(texts)))
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        # In portions, since an encoding takes a hundred times the memory of its ids.
-        portions = (texts[start : start + 2048] for start in range(0, len(texts), 2048))
-        return [
-            array(self.dtype.char, encoding.ids).tobytes()
-            for portion in portions
-            for encoding in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False)
-        ]
-
-    def _joined(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // self.dtype.itemsize
-        return np.frombuffer(b"".join(parts), self.dtype), bounds_of(lengths)
+            ids, bounds = from_lists(self._tokenize(texts.fill_null("").to_pylist()))
+        return np.split(np.insert(ids.to_numpy(), bounds[1:], self._end_id), bounds[1:-1] + np.arange(1, len(texts)))
+
+    def _tokenize_words(self, words: list[str]) -> pa.ListArray:
+        """A call costs as much as a word, so words go in by the hundred, each followed by a divider."""
+        lines = [f" {_DIVIDER} ".join((*line, "")) for line in batched(words, 100)]
+        ids = self._tokenize(lines).flatten().to_numpy()
+        dividers = np.flatnonzero(ids == self._divider_id)
+        if len(dividers) != len(words):
+            return self._tokenize(words)
+        return as_lists(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words))))
+
+    def _tokenize(self, texts: list[str]) -> pa.ListArray:
+        ids, bounds = array(self.dtype.char), [0]
+        # One at a time: a larger batch would take the threads that belong to the other tasks.
+        for text in texts:
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return as_lists(np.asarray(ids), np.array(bounds))
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """The words without the forms that a sentence gives them: its capital is lowered, and stops stand apart."""
+    data, bounds = utf8_lines(texts)
+    is_small = is_among(data, ascii_lowercase.encode())
+    capitals = np.flatnonzero(is_among(data, ascii_uppercase.encode()))
+    stops = np.flatnonzero(is_among(data[1:], b".,") & is_small[:-1]) + 1
+    data = data.copy()
+    data[capitals[is_small[capitals + 1] & is_among(data[capitals - 1], SPACES)]] += ord("a") - ord("A")
+    buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
+    return Words(pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))

@@ -17,7 +17,7 @@ SPACES = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # The working arrays are some thirty times the size of the text, and are fastest while they fit the CPU's cache.
 SLICE_BYTES = 1 << 19
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 2_000_000
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -105,26 +105,46 @@ class Words:
         """The words at which ``length`` consecutive words of one text start."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
 
-    def vocabulary(self) -> tuple[list[str], np.ndarray]:
-        """The distinct words, and each word's place among them."""
-        if not len(self):
-            return [], np.zeros(0, np.int64)
+    def vocabulary(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes in order, the number of one word with each, and each word's place among them."""
+        hashes, kinds = np.unique(self.hashes(), return_inverse=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[kinds] = np.arange(len(kinds))
+        return hashes, examples, kinds
+
+    def strings(self, numbers: np.ndarray) -> list[str]:
+        """The words with these numbers."""
+        if not len(numbers):
+            return []
         buffers = pa.py_buffer(self._edges), pa.py_buffer(self.data)
         words_and_gaps = pa.LargeStringArray.from_buffers(len(self._edges) - 1, *buffers)
-        encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
-        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy().astype(np.int64)
+        return words_and_gaps.take(2 * numbers).to_numpy(zero_copy_only=False).tolist()
 
 
 class WordMemo:
-    """Remembers within a task what a costly function of many words gave for each. When full, it starts afresh."""
+    """Remembers within a task what a costly function of many words gave for each. When full, it starts afresh.
 
-    def __init__(self, compute: Callable[[list[str]], Sequence]) -> None:
+    Words are looked up by their hashes, so only the new ones ever become Python strings.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute
-        self._known: dict[str, Any] = {}
-
-    def __call__(self, words: list[str]) -> list:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        if new := [word for word in words if word not in self._known]:
-            self._known.update(zip(new, self._compute(new)))
-        return list(map(self._known.__getitem__, words))
+        self._forget()
+
+    def __call__(self, words: Words) -> tuple[pa.Array, np.ndarray]:
+        """The values that are remembered now, and each word's place among them."""
+        if len(self._values) > _REMEMBERED_WORDS:
+            self._forget()
+        hashes, examples, kinds = words.vocabulary()
+        slots = np.searchsorted(self._hashes, hashes)
+        places, new = self._places[slots], np.flatnonzero(self._hashes[slots] != hashes)
+        places[new] = len(self._values) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, self._compute(words.strings(examples[new]))])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return self._values, places[kinds]
+
+    def _forget(self) -> None:
+        # The hashes are sorted. The greatest possible one stands last, so that every search ends within them.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._values = self._compute([])

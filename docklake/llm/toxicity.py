@@ -10,7 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,27 +111,28 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     terms = sorted(model.weights, key=lambda term: (-model.weights[term], term))
     trie = Trie(terms)
 
-    def match(words: list[str]) -> list[tuple | None]:
+    def match(words: list[str]) -> pa.Array:
         spelt = [word if word.isalpha() or word.isdigit() else word.translate(_DIGITS_AS_LETTERS) for word in words]
         numbers, edits = trie.closest(spelt)
-        matches = [None] * len(words)
+        weights = np.zeros(len(words))
         for place in np.flatnonzero(numbers >= 0).tolist():
-            found = words[place], terms[numbers[place]], int(edits[place])
-            if weight := model.weight(*found):
-                matches[place] = (*found, weight)
-        return matches
+            weights[place] = model.weight(words[place], terms[numbers[place]], edits[place])
+        found = {"term": numbers.astype(np.int32), "edits": edits.astype(np.int8), "weight": weights}
+        return pa.record_batch(found).to_struct_array()
 
     remembered = WordMemo(match)
 
     def score(texts: pa.Array) -> dict:
         words = _words(texts)
-        vocabulary, places = words.vocabulary()
-        matches = remembered(vocabulary)
-        at = np.flatnonzero(np.fromiter(map(bool, matches), bool, len(matches))[places])
+        matches, places = remembered(words)
+        at = np.flatnonzero(matches.field("weight").to_numpy()[places])
         text_of = np.searchsorted(words.bounds, at, side="right") - 1
-        factors = _context_factors(words, vocabulary, places, at, text_of, model.context).tolist()
-        found = zip((at - words.bounds[text_of]).tolist(), map(matches.__getitem__, places[at]), factors)
-        hits = [(position, *hit[:3], factor, factor * hit[3]) for position, hit, factor in found]
+        positions, factors = at - words.bounds[text_of], _context_factors(words, at, text_of, model.context)
+        matched = matches.take(places[at]).to_pylist()
+        hits = [
+            (position, word, terms[hit["term"]], hit["edits"], factor, factor * hit["weight"])
+            for position, word, factor, hit in zip(positions, words.strings(at), factors, matched)
+        ]
         totals = np.bincount(text_of, [hit[-1] for hit in hits], len(texts))
         return {
             "n_words": words.counts,
@@ -149,13 +150,11 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(plain, r"[^\x00-\x7f\pL\pM\pN]", " "), NOT_ALPHANUMERIC)
 
 
-def _context_factors(
-    words: Words, vocabulary: list[str], places: np.ndarray, at: np.ndarray, text_of: np.ndarray, context: Context
-) -> np.ndarray:
+def _context_factors(words: Words, at: np.ndarray, text_of: np.ndarray, context: Context) -> np.ndarray:
     """The factor on each hit. Within a quotation, the reader is not the one addressed."""
     reach = np.arange(-context.window, context.window + 1)
     window = np.clip(at[:, None] + reach, words.bounds[text_of, None], words.bounds[text_of + 1, None] - 1)
-    around = [set(map(vocabulary.__getitem__, row)) for row in places[window].tolist()]
+    around = list(map(set, batched(words.strings(window.ravel()), len(reach))))
     reported, addressed = (np.array([bool(cues & near) for near in around], bool) for cues in (REPORTING, ADDRESSING))
 
     marks = np.flatnonzero(words.data == ord('"'))
@@ -190,8 +189,8 @@ def _candidate_terms(sample: DataFrame) -> list[tuple[str, list[int], int]]:
 def _term_counts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For the words of some texts, and then for their stems of each length: which texts have them."""
     words = _words(rows["text"])
-    vocabulary, places = words.vocabulary()
-    vocabulary = pa.array(vocabulary, pa.string())
+    _, examples, places = words.vocabulary()
+    vocabulary = pa.array(words.strings(examples), pa.string())
     letters, text_of = pc.utf8_length(vocabulary).to_numpy(), words.text_numbers()
     forms = [(vocabulary, letters <= MAX_TERM_LETTERS)] + [
         (pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), WILDCARD, ""), letters >= length)
