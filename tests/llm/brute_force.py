@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
 
 import numpy as np
 
@@ -44,12 +43,12 @@ def shingles(text):
 
 def near_duplicate_groups(texts):
     """By id: the number of shingles and the component. Only sets with a shingle in common can be similar."""
-    sets, holders = {doc_id: shingles(text) for doc_id, text in texts.items()}, defaultdict(list)
-    for doc_id, own in sets.items():
+    sets, holders = {doc_id: shingles(text) for doc_id, text in texts.items()}, defaultdict(set)
+    shared = {}
+    for a, own in sets.items():
+        shared |= {(a, b): len(own & sets[b]) for b in set().union(*(holders[shingle] for shingle in own))}
         for shingle in own:
-            holders[shingle].append(doc_id)
-    pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    shared = {(a, b): len(sets[a] & sets[b]) for a, b in pairs}
+            holders[shingle].add(a)
     links = [(a, b) for (a, b), both in shared.items() if 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both)]
     return {doc_id: (len(sets[doc_id]), lowest) for doc_id, lowest in lowest_reachable(sets, links).items()}
 
