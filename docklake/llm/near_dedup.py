@@ -141,7 +141,7 @@ def _leaves(members: DataFrame, rule: NearDuplicates, save: Save) -> DataFrame:
         crowded = level.where(~is_leaf).drop("is_leaf", "main_clan")
         if crowded.isEmpty():
             return reduce(DataFrame.union, levels)
-        members = crowded.withColumn("group", F.explode(F.array(*map(_child, range(_BRANCHES)))))
+        members = save(crowded.withColumn("group", F.explode(F.array(*map(_child, range(_BRANCHES))))))
 
 
 def _child(branch: int) -> Column:
