@@ -7,11 +7,12 @@ estimate the cross entropy, and the language with the lowest wins.
 
 import math
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.llm.arrays import bounds_of, sums
@@ -84,19 +85,22 @@ def fit_languages(docs: DataFrame, excerpts: int = 400) -> dict[str, Automaton]:
     Rows with a null language or without a letter teach nothing, and equal excerpts count once.
     """
     lot = F.xxhash64("doc_id", "text")
-    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    candidates = labelled.select("lang", lot.alias("lot"), F.substr("text", start, F.lit(_EXCERPT_CHARS)).alias("text"))
-    # Each task keeps only its own first rows of a language, so a dominant language is no hot key.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    sample = candidates.withColumn("place", place).where(F.col("place") <= excerpts)
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"cannot tell more than {MAX_LANGUAGES} languages apart")
+    if not sizes:
+        return {}
+    # Only about twice the documents needed are shuffled and ranked, so a dominant language is no hot key.
+    expected_place = (lot / 2.0**64 + 0.5) * F.create_map(*map(F.lit, chain(*sizes.items())))[F.col("lang")]
+    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    excerpt = F.substr("text", start, F.lit(_EXCERPT_CHARS)).alias("text")
+    sample = labelled.where(expected_place <= 2 * excerpts + 20).select("lang", lot.alias("lot"), excerpt).distinct()
 
     def build(rows: pa.Table) -> pa.Table:
-        automaton = Automaton.of(letters(rows.sort_by("lot")["text"].unique())[0].tobytes())
+        automaton = Automaton.of(letters(rows.sort_by("lot")["text"].unique()[:excerpts])[0].tobytes())
         return pa.table({"lang": rows["lang"][:1], "length": [automaton.length], "edges": [automaton.edges.tobytes()]})
 
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"cannot tell more than {MAX_LANGUAGES} languages apart")
     built = sample.groupBy("lang").applyInArrow(build, "lang string, length bigint, edges binary").collect()
     return {lang: Automaton(length, np.frombuffer(edges, np.int32).reshape(3, -1)) for lang, length, edges in built}
 
