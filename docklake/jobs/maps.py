@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.jobs.concurrent import together
+from docklake.parallel import together
 from docklake.plans.districts import map_features
 from docklake.sources import schemas, shapes
 from docklake.sources.catalog import STATION_DENSITY_MART

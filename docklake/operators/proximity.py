@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions.geometry import EARTH_RADIUS_M
+from docklake.operators.skew import balanced_join
 
 CROWD = 128
 # Each level divides a cube's side by four. At the last, a cube of a kilometre has shrunk below a millimetre.
@@ -82,6 +83,11 @@ def _leaves(sites: DataFrame, within: Sequence[str], depth: int, *summary: Colum
     return sites.select(*within, _cell(depth).alias("_parent"), *ends, *summary)
 
 
+def _visit(probes: DataFrame, boxes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Pair each probe with the boxes in its cube. The probes of a much visited cube are spread over several tasks."""
+    return balanced_join(probes, boxes, [*within, "_parent"], dealt_by=F.xxhash64("lon", "lat"))
+
+
 def neighbourhoods(points: DataFrame, radius_m: float, crowd: int = CROWD) -> DataFrame:
     """What lies within ``radius_m`` of each distinct position. ``points`` is read several times.
 
@@ -98,12 +104,12 @@ def neighbourhoods(points: DataFrame, radius_m: float, crowd: int = CROWD) -> Da
     probes, settled = _probes(sites.select(*own)), []
     for level in range(1, depth + 1):
         boxes = _boxes(sites, [], level, F.sum("_points").alias("_points"), F.min("cell").alias("_reached"))
-        pairs = probes.join(boxes, "_parent").where(_squared(_TO_NEAREST_CORNER) <= _REACH)
+        pairs = _visit(probes, boxes).where(_squared(_TO_NEAREST_CORNER) <= _REACH)
         # A box that is wholly within reach counts at once. One that straddles the ball's surface is opened.
         settled.append(pairs.where(is_all_in_reach))
         probes = pairs.where(~is_all_in_reach).select(*own, F.col("_box").alias("_parent"))
     leaves = _leaves(sites, [], depth, F.col("_points"), F.col("cell").alias("_reached"))
-    matches = probes.join(leaves, "_parent").where(is_all_in_reach)
+    matches = _visit(probes, leaves).where(is_all_in_reach)
     for pairs in settled:
         matches = matches.unionByName(pairs.drop("_box"))
     return matches.groupBy("lon", "lat", "cell").agg(
@@ -117,8 +123,8 @@ def nearest(
     """Add the ``nearest`` target within ``radius_m`` and its ``distance_m`` to each seeker, else nulls.
 
     Only targets that agree on the ``within`` columns count. ``nearest`` is a struct of the target's other
-    columns. Distances are compared to the centimetre; of equals, the lowest struct wins. The rows of
-    ``seekers`` must be distinct and without nulls. Both inputs are read several times.
+    columns. Distances are compared to the centimetre; of equals, the lowest struct wins. Seekers at one
+    position share one search. Both inputs are read several times.
     """
     attributes = [name for name in targets.columns if name not in ("lon", "lat", *within)]
     lowest = targets.groupBy(*within, "lon", "lat").agg(F.min(F.struct(*attributes)).alias("nearest"))
@@ -132,25 +138,27 @@ def nearest(
         return F.when(squared <= _REACH, ranked)
 
     depth = _depth(sites, within, crowd)
-    probes = _probes(_in_space(seekers, radius_m))
+    place = [*within, "lon", "lat"]
+    probes = _probes(_in_space(seekers.select(*place).distinct(), radius_m))
     for level in range(1, depth + 1):
         # A box is represented by the site that would win a tie in it. Nothing in the box can rank better
         # than that site would at the box's nearest corner.
         boxes = _boxes(sites, within, level, F.min(F.struct("nearest", *_AXES)).alias("_site"))
-        best_seen = F.min(rank(_squared(_TO_SITE), "_site.nearest")).over(Window.partitionBy(*seekers.columns))
+        best_seen = F.min(rank(_squared(_TO_SITE), "_site.nearest")).over(Window.partitionBy(*place))
         probes = (
-            probes.join(boxes, [*within, "_parent"])
+            _visit(probes, boxes, within)
             .withColumn("_best_possible", rank(_squared(_TO_NEAREST_CORNER), "_site.nearest"))
             .where("_best_possible IS NOT NULL")
             .withColumn("_best_seen", best_seen)
             .where("_best_seen IS NULL OR _best_possible <= _best_seen")
-            .select(*seekers.columns, *_AXES, F.col("_box").alias("_parent"))
+            .select(*place, *_AXES, F.col("_box").alias("_parent"))
         )
     found = (
-        probes.join(_leaves(sites, within, depth, F.col("nearest")), [*within, "_parent"])
+        _visit(probes, _leaves(sites, within, depth, F.col("nearest")), within)
         .withColumn("_rank", rank(_squared(_TO_NEAREST_CORNER), "nearest"))
         .where("_rank IS NOT NULL")
-        .groupBy(*seekers.columns)
+        .groupBy(*place)
         .agg(F.min("_rank").alias("_rank"))
     )
-    return seekers.join(found, seekers.columns, "left").select(*seekers.columns, "_rank.nearest", "_rank.distance_m")
+    answered = balanced_join(seekers, found, place, dealt_by=F.xxhash64(*seekers.columns), how="left")
+    return answered.select(*seekers.columns, "_rank.nearest", "_rank.distance_m")

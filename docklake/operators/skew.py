@@ -9,72 +9,71 @@ from pyspark.sql import functions as F
 
 from docklake.sources.storage import materialise
 
-SALTS = 16
 MAX_HOT_KEYS = 100
-_MAX_SALTS = 4096
-_MIN_ROWS_PER_SALT = 500
+_NEVER_CROWDED_ROWS = 250
+# Salts fall on partitions by chance, so small ones even out better.
+_SALTS_PER_SHARE = 2
 _FACT_KEEPING_JOINS = ("inner", "left", "left_semi", "left_anti")
 # What a row costs in a hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 32
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many facts to a smaller lookup, which is computed and measured right away.
 
     A lookup within the session's broadcast threshold is broadcast, and the facts are not shuffled at all.
     Left to itself, Spark would take an aggregate of the raw table to be nearly as large as that table, and
     shuffle the facts before it found out.
 
-    A larger lookup goes through :func:`salted_join`, with the facts dealt by the partition they come from.
+    A larger lookup goes through :func:`balanced_join`, with the facts dealt by the partition they come from.
     Unlike a hash of their values, that also splits a group of exact copies.
     """
     lookup = materialise(lookup)
-    if _size_bytes(lookup) <= _broadcast_threshold(lookup.sparkSession):
+    if _size_bytes(lookup) <= broadcast_threshold(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, salts=F.lit(salts), dealt_by=F.spark_partition_id())
+    return balanced_join(facts, lookup.hint("merge"), on, F.spark_partition_id(), how)
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: Column, dealt_by: Column
+def balanced_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], dealt_by: Column, how: str = "inner"
 ) -> DataFrame:
-    """A sort-merge join that does not send all facts of a key to one task.
+    """A join in which each key gets as many tasks as its share of the facts calls for. They are counted first."""
+    return salted_join(facts, lookup, on, salts_by_share(facts, on), dealt_by, how)
 
-    The facts of a key are dealt over ``salts`` partitions, a number that may depend on the key, and adaptive
-    execution splits those that are still too large. ``dealt_by`` is a whole number that must not be random,
-    so that a retried task deals its rows the same way.
+
+def salts_by_share(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts each key needs, a null one included, by its share of these rows. None if all need just one.
+
+    A key is crowded if it has more than half of what a shuffle partition should hold. There cannot be more than two
+    such keys per partition, however large the table, so all of them go into the expression and none is left out.
     """
-    if how not in _FACT_KEEPING_JOINS:
-        raise ValueError(f"a {how} join would repeat the lookup's unmatched rows once per salt")
-    dealt = facts.withColumn("_salt", F.pmod(dealt_by, salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # Spark's size estimate overlooks the copies, so it must not be allowed to broadcast them.
-    return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    share = F.greatest(counts.agg(F.sum("count")).scalar() / (2 * partitions), F.lit(_NEVER_CROWDED_ROWS))
+    crowded = counts.select("key", (F.col("count") / share).alias("shares")).where("shares > 1").collect()
+    if not crowded:
+        return None
+    entries = ", ".join(f"{key}L, {math.ceil(shares * _SALTS_PER_SHARE)}" for key, shares in sorted(crowded))
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
 
 
-def balanced_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], dealt_by: Column, how: str = "inner"
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Column | None, dealt_by: Column, how: str
 ) -> DataFrame:
-    """A join in which each key gets as many tasks as its share of the facts calls for.
+    """A join that deals the facts of each key over its :func:`salts_by_share`, and copies its lookup rows to each.
 
-    A key is crowded if it holds more than half of what a shuffle partition should. There cannot be more than
-    two such keys per partition, so their list is broadcast, and only their rows of the lookup are copied.
-    The facts are counted first, so they should be cheap to read. ``dealt_by`` is a whole number that must not
-    be random, so that a retried task deals its rows the same way.
+    ``dealt_by`` is a whole number that must not be random, so that a retried task deals its rows the same way.
     """
     if how not in _FACT_KEEPING_JOINS:
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows once per salt")
-    on, total = list(on), facts.count()
-    if total <= _MIN_ROWS_PER_SALT:
-        return facts.join(lookup, on, how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = max(_MIN_ROWS_PER_SALT, total / (2 * partitions))
-    needs = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    crowded, salts = F.broadcast(needs.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
-    dealt = facts.join(crowded, on, "left").withColumn("_salt", F.pmod(dealt_by, salts))
-    copies = lookup.join(crowded, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    if salts is None:
+        return facts.join(lookup, list(on), how)
+    dealt = facts.withColumn("_salt", F.pmod(dealt_by, salts))
+    # A key hashes alike on both sides only if it has the same type.
+    typed = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in on})
+    copies = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Spark's size estimate overlooks the copies, so it must not be allowed to broadcast them.
+    return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict[object, int]:
@@ -86,14 +85,6 @@ def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict[object, int]:
     return dict(crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
 
 
-def salts_by_size(rows: DataFrame, key: str, rows_per_salt: int) -> Column:
-    """The salts that each value of ``key`` needs in a :func:`salted_join`: one, but more for the hot keys."""
-    salts = F.when(F.isnull(key), 1)
-    for value, count in hot_keys(rows, key, rows_per_salt).items():
-        salts = salts.when(F.col(key) == value, min(math.ceil(count / rows_per_salt), _MAX_SALTS))
-    return salts.otherwise(1)
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest, comparing the other columns from left to right. Nulls lose.
 
@@ -103,14 +94,14 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_best")).select(*keys, "_best.*")
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit for broadcasts in bytes; negative where they are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _size_bytes(rows: DataFrame) -> int:
     """About what the rows take up in memory, measured on all of them."""
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """In bytes; negative where broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -3,7 +3,7 @@
 Spark would plan the containment test as a nested loop over all points and polygons. Here each polygon is
 cut along a grid whose cells suit its size, and every cell keeps only the edges that a ray from within it
 can meet. A point looks up one cell per cell size in use and is tested against those few edges. Neither
-side has to fit in memory, and a crowded cell is split by adaptive execution like any skewed join key.
+side has to fit in memory: the cells are broadcast only if they measure small, and else crowded ones are salted.
 
 Points have ``lon`` and ``lat``. Polygons have ``geom``; their other columns are handed to the points.
 """
@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions import geometry
+from docklake.operators.skew import balanced_join, broadcast_threshold
+from docklake.parallel import together
+from docklake.sources.storage import materialise
 
 _CELL = ["_level", "_row", "_column"]
 # Cell sizes are powers of four. Few sizes are then in use, and dividing by one is exact.
 _CELL_SIZE = "pow(4, _level)"
+_EDGE_BYTES, _CELL_BYTES = 48, 96
 
 
 def _extents(polygons: DataFrame) -> DataFrame:
@@ -49,15 +53,23 @@ def _cells(extents: DataFrame, attributes: list[str]) -> DataFrame:
 
 def _tested(points: DataFrame, polygons: DataFrame, attributes: list[str], how: str) -> DataFrame:
     """Pair each point with the polygons whose cell it falls in, and say if it is ``_inside``."""
-    extents = _extents(polygons)
+
+    def measured_cells() -> tuple[DataFrame, list[int], int | None]:
+        cells = materialise(_cells(_extents(polygons), attributes))
+        size = F.octet_length(F.struct(*attributes).cast("string")) + F.size("_edges") * _EDGE_BYTES + _CELL_BYTES
+        return cells, *cells.agg(F.collect_set("_level"), F.sum(size)).first()
+
+    spark = points.sparkSession
+    (cells, levels, size_bytes), stored = together(spark, measured_cells, lambda: materialise(points))
     # A null level makes a point survive the lookup when there is no polygon at all.
-    probes = (
-        points.withColumn("_levels", extents.agg(F.collect_set("_level")).scalar())
-        .withColumn("_level", F.explode_outer("_levels"))
-        .withColumns({"_row": F.expr(f"floor(lat / {_CELL_SIZE})"), "_column": F.expr(f"floor(lon / {_CELL_SIZE})")})
+    probes = stored.withColumn("_level", F.explode_outer(F.lit(sorted(levels)).cast("array<bigint>"))).withColumns(
+        {"_row": F.expr(f"floor(lat / {_CELL_SIZE})"), "_column": F.expr(f"floor(lon / {_CELL_SIZE})")}
     )
-    inside = geometry.strictly_inside("lon", "lat", "_edges")
-    return probes.join(_cells(extents, attributes), _CELL, how).withColumn("_inside", inside)
+    if (size_bytes or 0) <= broadcast_threshold(spark):
+        pairs = probes.join(F.broadcast(cells), _CELL, how)
+    else:
+        pairs = balanced_join(probes, cells.hint("merge"), _CELL, F.xxhash64(*points.columns), how)
+    return pairs.withColumn("_inside", geometry.strictly_inside("lon", "lat", "_edges"))
 
 
 def _attributes(polygons: DataFrame) -> list[str]:

@@ -1,17 +1,20 @@
 """Each station's counts at every full hour, which the status mart stores and the dashboards read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.operators.asof import TICK, Ticks, asof_grid
-from docklake.operators.skew import salted_join, salts_by_size
+from docklake.operators.skew import salted_join, salts_by_share
 from docklake.plans.districts import boundaries, with_geojson
 from docklake.plans.staging import with_location
 from docklake.sources.table import DAY_COLUMN
 
-# A district's rows stay together up to this many stations, so that few files have to hold its boundary.
-_STATIONS_PER_SALT = 200
+# What tells two versions of a row apart, and the names under which they are reported.
+_READING = {"numbikesavailable": "bikes", "numdocksavailable": "docks", "last_record_time": "record_time"}
+_COMPARED = _READING | {"arrondissement_id": "arrondissement_id"}
 
 
 def hourly_status(stations: DataFrame, readings: DataFrame, ticks: Ticks) -> DataFrame:
@@ -24,21 +27,55 @@ def hourly_status(stations: DataFrame, readings: DataFrame, ticks: Ticks) -> Dat
 
 
 def status_mart(located: DataFrame, readings: DataFrame, districts: DataFrame, ticks: Ticks) -> DataFrame:
-    """The hourly status of located stations with all that a map needs, the district's boundary included.
+    """The hourly status of located stations with all that a map needs. ``located`` is read twice, so store it first."""
+    grid = hourly_status(with_location(located).drop("lon", "lat"), readings, ticks)
+    return with_boundaries(grid, located, districts, ticks)
+
+
+def with_boundaries(grid: DataFrame, located: DataFrame, districts: DataFrame, ticks: Ticks) -> DataFrame:
+    """Add the district's boundary to the hourly status of the ``located`` stations.
 
     The boundary is many times the size of the rest of a row, so it is attached last, by a merge join on
     ``day`` and district. That leaves the rows in the order that a table partitioned by day is written in,
-    and once they are wide they are neither shuffled nor sorted. ``located`` is read twice, so store it first.
+    and once they are wide they are neither shuffled nor sorted.
     """
-    grid = hourly_status(with_location(located).drop("lon", "lat"), readings, ticks)
     each_day = F.explode(F.sequence(F.lit(ticks.days[0]), F.lit(ticks.days[-1])))
     return salted_join(
         grid.withColumn(DAY_COLUMN, clock.utc_date(TICK)),
-        with_geojson(boundaries(districts)).withColumn(DAY_COLUMN, each_day),
+        with_geojson(boundaries(districts)).withColumn(DAY_COLUMN, each_day).hint("merge"),
         on=[DAY_COLUMN, "arrondissement_id"],
-        how="left",
-        salts=salts_by_size(located, "arrondissement_id", _STATIONS_PER_SALT),
+        salts=salts_by_share(located, ["arrondissement_id"]),
         dealt_by=F.hash("station_code"),
+        how="left",
+    )
+
+
+def compared_columns(one_name: str, other_name: str) -> list[str]:
+    """The columns in which :func:`differences` gives the two versions of a row."""
+    return [f"{side}_{name}" for name in _COMPARED.values() for side in (one_name, other_name)]
+
+
+def differences(
+    one: DataFrame, other: DataFrame, one_name: str, other_name: str, also: Sequence[str] = ()
+) -> DataFrame:
+    """The stations and ticks that only one of two hourly statuses has, or with another reading or district.
+
+    Gives the :func:`compared_columns`, ``in_<name>`` for both sides, ``reading_differs``, and ``also`` from ``one``.
+    """
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        values = (F.col(column).alias(f"{name}_{short}") for column, short in _COMPARED.items())
+        return rows.select("station_code", TICK, F.lit(True).alias(f"in_{name}"), *values, *more)
+
+    def differ(names: Iterable[str]) -> Column:
+        return F.expr(" OR ".join(f"NOT {one_name}_{name} <=> {other_name}_{name}" for name in names))
+
+    presence = [f"in_{one_name}", f"in_{other_name}"]
+    both = side(one, one_name, *also).join(side(other, other_name), ["station_code", TICK], "full")
+    return (
+        both.fillna(False, presence)
+        .where(F.expr(" != ".join(presence)) | differ(_COMPARED.values()))
+        .withColumn("reading_differs", differ(_READING.values()))
     )
 
 
