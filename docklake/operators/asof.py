@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
-from docklake.operators.skew import greatest_per_key
+from docklake.operators.skew import greatest_per_key, lookup_join
 
 TICK = "normalized_time"
+# A grid of up to this span is taken to be short against the history before it.
+_SHORT_SPAN = 2 * clock.DAY
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,13 @@ class Ticks:
         return clock.is_within(column, self.first, self.last)
 
 
+def _without_superseded(readings: DataFrame, key: str, time: str, moment: datetime) -> DataFrame:
+    """Drop the readings up to ``moment`` that are not their key's last by then. This sorts nothing."""
+    old, later = readings.where(F.col(time) <= F.lit(moment)), readings.where(F.col(time) > F.lit(moment))
+    last_times = old.groupBy(key).agg(F.max(time).alias(time))
+    return later.unionByName(lookup_join(old, last_times, [key, time], "left_semi"))
+
+
 def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
     """The readings that some tick shows, each with the first and last such hour as ``_from`` and ``_through``."""
     first, last = ticks.hour_numbers
@@ -89,6 +98,8 @@ def carry_forward(readings: DataFrame, key: str, time: str, ticks: Ticks) -> Dat
 def asof_grid(entities: DataFrame, readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
     """One row per entity and tick, with the reading that :func:`carry_forward` gives, else nulls."""
     first, last = (F.lit(number) for number in ticks.hour_numbers)
+    if ticks.last - ticks.first <= _SHORT_SPAN:
+        readings = _without_superseded(readings, key, time, ticks.first)
     # The spans leave their window partitioned and sorted by key, which is all that a merge join needs.
     joined = entities.join(_spans(readings, key, time, ticks).hint("merge"), key, "left")
     # A key's earliest span also brings the ticks before it, and an entity without any brings all ticks.

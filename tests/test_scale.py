@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from docklake.operators import skew
+from docklake.operators import asof, proximity, skew
 from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
@@ -15,6 +15,7 @@ from docklake.queries import dashboards, districts, inputs, period, usage
 from docklake.queries import staging as staging_queries
 from docklake.sources.datasets import SNAPSHOTS
 from docklake.sources.schemas import RINGS
+from docklake.streaming.files import CONFIRMATIONS, unconfirmed
 from tests.support import assert_same_rows, at, box, counts, duck, frame
 
 
@@ -68,17 +69,54 @@ def test_a_salted_join_spreads_even_exact_copies(spark, as_if_large, facts):
     assert largest_task(skew.lookup_join(copies, lookup, ["key"])) < 0.33
 
 
-def test_adaptive_execution_splits_a_crowded_cell_of_the_spatial_join(spark, as_if_large, capsys):
-    points = spark.range(20_000, numPartitions=8).selectExpr("id", "0.5D AS lon", "0.5D AS lat")
-    located = locate(points, frame(spark, [(1, [box(0, 0, 1, 1)])], f"district bigint, geom {RINGS}"))
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with configured(spark, small_limits):
-        assert counts(located, "district") == {1: 20_000}
-    assert "skew=true" in plan_of(located, capsys)
+def test_salts_follow_each_keys_share_and_null_keys_are_spread_too(spark, as_if_large):
+    facts = spark.range(16_000).selectExpr("id", "CASE WHEN id < 4000 THEN 0 WHEN id >= 12000 THEN id END AS key")
+    salts = facts.select("key", skew.salts_by_share(facts, ["key"]).alias("salts")).where("salts > 1").distinct()
+    assert_same_rows(salts, [(0, 8), (None, 16)])
+    assert skew.salts_by_share(facts, ["id"]) is None
+    joined = skew.balanced_join(facts, spark.range(5).toDF("key"), ["key"], F.col("id"), "left")
+    assert joined.count() == 16_000 and largest_task(joined) < 0.33
+
+
+@pytest.fixture
+def busiest_joins(spark, as_if_large, monkeypatch):
+    """The share of the busiest of 24 tasks in each salted join that the test makes."""
+    shares, join = [], skew.salted_join
+
+    def measured(*arguments):
+        joined = join(*arguments)
+        shares.append(largest_task(joined))
+        return joined
+
+    monkeypatch.setattr(skew, "salted_join", measured)
+    with configured(spark, {"spark.sql.shuffle.partitions": "24"}):
+        yield shares
+
+
+def crowded_points(spark, spread):
+    """A third of them lie within ``spread`` degrees of one place, and the others far apart."""
+    lon = f"if(id % 3 = 0, 0.5D + id / 9000 * {spread}, id % 50 + 0.25D) AS lon"
+    return spark.range(9000).selectExpr("id", lon, "if(id % 3 = 0, 0.5D, id % 7 + 0.25D) AS lat")
+
+
+def test_a_crowded_cell_of_the_spatial_join_is_spread(spark, busiest_joins):
+    squares = [(x * 7 + y, [box(x, y, x + 1, y + 1)]) for x in range(50) for y in range(7)]
+    located = locate(crowded_points(spark, 0), frame(spark, squares, f"district bigint, geom {RINGS}"))
+    assert counts(located, "district")[0] > 3000 and 0 < max(busiest_joins) < 0.2
+
+
+@pytest.mark.parametrize("spread", [0, 1e-4], ids=["one position", "one cube"])
+def test_crowded_seekers_are_spread(spark, busiest_joins, spread):
+    targets = crowded_points(spark, 0).where("id < 1050").withColumnRenamed("id", "target")
+    found = proximity.nearest(crowded_points(spark, spread), targets, 500)
+    assert found.where("distance_m < 20").count() == 9000 and 0 < max(busiest_joins) < 0.2
+
+
+def test_many_uploads_of_one_name_are_spread(spark, busiest_joins):
+    uploads = spark.range(9000).selectExpr("string(id) AS object_uri", "string(if(id % 3 = 0, 0, id)) AS file_name")
+    confirmations = frame(spark, [("0", at("30 08:05"))], CONFIRMATIONS.schema)
+    overdue = unconfirmed(uploads.withColumn("uploaded_at", F.lit(at("30 08:00"))), confirmations)
+    assert overdue.count() == 6000 and 0 < max(busiest_joins) < 0.2
 
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, facts, capsys):
@@ -138,3 +176,12 @@ def test_one_stations_trend_reads_only_that_station(spark, sample_dir, capsys):
 def test_readings_are_reduced_to_one_per_tick_before_they_are_shuffled(spark, sample_dir, capsys):
     inputs.mapped_grid(spark, sample_dir, period.PAST_DAY).explain()
     assert re.search(r"Exchange hashpartitioning\(_from.*\n.*partial_max", capsys.readouterr().out)
+
+
+def test_a_short_grid_does_not_sort_old_history(spark, monkeypatch):
+    ranked, rank = [], asof.greatest_per_key
+    monkeypatch.setattr(asof, "greatest_per_key", lambda rows, keys: ranked.append(rows.count()) or rank(rows, keys))
+    last_hour = period.PAST_DAY.hour_numbers[1]
+    readings = spark.range(5000).selectExpr("id % 2 AS key", f"timestamp_seconds(({last_hour} - id) * 3600) AS time")
+    grid = asof.asof_grid(spark.range(2).toDF("key"), readings, "key", "time", period.PAST_DAY)
+    assert grid.where("time IS NOT NULL").count() == 50 and ranked == [26]
