@@ -4,6 +4,7 @@ Spark's ``to_date``, ``hour`` and ``date_trunc`` read an instant on the session'
 microseconds since the epoch instead, so a table gets the same partitions whoever writes it.
 """
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,13 @@ def is_within(column: str, first: datetime | None, last: datetime | None) -> Col
     return has_begun & (F.col(column) <= F.lit(last)) if last else has_begun
 
 
+def is_on(column: str, days: Collection[date]) -> Column:
+    """Whether the instant lies on one of these UTC days. Their span is stated too, since a scan can skip by that."""
+    if not days:
+        return F.lit(False)
+    return is_within(column, midnight(min(days)), midnight(max(days)) + DAY) & utc_date(column).isin(list(days))
+
+
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between the epoch and the instant; negative before it."""
     micros, unit = F.unix_micros(instant), F.lit(length // MICROSECOND)

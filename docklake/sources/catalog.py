@@ -9,6 +9,10 @@ RAW_SNAPSHOTS = TableSpec("raw_snapshots", schemas.SNAPSHOTS, day_of="ingest_tim
 RAW_ARCHIVE = TableSpec("raw_archive", schemas.SNAPSHOTS, day_of="ingest_time")
 RAW_DISTRICTS = TableSpec("raw_districts", schemas.DISTRICTS, key=("c_ar",))
 FILE_REGISTRY = TableSpec("file_registry", schemas.FILE_REGISTRY)
+# The distinct loads in the raw rows, so that a load need not scan those to know what they hold.
+LOADED_FILES = TableSpec(
+    "loaded_files", "file_name string, ingest_time timestamp", key=("file_name", "ingest_time"), day_of="ingest_time"
+)
 
 # Staging layer: typed, renamed, and limited to accepted stations.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.sources import schemas
-from docklake.sources.storage import parquet_stream
+from docklake.sources.storage import file_or_folder, parquet_stream
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,7 @@ class Dataset:
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table as a stream that picks up files added to it later."""
-        # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
-        return parquet_stream(spark, self.schema, f"{data_dir}/{{{self.name}}}.parquet", files_per_batch)
+        return parquet_stream(spark, self.schema, file_or_folder(self.path(data_dir)), files_per_batch)
 
 
 SNAPSHOTS = Dataset("station_snapshots", schemas.SNAPSHOTS)

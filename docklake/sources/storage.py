@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -10,6 +11,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A stream that is far behind catches up in micro-batches of this size, so a stop costs one of them at most.
 BYTES_PER_BATCH = 256 * 2**30
 _ANY_AGE = "36500d"
+_MOVES_AT_ONCE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +46,12 @@ def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
 
 
+def file_or_folder(path: str) -> str:
+    """A pattern that matches just this path. A file stream refuses the path of a single file, but takes that."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{name}}}"
+
+
 def parquet_stream(
     spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
@@ -56,7 +64,9 @@ class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
+        self._as_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualify(self, path: str) -> str:
@@ -69,9 +79,11 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder, in order; none if it is absent."""
-        if not self.exists(folder):
+        if not self.exists(folder) or not (entries := self._fs.listStatus(self._path(folder))):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        # The paths come over as one text, "{a,b}", since each call into the JVM takes longer than listing a file.
+        paths = self._as_text(self._paths_of(entries))[1:-1]
+        return sorted(f",{paths}".split(f",{entries[0].getPath().getParent().toString()}/")[1:])
 
     def usage(self, folder: str) -> tuple[int, int]:
         """How many data files a folder holds, and its size in bytes."""
@@ -106,8 +118,8 @@ class FileSystem:
             if not self._fs.rename(self._path(source), self._path(target)):
                 raise OSError(f"could not move {source} to {target}")
         elif self._fs.getFileStatus(self._path(source)).isDirectory():
-            for name in self.names(source):
-                self.move_into(f"{source}/{name}", f"{target}/{name}")
+            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+                list(pool.map(lambda name: self.move_into(f"{source}/{name}", f"{target}/{name}"), self.names(source)))
 
     def new_folder(self, parent: str) -> "OwnFolder":
         """Create a folder with a fresh name."""

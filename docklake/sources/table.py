@@ -8,12 +8,13 @@ before the marker leaves the table as it was. After a stop behind it, the next w
 A table has one writer at a time.
 """
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
-from functools import cached_property
+from datetime import MAXYEAR, MINYEAR, UTC, date, datetime
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from docklake.functions import clock
+from docklake.parallel import together
 from docklake.sources.storage import FileSystem, OwnFolder, parquet_stream
 
 log = logging.getLogger(__name__)
 
 DAY_COLUMN = "day"
+# The partition of rows that have no time.
+UNDATED = date(1970, 1, 1)
 SMALL_FILE_BYTES = 4 * 2**20
 _ROWS, _READY, _PUBLISHED = "rows", "_READY", "_PUBLISHED"
 _WHOLE_TABLE = "all rows"
@@ -44,7 +48,7 @@ class TableSpec:
         schema: Its columns, as DDL.
         key: The columns that identify a row, if any do.
         day_of: The timestamp or date column whose UTC day partitions the table.
-        oldest_day: Older rows share the partition of this day, so that stray times don't each get a folder.
+        usual_years: Rows of other years share a partition per year, so that stray times don't each get a folder.
         compact: Whether a write gathers each day into few, evenly sized files, which costs a shuffle.
         bulky: Columns of long values that come in runs of equal ones. Without runs, they are stored in full.
     """
@@ -53,7 +57,7 @@ class TableSpec:
     schema: str
     key: tuple[str, ...] = ()
     day_of: str | None = None
-    oldest_day: date | None = None
+    usual_years: range | None = None
     compact: bool = True
     bulky: tuple[str, ...] = ()
 
@@ -102,6 +106,11 @@ class Table:
         """The partitions that these rows belong to. The calendar bounds what is collected."""
         return sorted(row[0] for row in rows.select(self._day()).distinct().collect())
 
+    def versions(self) -> dict[date, str]:
+        """A digest of each partition's file names. Spark never uses a name twice, so every write changes it."""
+        names = {day: self._files.names(_partition(self.path, day)) for day in self.days()}
+        return {day: hashlib.sha256("/".join(own).encode()).hexdigest()[:16] for day, own in names.items()}
+
     def scattered_days(self) -> list[date]:
         """The partitions that are worth compacting: those of several files that are small on average."""
         usage = {day: self._files.usage(_partition(self.path, day)) for day in self.days()}
@@ -173,10 +182,12 @@ class Table:
         stage = self._stage(rows)
         return self._commit(stage, replaces=set(days).intersection(self.days()))
 
-    def replace_between(self, rows: DataFrame, first: datetime, last: datetime) -> Self:
-        """Drop what is stored for the times from ``first`` through ``last`` and add the rows."""
+    def replace_between(
+        self, rows: DataFrame, first: datetime, last: datetime, days: Iterable[date] | None = None
+    ) -> Self:
+        """Drop what is stored for the times from ``first`` through ``last``, on ``days`` if given, and add the rows."""
         stage = self._stage(rows)
-        days = set(clock.days_between(first, last)).intersection(self.days())
+        days = set(clock.days_between(first, last) if days is None else days).intersection(self.days())
         if days:
             self._add(stage, self.read(days).where(~clock.is_within(self.spec.day_of, first, last)))
         return self._commit(stage, replaces=days)
@@ -210,7 +221,10 @@ class Table:
         """The partition of a row."""
         column = self.spec.day_of
         day = F.col(column) if self.schema[column].dataType == DateType() else clock.utc_date(column)
-        return F.greatest(day, F.lit(self.spec.oldest_day)) if self.spec.oldest_day else day
+        if usual := self.spec.usual_years:
+            year = F.least(F.greatest(F.year(day), F.lit(MINYEAR)), F.lit(MAXYEAR))
+            day = F.when(year.between(usual[0], usual[-1]), day).otherwise(F.make_date(year, F.lit(1), F.lit(1)))
+        return F.coalesce(day, F.lit(UNDATED))
 
     def _days_in(self, folder: str) -> list[date]:
         partitions = (name.partition("=") for name in self._files.names(folder))
@@ -287,12 +301,14 @@ class Table:
         at_once = set() if self.spec.bulky else written & replaced
         if at_once:
             self._overwrite(self._scan_days(staged, at_once), "dynamic")
-        for day in sorted(replaced - at_once):
-            writer = self._scan_days(staged, [day]).write.options(**self.spec.write_options)
-            writer.parquet(_partition(self.path, day), mode="overwrite")
+        together(self.spark, *(partial(self._overwrite_day, staged, day) for day in replaced - at_once))
         for day in sorted(written - replaced):
             self._files.move_into(_partition(staged, day), _partition(self.path, day))
 
+    def _overwrite_day(self, staged: str, day: date) -> None:
+        writer = self._scan_days(staged, [day]).write.options(**self.spec.write_options)
+        writer.parquet(_partition(self.path, day), mode="overwrite")
+
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
         self._writer(rows).option("partitionOverwriteMode", partition_mode).parquet(self.path, mode="overwrite")
 

@@ -2,24 +2,30 @@
 
 import copy
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.network import PARIS, Network
 from docklake.sources import schemas
 from docklake.sources.catalog import RAW_ARCHIVE, RAW_SNAPSHOTS
-from docklake.sources.storage import FileSystem, scratch_folder
+from docklake.sources.storage import FileSystem, file_or_folder, parquet_stream, scratch_folder
 from docklake.sources.table import Table, TableSpec
 
 _SETTINGS = "settings.json"
+_ADOPTED = "adopted"
 _SET_UP, _COMPLETE = "_SET_UP", "complete"
 
 
+class NoLineageError(RuntimeError):
+    """Rows that are to be read where they lie do not say which file they came from, or when."""
+
+
 class NotSetUpError(RuntimeError):
     """The warehouse has not been set up, or its set-up stopped early."""
 
@@ -39,6 +45,7 @@ class Warehouse:
         self.root = self.files.qualify(root)
         self.history = history
         self.network = network
+        self._history_path: str | None = None
         self._loaded_by: datetime | None = None
 
     @classmethod
@@ -47,6 +54,9 @@ class Warehouse:
     ) -> Self:
         """Store the settings with which later runs :meth:`open` the warehouse, and open it."""
         history_path = history_path and FileSystem(spark, history_path).qualify(history_path)
+        lacks_lineage = F.isnull("file_name") | F.isnull("ingest_time")
+        if history_path and not _adopted(spark, history_path).where(lacks_lineage).isEmpty():
+            raise NoLineageError(f"{history_path} has rows without lineage; import them and fill it in instead")
         settings = json.dumps({"network": asdict(network), "history": history_path}, default=str, indent=2)
         FileSystem(spark, root).write_text(f"{root}/{_SETTINGS}", settings)
         return cls.open(spark, root)
@@ -59,9 +69,8 @@ class Warehouse:
             settings = json.loads(stored)
             network = settings["network"]
             warehouse.network = Network(**network | {"reports_after": clock.utc(network["reports_after"])})
-            if settings["history"]:
-                rows = spark.read.schema(schemas.SNAPSHOTS).parquet(settings["history"])
-                warehouse.history = rows.select(*schemas.LOADED_COLUMNS)
+            if path := settings["history"]:
+                warehouse.history, warehouse._history_path = _adopted(spark, path), path
         return warehouse
 
     @classmethod
@@ -92,15 +101,38 @@ class Warehouse:
             rows = rows.unionByName(self.history.where(clock.is_within("ingest_time", *period)))
         return rows
 
+    def snapshots_on(self, days: Collection[date]) -> DataFrame:
+        """The raw rows that were ingested on these days."""
+        rows = self[RAW_SNAPSHOTS].read(days).unionByName(self[RAW_ARCHIVE].read(days))
+        return rows if self.history is None else rows.unionByName(self.history.where(clock.is_on("ingest_time", days)))
+
+    def snapshot_stream(self) -> DataFrame:
+        """All raw rows as a stream. Those of a day that is archived or rewritten come again, so none is missed."""
+        rows = self[RAW_SNAPSHOTS].stream().unionByName(self[RAW_ARCHIVE].stream())
+        if self.history is None:
+            return rows
+        if self._history_path is None:
+            raise ValueError("adopted rows can be streamed only from the path that the warehouse is configured with")
+        return rows.unionByName(parquet_stream(self.spark, schemas.SNAPSHOTS, file_or_folder(self._history_path)))
+
     def extend(self, spec: TableSpec, model: Callable[[DataFrame], DataFrame]) -> Table:
         """Update a table each of whose days is the ``model`` of that day's raw rows.
 
-        Only the new days are computed, and again the last stored one, which was still open.
+        Just the days whose raw files have changed since the last update are computed again, whoever changed them.
         """
-        table = self[spec].recover()
-        open_days = table.days()[-1:]
-        recent = self.snapshots(since=clock.midnight(open_days[0]) if open_days else None)
-        return table.replace_days(model(recent), open_days)
+        table, now = self[spec].recover(), self._raw_versions()
+        then = json.loads(self.files.read_text(self._built_from(spec)) or "{}")
+        if then.get(_ADOPTED) != now[_ADOPTED] or not self.files.exists(table.path):
+            table.replace(model(self.snapshots())).create()
+        elif changed := {date.fromisoformat(day) for day, _ in then.items() ^ now.items()}:
+            table.replace_days(model(self.snapshots_on(changed)), changed)
+        if then != now:
+            self.files.write_text(self._built_from(spec), json.dumps(now))
+        return table
+
+    def mark_extended(self, spec: TableSpec) -> None:
+        """Record that the raw table's writer has itself brought such a table up to date."""
+        self.files.write_text(self._built_from(spec), json.dumps(self._raw_versions()))
 
     def is_set_up(self) -> bool:
         """Whether the last set-up ran to its end."""
@@ -114,3 +146,15 @@ class Warehouse:
     def mark_set_up(self, complete: bool) -> None:
         """Record that a set-up has started, or that it is complete."""
         self.files.write_text(self.folder(_SET_UP), _COMPLETE if complete else "started")
+
+    def _built_from(self, spec: TableSpec) -> str:
+        return self.folder(f"_built_from/{spec.name}.json")
+
+    def _raw_versions(self) -> dict[str, str]:
+        active, archived = self[RAW_SNAPSHOTS].versions(), self[RAW_ARCHIVE].versions()
+        days = {str(day): f"{active.get(day, '')}/{archived.get(day, '')}" for day in active | archived}
+        return days | {_ADOPTED: self._history_path or ""}
+
+
+def _adopted(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.SNAPSHOTS).parquet(path).select(*schemas.LOADED_COLUMNS)
