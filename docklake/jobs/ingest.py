@@ -1,18 +1,20 @@
 """Loading snapshot files into the raw table, each exactly once.
 
 Rows are always written before statuses, and the raw table has the last word on what is loaded. A run that
-stops between the two leaves files PENDING whose rows are present; the next run only marks them.
+stops between the two leaves files PENDING whose rows are present; the next run only marks them. What the raw
+table holds is looked up in a table of its loads, so a run opens none of the old raw files.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.jobs.concurrent import together
+from docklake.jobs.registry import register_bucket
+from docklake.parallel import together
 from docklake.plans import registry
 from docklake.plans.registry import FAILED, PENDING, PROCESSED
-from docklake.sources.catalog import FILE_REGISTRY, RAW_ARCHIVE, RAW_DISTRICTS, RAW_SNAPSHOTS
+from docklake.sources.catalog import FILE_REGISTRY, LOADED_FILES, RAW_ARCHIVE, RAW_DISTRICTS, RAW_SNAPSHOTS
 from docklake.sources.landing import LandingFolder
 from docklake.sources.storage import materialise
 from docklake.sources.table import Table
@@ -58,27 +60,49 @@ def adopt(warehouse: Warehouse, registry_rows: DataFrame | None = None) -> Wareh
     return warehouse
 
 
+def import_rows(warehouse: Warehouse, snapshots: DataFrame) -> Table:
+    """Copy an earlier loader's rows into the raw table. Unlike adopted ones, they can then be filled and repaired."""
+    return warehouse[RAW_SNAPSHOTS].append(snapshots)
+
+
+def loaded_files(warehouse: Warehouse) -> Table:
+    """The table of the loads that the raw rows hold, brought up to date with whatever else has written them."""
+    return warehouse.extend(LOADED_FILES, lambda snapshots: snapshots.select(*LOADED_FILES.key).distinct())
+
+
 def hourly_ingest(
-    warehouse: Warehouse,
-    landing: LandingFolder,
-    run_time: datetime,
-    files: DataFrame | None = None,
-    lookback: timedelta | None = None,
+    warehouse: Warehouse, landing: LandingFolder, run_time: datetime, files: DataFrame | None = None
 ) -> DataFrame:
     """Register the landed files, load the pending ones, and record how each went.
 
     ``files`` names the files to consider, say from a bucket inventory; by default the folder is listed.
-    ``lookback`` is that of :func:`append_files`. Returns each file's ``process_status`` afterwards, its
-    ``rows_appended`` and its ``failure`` in this run.
+    Returns each file's ``process_status`` afterwards, its ``rows_appended`` and its ``failure`` in this run.
     """
     warehouse.require_set_up()
     landed = register_landed(warehouse, landing.list_files() if files is None else files, run_time)
     is_pending = F.col("process_status") == PENDING
-    outcomes = append_files(warehouse, landing, landed.where(is_pending), run_time, lookback)
+    untouched = landed.where(~is_pending).selectExpr(
+        "file_name", "process_status", "0L AS rows_appended", "string(NULL) AS failure"
+    )
+    if landed.where(is_pending).isEmpty():
+        return untouched
+    outcomes = append_files(warehouse, landing, landed.where(is_pending), run_time)
     record_outcomes(warehouse, outcomes, run_time)
     handled = outcomes.select("file_name", _status_after().alias("process_status"), "rows_appended", "failure")
-    untouched = landed.where(~is_pending).selectExpr("file_name", "process_status", "0 AS rows_appended")
-    return handled.unionByName(untouched, allowMissingColumns=True)
+    return handled.unionByName(untouched)
+
+
+def load_registered(warehouse: Warehouse, listing: DataFrame, landing: LandingFolder, run_time: datetime) -> DataFrame:
+    """Register the new files of a bucket ``listing``, and then try every PENDING name, listed or not.
+
+    A file that cannot be fetched from ``landing`` becomes FAILED, so none waits for ever. Returns each tried file's
+    ``outcome``, or its failure if it had one, its ``process_status`` afterwards and its ``rows_appended``.
+    """
+    warehouse.require_set_up()
+    register_bucket(warehouse, listing, run_time)
+    pending = registry.file_status(warehouse[FILE_REGISTRY].read()).where(F.col("process_status") == PENDING)
+    tried = _try_registered(warehouse, landing, pending, run_time)
+    return tried.withColumn("outcome", F.coalesce("failure", "outcome")).drop("failure")
 
 
 def retry_failed(
@@ -94,39 +118,32 @@ def retry_failed(
     if max_attempts is not None:
         given_up = registry.failed_attempts(log).where(F.col("attempts") >= max_attempts)
         failed = failed.join(given_up, "file_name", "left_anti")
-    outcomes = append_files(warehouse, landing, failed.join(landing.list_files(), "file_name", "left"), run_time)
-    record_outcomes(warehouse, outcomes, run_time)
-    return outcomes.select("file_name", "outcome", _status_after().alias("process_status"), "rows_appended")
+    return _try_registered(warehouse, landing, failed, run_time).drop("failure")
 
 
 def register_landed(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> DataFrame:
     """Register the files that are new as PENDING, and return all of ``files`` with their registry state."""
     log = warehouse[FILE_REGISTRY].recover()
-    landed = materialise(files.join(registry.file_status(log.read()), "file_name", "left"))
+    landed = materialise(registry.status_of(files, log.read()))
     is_new = F.isnull("process_status")
     entries = registry.first_entries(landed.where(is_new).select(*files.columns), run_time)
-    log.append(entries)
+    if not entries.isEmpty():
+        log.append(entries)
     return landed.where(~is_new).unionByName(entries)
 
 
-def append_files(
-    warehouse: Warehouse,
-    landing: LandingFolder,
-    files: DataFrame,
-    run_time: datetime,
-    lookback: timedelta | None = None,
-) -> DataFrame:
+def append_files(warehouse: Warehouse, landing: LandingFolder, files: DataFrame, run_time: datetime) -> DataFrame:
     """Append the loadable ones of ``files`` whose name the raw table doesn't hold yet.
 
     Adds to ``files`` the ``outcome`` (``already_loaded``, ``missing``, ``loaded`` or ``failed``),
     ``rows_appended``, ``failure`` and ``error_message``.
-
-    Finding the loaded names scans one column of the whole raw table. If no file stays PENDING for longer
-    than some ``lookback``, pass that, and only the partitions since then are read.
     """
     raw = warehouse[RAW_SNAPSHOTS].recover()
-    outcomes = _outcomes(landing, files, warehouse.snapshots(since=run_time - lookback if lookback else None))
+    outcomes = _outcomes(landing, files, loaded_files(warehouse).read())
     raw.append(_loadable_rows(landing, outcomes, run_time))
+    # After a stop from here on, the next run finds that day's raw files changed, and reads its loads from them.
+    warehouse[LOADED_FILES].append(outcomes.where("outcome = 'loaded'").withColumn("ingest_time", F.lit(run_time)))
+    warehouse.mark_extended(LOADED_FILES)
     return outcomes
 
 
@@ -136,15 +153,23 @@ def record_outcomes(warehouse: Warehouse, outcomes: DataFrame, run_time: datetim
     warehouse[FILE_REGISTRY].append(registry.status_changes(changed, run_time))
 
 
+def _try_registered(warehouse: Warehouse, landing: LandingFolder, statuses: DataFrame, run_time: datetime) -> DataFrame:
+    """Fetch the files by name, load them, and record how each went."""
+    statuses = materialise(statuses)
+    outcomes = append_files(warehouse, landing, statuses.join(landing.find(statuses), "file_name"), run_time)
+    record_outcomes(warehouse, outcomes, run_time)
+    return outcomes.select("file_name", "outcome", _status_after().alias("process_status"), "rows_appended", "failure")
+
+
 def _status_after() -> Column:
     return F.when(F.col("outcome").isin("loaded", "already_loaded"), PROCESSED).otherwise(FAILED)
 
 
-def _outcomes(landing: LandingFolder, files: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _outcomes(landing: LandingFolder, files: DataFrame, loads: DataFrame) -> DataFrame:
     """Decide once what becomes of each file, so that rows and statuses follow from the same decision."""
-    to_check = (
+    to_check = materialise(
         files.drop("error_message")
-        .join(registry.loaded_files(snapshots), "file_name", "left")
+        .join(registry.loaded_files(loads), "file_name", "left")
         .withColumn("size_bytes", F.expr("if(is_loaded, NULL, size_bytes)"))
     )
     outcome = """

@@ -34,6 +34,11 @@ def file_status(log: DataFrame) -> DataFrame:
     )
 
 
+def status_of(files: DataFrame, log: DataFrame) -> DataFrame:
+    """Add its :func:`file_status` to each of some files, else nulls. The rest of the log is not aggregated."""
+    return files.join(file_status(log.join(files, "file_name", "left_semi")), "file_name", "left")
+
+
 def failed_attempts(log: DataFrame) -> DataFrame:
     """How often each file has failed. Copies of a row are one attempt."""
     failures = log.where(F.col("process_status") == FAILED)

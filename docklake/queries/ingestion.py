@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.jobs import ingest, transform
-from docklake.jobs.concurrent import together
+from docklake.jobs.landing_archive import archive_landed_files
+from docklake.parallel import together
 from docklake.plans import dashboards, registry
 from docklake.queries import inputs, period
 from docklake.sources import catalog
-from docklake.sources.datasets import DISTRICTS
+from docklake.sources.datasets import BUCKET_LISTING, DISTRICTS
 from docklake.sources.landing import LandingFolder
+from docklake.sources.storage import scratch_folder
 from docklake.sources.warehouse import Warehouse
 
 
@@ -57,6 +59,18 @@ def hourly_ingest(spark: SparkSession, data_dir: str, run_time: datetime = perio
     return ingest.hourly_ingest(*running_warehouse(spark, data_dir), run_time)
 
 
+def registry_driven_load(spark: SparkSession, data_dir: str, run_time: datetime = period.LOAD_TIME) -> DataFrame:
+    """Register the bucket's new files, try every pending name, and return how each went. None stays pending."""
+    warehouse, landing = running_warehouse(spark, data_dir)
+    return ingest.load_registered(warehouse, BUCKET_LISTING.read(spark, data_dir), landing, run_time)
+
+
+def landing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the processed files whose rows the raw table provably holds to an archive, and account for the others."""
+    archive = LandingFolder(spark, scratch_folder(spark, "landing-archive"))
+    return archive_landed_files(*running_warehouse(spark, data_dir), archive)
+
+
 def failed_file_retry(spark: SparkSession, data_dir: str, run_time: datetime = period.LOAD_TIME) -> DataFrame:
     """Give each failed file one more attempt, and return how it went."""
     return ingest.retry_failed(*running_warehouse(spark, data_dir), run_time)

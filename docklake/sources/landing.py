@@ -6,8 +6,12 @@ So the files are rows of a DataFrame of ``file_name`` and ``size_bytes``. Joins
 deals them out to tasks, and each task opens its share with Arrow. Large files are split by row groups.
 """
 
+import io
+import math
 import sys
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import urlsplit
 
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docklake.sources.schemas import POINT, POSITION_COLUMN, SOURCE_COLUMNS
-from docklake.sources.storage import FileSystem
+from docklake.sources.storage import FileSystem, materialise
 from docklake.sources.wkb import decode_points
 
 # Sent along with the tasks, so the package need not be installed on the executors.
@@ -37,8 +41,48 @@ _ARROW_TYPES = {
 }
 _DECLARED = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SOURCE_COLUMNS.items()])
 _FINDING = pa.struct([("row_count", pa.int64()), ("read_error", pa.string()), ("schema_error", pa.string())])
+_FILES = "file_name string, size_bytes bigint"
 _BATCH_ROWS = 8192
-_READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
+_MAX_NAME_BYTES = 255
+# Opening a file takes about as long as reading this much of one.
+_OPEN_COST_BYTES = 64 * 2**10
+
+
+class _BadContent(Exception):
+    """The bytes of a file arrived, but cannot be decoded."""
+
+
+class _Fetching(io.RawIOBase):
+    """An open file that remembers a failure of the storage, which Arrow reports just like damaged content."""
+
+    def __init__(self, source: pa.NativeFile) -> None:
+        self._source, self.failure = source, None
+        self.seek, self.tell = source.seek, source.tell
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._source.read(size)
+        except OSError as error:
+            self.failure = error
+            raise
+
+
+@contextmanager
+def _inspecting(store: pyarrow.fs.FileSystem, path: str) -> Iterator[pq.ParquetFile]:
+    """Open a file that may hold anything. Whatever goes wrong in decoding it is raised as :class:`_BadContent`.
+
+    A failure to open or fetch it says nothing about the file. That fails the task, and Spark tries it again.
+    """
+    with store.open_input_file(path) as source:
+        fetching = _Fetching(source)
+        content = pa.PythonFile(fetching, "r")
+        try:
+            yield pq.ParquetFile(content, pre_buffer=False, page_checksum_verification=True)
+        except Exception as error:
+            raise fetching.failure or _BadContent(f"{type(error).__name__}: {error}") from None
 
 
 def _connect(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -49,6 +93,14 @@ def _connect(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri("s3" + folder.removeprefix(scheme) if scheme == "s3a" else folder)
 
 
+def _size(store: pyarrow.fs.FileSystem, folder: str, name: str) -> int | None:
+    """The size of the file with exactly this name in the folder. A name that no file could have finds none."""
+    if "/" in name or "\0" in name or len(name.encode()) > _MAX_NAME_BYTES:
+        return None
+    found = store.get_file_info(f"{folder}/{name}")
+    return found.size if found.is_file else None
+
+
 def _stored_type(kind: pa.DataType) -> pa.DataType:
     """Undo the hints that a writer leaves about memory layout, which are no part of a column's type."""
     if isinstance(kind, pa.BaseExtensionType):
@@ -70,8 +122,10 @@ def _differences(file: pq.ParquetFile) -> dict[str, str]:
         if column.physical_type == "INT96" and column.path in found:
             found[column.path] = _ARROW_TYPES["timestamp"]
     differences = {name: "extra" for name in found if name not in SOURCE_COLUMNS}
+    times = Counter(file.schema_arrow.names)
     for field in _DECLARED:
-        if found.get(field.name) != field.type:
+        # A column that comes twice has no one type.
+        if times[field.name] != 1 or found[field.name] != field.type:
             differences[field.name] = "retyped" if field.name in found else "missing"
     return differences
 
@@ -105,13 +159,12 @@ def _check_piece(files: pyarrow.fs.FileSystem, path: str, piece: dict) -> dict:
         return {}
     finding = {"row_count": 0}
     try:
-        with files.open_input_file(path) as source:
-            file = pq.ParquetFile(source, page_checksum_verification=True)
+        with _inspecting(files, path) as file:
             wrong = [f"{name} is {drift}" for name, drift in _differences(file).items() if drift != "extra"]
             finding["schema_error"] = ", ".join(wrong) or None
             finding["row_count"] = sum(batch.num_rows for batch in _batches(file, piece, declared=not wrong))
-    except _READ_ERRORS as error:
-        finding["read_error"] = f"{type(error).__name__}: {error}"
+    except _BadContent as error:
+        finding["read_error"] = str(error)
     return finding
 
 
@@ -155,7 +208,44 @@ class LandingFolder:
                     sizes = pa.array([entry.size for entry in entries], pa.int64())
                     yield pa.record_batch({"file_name": names, "size_bytes": sizes})
 
-        return self.spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string, size_bytes bigint")
+        return materialise(self.spark.range(1, numPartitions=1).mapInArrow(list_folder, _FILES))
+
+    def find(self, names: DataFrame) -> DataFrame:
+        """Each ``file_name`` with its size, or null if there is no such file. The folder is not listed."""
+        folder = self.path
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = _connect(folder)
+            for batch in batches:
+                sizes = [_size(store, base, name) for name in batch["file_name"].to_pylist()]
+                yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+        return self._dealt_names(names).mapInArrow(look_up, _FILES)
+
+    def move(self, files: DataFrame, target: "LandingFolder") -> DataFrame:
+        """Move files to another folder of the same file system, and return each name with its size there.
+
+        Nothing is ever overwritten: a file whose name is taken stays, and gets a null size. A task may be repeated.
+        """
+        folders = self.path, target.path
+        if self.path == target.path or urlsplit(self.path)[:2] != urlsplit(target.path)[:2]:
+            raise ValueError(f"{target.path} must be another folder on the file system of {self.path}")
+        FileSystem(self.spark, target.path).make_folder(target.path)
+
+        def move_one(store: pyarrow.fs.FileSystem, source: str, destination: str, name: str) -> int | None:
+            if _size(store, source, name) is not None:
+                if store.get_file_info(f"{destination}/{name}").type != pyarrow.fs.FileType.NotFound:
+                    return None
+                store.move(f"{source}/{name}", f"{destination}/{name}")
+            return _size(store, destination, name)
+
+        def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (store, source), (_, destination) = map(_connect, folders)
+            for batch in batches:
+                sizes = [move_one(store, source, destination, name) for name in batch["file_name"].to_pylist()]
+                yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+        return materialise(self._dealt_names(files).mapInArrow(move_all, _FILES))
 
     def check(self, files: DataFrame) -> DataFrame:
         """Read the files to their end, and add each one's ``row_count``, ``failure`` and ``error_message``.
@@ -220,9 +310,9 @@ class LandingFolder:
 
         def drift_of(store: pyarrow.fs.FileSystem, path: str) -> dict[str, str]:
             try:
-                with store.open_input_file(path) as source:
-                    return _differences(pq.ParquetFile(source))
-            except _READ_ERRORS:
+                with _inspecting(store, path) as file:
+                    return _differences(file)
+            except _BadContent:
                 return {"": UNREADABLE}
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,15 +325,18 @@ class LandingFolder:
                 ]
                 yield pa.RecordBatch.from_pylist(rows, report)
 
-        names = self._dealt(files.select("file_name"), "file_name")
-        return names.mapInArrow(compare, "file_name string, column_name string, drift string")
+        return self._dealt_names(files).mapInArrow(compare, "file_name string, column_name string, drift string")
 
     def _pieces(self, files: DataFrame) -> DataFrame:
         """One row per file and ``piece`` of it that a task reads. Most files are a single piece."""
         counted = files.selectExpr("*", f"coalesce(size_bytes, 0) div {self.split_bytes} + 1 AS pieces")
-        return self._dealt(counted.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece"), "file_name", "piece")
+        pieces = counted.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+        return pieces.repartition(self._tasks(files, "coalesce(size_bytes, 0)"), "file_name", "piece")
+
+    def _dealt_names(self, files: DataFrame) -> DataFrame:
+        return files.select("file_name").repartition(self._tasks(files, "0"), "file_name")
 
-    def _dealt(self, work: DataFrame, *by: str) -> DataFrame:
-        # A row stands for a whole file. Without a fixed number of partitions, adaptive execution would see
-        # a few bytes per row and give them all to one task.
-        return work.repartition(self.spark.sparkContext.defaultParallelism, *by)
+    def _tasks(self, files: DataFrame, bytes_read: str) -> int:
+        """How many tasks the files call for. Adaptive execution would see a few bytes per row and use just one."""
+        (work,) = files.selectExpr(f"coalesce(sum({bytes_read} + {_OPEN_COST_BYTES}), 0)").first()
+        return max(math.ceil(work / self.split_bytes), self.spark.sparkContext.defaultParallelism)

@@ -1,11 +1,13 @@
+import io
 import math
 import struct
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docklake.sources.landing import LandingFolder
+from docklake.sources.landing import LandingFolder, _check_piece
 from tests.support import assert_same_rows, at, counts, frame, parquet_bytes, records, source_table, wkb_point
 
 
@@ -45,6 +47,7 @@ def landing(spark, tmp_path_factory):
         "damaged and missing": damaged(parquet_bytes(table.drop_columns("ebike")), 0),
         "missing": parquet_bytes(table.rename_columns({"ebike": "EBIKE"})),
         "retyped": parquet_bytes(with_column(table, "capacity", table["capacity"].cast(pa.int32()))),
+        "twice": parquet_bytes(table.append_column("ebike", table["ebike"])),
         "empty and missing": parquet_bytes(table.drop_columns("ebike").slice(0, 0)),
         "empty": parquet_bytes(table.slice(0, 0)),
     }
@@ -56,7 +59,7 @@ def test_each_file_gets_the_first_failure_that_applies(landing):
     assert {name: record["failure"] for name, record in checked.items()} == {
         **dict.fromkeys(["plain", "_odd name %20 [1].gz", "reordered", "extra", "other layout", "int96"]),
         **dict.fromkeys(["no bytes", "error page", "cut", "damaged", "damaged and missing"], "unreadable"),
-        **dict.fromkeys(["missing", "retyped", "empty and missing"], "schema"),
+        **dict.fromkeys(["missing", "retyped", "twice", "empty and missing"], "schema"),
         "empty": "empty",
     }
     assert checked["retyped"]["error_message"] == "capacity is retyped"
@@ -79,6 +82,7 @@ def test_drift_looks_at_the_schema_alone(landing):
             ("missing", "EBIKE", "extra"),
             ("extra", "file_name", "extra"),
             ("retyped", "capacity", "retyped"),
+            ("twice", "ebike", "retyped"),
         ],
     )
 
@@ -94,6 +98,26 @@ def test_a_large_file_is_split_but_loads_or_fails_as_a_whole(spark, tmp_path):
     assert len(counts(rows, "task")) > 1 or spark.sparkContext.defaultParallelism == 1
 
 
+@pytest.mark.parametrize("sound_reads", [0, 1])
+def test_a_failing_storage_fails_the_task_and_not_the_file(sound_reads):
+    content, reads = parquet_bytes(source_table("1")), iter(range(sound_reads))
+
+    class Unreliable(io.BytesIO):
+        def read(self, *size):
+            if next(reads, None) is None:
+                raise OSError("connection reset")
+            return super().read(*size)
+
+    store = SimpleNamespace(open_input_file=lambda _: Unreliable(content))
+    with pytest.raises(OSError, match="connection reset"):
+        _check_piece(store, "sound", {"size_bytes": len(content), "piece": 0, "pieces": 1})
+
+
+def test_the_number_of_tasks_follows_the_bytes(spark, landing):
+    files = spark.range(100).selectExpr("string(id) AS file_name", f"{2**30}L AS size_bytes")
+    assert landing._pieces(files).rdd.getNumPartitions() >= 800
+
+
 def test_only_complete_points_are_decoded(spark, tmp_path):
     sound = [wkb_point(2.25, -48.5), wkb_point(2.25, -48.5, ">")]
     line = struct.pack("<BIdd", 1, 2, 0, 0)
