@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.sources.wkb import TYPE_NAMES, decode_shape
+from docklake.sources.wkb import TYPE_NAMES, decode_shapes
 
 # Polygons, their rings, the rings' positions, and a position's numbers.
 _NESTED = "array<array<array<array<double>>>>"
@@ -26,12 +26,9 @@ _DEFECTS = {
 
 
 def _from_wkb(wkb: str) -> Column:
-    nested = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
-    shape = pa.struct([("geometry_type", pa.string()), ("polygons", nested)])
-
     @F.arrow_udf(f"struct<geometry_type: string, polygons: {_NESTED}>")
     def decode(values: pa.Array) -> pa.Array:
-        return pa.array([decode_shape(value or b"") for value in values.to_pylist()], shape)
+        return decode_shapes(values)
 
     return decode(wkb)
 

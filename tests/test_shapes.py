@@ -2,6 +2,7 @@ import json
 import struct
 
 import pyarrow.parquet as pq
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,7 +10,7 @@ from docklake.jobs import maps
 from docklake.queries.districts import geometry_normalise
 from docklake.sources import schemas, shapes
 from docklake.sources.datasets import GEOMETRY_EXPORTS
-from docklake.sources.wkb import decode_shape
+from docklake.sources.wkb import decode_shapes
 from tests.support import assert_same_rows, frame, records
 
 TRIANGLE = [[0.1, 0.0], [180.0, 0.0], [2.123456789012345, -90.0], [0.1, 0.0]]
@@ -99,8 +100,10 @@ _POSITIONS = st.lists(st.tuples(st.floats(allow_nan=False), st.floats(allow_nan=
 @given(st.lists(st.lists(_POSITIONS, max_size=3), max_size=3), st.sampled_from("<>"), st.data())
 def test_wkb_reads_back_whole_and_never_in_part(polygons, order, data):
     encoded = to_wkb("MultiPolygon", polygons, order)
-    assert decode_shape(encoded) == ("MultiPolygon", polygons)
-    assert decode_shape(encoded[: data.draw(st.integers(0, len(encoded) - 1))]) == (None, None)
+    cut = encoded[: data.draw(st.integers(0, len(encoded) - 1))]
+    whole = ("MultiPolygon", [[list(map(list, ring)) for ring in rings] for rings in polygons])
+    decoded = decode_shapes(pa.array([cut, encoded, None, encoded, cut])).to_pylist()
+    assert [tuple(shape.values()) for shape in decoded] == [(None, None), whole] * 2 + [(None, None)]
 
 
 def test_sample_shapes_encode_back_to_what_was_exported(spark, larger_sample_dir):
