@@ -37,9 +37,9 @@ def loads_per_file(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def file_contents(snapshots: DataFrame) -> DataFrame:
+def file_contents(snapshots: DataFrame, *also_by: str) -> DataFrame:
     """What each loaded file brought: its rows, its distinct stations, and the bikes that they add up to."""
-    return snapshots.groupBy("file_name").agg(
+    return snapshots.groupBy("file_name", *also_by).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("stationcode").alias("station_count"),
         F.sum("numbikesavailable").alias("total_bikes"),

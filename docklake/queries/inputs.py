@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.jobs.ingest import adopt
+from docklake.jobs.ingest import adopt, import_rows
 from docklake.operators.asof import Ticks
 from docklake.plans import staging
 from docklake.plans.districts import station_districts
@@ -23,6 +23,13 @@ def warehouse_on(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.scratch(spark, history=SNAPSHOTS.read(spark, data_dir))
 
 
+def warehouse_holding(spark: SparkSession, snapshots: DataFrame) -> Warehouse:
+    """A new warehouse with these rows stored in its raw table, for the jobs that change that."""
+    warehouse = Warehouse.scratch(spark)
+    import_rows(warehouse, snapshots)
+    return warehouse
+
+
 def warehouse_with_registry(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that has also taken over the folder's file registry."""
     return adopt(warehouse_on(spark, data_dir), FILE_REGISTRY.read(spark, data_dir))
@@ -57,10 +64,13 @@ def located_stations(spark: SparkSession, data_dir: str, named: bool = False) ->
     return station_districts(stations, staged_districts(spark, data_dir))
 
 
-def located_grid(spark: SparkSession, data_dir: str, ticks: Ticks, named: bool = False) -> DataFrame:
-    """The hourly status of the located stations."""
+def located_grid(
+    spark: SparkSession, data_dir: str, ticks: Ticks, named: bool = False, with_docks: bool = False
+) -> DataFrame:
+    """The hourly status of the located stations. Docks only break the last tie, so bikes are the same without."""
     readings = staging.status_readings(SNAPSHOTS.read(spark, data_dir))
-    return hourly_status(located_stations(spark, data_dir, named), readings, ticks)
+    needed = readings if with_docks else readings.drop("numdocksavailable")
+    return hourly_status(located_stations(spark, data_dir, named), needed, ticks)
 
 
 def mapped_grid(spark: SparkSession, data_dir: str, ticks: Ticks) -> DataFrame:
