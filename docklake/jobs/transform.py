@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
-from docklake.jobs.concurrent import together
 from docklake.jobs.ingest import hourly_ingest
 from docklake.operators.asof import TICK, Ticks
 from docklake.operators.expectations import require_passed, run_tests
 from docklake.operators.skew import lookup_join
+from docklake.parallel import together
 from docklake.plans import districts as district_plans
 from docklake.plans import quality, staging
 from docklake.plans.status import status_mart
@@ -27,23 +27,26 @@ from docklake.sources.warehouse import Warehouse
 
 def daily_transform(warehouse: Warehouse, run_time: datetime) -> None:
     """Bring every model up to date, then test them. A failed test raises ``ExpectationError``."""
-    spark, ticks = warehouse.spark, Ticks.past_day(run_time)
+    spark = warehouse.spark
     stations, districts = together(
         spark, lambda: update_stations(warehouse, run_time), lambda: stage_districts(warehouse).read()
     )
-    located, *_ = together(
+
+    def update_marts() -> None:
+        located = place_stations(warehouse, stations, districts).read()
+        together(
+            spark,
+            lambda: publish_station_density(warehouse, located, districts),
+            lambda: update_status_mart(warehouse, located, districts, run_time),
+        )
+
+    together(
         spark,
-        lambda: place_stations(warehouse, stations, districts).read(),
+        update_marts,
         lambda: warehouse[catalog.STATION_INFO].replace(stations),
         lambda: extend_station_status(warehouse, warehouse[catalog.STATION_CODES].read()),
     )
-    readings = _readings_for(warehouse, located, ticks)
-    together(
-        spark,
-        lambda: publish_station_density(warehouse, located, districts),
-        lambda: upsert_status_mart(warehouse, located, readings, districts, run_time),
-    )
-    require_tested(warehouse, ticks)
+    require_tested(warehouse, Ticks.past_day(run_time))
 
 
 def landing_to_marts(warehouse: Warehouse, landing: LandingFolder, run_time: datetime) -> None:
@@ -64,6 +67,16 @@ def update_stations(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return staging.describe_stations(summary.join(codes, "station_code", "left_semi"))
 
 
+def rebuild_stations(warehouse: Warehouse, run_time: datetime) -> Table:
+    """Judge every station anew from all raw rows, as is due when some were withdrawn. Returns the station info."""
+    summaries = staging.summarise_stations(warehouse.snapshots(), warehouse.network)
+    accepted = staging.accepted(warehouse[catalog.STATION_SUMMARY].replace(summaries).read(), warehouse.network)
+    codes = warehouse[catalog.STATION_CODES].recover()
+    dated = accepted.join(codes.read(), "station_code", "left")
+    codes.replace(dated.withColumn("added_at", F.coalesce("added_at", F.lit(run_time))))
+    return warehouse[catalog.STATION_INFO].replace(staging.describe_stations(accepted))
+
+
 def update_station_summary(warehouse: Warehouse) -> Table:
     """Fold the raw rows loaded since the last run into the stored summary of each station."""
     table, network = warehouse[catalog.STATION_SUMMARY].recover(), warehouse.network
@@ -120,6 +133,12 @@ def publish_station_density(warehouse: Warehouse, located: DataFrame, districts:
     return warehouse[catalog.STATION_DENSITY_MART].replace(mart)
 
 
+def update_status_mart(warehouse: Warehouse, located: DataFrame, districts: DataFrame, run_time: datetime) -> Table:
+    """Bring the status mart up to ``run_time`` from the new raw rows. :func:`update_stations` must have run."""
+    readings = _readings_for(warehouse, located, Ticks.past_day(run_time))
+    return upsert_status_mart(warehouse, located, readings, districts, run_time)
+
+
 def upsert_status_mart(
     warehouse: Warehouse, located: DataFrame, readings: DataFrame, districts: DataFrame, run_time: datetime
 ) -> Table:
@@ -163,28 +182,27 @@ def require_tested(warehouse: Warehouse, ticks: Ticks) -> None:
 
 
 def _readings_for(warehouse: Warehouse, located: DataFrame, ticks: Ticks) -> DataFrame:
-    """As little of the status table as still gives every located station its last reading at each tick.
+    """As few raw rows as still give every located station its last reading at each tick.
 
     A quiet station's last reading may be years old, but the previous run left it in the mart, at the tick
-    that both runs share. Status rows stored since then are later than any of these carried readings. Only
-    for stations that have none, mostly new ones, are older rows looked up, from their first load on.
+    that both runs share. Rows loaded since then are later than any of these carried readings. Only for
+    stations that have none, mostly new ones, are older rows looked up, from their first load on.
     """
-    status, mart = warehouse[catalog.STATION_STATUS], warehouse[catalog.STATUS_MART].recover()
+    mart = warehouse[catalog.STATUS_MART].recover()
     if ticks.days[0] not in mart.days():
-        return status.read()
+        return staging.status_readings(warehouse.snapshots())
     carried = (
         mart.read(ticks.days[:1])
         .where((F.col(TICK) == F.lit(ticks.first)) & F.isnotnull("last_record_time"))
         .withColumnRenamed("last_record_time", "update_time")
         .select(*staging.STATUS_COLUMNS)
     )
-    (carried_until,) = clock.instants_of(carried, F.max("update_time"))
-    if carried_until is None:
-        return status.read()
     summary = warehouse[catalog.STATION_SUMMARY].read()
     newcomers = summary.join(located, "station_code", "left_semi").join(carried, "station_code", "left_anti")
+    (carried_until,) = clock.instants_of(carried, F.max("update_time"))
     (first_load,) = clock.instants_of(newcomers, F.min("first_ingest_time"))
-    readings = status.since(carried_until).unionByName(carried)
-    if first_load and first_load < carried_until:
-        return readings.unionByName(staging.of_stations(status.since(first_load), newcomers))
-    return readings
+    readings = staging.status_readings(warehouse.snapshots(since=carried_until))
+    if carried_until and first_load and first_load < carried_until:
+        older = staging.status_readings(warehouse.as_of(carried_until).snapshots(since=first_load))
+        readings = readings.unionByName(staging.of_stations(older, newcomers))
+    return readings.unionByName(carried, allowMissingColumns=True)

@@ -57,6 +57,19 @@ def sql_grid(stations: str, ticks: Ticks) -> str:
         ASOF LEFT JOIN loads ON slots.station_code = loads.station_code AND normalized_time >= update_time)"""
 
 
+def sql_differences(one: str, other: str) -> str:
+    """The end of a query for the rows in which two hourly statuses differ, with both sides' values."""
+    names = {
+        "numbikesavailable": "bikes",
+        "numdocksavailable": "docks",
+        "last_record_time": "record_time",
+        "arrondissement_id": "arrondissement_id",
+    }
+    values = ", ".join(f"{side}.{column} AS {side}_{name}" for column, name in names.items() for side in (one, other))
+    differ = " OR ".join(f"{one}.{column} IS DISTINCT FROM {other}.{column}" for column in names)
+    return f"{values} FROM {one} FULL JOIN {other} USING (station_code, normalized_time) WHERE {differ}"
+
+
 SQL_IN_CITY = "is_installed = 'OUI' AND nom_arrondissement_communes = 'Paris'"
 SQL_NO_OLD_REPORT = "min(duedate) > TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 

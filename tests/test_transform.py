@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docklake.functions.clock import utc
-from docklake.jobs import ingest, maps, side_tables, transform
+from docklake.jobs import corrections, ingest, maps, side_tables, transform
 from docklake.operators.asof import Ticks
 from docklake.operators.expectations import ExpectationError, Expectations, failures, run_tests
 from docklake.plans import quality
@@ -107,7 +107,7 @@ def test_each_model_holds_what_its_query_gives(spark, warehouse, awkward_dir):
 
 
 def test_a_second_run_carries_old_readings_in_and_follows_changes(between_runs, after_both_runs):
-    carried = {"busy": 1, "quiet": 3, "moves": 4, "found later": 5, "accepted later": None}
+    carried = {"busy": 1, "quiet": 3, "moves": 4, "found later": 5, "accepted later": 6}
     assert bikes_at(after_both_runs, "30 00:00") == carried
     assert bikes_at(after_both_runs, "30 01:00") == carried | {"busy": 2}
     assert bikes_at(after_both_runs, "31 00:00") == dict(zip(carried, [7, 3, 8, 9, 10]))
@@ -118,6 +118,26 @@ def test_a_second_run_carries_old_readings_in_and_follows_changes(between_runs,
         assert older and older <= data_files(after_both_runs[spec])
 
 
+def test_the_audit_explains_where_daily_runs_and_a_rebuild_part(after_both_runs, tmp_path):
+    warehouse, ticks = copy_of(after_both_runs, tmp_path), Ticks(at("29 23:00"), at("30 00:00"))
+    mart = warehouse[catalog.STATUS_MART]
+    mart.upsert(mart.since(ticks.last, ticks.last).where("station_code = 'quiet'").replace(3, 99, "numbikesavailable"))
+    before = data_files(mart)
+    audit = corrections.audit_status_mart(warehouse, ticks)
+    assert_same_rows(
+        audit.select("station_code", "normalized_time", "reason", "written_at", "kept_bikes", "rebuilt_bikes"),
+        [
+            ("busy", ticks.first, "no_longer_accepted", FIRST_RUN, 1, None),
+            ("busy", ticks.last, "no_longer_accepted", SECOND_RUN, 1, None),
+            ("moves", ticks.first, "district_changed", FIRST_RUN, 4, 4),
+            ("found later", ticks.first, "located_late", None, None, 5),
+            ("accepted later", ticks.first, "accepted_late", None, None, 6),
+            ("quiet", ticks.last, "reading_differs", SECOND_RUN, 99, 3),
+        ],
+    )
+    assert data_files(mart) == before
+
+
 def test_a_daily_run_does_not_read_old_partitions(after_both_runs, tmp_path):
     warehouse = copy_of(after_both_runs, tmp_path)
     old_files = list(tmp_path.glob("*/day=2025-10-[12]*/*.parquet"))
