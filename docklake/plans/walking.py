@@ -10,11 +10,13 @@ from docklake.functions import geometry
 from docklake.operators import proximity
 from docklake.operators.asof import TICK
 from docklake.operators.components import connected_cells
+from docklake.operators.coverage import covered_shares
 from docklake.operators.skew import lookup_join
 from docklake.sources.storage import materialise
 
 WALKING_DISTANCE_M = 500
 SHORT_WALK_M = 400
+CATCHMENT_M = 300
 
 
 def on_the_map(stations: DataFrame) -> DataFrame:
@@ -42,13 +44,21 @@ def _nearest_with_any(grid: DataFrame, count: str, radius_m: float) -> DataFrame
     return found.selectExpr("station_code", TICK, "nearest.station_code AS nearest_code", "nearest.stock", "distance_m")
 
 
+def walk_coverage(stations: DataFrame, districts: DataFrame, radius_m: float = CATCHMENT_M) -> DataFrame:
+    """The share of each district's area within ``radius_m`` of any station, to 0.01; null without a boundary."""
+    shares = covered_shares(districts, "arrondissement_id", on_the_map(stations), radius_m)
+    return districts.join(shares, "arrondissement_id", "left").selectExpr(
+        "arrondissement_id", "arrondissement_name", "if(geom IS NULL, NULL, nvl(covered_share, 0)) AS covered_share"
+    )
+
+
 def walk_groups(stations: DataFrame, radius_m: float = SHORT_WALK_M, crowd: int = proximity.CROWD) -> DataFrame:
     """Group the stations that any chain of short walks connects. A group is named after its lowest code."""
     stations = materialise(on_the_map(stations))
     sites = materialise(proximity.neighbourhoods(stations, radius_m, crowd))
     links = sites.selectExpr("cell AS a", "explode(reached_cells) AS b").where("a <= b")
-    labelled = lookup_join(sites.drop("reached_cells"), connected_cells(links), ["cell"], salts=4)
-    members = materialise(lookup_join(stations, labelled.drop("cell"), ["lon", "lat"], salts=4))
+    labelled = lookup_join(sites.drop("reached_cells"), connected_cells(links), ["cell"])
+    members = materialise(lookup_join(stations, labelled.drop("cell"), ["lon", "lat"]))
     groups = members.groupBy("component").agg(
         F.min("station_code").alias("group_code"), F.count("*").alias("group_size")
     )

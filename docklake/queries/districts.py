@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.jobs import maps, transform
-from docklake.plans import districts, staging
+from docklake.plans import districts, staging, walking
 from docklake.queries import inputs
 from docklake.queries.sql import SQL_ACCEPTED, SQL_LOCATED, sql_containing
 from docklake.sources import shapes
@@ -74,10 +74,16 @@ def top_station_density_district(spark: SparkSession, data_dir: str) -> DataFram
 
 
 TOP_STATION_DENSITY_DISTRICT_SQL = f"""
-    SELECT * FROM ({STATION_DENSITY_MART_SQL}) WHERE station_density IS NOT NULL
+    SELECT * FROM ({STATION_DENSITY_MART_SQL}) WHERE NOT isnan(station_density)
     ORDER BY station_density DESC, arrondissement_id LIMIT 1"""
 
 
+def district_walk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each district within 300 m of an accepted station, which shows the gaps that density hides."""
+    stations = staging.station_info(SNAPSHOTS.read(spark, data_dir), labels=[])
+    return walking.walk_coverage(stations, inputs.staged_districts(spark, data_dir))
+
+
 def density_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored density mart as GeoJSON, and return each feature with its centroid and label."""
     return maps.export_density_map(_with_density_mart(spark, data_dir))
