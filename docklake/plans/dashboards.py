@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.functions.numbers import density, share
-from docklake.network import PARIS, Network
 from docklake.operators.asof import TICK
 
 BIKES, DOCKS = "numbikesavailable", "numdocksavailable"
@@ -85,7 +84,7 @@ def mean_bike_density(grid: DataFrame) -> DataFrame:
     """Each district's bikes per square kilometre, averaged over the ticks at which it has a count."""
     district = ["arrondissement_id", "arrondissement_name", "surface_km2"]
     return (
-        grid.where(f"surface_km2 > 0 AND {BIKES} IS NOT NULL")
+        grid.where(f"surface_km2 > 0 AND NOT isnan(surface_km2) AND {BIKES} IS NOT NULL")
         .groupBy(*district)
         .agg(F.expr(f"sum({BIKES}) / count(DISTINCT {TICK}) / surface_km2 AS mean_bike_density"))
         .drop("surface_km2")
@@ -112,28 +111,6 @@ def service_levels(grid: DataFrame) -> DataFrame:
     )
 
 
-def bike_tides(grid: DataFrame, network: Network = PARIS) -> DataFrame:
-    """How many bikes each district gains on average in the hour up to each hour of the local day.
-
-    Changes are taken station by station, so a station that joins the feed doesn't look like a wave of arrivals.
-    """
-    before = F.lag(F.struct(TICK, BIKES)).over(Window.partitionBy("station_code").orderBy(TICK))
-    is_next_hour = clock.seconds_between(f"before.{TICK}", TICK) == clock.HOUR.total_seconds()
-    return (
-        grid.withColumn("before", before)
-        .withColumn("change", F.col(BIKES) - F.col(f"before.{BIKES}"))
-        .where(is_next_hour & F.isnotnull("change"))
-        .groupBy("arrondissement_id", TICK)
-        .agg(F.sum("change").alias("net_change"))
-        .groupBy(
-            "arrondissement_id",
-            clock.is_weekend(TICK, network.time_zone).alias("is_weekend"),
-            clock.local_hour(TICK, network.time_zone).alias("local_hour"),
-        )
-        .agg(F.count("*").alias("hours"), F.avg("net_change").alias("mean_net_change"))
-    )
-
-
 def heatmap_cells(grid: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Bikes per map cell and hour, for a heatmap of more stations than a map can draw."""
     cell = [F.expr(f"floor(lon * {cells_per_degree}) AS cell_x"), F.expr(f"floor(lat * {cells_per_degree}) AS cell_y")]

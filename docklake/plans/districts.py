@@ -60,8 +60,8 @@ def station_density(located: DataFrame) -> DataFrame:
 
 def densest_district(densities: DataFrame) -> DataFrame:
     """The district with the most stations per square kilometre; of equals, the lowest id."""
-    ranked = densities.where("station_density IS NOT NULL").orderBy(F.desc("station_density"), "arrondissement_id")
-    return ranked.limit(1)
+    known = densities.where("station_density IS NOT NULL AND NOT isnan(station_density)")
+    return known.orderBy(F.desc("station_density"), "arrondissement_id").limit(1)
 
 
 def with_geojson(districts: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from docklake.operators.skew import greatest_per_key, lookup_join
 from docklake.operators.timeline import Timeline
 
 MAX_STEP = 2 * clock.HOUR
+# A longer step could not be laid to one hour.
+MAX_TIDE_STEP = 90 * clock.MINUTE
 ROLLING_DAYS = 7
 
 
@@ -77,8 +79,8 @@ def outages(snapshots: DataFrame) -> DataFrame:
     return _periods(snapshots, readings, "outage_kind")
 
 
-def bike_flows(snapshots: DataFrame, max_step: timedelta = MAX_STEP) -> DataFrame:
-    """Each station's daily arrivals and departures, as far as they show between consecutive readings.
+def _steps(snapshots: DataFrame, max_step: timedelta) -> DataFrame:
+    """The ``change`` from each reading's ``previous`` one.
 
     Readings more than ``max_step`` apart say too little about what happened between them, and are no step.
     """
@@ -88,6 +90,42 @@ def bike_flows(snapshots: DataFrame, max_step: timedelta = MAX_STEP) -> DataFram
         .with_previous(readings, ["update_time", "bikes"])
         .where(clock.seconds_between("previous.update_time", "update_time") <= max_step.total_seconds())
         .withColumn("change", F.expr("bikes - previous.bikes"))
+    )
+
+
+def bike_tides(
+    snapshots: DataFrame, located: DataFrame, network: Network = PARIS, max_step: timedelta = MAX_TIDE_STEP
+) -> DataFrame:
+    """How many bikes each district's ``located`` stations gain on average during each hour of the local day.
+
+    A step between two real readings counts for the hour that holds its middle, so one from 06:55 to 07:55 has
+    ``local_hour`` 7. A feed that stalls adds nothing, and nor does a station that joins it. ``hours`` says on how
+    many hours with any step the mean rests.
+    """
+    middle = F.expr("timestamp_micros((unix_micros(previous.update_time) + unix_micros(update_time)) div 2)")
+    local_time = F.from_utc_timestamp(middle, network.time_zone)
+    when = {
+        "hour_number": clock.period_number(local_time, clock.HOUR),
+        # Tells apart the two hours that the clock shows alike when it is put back.
+        "utc_offset": clock.seconds_between(middle, local_time),
+        "is_weekend": clock.is_weekend(middle, network.time_zone),
+        "local_hour": clock.local_hour(middle, network.time_zone),
+    }
+    hourly = _steps(snapshots, max_step).withColumns(when).groupBy("station_code", *when)
+    return (
+        hourly.agg(F.sum("change").alias("change"))
+        .join(located.select("station_code", "arrondissement_id"), "station_code")
+        .groupBy("arrondissement_id", *when)
+        .agg(F.sum("change").alias("net_change"))
+        .groupBy("arrondissement_id", "is_weekend", "local_hour")
+        .agg(F.count("*").alias("hours"), F.avg("net_change").alias("mean_net_change"))
+    )
+
+
+def bike_flows(snapshots: DataFrame, max_step: timedelta = MAX_STEP) -> DataFrame:
+    """Each station's daily arrivals and departures, as far as they show in steps of up to ``max_step``."""
+    return (
+        _steps(snapshots, max_step)
         .groupBy("station_code", clock.utc_date("update_time").alias("flow_date"))
         .agg(
             F.expr("count(*) AS step_count"),

@@ -3,13 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docklake.jobs import side_tables
 from docklake.operators.asof import Ticks
-from docklake.plans import dashboards
+from docklake.plans import dashboards, staging, usage
+from docklake.plans.districts import station_districts
+from docklake.plans.status import hourly_status
 from docklake.queries import period
-from docklake.queries.inputs import located_grid, mapped_grid
+from docklake.queries.inputs import located_grid, located_stations, mapped_grid, staged_districts
 from docklake.queries.sql import SQL_LOCATED, SQL_ON_THE_MAP, sql_grid
+from docklake.sources.datasets import SNAPSHOTS
 from docklake.sources.warehouse import Warehouse
 
 HUB_STATION = "1000"
@@ -79,7 +83,9 @@ def station_trend(
     spark: SparkSession, data_dir: str, station_code: str = HUB_STATION, ticks: Ticks = period.WHOLE_PERIOD
 ) -> DataFrame:
     """The station trend tile: one station's hourly bike and dock counts."""
-    return dashboards.station_trend(located_grid(spark, data_dir, ticks), station_code)
+    snapshots = SNAPSHOTS.read(spark, data_dir).where(F.col("stationcode") == station_code)
+    located = station_districts(staging.station_info(snapshots, labels=[]), staged_districts(spark, data_dir))
+    return dashboards.station_trend(hourly_status(located, staging.status_readings(snapshots), ticks), station_code)
 
 
 STATION_TREND_SQL = f"""
@@ -121,7 +127,7 @@ DISTRICT_MEAN_BIKE_DENSITY_SQL = f"""
     WITH {SQL_LOCATED}, {sql_grid("located", period.PAST_DAY)},
     totals AS (
         SELECT arrondissement_id, arrondissement_name, surface_km2, normalized_time, sum(numbikesavailable) AS bikes
-        FROM grid WHERE surface_km2 > 0 GROUP BY ALL)
+        FROM grid WHERE surface_km2 > 0 AND NOT isnan(surface_km2) GROUP BY ALL)
     SELECT arrondissement_id, arrondissement_name, avg(bikes) / surface_km2 AS mean_bike_density
     FROM totals WHERE bikes IS NOT NULL GROUP BY arrondissement_id, arrondissement_name, surface_km2"""
 
@@ -137,7 +143,7 @@ TOP_BIKE_DENSITY_DISTRICT_SQL = f"""{DISTRICT_MEAN_BIKE_DENSITY_SQL}
 
 def district_service_levels(spark: SparkSession, data_dir: str, ticks: Ticks = period.WHOLE_PERIOD) -> DataFrame:
     """Per district and day, how many station-hours had no bikes or no free docks."""
-    return dashboards.service_levels(located_grid(spark, data_dir, ticks))
+    return dashboards.service_levels(located_grid(spark, data_dir, ticks, with_docks=True))
 
 
 DISTRICT_SERVICE_LEVELS_SQL = f"""
@@ -149,22 +155,27 @@ DISTRICT_SERVICE_LEVELS_SQL = f"""
     FROM grid WHERE numbikesavailable IS NOT NULL AND numdocksavailable IS NOT NULL GROUP BY ALL"""
 
 
-def district_bike_tides(spark: SparkSession, data_dir: str, ticks: Ticks = period.WHOLE_PERIOD) -> DataFrame:
-    """How many bikes each district usually gains or loses at each local hour, on weekdays and at weekends."""
-    return dashboards.bike_tides(located_grid(spark, data_dir, ticks))
+def district_bike_tides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes each district usually gains or loses during each local hour, on weekdays and at weekends."""
+    return usage.bike_tides(SNAPSHOTS.read(spark, data_dir), located_stations(spark, data_dir))
 
 
 DISTRICT_BIKE_TIDES_SQL = f"""
-    WITH {_SQL_WHOLE_PERIOD},
+    WITH {SQL_LOCATED},
+    readings AS (
+        SELECT stationcode AS station_code, epoch_us(ingest_time) AS micros, max(numbikesavailable) AS bikes
+        FROM station_snapshots WHERE is_installed = 'OUI' AND numbikesavailable >= 0 GROUP BY ALL),
+    steps AS (
+        SELECT *, lag(micros) OVER in_order AS earlier, bikes - lag(bikes) OVER in_order AS change
+        FROM readings JOIN located USING (station_code) WINDOW in_order AS (PARTITION BY station_code ORDER BY micros)),
     changes AS (
-        SELECT now.arrondissement_id, now.normalized_time, timezone('Europe/Paris', now.normalized_time) AS wall,
-               sum(now.numbikesavailable - earlier.numbikesavailable) AS net_change
-        FROM grid now JOIN grid earlier
-          ON now.station_code = earlier.station_code AND now.normalized_time = earlier.normalized_time + INTERVAL 1 HOUR
-        GROUP BY ALL)
-    SELECT arrondissement_id, isodow(wall) >= 6 AS is_weekend, hour(wall)::INT AS local_hour, count(*) AS hours,
+        SELECT arrondissement_id, to_timestamp((earlier + micros) // 7200000000 * 3600) AS hour,
+               sum(change) AS net_change
+        FROM steps WHERE micros - earlier <= 5400000000 GROUP BY ALL)
+    SELECT arrondissement_id, isodow(timezone('Europe/Paris', hour)) >= 6 AS is_weekend,
+           hour(timezone('Europe/Paris', hour))::INT AS local_hour, count(*) AS hours,
            avg(net_change) AS mean_net_change
-    FROM changes WHERE net_change IS NOT NULL GROUP BY ALL"""
+    FROM changes GROUP BY ALL"""
 
 
 def heatmap_cells(spark: SparkSession, data_dir: str, ticks: Ticks = period.PAST_DAY) -> DataFrame:
