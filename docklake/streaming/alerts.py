@@ -5,7 +5,7 @@ short gaps. Where each episode stood at the end of each day is stored. A late si
 work from its own day on, however long ago its episode began.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,16 +67,18 @@ def empty_alerts(
         f"stationcode IS NOT NULL AND is_renting = '{YES}' AND numbikesavailable = 0"
     ).selectExpr("stationcode AS station_code", "ingest_time AS seen_at")
 
-    def update(batch: DataFrame) -> None:
+    def redo_from(first_day: date) -> None:
         log, states, alerts = (warehouse[spec].recover() for spec in (EMPTY_SIGHTINGS, EPISODE_DAYS, EMPTY_ALERTS))
-        days = runner.log_distinct(log, batch)
-        if not days:
-            return
-        first_day, eve = days[0], days[0] - clock.DAY
+        eve = first_day - clock.DAY
         continued = episode_days(states.read([eve]), log.read(log.days(first_day)), max_gap)
         states.replace_days(continued.where(clock.utc_date("last_seen") >= first_day), states.days(first_day))
         episodes = _latest_state(states.read(states.days(eve)))
         lasting = episodes.where(clock.seconds_between("first_seen", "last_seen") >= alert_after.total_seconds())
         alerts.replace_days(lasting, alerts.days(eve))
 
+    def update(batch: DataFrame) -> None:
+        with runner.logging_distinct(warehouse, EMPTY_SIGHTINGS, batch) as days:
+            if days:
+                redo_from(days[0])
+
     return runner.start(sightings, warehouse, "empty_alerts", update, every)

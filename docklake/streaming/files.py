@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docklake.functions import clock
 from docklake.functions.file_names import base_name
-from docklake.jobs.concurrent import together
 from docklake.jobs.ingest import hourly_ingest
+from docklake.operators.skew import balanced_join
 from docklake.plans.registry import PROCESSED, snapshot_objects
 from docklake.sources.landing import LandingFolder
 from docklake.sources.storage import file_stream
@@ -34,14 +34,13 @@ OVERDUE_FILES = TableSpec(
 PROCESSING_LIMIT = 15 * clock.MINUTE
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file sources give no row for these, so each micro-batch looks for them itself.
-_HIDDEN_FROM_SPARK = "size_bytes = 0 OR left(file_name, 1) IN ('_', '.')"
+_HIDDEN_FROM_SPARK = "size_bytes = 0 OR left(file_name, 1) IN ('_', '.') OR endswith(file_name, '._COPYING_')"
 
 
 def ingest_files(
     warehouse: Warehouse,
     landing: LandingFolder,
     every: str | None = None,
-    lookback: timedelta | None = None,
     now: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> StreamingQuery:
     """Watch the landing folder and load each file once, just as the hourly load does.
@@ -52,11 +51,15 @@ def ingest_files(
     arrivals = file_stream(spark, _BINARY_FILES).format("binaryFile").load(landing.path)
     files = arrivals.select(base_name("path").alias("file_name"), F.col("length").alias("size_bytes"))
 
+    # This adds no file, but makes every trigger start a micro-batch, also if only hidden files have landed.
+    beat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    files = files.union(beat.selectExpr("'' AS file_name", "0L AS size_bytes"))
+
     def load(batch: DataFrame) -> None:
         # Spark has split the batch by the files' sizes, but their names need few tasks.
         arrived = batch.where(f"NOT ({_HIDDEN_FROM_SPARK})").coalesce(spark.sparkContext.defaultParallelism)
         overlooked = landing.list_files().where(_HIDDEN_FROM_SPARK)
-        hourly_ingest(warehouse, landing, now(), arrived.union(overlooked), lookback)
+        hourly_ingest(warehouse, landing, now(), arrived.union(overlooked))
 
     return runner.start(files, warehouse, "ingest_files", load, every)
 
@@ -66,18 +69,19 @@ def unconfirmed(uploads: DataFrame, confirmations: DataFrame, limit: timedelta =
 
     With time cut into periods of that length, the wait ends in the next period. So only two confirmations
     can matter, the last of the upload's own period and the first of the next, however many a name has.
-    Very many uploads of one name at one time are split by adaptive execution, like any skewed join key.
     """
-    period = clock.period_number("confirmed_at", limit).alias("period")
     deciding = (
-        confirmations.groupBy(F.col("file_name").alias("confirmed_name"), period)
-        .agg(F.max("confirmed_at").alias("latest"), F.min("confirmed_at").alias("earliest"))
-        .selectExpr("confirmed_name", "stack(2, period, latest, period - 1, earliest) AS (period, confirmed_at)")
+        confirmations.select("file_name", clock.period_number("confirmed_at", limit).alias("n"), "confirmed_at")
+        .selectExpr("file_name", "stack(2, n, confirmed_at, NULL, n - 1, NULL, confirmed_at) AS (period, now, next)")
+        .groupBy("file_name", "period")
+        .agg(F.max("now").alias("last_in_period"), F.min("next").alias("first_in_next"))
     )
-    confirms = (clock.period_number("uploaded_at", limit) == F.col("period")) & F.expr(
-        "file_name = confirmed_name AND confirmed_at BETWEEN uploaded_at AND deadline"
+    waits = {"period": clock.period_number("uploaded_at", limit), "deadline": F.col("uploaded_at") + F.lit(limit)}
+    return (
+        balanced_join(uploads.withColumns(waits), deciding, ["file_name", "period"], F.xxhash64("object_uri"), "left")
+        .where("(last_in_period >= uploaded_at OR first_in_next <= deadline) IS NOT TRUE")
+        .select(*uploads.columns, "deadline")
     )
-    return uploads.withColumn("deadline", F.col("uploaded_at") + F.lit(limit)).join(deciding, confirms, "left_anti")
 
 
 def overdue_files(
@@ -100,14 +104,14 @@ def overdue_files(
     )
 
     def update(batch: DataFrame) -> None:
-        upload_days, confirmation_days = together(
-            warehouse.spark,
-            lambda: runner.log_distinct(warehouse[UPLOADS], batch.where("uploaded_at IS NOT NULL")),
-            lambda: runner.log_distinct(warehouse[CONFIRMATIONS], batch.where("confirmed_at IS NOT NULL")),
-        )
-        # A wait can span midnight.
-        days = {*upload_days, *confirmation_days, *(day - clock.DAY for day in confirmation_days)}
-        confirmations = warehouse[CONFIRMATIONS].read({*days, *(day + clock.DAY for day in days)})
-        warehouse[OVERDUE_FILES].replace_days(unconfirmed(warehouse[UPLOADS].read(days), confirmations, limit), days)
+        with (
+            runner.logging_distinct(warehouse, UPLOADS, batch.where("uploaded_at IS NOT NULL")) as upload_days,
+            runner.logging_distinct(warehouse, CONFIRMATIONS, batch.where("confirmed_at IS NOT NULL")) as answer_days,
+        ):
+            # A wait can span midnight.
+            if days := {*upload_days, *answer_days, *(day - clock.DAY for day in answer_days)}:
+                confirmations = warehouse[CONFIRMATIONS].read({*days, *(day + clock.DAY for day in days)})
+                overdue = unconfirmed(warehouse[UPLOADS].read(days), confirmations, limit)
+                warehouse[OVERDUE_FILES].replace_days(overdue, days)
 
     return runner.start(events, warehouse, "overdue_files", update, every)

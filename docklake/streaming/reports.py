@@ -1,6 +1,6 @@
 """Streams over the stations' own reports, which every snapshot repeats until the station reports again."""
 
-from datetime import date
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +12,24 @@ from docklake.sources.table import TableSpec
 from docklake.sources.warehouse import Warehouse
 from docklake.streaming import runner
 
-# Dead docks keep repeating reports from years ago, each from another date. They share one partition.
-_OLDEST_DAY = date(2025, 1, 1)
+log = logging.getLogger(__name__)
+
+# Dead docks keep repeating reports from years ago, each from another date, and broken clocks show any time.
+_USUAL_YEARS = range(2025, 2060)
 
 BIKE_REPORTS = TableSpec(
     "bike_reports",
     "station_code string, report_time timestamp, numbikesavailable bigint",
     key=("station_code", "report_time", "numbikesavailable"),
     day_of="report_time",
-    oldest_day=_OLDEST_DAY,
+    usual_years=_USUAL_YEARS,
 )
 STATION_REPORTS = TableSpec(
     "station_reports",
     f"{BIKE_REPORTS.schema}, numdocksavailable bigint",
     key=(*BIKE_REPORTS.key, "numdocksavailable"),
     day_of="report_time",
-    oldest_day=_OLDEST_DAY,
+    usual_years=_USUAL_YEARS,
 )
 REPORTED_VOLATILITY = TableSpec(
     "reported_volatility",
@@ -35,7 +37,7 @@ REPORTED_VOLATILITY = TableSpec(
     "min_bikes bigint, max_bikes bigint",
     key=("station_code", "report_date"),
     day_of="report_date",
-    oldest_day=_OLDEST_DAY,
+    usual_years=_USUAL_YEARS,
 )
 
 
@@ -48,7 +50,8 @@ def distinct_reports(warehouse: Warehouse, snapshots: DataFrame, every: str | No
     """Log each distinct report once, however much later it comes again."""
 
     def update(batch: DataFrame) -> None:
-        runner.log_distinct(warehouse[STATION_REPORTS], batch)
+        with runner.logging_distinct(warehouse, STATION_REPORTS, batch) as days:
+            log.info("%s: %d days gained reports", STATION_REPORTS.name, len(days))
 
     return runner.start(_reports(snapshots, STATION_REPORTS), warehouse, "distinct_reports", update, every)
 
@@ -57,13 +60,14 @@ def daily_volatility(warehouse: Warehouse, snapshots: DataFrame, every: str | No
     """Keep the spread of each station's reported bike counts per day of the report, late ones included."""
 
     def update(batch: DataFrame) -> None:
-        log = warehouse[BIKE_REPORTS]
-        days = runner.log_distinct(log, batch)
-        figures = (
-            log.read(days)
-            .groupBy("station_code", clock.utc_date("report_time").alias("report_date"))
-            .agg(F.count("*").alias("reports"), F.avg("numbikesavailable").alias("mean_bikes"), *spread())
-        )
-        warehouse[REPORTED_VOLATILITY].replace_days(figures, days)
+        with runner.logging_distinct(warehouse, BIKE_REPORTS, batch) as days:
+            if days:
+                figures = (
+                    warehouse[BIKE_REPORTS]
+                    .read(days)
+                    .groupBy("station_code", clock.utc_date("report_time").alias("report_date"))
+                    .agg(F.count("*").alias("reports"), F.avg("numbikesavailable").alias("mean_bikes"), *spread())
+                )
+                warehouse[REPORTED_VOLATILITY].replace_days(figures, days)
 
     return runner.start(_reports(snapshots, BIKE_REPORTS), warehouse, "daily_volatility", update, every)

@@ -1,18 +1,22 @@
 """How the streams are run.
 
 No row is too late for these streams, so no watermark could ever free their state. They therefore keep it
-in day-partitioned tables of the warehouse and not in Spark's state store: a micro-batch reads and rewrites
-just the days that it touches. Every update gives the same tables when repeated, so the batch that Spark
-replays after a stop is neither lost nor counted twice.
+in day-partitioned tables of the warehouse and not in Spark's state store: a micro-batch reads just the
+days that it touches, and rewrites just those that it changes. Every update gives the same tables when repeated,
+so the batch that Spark replays after a stop is neither lost nor counted twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docklake.sources.table import Table
+from docklake.operators.skew import greatest_per_key
+from docklake.sources.storage import materialise
+from docklake.sources.table import TableSpec
 from docklake.sources.warehouse import Warehouse
 
 
@@ -32,15 +36,50 @@ def start(
     return writer.option("checkpointLocation", warehouse.folder(f"_streams/{name}")).start()
 
 
-def log_distinct(log: Table, rows: DataFrame) -> list[date]:
-    """Append the rows that the log doesn't hold yet, and return the days of all the rows, oldest first.
+@contextmanager
+def changing(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, write: Callable[[DataFrame, list[date]], object]
+) -> Iterator[list[date]]:
+    """Let ``write`` store ``rows``, which the table lacks, and give their days to a block that updates what follows.
 
-    The days include those with nothing new, since a replayed batch must redo whatever follows from them.
+    The days are noted until the block has ended. A batch that is replayed after its write finds nothing new, and
+    takes them from that note. A batch of mere repeats has no days, and so changes no file.
     """
-    distinct = rows.select(*log.schema.names).distinct()
-    if not log.recover().is_written():
-        # The first micro-batch, which catches up on the history, need not be scanned for its days beforehand.
-        return log.append(distinct).days()
-    days = log.days_of(rows)
-    log.append_missing(distinct, days)
-    return days
+    table, note = warehouse[spec], warehouse.folder(f"_streams/{spec.name}.changed")
+    rows = materialise(rows)
+    if days := table.days_of(rows):
+        warehouse.files.write_text(note, " ".join(map(str, days)))
+        write(rows, days)
+    else:
+        days = list(map(date.fromisoformat, warehouse.files.read_text(note).split()))
+    yield days
+    if days:
+        warehouse.files.write_text(note, "")
+
+
+def logging_distinct(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> AbstractContextManager[list[date]]:
+    """Append the rows that a log doesn't hold yet, :func:`changing` their days."""
+    log = warehouse[spec].recover()
+    new = rows.select(*log.schema.names).distinct()
+    if log.is_written():
+        new = new.join(log.read(log.days_of(rows)), list(spec.key), "left_anti")
+    return changing(warehouse, spec, new, lambda stored, _: log.append(stored))
+
+
+def keeping_greatest(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, days: Iterable[date]
+) -> AbstractContextManager[list[date]]:
+    """Upsert those of the rows, which lie on ``days``, that outrank the stored ones, :func:`changing` their days."""
+    table = warehouse[spec].recover()
+
+    def merge(better: DataFrame, changed: list[date]) -> None:
+        table.merge(better, changed, lambda stored, new: greatest_per_key(stored.unionByName(new), spec.key))
+
+    return changing(warehouse, spec, outranking(rows, table.read(days), spec.key), merge)
+
+
+def outranking(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not stored, or whose other columns are greater. A maximum minds no order or repetition."""
+    rank = F.struct(*(name for name in stored.columns if name not in key))
+    compared = rows.join(stored.select(*key, rank.alias("_stored")), list(key), "left")
+    return compared.where(F.isnull("_stored") | (rank > F.col("_stored"))).select(*stored.columns)

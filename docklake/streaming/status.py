@@ -1,7 +1,7 @@
 """Live views of the stations' counts, from a stream of raw snapshot rows in any order."""
 
-from collections.abc import Iterable
-from datetime import date, datetime
+import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from docklake.plans.districts import boundaries
 from docklake.plans.staging import district_info, status_readings
 from docklake.plans.usage import installed
 from docklake.sources.catalog import RAW_DISTRICTS
-from docklake.sources.table import Table, TableSpec
+from docklake.sources.storage import materialise
+from docklake.sources.table import TableSpec
 from docklake.sources.warehouse import Warehouse
 from docklake.streaming import runner
 
+log = logging.getLogger(__name__)
+
 # In these tables the columns after the key stand in the order that ranks two rows with the same key.
 _READING = "file_name string, numbikesavailable bigint, numdocksavailable bigint"
 LATEST_STATUS = TableSpec("latest_status", f"station_code string, update_time timestamp, {_READING}", ("station_code",))
@@ -42,17 +45,14 @@ DISTRICT_AVAILABILITY = TableSpec(
 )
 
 
-def _keep_greatest(table: Table, rows: DataFrame, days: Iterable[date]) -> None:
-    """Upsert the rows that outrank the stored ones. A maximum minds neither order nor repetition."""
-    table.merge(rows, days, lambda stored, new: greatest_per_key(stored.unionByName(new), table.spec.key))
-
-
 def latest_status(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per station with its current counts. A late row never replaces a newer one."""
 
     def update(batch: DataFrame) -> None:
-        table = warehouse[LATEST_STATUS].recover()
-        table.replace(greatest_per_key(table.read().unionByName(batch), LATEST_STATUS.key))
+        table, key = warehouse[LATEST_STATUS].recover(), LATEST_STATUS.key
+        newer = materialise(runner.outranking(greatest_per_key(batch, key), table.read(), key))
+        if not newer.isEmpty():
+            table.replace(greatest_per_key(table.read().unionByName(newer), key))
 
     return runner.start(status_readings(snapshots), warehouse, "latest_status", update, every)
 
@@ -75,7 +75,9 @@ def status_grid(
             return
         if stored_until and stored_until < touched.last:
             batch = batch.unionByName(table.since(stored_until).drop(TICK))
-        _keep_greatest(table, carry_forward(batch, "station_code", "last_record_time", touched), touched.days)
+        grid = carry_forward(batch, "station_code", "last_record_time", touched)
+        with runner.keeping_greatest(warehouse, STATUS_GRID, grid, touched.days) as days:
+            log.info("%s: %d days changed", STATUS_GRID.name, len(days))
 
     readings = status_readings(snapshots).withColumnRenamed("update_time", "last_record_time")
     return runner.start(readings, warehouse, "status_grid", update, every)
@@ -120,14 +122,16 @@ def district_availability(
 
     def update(batch: DataFrame) -> None:
         station_hours = warehouse[DISTRICT_STATION_HOURS]
-        days = station_hours.days_of(batch.selectExpr("ingest_time AS hour_start"))
+        touched = station_hours.days_of(batch.selectExpr("ingest_time AS hour_start"))
         current = district_info(warehouse[RAW_DISTRICTS].read()) if districts is None else districts
-        _keep_greatest(station_hours, district_station_hours(batch, current), days)
-        totals = (
-            station_hours.read(days)
-            .groupBy("arrondissement_id", "hour_start")
-            .agg(F.count("*").alias("station_count"), F.sum("bikes").alias("total_bikes"))
-        )
-        warehouse[DISTRICT_AVAILABILITY].replace_days(totals, days)
+        hours = district_station_hours(batch, current)
+        with runner.keeping_greatest(warehouse, DISTRICT_STATION_HOURS, hours, touched) as days:
+            if days:
+                totals = (
+                    station_hours.read(days)
+                    .groupBy("arrondissement_id", "hour_start")
+                    .agg(F.count("*").alias("station_count"), F.sum("bikes").alias("total_bikes"))
+                )
+                warehouse[DISTRICT_AVAILABILITY].replace_days(totals, days)
 
     return runner.start(sightings, warehouse, "district_availability", update, every)

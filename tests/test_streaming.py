@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     at,
     counts,
+    data_files,
     duck,
     parquet_bytes,
     rows,
@@ -84,6 +85,11 @@ def test_snapshot_streams_end_at_the_batch_result(spark, monkeypatch, warehouse,
     expected = duck(awkward_dir, sql)
     assert_same_rows(warehouse[spec].read().select(*expected.column_names), expected)
 
+    settled = data_files(warehouse[spec])
+    arrive(tmp_path, SNAPSHOTS, stragglers)
+    start().awaitTermination()
+    assert data_files(warehouse[spec]) == settled, "a batch of repeats must change no file"
+
 
 def test_a_file_written_years_ago_still_counts_when_it_arrives(spark, warehouse, tmp_path):
     for code, written in (("recent", at("30 00:00")), ("restored", utc("2020-01-01"))):
@@ -105,13 +111,22 @@ def test_an_open_grid_grows_in_both_directions(spark, warehouse, tmp_path):
     )
 
 
-def test_reports_from_years_ago_share_a_partition_but_keep_their_dates(spark, warehouse, tmp_path):
-    for reported in (["2020-05-01", "2021-06-02"], ["2021-06-02 12:00"]):
+def test_reports_from_years_ago_share_a_partition_per_year_but_keep_their_dates(spark, warehouse, tmp_path):
+    for reported in (["2020-05-01", "2021-03-01", "2021-06-02"], ["2021-06-02 12:00"]):
         arrive(tmp_path, SNAPSHOTS, arrow([snapshot(duedate=utc(time)) for time in reported], SNAPSHOTS.schema))
         reports.daily_volatility(warehouse, SNAPSHOTS.stream(spark, str(tmp_path))).awaitTermination()
     table = warehouse[reports.REPORTED_VOLATILITY]
-    assert rows(table.read().selectExpr("string(report_date)", "reports")) == [("2020-05-01", 1), ("2021-06-02", 2)]
-    assert len(table.days()) == 1
+    found = rows(table.read().selectExpr("string(report_date)", "reports"))
+    assert found == [("2020-05-01", 1), ("2021-03-01", 1), ("2021-06-02", 2)] and len(table.days()) == 2
+
+
+def test_a_late_row_rewrites_only_the_days_on_which_it_shows(spark, warehouse, tmp_path):
+    versions = []
+    for batch in ([("1", "27 10:00", 1), ("1", "28 10:00", 2), ("1", "30 10:00", 3)], [("1", "27 15:30", 4)]):
+        arrive(tmp_path, SNAPSHOTS, arrow([snapshot(*row) for row in batch], SNAPSHOTS.schema))
+        status.status_grid(warehouse, SNAPSHOTS.stream(spark, str(tmp_path))).awaitTermination()
+        versions.append(warehouse[status.STATUS_GRID].versions())
+    assert {day.day for day, _ in versions[0].items() ^ versions[1].items()} == {27, 28}
 
 
 def test_a_late_sighting_unites_episodes_that_began_days_before(spark, warehouse, tmp_path):
@@ -159,6 +174,8 @@ def test_files_are_loaded_once_as_they_land(spark, monkeypatch, warehouse, tmp_p
     with pytest.raises(StreamingQueryException, match="Stop"):
         start().awaitTermination()
     (folder / "second%20.parquet").write_bytes(parquet_bytes(source_table("2")))
+    start().awaitTermination()
+    # Spark's file source sees none of the last wave.
     (folder / "_third.parquet").write_bytes(parquet_bytes(source_table("3")))
     (folder / "no bytes.parquet").write_bytes(b"")
     for _ in range(2):
