@@ -20,8 +20,8 @@ RISK_QUALITY = TableSpec(
 _HELD_OUT = (
     "station_code string, earlier_hour timestamp, target_hour timestamp, actual_bikes bigint, earlier_bikes bigint"
 )
-# Probabilities that agree to this many decimals count as ties in the ROC curve.
-_ROC_DECIMALS = 4
+# Probabilities are ordered within bands of their logarithm. There are at most 30,001 bands, however many forecasts.
+_BAND = "floor(1000 * greatest(log(empty_probability), -30))"
 
 
 def backtest_forecast(warehouse: Warehouse, split: datetime) -> DataFrame:
@@ -52,7 +52,7 @@ def risk_quality(risks: DataFrame, rhythms: DataFrame) -> DataFrame:
     usual_risk = rhythms.select(F.inline(F.map_values("rhythm"))).selectExpr("sum(empty_hours) / sum(hours)").scalar()
     steps = (
         risks.withColumns({"outcome": F.expr("int(actual_bikes = 0)"), "usual_risk": usual_risk})
-        .groupBy(F.round("empty_probability", _ROC_DECIMALS).alias("step"))
+        .groupBy("empty_probability")
         .agg(
             F.expr("count_if(outcome = 1) AS empty"),
             F.expr("count_if(outcome = 0) AS stocked"),
@@ -60,10 +60,14 @@ def risk_quality(risks: DataFrame, rhythms: DataFrame) -> DataFrame:
             F.expr("sum(pow(usual_risk - outcome, 2)) AS constant_error"),
         )
     )
-    # There are at most 10,001 steps, so one window can order them all.
-    return steps.withColumn("stocked_so_far", F.sum("stocked").over(Window.orderBy("step"))).selectExpr(
+    # An empty station ranks above the stocked ones before it in its band, half of its ties, and all of lower bands.
+    in_band = F.sum("stocked").over(Window.partitionBy("band").orderBy("empty_probability")) - F.col("stocked") / 2
+    ranked = steps.withColumn("band", F.expr(_BAND)).withColumn("wins", F.col("empty") * in_band)
+    totals = ("empty", "stocked", "wins", "error", "constant_error")
+    bands = ranked.groupBy("band").agg(*(F.sum(name).alias(name) for name in totals))
+    return bands.withColumn("below", F.sum("stocked").over(Window.orderBy("band")) - F.col("stocked")).selectExpr(
         "coalesce(sum(empty + stocked), 0) AS forecasts",
-        "try_divide(sum(empty * (stocked_so_far - stocked / 2)), double(sum(empty)) * sum(stocked)) AS roc_auc",
+        "try_divide(sum(wins + double(empty) * below), double(sum(empty)) * sum(stocked)) AS roc_auc",
         "sum(error) / sum(empty + stocked) AS brier_score",
         "sum(constant_error) / sum(empty + stocked) AS constant_brier_score",
     )

@@ -7,6 +7,7 @@ and a handful of weights, so scoring is one join and an arithmetic expression.
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.network import YES
+from docklake.parallel import together
 from docklake.sources.storage import materialise
 from docklake.sources.table import Table, TableSpec
 from docklake.sources.warehouse import Warehouse
@@ -46,7 +48,6 @@ class Model:
         name: The start of its tables' names.
         family: The distribution of its label, as Spark ML names it.
         features: SQL for each feature, over :func:`hourly_bikes` and what the station usually shows.
-        decimals: How finely training tells the values of a feature apart.
         label: SQL for what is to be predicted.
         output: The name of the prediction.
         response: SQL that turns the weighted sum of the features, ``score``, into the prediction.
@@ -56,7 +57,6 @@ class Model:
     name: str
     family: str
     features: dict[str, str]
-    decimals: int
     label: str
     output: str
     response: str
@@ -78,7 +78,6 @@ BIKE_FORECAST = Model(
     name="bike_forecast",
     family="gaussian",
     features={name: name for name in ("earlier_bikes", "usual_earlier", "usual_at_target")},
-    decimals=0,
     label="actual_bikes",
     output="predicted_bikes",
     response="greatest(score, 0D)",
@@ -95,12 +94,12 @@ EMPTY_RISK = Model(
         "root_of_usual_at_target": "sqrt(usual_at_target)",
         "usually_empty_at_target": "usually_empty_at_target",
     },
-    decimals=1,
     label="int(actual_bikes = 0)",
     output="empty_probability",
     response="1 / (1 + exp(-score))",
     untrained={_INTERCEPT: -3.0, "is_empty": 3.0},
 )
+MODELS = (BIKE_FORECAST, EMPTY_RISK)
 
 
 def hourly_bikes(snapshots: DataFrame) -> DataFrame:
@@ -108,8 +107,7 @@ def hourly_bikes(snapshots: DataFrame) -> DataFrame:
 
     ``actual_bikes`` is the count at the forecast's ``target_hour``, and null where that is not known.
     """
-    usable = snapshots.where(f"stationcode IS NOT NULL AND is_renting = '{YES}' AND numbikesavailable >= 0")
-    hourly = usable.groupBy(
+    hourly = _usable(snapshots).groupBy(
         F.col("stationcode").alias("station_code"), clock.period_number("ingest_time", clock.HOUR).alias("hour")
     ).agg(F.max("numbikesavailable").alias("earlier_bikes"))
     at_horizon = Window.partitionBy("station_code").orderBy("hour").rangeBetween(HORIZON_HOURS, HORIZON_HOURS)
@@ -144,14 +142,29 @@ def score(warehouse: Warehouse, model: Model, hourly: DataFrame) -> DataFrame:
     return examples.withColumn("score", weighted_sum).select(*hourly.columns, prediction)
 
 
-def publish_outlook(warehouse: Warehouse, run_time: datetime) -> Table:
-    """Store what both trained models expect of the stations loaded so far in the hour of ``run_time``."""
+def train_missing(warehouse: Warehouse, until: datetime) -> None:
+    """Train and store each of the two models that the warehouse does not hold yet."""
+    if missing := [model for model in MODELS if not warehouse[model.weights].recover().is_written()]:
+        hourly = materialise(hourly_bikes(warehouse.as_of(until).snapshots()))
+        together(warehouse.spark, *(partial(train, warehouse, model, hourly, until) for model in missing))
+
+
+def publish_outlook(warehouse: Warehouse, run_time: datetime | None = None) -> Table:
+    """Store what both trained models expect of the stations loaded so far in the hour of ``run_time``.
+
+    By default that is the latest hour in which any station has a count. Nothing is trained.
+    """
+    run_time = run_time or clock.instants_of(_usable(warehouse.snapshots()), F.max("ingest_time"))[0] or clock.EPOCH
     rows = hourly_bikes(warehouse.as_of(run_time).snapshots(since=clock.full_hour(run_time)))
-    for model in (BIKE_FORECAST, EMPTY_RISK):
+    for model in MODELS:
         rows = score(warehouse, model, rows)
     return warehouse[STATION_OUTLOOK].upsert(rows)
 
 
+def _usable(snapshots: DataFrame) -> DataFrame:
+    return snapshots.where(f"stationcode IS NOT NULL AND is_renting = '{YES}' AND numbikesavailable >= 0")
+
+
 def _rhythms(hourly: DataFrame, time_zone: str) -> DataFrame:
     totals = "struct(count(*) AS hours, sum(earlier_bikes) AS bikes, count_if(earlier_bikes = 0) AS empty_hours)"
     return (
@@ -189,19 +202,12 @@ def _with_rhythm(hourly: DataFrame, rhythms: DataFrame, time_zone: str, in_train
 
 
 def _fit(model: Model, examples: DataFrame) -> dict[str, float]:
-    """The weights that fit the examples best.
-
-    Examples with the same rounded features are pooled into one with their mean label. All of them count, but
-    the solver iterates over the pools, whose number depends on the size of stations and not on that of the data.
-    """
-    scale = 10.0**model.decimals
-    rounded = [(F.rint(F.expr(sql) * scale) / scale).alias(name) for name, sql in model.features.items()]
-    pools = materialise(
-        examples.groupBy(*rounded).agg(F.avg(F.expr(model.label)).alias("label"), F.count("*").alias("examples"))
-    )
-    if not pools.selectExpr("min(label) < max(label)").first()[0]:
+    """The weights that fit all examples best. Each step of the solver is one aggregating pass over them."""
+    features = F.array(*(F.expr(sql).cast("double") for sql in model.features.values()))
+    rows = materialise(examples.select(features.alias("features"), F.expr(model.label).cast("double").alias("label")))
+    if not rows.selectExpr("min(label) < max(label)").first()[0]:
         return model.untrained
-    estimator = GeneralizedLinearRegression(family=model.family, regParam=_RIDGE, tol=1e-3, weightCol="examples")
-    fitted = estimator.fit(pools.withColumn("features", array_to_vector(F.array(*model.features))))
+    estimator = GeneralizedLinearRegression(family=model.family, regParam=_RIDGE, tol=1e-3)
+    fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
     weights = {_INTERCEPT: fitted.intercept, **dict(zip(model.features, fitted.coefficients.toArray()))}
     return {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights.items()}

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklake.learning import backtest, station_types
+from docklake.learning import backtest, outlook, station_types
 from docklake.queries import period
 from docklake.queries.inputs import warehouse_on
 
@@ -25,3 +25,17 @@ def empty_station_risk(spark: SparkSession, data_dir: str, split: datetime = per
     return backtest.backtest_empty_risk(warehouse_on(spark, data_dir), split).selectExpr(
         "station_code", "target_hour", "earlier_bikes", "actual_bikes = 0 AS was_empty", "empty_probability"
     )
+
+
+def station_outlook(spark: SparkSession, data_dir: str, split: datetime = period.TRAINING_END) -> DataFrame:
+    """Each station's expected bikes and risk of being empty three hours after the latest hour, from stored models."""
+    warehouse = warehouse_on(spark, data_dir)
+    outlook.train_missing(warehouse, split)
+    return outlook.publish_outlook(warehouse).read().selectExpr(
+        "station_code",
+        f"timestamp_seconds(unix_seconds(target_hour) - {outlook.HORIZON_HOURS} * 3600) AS as_of_hour",
+        "target_hour",
+        "earlier_bikes AS current_bikes",
+        "predicted_bikes",
+        "empty_probability",
+    )

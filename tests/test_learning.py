@@ -8,7 +8,7 @@ from docklake.queries.inputs import warehouse_on
 from docklake.queries.period import TRAINING_END
 from docklake.queries.sql import sql_time
 from docklake.sources import schemas
-from tests.support import assert_same_rows, at, counts, duck, frame, records, rows, snapshot
+from tests.support import assert_same_rows, at, copy_of, counts, data_files, duck, frame, records, rows, snapshot
 
 HOURLY_SQL = """
     hourly AS (
@@ -84,7 +84,37 @@ def test_the_risk_ranks_and_beats_a_constant_on_held_out_hours(spark, sample_dir
     error, constant_error = (np.mean((guess - was_empty) ** 2) for guess in (risk, usual_risk))
     assert 0 <= risk.min() and risk.max() <= 1 and area >= 0.8 and error < constant_error
     reported = rows(warehouse[backtest.RISK_QUALITY].read())
-    assert reported == [pytest.approx((len(actual), area, error, constant_error), rel=1e-3)]
+    assert reported == [pytest.approx((len(actual), area, error, constant_error), rel=1e-9)]
+
+
+def test_the_area_under_the_curve_tells_the_closest_probabilities_apart(spark):
+    risks = [(0, 0.5 + 1e-9), (3, 0.5), (0, 1e-20), (3, 1e-20), (3, 0.0)]
+    quality = backtest.risk_quality(
+        frame(spark, risks, "actual_bikes bigint, empty_probability double"),
+        frame(spark, [], outlook.EMPTY_RISK.rhythms.schema),
+    )
+    assert quality.first().roc_auc == (3 + 1.5) / 6
+
+
+def test_the_outlook_scores_the_latest_hour_as_the_backtest_does_and_retrains_nothing(forecast, tmp_path):
+    tested, scored = forecast
+    warehouse = copy_of(tested, tmp_path)
+    warehouse.history = tested.history.where(F.col("ingest_time") < F.lit(at("29 13:00")))
+    weights = data_files(warehouse[outlook.BIKE_FORECAST.weights])
+    outlook.train_missing(warehouse, TRAINING_END)
+    ahead = outlook.publish_outlook(warehouse).read().where("empty_probability BETWEEN 0 AND 1")
+    compared = ["station_code", "target_hour", "earlier_bikes", "predicted_bikes"]
+    expected = rows(scored.where(F.col("earlier_hour") == F.lit(at("29 12:00"))).select(*compared))
+    assert expected and set(expected) <= set(rows(ahead.select(*compared)))
+    assert data_files(warehouse[outlook.BIKE_FORECAST.weights]) == weights
+
+
+def test_the_ready_made_outlook_has_each_station_of_the_latest_hour(spark, awkward_dir):
+    sql = f"""
+        WITH {HOURLY_SQL}
+        SELECT stationcode, hour, hour + INTERVAL 3 HOUR, bikes FROM hourly QUALIFY hour = max(hour) OVER ()"""
+    scored = learning.station_outlook(spark, awkward_dir).dropna()
+    assert_same_rows(scored.drop("predicted_bikes", "empty_probability"), duck(awkward_dir, sql))
 
 
 def test_odd_rows_are_all_scored(spark, awkward_dir):
