@@ -17,7 +17,7 @@ from docklake.operators.expectations import ExpectationError
 from docklake.reports import Reports
 from docklake.session import build_session
 from docklake.sources.table import UnfinishedWriteError
-from docklake.sources.warehouse import NotSetUpError, Warehouse
+from docklake.sources.warehouse import NoLineageError, NotSetUpError, Warehouse
 
 REPORTS = tuple(method for name, method in vars(Reports).items() if not name.startswith("_"))
 
@@ -35,11 +35,8 @@ _OPTIONS = {
     "reports_after": {"type": clock.utc, "help": "a station with a report no later than this counts as dead"},
     "time_zone": {"help": "IANA name of the city's time zone"},
     "region_code": {"help": "ISO 3166-2 code to tag the districts with"},
-    "lookback": {
-        "type": lambda days: int(days) * clock.DAY,
-        "metavar": "DAYS",
-        "help": "look for earlier loads of a file in the last DAYS only",
-    },
+    "archive_folder": {"help": "folder to move landed files to, on the same file system"},
+    "file_name": {"help": "the name to give to rows that have none"},
     "max_attempts": {"type": int, "help": "give up on files that have failed this often"},
     "first": {"type": clock.utc, "help": "first tick, a full hour"},
     "last": {"type": clock.utc, "help": "last tick, a full hour"},
@@ -52,7 +49,14 @@ _OPTIONS = {
     "output": {"help": "write all rows to this new folder, and do not show the first ones"},
     "output_format": {"choices": ("parquet", "csv", "json"), "help": "parquet by default"},
 }
-_EXPECTED_ERRORS = (ExpectationError, NotSetUpError, NotTrainedError, RowCountError, UnfinishedWriteError)
+_EXPECTED_ERRORS = (
+    ExpectationError,
+    NoLineageError,
+    NotSetUpError,
+    NotTrainedError,
+    RowCountError,
+    UnfinishedWriteError,
+)
 
 
 def report(

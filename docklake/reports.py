@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from docklake.functions import clock
+from docklake.jobs.corrections import audit_status_mart
 from docklake.jobs.side_tables import COVERAGE_SKETCHES
 from docklake.operators.asof import TICK, Ticks
 from docklake.plans import dashboards, districts, history, monitoring, profiling, registry, status, usage, walking
@@ -18,14 +20,18 @@ from docklake.sources.warehouse import Warehouse
 class Reports:
     """What a warehouse says about the time from ``since`` until ``run_time``, by default the past day.
 
-    Only that period's partitions are read, unless a report says otherwise. No table is changed.
+    The period chooses the rows of a report and never changes them: each report reads as much history as its rows
+    depend on, and daily figures are for whole days. A summary that has no time of its own is over all raw rows,
+    or over the period if ``since`` is given. No table is changed.
     """
 
     def __init__(self, warehouse: Warehouse, run_time: datetime, since: datetime | None = None) -> None:
         self._warehouse = warehouse
         self._network = warehouse.network
         self._run_time = run_time
+        self._has_chosen_period = since is not None
         self._since = since or Ticks.past_day(run_time).first
+        self._days = clock.days_between(self._since, run_time)
 
     # The dashboards, from the marts
 
@@ -39,7 +45,7 @@ class Reports:
 
     def volatility(self) -> DataFrame:
         """Spread, minimum and maximum of each station's hourly bike count per day."""
-        return dashboards.daily_volatility(self._grid())
+        return dashboards.daily_volatility(self._grid_days())
 
     def most_volatile(self, top: int = 1) -> DataFrame:
         """Each day's stations with the greatest spread."""
@@ -72,11 +78,7 @@ class Reports:
 
     def service_levels(self) -> DataFrame:
         """Per district and day, how many station-hours had no bike or no free dock."""
-        return dashboards.service_levels(self._grid())
-
-    def bike_tides(self) -> DataFrame:
-        """How many bikes each district usually gains or loses at each hour of the day."""
-        return dashboards.bike_tides(self._grid(), self._network)
+        return dashboards.service_levels(self._grid_days())
 
     def nearest_bike(self) -> DataFrame:
         """For each hour at which a station was empty, the nearest one with a bike."""
@@ -86,6 +88,10 @@ class Reports:
         """For each hour at which a station was full, the nearest one with a free dock."""
         return walking.nearest_free_dock(self._grid_with_positions())
 
+    def mart_audit(self) -> DataFrame:
+        """Where the stored status mart differs from a rebuild, and why."""
+        return audit_status_mart(self._warehouse, self._ticks())
+
     # Stations and districts
 
     def unlocated_stations(self) -> DataFrame:
@@ -96,9 +102,14 @@ class Reports:
         """The service areas that chains of short walks connect."""
         return walking.walk_groups(self._stored(catalog.STATION_INFO))
 
+    def walk_coverage(self) -> DataFrame:
+        """The share of each district that lies within a short walk of a station."""
+        return walking.walk_coverage(self._stored(catalog.STATION_INFO), self._stored(catalog.DISTRICT_INFO))
+
     def district_moves(self) -> DataFrame:
         """Each time a station appeared in another district."""
-        return history.district_moves(self._snapshots(), self._stored(catalog.DISTRICT_INFO))
+        moves = history.district_moves(self._warehouse.snapshots(), self._stored(catalog.DISTRICT_INFO))
+        return moves.where(self._overlaps("moved_at", "moved_at"))
 
     def geometry_audit(self) -> DataFrame:
         """Each district's declared surface beside the area of its boundary."""
@@ -107,37 +118,43 @@ class Reports:
     # Usage, from the raw rows
 
     def status_by_report_time(self) -> DataFrame:
-        """The hourly status by the time that stations reported, from the rows loaded in the period."""
+        """The hourly status by the time that stations reported."""
         codes = self._stored(catalog.STATION_CODES)
-        return status.status_by_report_time(self._snapshots(), codes, self._ticks())
+        return status.status_by_report_time(self._warehouse.snapshots(), codes, self._ticks())
 
     def spells(self) -> DataFrame:
-        """The periods in which a station was empty or full."""
-        return usage.empty_full_spells(self._snapshots())
+        """The times that a station was empty or full, from their start to their end."""
+        return usage.empty_full_spells(self._warehouse.snapshots()).where(self._overlaps("start_time", "end_time"))
 
     def outages(self) -> DataFrame:
-        """The periods in which a station refused rentals, returns or both."""
-        return usage.outages(self._snapshots())
+        """The times that a station refused rentals, returns or both, from their start to their end."""
+        return usage.outages(self._warehouse.snapshots()).where(self._overlaps("start_time", "end_time"))
 
     def flows(self) -> DataFrame:
         """Each station's daily bike arrivals and departures."""
-        return usage.bike_flows(self._snapshots())
+        return usage.bike_flows(self._raw_days(days_before=1)).where(F.col("flow_date") >= self._days[0])
+
+    def bike_tides(self) -> DataFrame:
+        """How many bikes each district usually gains or loses during each hour of the day."""
+        return usage.bike_tides(self._summarised(), self._stored(catalog.STATION_DISTRICTS), self._network)
 
     def hourly_profile(self) -> DataFrame:
         """Each station's typical bike count by local hour, on weekdays and at weekends."""
-        return usage.hourly_profile(self._snapshots(), self._network)
+        return usage.hourly_profile(self._summarised(), self._network)
 
     def anomalies(self) -> DataFrame:
-        """Readings far from what a station usually shows at that hour. It takes a period of a week or more."""
-        return usage.anomalies(self._snapshots(), self._network)
+        """Readings far from what a station usually shows at that hour."""
+        found = usage.anomalies(self._warehouse.snapshots(), self._network)
+        return found.where(self._overlaps("update_time", "update_time"))
 
     def rolling_volatility(self) -> DataFrame:
-        """Each station's spread over the seven days up to each date, as far as they lie in the period."""
-        return usage.rolling_volatility(self._snapshots(), self._stored(catalog.STATION_CODES))
+        """Each station's spread over the seven days up to each date."""
+        weeks = usage.rolling_volatility(self._raw_days(usage.ROLLING_DAYS - 1), self._stored(catalog.STATION_CODES))
+        return weeks.where(F.col("end_date") >= self._days[0])
 
     def fleet_mix(self) -> DataFrame:
         """The share of electric bikes per commune and day."""
-        return usage.fleet_mix(self._snapshots())
+        return usage.fleet_mix(self._raw_days())
 
     # Loads
 
@@ -151,11 +168,12 @@ class Reports:
 
     def file_contents(self) -> DataFrame:
         """The rows, stations and bikes that each file brought."""
-        return monitoring.file_contents(self._snapshots())
+        return monitoring.file_contents(self._summarised())
 
     def missing_hours(self) -> DataFrame:
         """The stretches of hours in which a feed loaded nothing."""
-        return monitoring.missing_snapshot_hours(self._snapshots())
+        gaps = monitoring.missing_snapshot_hours(self._warehouse.snapshots())
+        return gaps.where((F.col("first_hour") <= self._run_time) & (F.col("last_hour") >= self._ticks().first))
 
     def freshness(self) -> DataFrame:
         """How long ago each feed was last loaded. Reads all days, so that a feed that stopped long ago shows."""
@@ -182,24 +200,23 @@ class Reports:
 
     def coverage(self) -> DataFrame:
         """Distinct stations, files and reports per day and in all, from the published sketches."""
-        days = clock.days_between(self._since, self._run_time)
-        return profiling.coverage(self._warehouse[COVERAGE_SKETCHES].read(days)).orderBy("period_name")
+        return profiling.coverage(self._warehouse[COVERAGE_SKETCHES].read(self._days)).orderBy("period_name")
 
     def fill_quantiles(self) -> DataFrame:
         """How full stations are, as quantiles per commune and hour of the day."""
-        return profiling.fill_quantiles(self._snapshots())
+        return profiling.fill_quantiles(self._summarised())
 
     def report_lag(self) -> DataFrame:
         """How old reports are when they are loaded, as quantiles per day."""
-        return profiling.report_lag(self._snapshots())
+        return profiling.report_lag(self._raw_days())
 
     def flooding_codes(self) -> DataFrame:
         """The station codes that flood the raw table."""
-        return profiling.flooding_codes(self._snapshots())
+        return profiling.flooding_codes(self._summarised())
 
     def column_profile(self) -> DataFrame:
         """The missing and the distinct values of each raw column."""
-        return profiling.column_profile(self._snapshots())
+        return profiling.column_profile(self._summarised())
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self._warehouse[spec].read()
@@ -207,15 +224,26 @@ class Reports:
     def _ticks(self) -> Ticks:
         return Ticks(clock.full_hour(self._since), clock.full_hour(self._run_time))
 
+    def _grid_days(self) -> DataFrame:
+        return self._warehouse[catalog.STATUS_MART].read(self._days)
+
     def _grid(self) -> DataFrame:
-        ticks = self._ticks()
-        return self._warehouse[catalog.STATUS_MART].read(ticks.days).where(ticks.covers())
+        return self._grid_days().where(self._ticks().covers())
 
     def _grid_with_positions(self) -> DataFrame:
         return status.with_positions(self._grid())
 
-    def _snapshots(self) -> DataFrame:
-        return self._warehouse.as_of(self._run_time).snapshots(self._since)
+    def _raw_days(self, days_before: int = 0) -> DataFrame:
+        return self._warehouse.snapshots_on(clock.days_between(self._since - days_before * clock.DAY, self._run_time))
+
+    def _summarised(self) -> DataFrame:
+        if self._has_chosen_period:
+            return self._warehouse.as_of(self._run_time).snapshots(self._since)
+        return self._warehouse.snapshots()
+
+    def _overlaps(self, start: str, end: str) -> Column:
+        """Whether a stretch of time, which is open if it has no end, reaches into the period."""
+        return (F.col(start) <= self._run_time) & (F.isnull(end) | (F.col(end) >= self._since))
 
     def _statuses(self) -> DataFrame:
         return registry.file_status(self._stored(catalog.FILE_REGISTRY))

@@ -9,11 +9,11 @@ import pytest
 from docklake import cli, commands
 from docklake.learning.outlook import STATION_OUTLOOK
 from docklake.plans.registry import file_status
-from docklake.queries import dashboards, districts
+from docklake.queries import dashboards, districts, marts, monitoring, usage
 from docklake.sources import catalog, datasets
 from docklake.sources.warehouse import Warehouse
 from docklake.streaming.files import OVERDUE_FILES
-from docklake.streaming.status import DISTRICT_AVAILABILITY
+from docklake.streaming.status import DISTRICT_AVAILABILITY, LATEST_STATUS
 from tests.awkward import write_tables
 from tests.support import assert_same_rows, at, box, counts, district, duck, parquet_bytes, rows, snapshot, source_table
 
@@ -99,7 +99,7 @@ def test_streams_follow_the_warehouses_own_tables(warehouse, landing, boundaries
     run(warehouse, "init", landing=landing, districts=boundaries, run_time=at("20 06:00"))
     run(warehouse, "stream", table="district_availability")
     (landing / "second.parquet").write_bytes(parquet_bytes(source_table("3")))
-    run(warehouse, "hourly", landing=landing, run_time=at("20 06:30"), lookback=2)
+    run(warehouse, "hourly", landing=landing, run_time=at("20 06:30"))
     run(warehouse, "archive", run_time=at("21 00:00"))
     run(warehouse, "stream", table="district_availability")
     run(warehouse, "watch-uploads", listing=listing)
@@ -107,6 +107,31 @@ def test_streams_follow_the_warehouses_own_tables(warehouse, landing, boundaries
     assert counts(warehouse[OVERDUE_FILES].read(), "file_name") == {"elsewhere.parquet": 1}
 
 
+def test_live_tables_take_in_adopted_and_archived_rows(warehouse, landing, boundaries, tmp_path):
+    history = datasets.SNAPSHOTS.path(write_tables(tmp_path, {datasets.SNAPSHOTS: [snapshot("adopted")]}))
+    run(warehouse, "configure", history=history)
+    run(warehouse, "adopt", districts=boundaries)
+    for code, loaded in (("archived", "20 06:00"), ("active", "31 06:00")):
+        (landing / code).write_bytes(parquet_bytes(source_table(code)))
+        run(warehouse, "hourly", landing=landing, run_time=at(loaded))
+    run(warehouse, "archive", run_time=at("31 07:00"))
+    run(warehouse, "archive-landing", landing=landing, archive_folder=tmp_path / "landed")
+    run(warehouse, "stream", table="latest_status")
+    assert counts(warehouse[LATEST_STATUS].read(), "station_code") == {"adopted": 1, "archived": 1, "active": 1}
+    assert not any(landing.iterdir())
+
+
+def test_rows_without_lineage_are_not_adopted_but_can_be_imported_and_filled(warehouse, boundaries, tmp_path):
+    unfilled = {datasets.SNAPSHOTS: [snapshot(file_name=None, ingest_time=None)]}
+    history = datasets.SNAPSHOTS.path(write_tables(tmp_path, unfilled))
+    assert status_of(warehouse, "configure", history=history) == 1
+    run(warehouse, "adopt", districts=boundaries)
+    run(warehouse, "import-rows", history=history)
+    run(warehouse, "fill-lineage", file_name="initial.parquet", run_time=at("30 22:30"))
+    run(warehouse, "daily", run_time=at("31 00:20"))
+    assert counts(warehouse[catalog.STATUS_MART].read(), "numbikesavailable") == {None: 23, 5: 2}
+
+
 def test_later_commands_use_the_configured_network(warehouse, tmp_path, boundaries):
     stations = [snapshot("in Paris"), snapshot("in Lyon", nom_arrondissement_communes="Lyon")]
     history = datasets.SNAPSHOTS.path(write_tables(tmp_path, {datasets.SNAPSHOTS: stations}))
@@ -132,6 +157,33 @@ def test_tiles_from_the_stored_marts_match_sql_over_the_raw_rows(adopted, sample
     assert_same_rows(pq.read_table(tmp_path / "tile"), duck(sample_dir, sql))
 
 
+def overlapping(start, end):
+    return f"{start} <= '2025-10-31 00:20' AND coalesce({end} >= '2025-10-30', true)"
+
+
+WITHIN_THE_PAST_DAY = {
+    "status-by-report-time": (marts.STATUS_BY_REPORT_TIME_SQL, "true"),
+    "anomalies": (usage.AVAILABILITY_ANOMALIES_SQL, overlapping("update_time", "update_time")),
+    "district-moves": (usage.STATION_DISTRICT_MOVES_SQL, overlapping("moved_at", "moved_at")),
+    "spells": (usage.EMPTY_FULL_SPELLS_SQL, overlapping("start_time", "end_time")),
+    "outages": (usage.STATION_OUTAGES_SQL, overlapping("start_time", "end_time")),
+    "missing-hours": (monitoring.MISSING_SNAPSHOT_HOURS_SQL, overlapping("first_hour", "last_hour")),
+    "rolling-volatility": (usage.ROLLING_VOLATILITY_SQL, "end_date >= '2025-10-30'"),
+    "flows": (usage.STATION_BIKE_FLOWS_SQL, "flow_date >= '2025-10-30'"),
+    "fleet-mix": (usage.FLEET_MIX_SQL, "ingest_date >= '2025-10-30'"),
+    "service-levels": (dashboards.DISTRICT_SERVICE_LEVELS_SQL, "tick_date >= '2025-10-30'"),
+    "hourly-profile": (usage.STATION_HOURLY_PROFILE_SQL, "true"),
+    "bike-tides": (dashboards.DISTRICT_BIKE_TIDES_SQL, "true"),
+}
+
+
+@pytest.mark.parametrize("name", WITHIN_THE_PAST_DAY)
+def test_a_reports_period_chooses_rows_of_its_query_and_changes_none(adopted, sample_dir, tmp_path, name):
+    sql, in_period = WITHIN_THE_PAST_DAY[name]
+    run(adopted, f"report {name}", run_time=at("31 00:20"), output=tmp_path / "report")
+    assert_same_rows(pq.read_table(tmp_path / "report"), duck(sample_dir, f"SELECT * FROM ({sql}) WHERE {in_period}"))
+
+
 def test_every_report_can_be_exported_as_csv(adopted, sample_dir, tmp_path, landing):
     listing = {"listing": datasets.BUCKET_LISTING.path(sample_dir)}
     options = {"reconciliation": listing, "file-times": listing}
