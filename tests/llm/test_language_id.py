@@ -61,4 +61,5 @@ def test_unseen_texts_get_their_language_however_unequal_the_samples(spark):
 def test_a_tie_goes_to_the_first_name_and_no_language_leaves_all_undetermined(spark):
     docs = documents(spark, [(1, "same text", "b"), (2, "same text", "a")])
     for taught, expected in ((docs, ("a", 0.5)), (docs.limit(0), ("und", 0))):
-        assert set(by_id(with_language(docs, fit_languages(taught)), "language", "language_score").values()) == {expected}
+        found = by_id(with_language(docs, fit_languages(taught)), "language", "language_score")
+        assert found == {1: expected, 2: expected}

@@ -16,8 +16,9 @@ def scan(spark, texts, templates=NAMES + NOTICES):
 
 def test_names_are_found_wherever_brute_force_finds_them(spark):
     chance = random.Random(4)
-    parts = ["GNU general ", "general ", "Public\n", "public license.", "License ", "mit_", "apache ", "CC-", "by ", "é"]
-    texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " MIT license", *("".join(chance.choices(parts, k=n % 30)) for n in range(400))]
+    parts = ["GNU general ", "gnu ", "Public\n", "public license.", "License ", "mit_", "apache ", "CC-", "by ", "é"]
+    texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " MIT license"]
+    texts += ["".join(chance.choices(parts, k=length % 30)) for length in range(400)]
     found = [(count, [(m["position"], m["label"]) for m in matches]) for count, matches in scan(spark, texts, NAMES)]
     assert found == [brute_force.licence_names(text) for text in texts]
 

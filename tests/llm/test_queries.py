@@ -27,8 +27,9 @@ def texts(larger_sample_dir):
 
 def test_the_mix_takes_each_source_by_its_weight(spark, larger_sample_dir, texts):
     found, taken = records(queries.source_mix(spark, larger_sample_dir)), Counter()
-    assert {row["doc_id"]: row["size"] for row in found} == {n: len(brute_force.words(text)) for n, text in texts.items()}
+    assert sorted(row["doc_id"] for row in found) == sorted(texts)
     for row in found:
+        assert row["size"] == len(brute_force.words(texts[row["doc_id"]]))
         assert row["taken"] <= 3 * row["size"]
         taken[row["source"]] += row["taken"]
     targets = {row["source"]: row["target"] for row in found}

@@ -27,5 +27,6 @@ def test_a_limit_may_be_met_but_not_exceeded(spark):
 
 
 def test_prose_passes_and_loops_fail(spark):
-    failed = by_id(with_repetition(documents(spark, [prose(1, 3000), prose(2, 60) + " click here" * 20])), "failed_rules")
+    docs = documents(spark, [prose(1, 3000), prose(2, 60) + " click here" * 20])
+    failed = by_id(with_repetition(docs), "failed_rules")
     assert not failed[0] and "dup_10gram" in failed[1]

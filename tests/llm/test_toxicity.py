@@ -36,7 +36,8 @@ def test_automata_find_the_closest_term_within_its_edits(terms, words):
     words += [term[1] + term[0] + term[2:-1] for term in terms if len(term) > 2]
     numbers, edits = Trie(terms).closest(words)
     for word, number, count in zip(words, numbers, edits):
-        near = [(edits_to(term, word), n) for n, term in enumerate(terms) if edits_to(term, word) <= allowed_edits(term)]
+        distances = [(edits_to(term, word), place) for place, term in enumerate(terms)]
+        near = [(apart, place) for apart, place in distances if apart <= allowed_edits(terms[place])]
         assert (count, number) == min(near) if near else number == -1
 
 
