@@ -187,19 +187,24 @@ def _candidate_terms(sample: DataFrame) -> list[tuple[str, list[int], int]]:
 
 
 def _term_counts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For the words of some texts, and then for their stems of each length: which texts have them."""
+    """For the words of some texts, and then for their stems of each length: which texts have them.
+
+    A text counts for a stem once per different word with it, so a stem has the support of all its forms together.
+    """
     words = _words(rows["text"])
     _, examples, places = words.vocabulary()
     vocabulary = pa.array(words.strings(examples), pa.string())
-    letters, text_of = pc.utf8_length(vocabulary).to_numpy(), words.text_numbers()
+    uses = np.sort(places * len(rows) + words.text_numbers())
+    word_of, text_of = np.divmod(uses[run_starts(uses)], len(rows))
+    letters = pc.utf8_length(vocabulary).to_numpy()
     forms = [(vocabulary, letters <= MAX_TERM_LETTERS)] + [
         (pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), WILDCARD, ""), letters >= length)
         for length in _STEM_LETTERS
     ]
     for form, applies in forms:
         terms = form.dictionary_encode()
-        pairs = np.sort((terms.indices.to_numpy().astype(np.int64)[places] * len(rows) + text_of)[applies[places]])
-        term, text = np.divmod(pairs[run_starts(pairs)], len(rows))
+        pairs = terms.indices.to_numpy().astype(np.int64)[word_of] * len(rows) + text_of
+        term, text = np.divmod(np.sort(pairs[applies[word_of]]), len(rows))
         is_toxic = rows["label"].to_numpy()[text] == 1
         toxic, clean = (np.bincount(term[side], minlength=len(terms.dictionary)) for side in (is_toxic, ~is_toxic))
         toxic_texts = as_lists(rows["lot"].take(text[is_toxic]), bounds_of(toxic))
