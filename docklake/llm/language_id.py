@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # Texts are parsed in stretches of so many bytes, side by side. No phrase crosses from one stretch to the next.
 STRETCH_BYTES = 512
-_EXCERPT_CHARS = 200
 _SPACE, _PADDING = ord(" "), 0
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else _SPACE for code in range(256))
 # Tables are kept for a whole task while they take no more than this together, and else rebuilt for each slice.
@@ -78,10 +77,10 @@ class Automaton:
         return columns, steps.ravel()
 
 
-def fit_languages(docs: DataFrame, excerpts: int = 400) -> dict[str, Automaton]:
+def fit_languages(docs: DataFrame, excerpts: int = 400, excerpt_chars: int = 200) -> dict[str, Automaton]:
     """Build an automaton for each ``lang``, in a task of its own.
 
-    A reference is a bounded sample: 200 characters from a fixed random place in each of up to ``excerpts`` documents.
+    A reference is a bounded sample: ``excerpt_chars`` from a fixed random place in up to ``excerpts`` documents.
     Rows with a null language or without a letter teach nothing, and equal excerpts count once.
     """
     lot = F.xxhash64("doc_id", "text")
@@ -93,8 +92,8 @@ def fit_languages(docs: DataFrame, excerpts: int = 400) -> dict[str, Automaton]:
         return {}
     # Only about twice the documents needed are shuffled and ranked, so a dominant language is no hot key.
     expected_place = (lot / 2.0**64 + 0.5) * F.create_map(*map(F.lit, chain(*sizes.items())))[F.col("lang")]
-    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpt = F.substr("text", start, F.lit(_EXCERPT_CHARS)).alias("text")
+    start = F.pmod(lot, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
+    excerpt = F.substr("text", start, F.lit(excerpt_chars)).alias("text")
     sample = labelled.where(expected_place <= 2 * excerpts + 20).select("lang", lot.alias("lot"), excerpt).distinct()
 
     def build(rows: pa.Table) -> pa.Table:
