@@ -6,7 +6,7 @@ are so alike that branching would not part them. Its documents are then compared
 Independent trees are added until a pair at the threshold meets in one of them with the wanted probability.
 
 Groups of copies cost linear work. Equal sets enter the trees once. Each document is also first compared with the
-one that leads most of its nodes, and those confirmed against one leader form a clan, whose members need not meet.
+one that leads most of its nodes, and those that such links connect form a clan, whose members need not meet.
 """
 
 import math
@@ -102,10 +102,10 @@ def _chosen_path_links(originals: DataFrame, texts: DataFrame, rule: NearDuplica
     suspects = members.select("id").distinct()
     # The corpus's text is shuffled here and nowhere else.
     texts = save(texts.join(suspects, "id", "left_semi").distinct())
-    clan_links = save(_confirm(save(_leaders_and_followers(members)), texts, rule))
-    members = members.join(clan_links, "id", "left").withColumn("clan", F.coalesce("lower", "id"))
-    members = members.join(originals.select("id", "tokens", "sketch"), "id").drop("leader", "lower")
-    return clan_links.union(_confirm(_leaves(save(members), rule, save), texts, rule))
+    clans = components(_confirm(save(_leaders_and_followers(members)), texts, rule), save)
+    members = members.join(clans, "id", "left").withColumn("clan", F.coalesce("component", "id"))
+    members = members.join(originals.select("id", "tokens", "sketch"), "id").drop("leader", "component")
+    return _confirm(_leaves(save(members), rule, save), texts, rule).union(clans)
 
 
 def _shared_trunk_nodes(originals: DataFrame, rule: NearDuplicates) -> DataFrame:
