@@ -25,7 +25,6 @@ MAX_SOURCES = 100_000
 # NumPy draws from urns of fewer than a billion balls.
 _MAX_BLOCKS = 900_000_000
 _LEVELS_PER_PASS = 8
-_STRIPE_DOCUMENTS = 20_000
 _NODE = "first_shard bigint, shards bigint, starts array<bigint>, counts array<bigint>"
 
 
@@ -62,7 +61,7 @@ def measure(docs: DataFrame) -> Corpus:
     A null text has none, and a null source is a source like any other. Rows that share an id, or the lack of one,
     and a source are one document, and are drawn together. Other columns are ignored.
     """
-    rows = docs.select("doc_id", "source", "text")
+    rows = docs.select("doc_id", F.col("source").cast("string"), "text")
     sized = with_text_columns(rows, "size bigint", lambda texts: {"size": Words(texts).counts})
     documents = materialise(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
     totals = documents.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
@@ -124,7 +123,8 @@ def plan_mix(
         .withColumn("block", F.expr(f"least(floor((epoch * source_size + middle) / {block_words}), quota - 1)"))
     )
     position = F.xxhash64("lot", "number", "epoch").alias("position")
-    placed = taken.join(blocks, ["number", "block"])
+    # Spark's size estimate takes the blocks for as few as the tree's root, so it must not broadcast them.
+    placed = taken.join(blocks.hint("merge"), ["number", "block"])
     draws = placed.select("doc_id", "source", "size", "epoch", "block", "shard", position)
     return Mix(sources.select("source", "source_size", "target"), draws)
 
@@ -140,6 +140,12 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return drawn.select("rows.*", *added).repartition("shard").sortWithinPartitions("shard", "position")
 
 
+def with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add what a mix's ``sources`` say of each row's source. By its hash, a null source matches like any other."""
+    keyed = sources.withColumn("source_hash", F.xxhash64("source")).drop("source")
+    return rows.join(keyed, F.xxhash64("source") == F.col("source_hash")).drop("source_hash")
+
+
 def shard_shares(spark: SparkSession, quotas: list[int], shards: int, seed: int) -> DataFrame:
     """Split the quotas over shards whose sizes differ by one at most.
 
@@ -169,15 +175,19 @@ def shard_shares(spark: SparkSession, quotas: list[int], shards: int, seed: int)
     nodes = spark.createDataFrame(pa.table(root), _NODE)
     for _ in range(0, (max(shards, 1) - 1).bit_length(), _LEVELS_PER_PASS):
         # A node is small but stands for much work, so the number of tasks is not left to the size of the rows.
-        tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        nodes = nodes.mapInArrow(grow, _NODE).repartition(tasks, "first_shard")
+        nodes = nodes.mapInArrow(grow, _NODE).repartition(min(shards, _partitions(spark)), "first_shard")
     shares = nodes.selectExpr("first_shard AS shard", "posexplode(arrays_zip(starts, counts)) AS (number, share)")
     return shares.selectExpr("shard", "number", "share.starts AS start", "share.counts AS count").where("count > 0")
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _source_table(corpus: Corpus, targets: Mapping[Source, float], quotas: list[int], seed: int) -> pa.Table:
     """What tasks need to know of each source. A stride coprime to the quota and a shift permute its blocks."""
     sources, random = corpus.sources, np.random.default_rng(seed)
+    counts = np.array([corpus.counts[source] for source in sources], np.int64)
     moduli = np.maximum(np.array(quotas, np.int64), 1)
     strides = random.integers(1, moduli + 1)
     while (unfit := np.gcd(strides, moduli) > 1).any():
@@ -188,7 +198,7 @@ def _source_table(corpus: Corpus, targets: Mapping[Source, float], quotas: list[
             "source": pa.array(sources, pa.string()),
             "source_size": np.array([corpus.words[source] for source in sources], np.int64),
             "target": np.array([targets[source] for source in sources], np.float64),
-            "stripes": np.array([corpus.counts[source] for source in sources], np.int64) // _STRIPE_DOCUMENTS + 1,
+            "stripes": 2 * _partitions(corpus.documents.sparkSession) * counts // max(counts.sum(), 1) + 1,
             "quota": moduli,
             "stride": strides,
             "shift": random.integers(moduli),
@@ -199,14 +209,13 @@ def _source_table(corpus: Corpus, targets: Mapping[Source, float], quotas: list[
 def _with_middles(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Find the ``middle`` of each document in its source's stream.
 
-    A source is dealt into stripes that are summed up separately, so that no task sees all of a large one.
+    A source is cut into stripes that are summed up separately, two for each shuffle partition that it would fill.
+    They are ranges of the random order, so their number changes no result.
     """
-    named = sources.withColumnRenamed("source", "name")
     dealt = (
-        documents.where("size > 0")
-        .join(named, F.expr("source <=> name"))
+        with_sources(documents.where("size > 0"), sources)
         .withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-        .withColumn("stripe", F.pmod("lot", "stripes"))
+        .withColumn("stripe", F.expr("floor(lot / pow(2, 64) * stripes)"))
     )
     stripes = dealt.groupBy("number", "stripe").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("number").orderBy("stripe")) - F.col("words")

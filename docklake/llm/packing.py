@@ -21,12 +21,14 @@ from tokenizers import Tokenizer
 
 from docklake.llm.arrays import as_lists, from_lists
 from docklake.llm.text import SPACES, WordMemo, Words, is_among, utf8_lines, with_text_columns
+from docklake.operators.skew import salts_by_share
 
 # White space of every kind, next to letters, digits, marks and punctuation.
 _PROBE = " It's  a\tTest, one.two.) x:\n\n1 2 \N{COMBINING ACUTE ACCENT}e\r\n-\v- É\f. "
 # A word that hardly any text has.
 _DIVIDER = "\x01"
 _SLICE_BYTES = 1 << 21
+_ENCODED = "chunks array<binary>, id_bytes tinyint, doc_tokens bigint"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -54,33 +56,36 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packing: P
     ``offset`` in sequence ``sequence_id``, and its ``ids`` as little-endian 32-bit numbers. A document is cut where
     it exceeds the capacity, or where no sequence has room for it, so a pool pads less than one sequence in all.
 
-    A null or empty text is just the end id. Every row is packed, also one that is repeated or has no id. Unless
-    ids repeat, the result does not depend on the order or partitioning of the rows. Other columns are ignored.
+    A null or empty text is just the end id. Every row is packed, also one that is repeated or has no id. Unless one
+    id is very frequent, the order and partitioning of the rows make no difference. Other columns are ignored.
     """
-    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
+    # The file's text is sent along, so executors need not have it. Only tasks build the tokenizer.
+    definition, encoders = Path(tokenizer_path).read_text(encoding="utf-8"), []
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     # The pools are counted before tokenizing, at three bytes of text per token and one token for the end.
     tokens = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 3 + 1)).first()[0] or 1
     pools = math.ceil(tokens / (packing.capacity * packing.pool_sequences))
 
-    def encode(texts: pa.Array, doc_ids: pa.Array) -> dict:
-        _, same, counts = np.unique(doc_ids.fill_null(-1).to_numpy(), return_inverse=True, return_counts=True)
-        chunks = [
-            [ids[start : start + packing.capacity].tobytes() for start in range(0, len(ids), packing.capacity)]
-            for ids in encoder.encode(texts)
-        ]
-        sizes = [sum(map(len, own)) // encoder.dtype.itemsize for own in chunks]
-        return {"chunks": chunks, "doc_tokens": sizes, "is_repeated": counts[same] > 1}
-
-    encoded = with_text_columns(
-        rows, "chunks array<binary>, doc_tokens bigint, is_repeated boolean", encode, ["doc_id"], _SLICE_BYTES
+    def encode(texts: pa.Array) -> dict:
+        if not encoders:
+            encoders.append(Encoder(definition, end_id))
+        encoded, size = encoders[0].encode(texts), packing.capacity
+        return {
+            "chunks": [[ids[start : start + size].tobytes() for start in range(0, len(ids), size)] for ids in encoded],
+            "id_bytes": [ids.itemsize for ids in encoded],
+            "doc_tokens": list(map(len, encoded)),
+        }
+
+    # A row with very many copies would flood one pool, so those are dealt by the partition they come from.
+    salts = salts_by_share(rows, ["doc_id"])
+    salted = rows.withColumn("salt", F.lit(0) if salts is None else F.when(salts > 1, F.spark_partition_id()))
+    pooled = (
+        with_text_columns(salted, _ENCODED, encode, slice_bytes=_SLICE_BYTES)
+        .selectExpr("doc_id", "doc_tokens", "id_bytes", "salt", "posexplode(chunks) AS (chunk, ids)")
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "chunk", "ids", "salt"), F.lit(pools)))
+        .drop("salt")
     )
-    # Rows with a frequent id would flood one pool, so they are dealt by their place in the input.
-    salted = encoded.withColumn("salt", F.when(F.col("is_repeated"), F.monotonically_increasing_id()))
-    chunks = salted.selectExpr("doc_id", "doc_tokens", "salt", "posexplode(chunks) AS (chunk, ids)")
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "chunk", "salt"), F.lit(pools))).drop("salt")
-    dtype = encoder.dtype
-    return pooled.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, dtype, packing), _PIECES)
+    return pooled.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, packing), _PIECES)
 
 
 def training_sequences(pieces: DataFrame) -> DataFrame:
@@ -123,8 +128,9 @@ def balance(lengths: list[int], packing: Packing) -> list[tuple[int, int, int, i
     return pieces
 
 
-def _pack_pool(pool: pa.Table, dtype: np.dtype, packing: Packing) -> pa.Table:
+def _pack_pool(pool: pa.Table, packing: Packing) -> pa.Table:
     pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "chunk", "doc_tokens", "ids")])
+    dtype = np.dtype(f"u{pool['id_bytes'][0]}")
     chunks = [np.frombuffer(ids, dtype) for ids in pool["ids"].to_pylist()]
     pieces = sorted(balance([len(ids) for ids in chunks], packing), key=lambda piece: piece[3:])
     item, start, length, sequence, offset = np.array(pieces, np.int64).T

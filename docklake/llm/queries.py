@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         corpus.documents.selectExpr("doc_id", "source", "size", "0")
     )
     copies = draws.groupBy("doc_id", "source", "size").agg(F.sum("copies").alias("copies"))
-    return copies.join(mix.sources.withColumnRenamed("source", "name"), F.expr("source <=> name")).selectExpr(
+    return mixing.with_sources(copies, mix.sources).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies"
     )
 

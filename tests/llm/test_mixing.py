@@ -37,8 +37,6 @@ def test_a_deep_tree_deals_every_draw_once_and_as_a_shuffle_would(spark):
 
 
 def test_sources_meet_their_targets_whatever_the_partitioning(docs, monkeypatch):
-    monkeypatch.setattr(mixing, "_STRIPE_DOCUMENTS", 100)
-
     def plan(rows, seed=0):
         return mixing.plan_mix(mixing.measure(rows), WEIGHTS, block_words=50, shard_blocks=40, seed=seed)
 
@@ -50,6 +48,7 @@ def test_sources_meet_their_targets_whatever_the_partitioning(docs, monkeypatch)
         assert set(Counter(draw["doc_id"] for draw in own).values()) <= {target // size, -(-target // size)}
     assert len({(draw["doc_id"], draw["epoch"]) for draw in draws}) == len(draws)
     assert len({(draw["shard"], draw["source"]) for draw in draws}) == 3 * len({draw["shard"] for draw in draws}) > 30
+    monkeypatch.setattr(mixing, "_partitions", lambda _: 3)
     assert rows(plan(docs.repartition(7)).draws) == rows(mix.draws) != rows(plan(docs, seed=1).draws)
 
 

@@ -77,13 +77,13 @@ def test_pieces_give_back_every_document_and_fill_their_sequences(spark):
     assert all(piece["doc_tokens"] == len(by_document[piece["doc_id"]]) for piece in found)
     padding, pools = [128 - len(ids) for ids in by_sequence.values()], {sequence >> 32 for sequence in by_sequence}
     assert len(pools) > 1 and min(padding) >= 0 and sum(padding) < 128 * len(pools)
-    whole = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in records(training_sequences(pieces))}
-    assert whole == by_sequence
+    whole = records(training_sequences(pieces))
+    assert {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in whole} == by_sequence
     assert rows(pack_documents(documents(spark, texts).repartition(5), tokenizer_path(), END, packing)) == rows(pieces)
 
 
 def test_repeated_rows_and_missing_ids_are_all_packed_and_spread(spark):
-    docs = documents(spark, [(7, "a")] * 600 + [(None, None)] * 600)
+    docs = documents(spark, [(7, "a")] * 600 + [(None, None)] * 600).repartition(12)
     pieces = pack_documents(docs, tokenizer_path(), END, Packing(capacity=16, pool_sequences=10))
     assert rows(pieces.groupBy("doc_id").sum("length")) == [(7, 1200), (None, 600)]
     assert max(counts(pieces.selectExpr("shiftright(sequence_id, 32) AS pool"), "pool").values()) < 300
