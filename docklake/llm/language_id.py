@@ -1,7 +1,7 @@
 """Language identification by cross parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that a language's reference text also has, which the suffix automaton
-of that reference finds in one step per byte. The phrases per byte, times the logarithm of the reference's length,
+A text is cut greedily into the longest phrases that a language's sample text also has, which the suffix automaton
+of that sample finds in one step per byte. The phrases per byte, times the logarithm of the sample's length,
 estimate the cross entropy, and the language with the lowest wins.
 """
 
@@ -30,16 +30,16 @@ _CACHED_TABLE_BYTES = 128 << 20
 
 @dataclass(frozen=True, eq=False)
 class Automaton:
-    """The suffix automaton of a reference of ``length`` bytes. ``edges`` has the rows state, byte and next state."""
+    """The suffix automaton of a sample of ``length`` bytes. ``edges`` has the rows state, byte and next state."""
 
     length: int
     edges: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> "Automaton":
-        """Build it online (Blumer et al., 1985). The paths from state 0 spell exactly the reference's substrings."""
+    def of(cls, sample: bytes) -> "Automaton":
+        """Build it online (Blumer et al., 1985). The paths from state 0 spell exactly the sample's substrings."""
         moves, links, depths, last = [{}], [-1], [0], 0
-        for byte in reference:
+        for byte in sample:
             state, last = last, len(moves)
             moves.append({})
             links.append(0)
@@ -57,7 +57,7 @@ class Automaton:
                 while state >= 0 and moves[state][byte] == target:
                     moves[state][byte], state = len(moves) - 1, links[state]
         edges = [(state, byte, target) for state, own in enumerate(moves) for byte, target in own.items()]
-        return cls(len(reference), np.array(edges, np.int32).reshape(-1, 3).T.copy())
+        return cls(len(sample), np.array(edges, np.int32).reshape(-1, 3).T.copy())
 
     def table_bytes(self) -> int:
         """About the size of :meth:`table`."""
@@ -80,7 +80,7 @@ class Automaton:
 def fit_languages(docs: DataFrame, excerpts: int = 400, excerpt_chars: int = 200) -> dict[str, Automaton]:
     """Build an automaton for each ``lang``, in a task of its own.
 
-    A reference is a bounded sample: ``excerpt_chars`` from a fixed random place in up to ``excerpts`` documents.
+    The sample is bounded: ``excerpt_chars`` from a fixed random place in up to ``excerpts`` documents.
     Rows with a null language or without a letter teach nothing, and equal excerpts count once.
     """
     lot = F.xxhash64("doc_id", "text")
@@ -157,7 +157,7 @@ def side_by_side(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def count_phrases(stretches: np.ndarray, columns: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The number of phrases in each stretch. A byte that the reference lacks is a phrase of its own."""
+    """The number of phrases in each stretch. A byte that the sample lacks is a phrase of its own."""
     step, phrases = np.zeros((2, stretches.shape[1]), np.int32)
     for column in np.frombuffer(stretches.tobytes().translate(columns.tobytes()), np.uint8).reshape(stretches.shape):
         step = steps.take((step >> 1) + column)

@@ -24,11 +24,11 @@ def written_in(lang, seed, length):
     return prose(seed, length, ["".join(parts) for parts in product(SYLLABLES[lang], repeat=3)])
 
 
-def greedy_phrases(text, reference):
+def greedy_phrases(text, sample):
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in sample:
             end += 1
         count, start = count + 1, end
     return count
@@ -36,13 +36,13 @@ def greedy_phrases(text, reference):
 
 @settings(deadline=None, max_examples=60)
 @given(st.text("abé ", max_size=80), st.lists(st.text("abéx .", max_size=40), min_size=1, max_size=4))
-def test_the_automaton_parses_like_a_search_for_the_longest_substrings(reference, texts):
+def test_the_automaton_parses_like_a_search_for_the_longest_substrings(sample, texts):
     data, bounds = letters(pa.array([*texts, texts[0] * 40]))
     stretches, stretch_bounds = side_by_side(data, bounds)
-    found = sums(count_phrases(stretches, *Automaton.of(reference.encode()).table()), stretch_bounds)
+    found = sums(count_phrases(stretches, *Automaton.of(sample.encode()).table()), stretch_bounds)
     for count, first, end in zip(found, bounds, bounds[1:]):
         parts = (data[start : min(start + STRETCH_BYTES, end)] for start in range(first, end, STRETCH_BYTES))
-        assert count == sum(greedy_phrases(part.tobytes(), reference.encode()) for part in parts)
+        assert count == sum(greedy_phrases(part.tobytes(), sample.encode()) for part in parts)
 
 
 def test_unseen_texts_get_their_language_however_unequal_the_samples(spark):
