@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
-from docklake.operators.skew import greatest_per_key, lookup_join
+from docklake.operators.skew import greatest_per_key, is_broadcastable
+from docklake.sources.storage import materialise
 
 TICK = "normalized_time"
 # A grid of up to this span is taken to be short against the history before it.
@@ -55,10 +56,15 @@ class Ticks:
 
 
 def _without_superseded(readings: DataFrame, key: str, time: str, moment: datetime) -> DataFrame:
-    """Drop the readings up to ``moment`` that are not their key's last by then. This sorts nothing."""
+    """Drop the readings up to ``moment`` that are not their key's last by then, so that they need no sorting.
+
+    With too many keys to broadcast they all stay, since sorting them where they lie costs less than shuffling them.
+    """
     old, later = readings.where(F.col(time) <= F.lit(moment)), readings.where(F.col(time) > F.lit(moment))
-    last_times = old.groupBy(key).agg(F.max(time).alias(time))
-    return later.unionByName(lookup_join(old, last_times, [key, time], "left_semi"))
+    last_times = materialise(old.groupBy(key).agg(F.max(time).alias(time)))
+    if not is_broadcastable(last_times):
+        return readings
+    return later.unionByName(old.join(F.broadcast(last_times), [key, time], "left_semi"))
 
 
 def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:

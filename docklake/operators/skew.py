@@ -29,7 +29,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     Unlike a hash of their values, that also splits a group of exact copies.
     """
     lookup = materialise(lookup)
-    if _size_bytes(lookup) <= broadcast_threshold(lookup.sparkSession):
+    if is_broadcastable(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return balanced_join(facts, lookup.hint("merge"), on, F.spark_partition_id(), how)
 
@@ -101,7 +101,7 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _size_bytes(rows: DataFrame) -> int:
-    """About what the rows take up in memory, measured on all of them."""
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the memory that the rows take up, measured on all of them, is within the session's limit."""
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_threshold(rows.sparkSession)
