@@ -19,6 +19,8 @@ from docklake.sources.storage import materialise
 from docklake.sources.table import TableSpec
 from docklake.sources.warehouse import Warehouse
 
+_EVERY_DAY = "*"
+
 
 def start(
     stream: DataFrame, warehouse: Warehouse, name: str, update: Callable[[DataFrame], object], every: str | None
@@ -46,12 +48,15 @@ def changing(
     takes them from that note. A batch of mere repeats has no days, and so changes no file.
     """
     table, note = warehouse[spec], warehouse.folder(f"_streams/{spec.name}.changed")
-    rows = materialise(rows)
-    if days := table.days_of(rows):
+    if not table.is_written():
+        # The first micro-batch, which catches up on the history, need not be scanned for its days beforehand.
+        warehouse.files.write_text(note, _EVERY_DAY)
+        table.append(rows)
+    elif days := table.days_of(stored := materialise(rows)):
         warehouse.files.write_text(note, " ".join(map(str, days)))
-        write(rows, days)
-    else:
-        days = list(map(date.fromisoformat, warehouse.files.read_text(note).split()))
+        write(stored, days)
+    noted = warehouse.files.read_text(note)
+    days = table.days() if noted == _EVERY_DAY else list(map(date.fromisoformat, noted.split()))
     yield days
     if days:
         warehouse.files.write_text(note, "")
