@@ -67,6 +67,7 @@ def import_rows(warehouse: Warehouse, snapshots: DataFrame) -> Table:
 
 def loaded_files(warehouse: Warehouse) -> Table:
     """The table of the loads that the raw rows hold, brought up to date with whatever else has written them."""
+    warehouse[RAW_SNAPSHOTS].recover()
     return warehouse.extend(LOADED_FILES, lambda snapshots: snapshots.select(*LOADED_FILES.key).distinct())
 
 
@@ -79,7 +80,11 @@ def hourly_ingest(
     Returns each file's ``process_status`` afterwards, its ``rows_appended`` and its ``failure`` in this run.
     """
     warehouse.require_set_up()
-    landed = register_landed(warehouse, landing.list_files() if files is None else files, run_time)
+    landed, _ = together(
+        warehouse.spark,
+        lambda: register_landed(warehouse, landing.list_files() if files is None else files, run_time),
+        lambda: loaded_files(warehouse),
+    )
     is_pending = F.col("process_status") == PENDING
     untouched = landed.where(~is_pending).selectExpr(
         "file_name", "process_status", "0L AS rows_appended", "string(NULL) AS failure"
@@ -138,9 +143,8 @@ def append_files(warehouse: Warehouse, landing: LandingFolder, files: DataFrame,
     Adds to ``files`` the ``outcome`` (``already_loaded``, ``missing``, ``loaded`` or ``failed``),
     ``rows_appended``, ``failure`` and ``error_message``.
     """
-    raw = warehouse[RAW_SNAPSHOTS].recover()
     outcomes = _outcomes(landing, files, loaded_files(warehouse).read())
-    raw.append(_loadable_rows(landing, outcomes, run_time))
+    warehouse[RAW_SNAPSHOTS].append(_loadable_rows(landing, outcomes, run_time))
     # After a stop from here on, the next run finds that day's raw files changed, and reads its loads from them.
     warehouse[LOADED_FILES].append(outcomes.where("outcome = 'loaded'").withColumn("ingest_time", F.lit(run_time)))
     warehouse.mark_extended(LOADED_FILES)
