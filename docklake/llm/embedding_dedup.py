@@ -18,22 +18,25 @@ from pyspark.sql import functions as F
 from docklake.llm.arrays import from_lists
 from docklake.llm.graph import components, lowest_connected, with_originals
 from docklake.llm.scratch import working_tables
-from docklake.llm.tiles import TILE, into_tiles, meetings
+from docklake.llm.tiles import TILE, into_tiles, meetings, sides
 from docklake.operators.skew import balanced_join, greatest_per_key
 from docklake.sources.storage import materialise
 
 # Rounding may send a vector to a cell too many, but never to one too few.
 _TOLERANCE = 1e-6
+# What a vector weighs in a tile on top of its numbers, which bounds the count of short ones.
+_VECTOR_WEIGHT = 64
+_ROWS_AT_ONCE = 128
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = 0.93, cell_vectors: int = 1024, max_pivots: int = 4096
+    embeddings: DataFrame, min_cosine: float = 0.93, max_pivots: int = 4096, block_numbers: int = 1 << 20
 ) -> DataFrame:
     """Link the vectors (``vec_id``, ``embedding``, ``label``) of equal label whose cosine is at least ``min_cosine``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (the other vectors linked directly), ``component_id``
-    (the lowest id that links reach) and whether the vector is that one and so ``kept``. There is a pivot per
-    ``cell_vectors``, up to ``max_pivots``, and a task compares two blocks of about ``cell_vectors``.
+    (the lowest id that links reach) and whether the vector is that one and so ``kept``. The pivots grow in number with
+    the root of the vectors, up to ``max_pivots``, and a task compares two blocks of about ``block_numbers``.
 
     Vectors of different lengths are not compared. A vector that is null, empty or zero, holds a null or non-finite
     number, or has no label links with nothing. Nor does one without an id, which is kept and has no component.
@@ -45,9 +48,9 @@ def embedding_groups(
     with working_tables(embeddings.sparkSession) as save:
         vectors = save(with_originals(save(_linkable(rows))))
         originals = vectors.where("id = original").select("id", "space", "vector", "copies")
-        pivots = _pivots(originals, min(max_pivots, originals.count() // cell_vectors))
+        pivots = _pivots(originals, min(max_pivots, math.isqrt(originals.count()) // 4))
         members = save(_cell_members(originals, pivots, radius=math.sqrt(2 - 2 * min_cosine)))
-        seated = into_tiles(members, cell_vectors).join(originals.drop("space"), "id")
+        seated = into_tiles(members, block_numbers).join(originals.drop("space"), "id")
         found = save(_join_tiles(seated, min_cosine))
 
         groups = components(found, save).withColumnRenamed("id", "original")
@@ -101,7 +104,8 @@ def _cell_members(vectors: DataFrame, pivots: dict[str, np.ndarray], radius: flo
     is_divided = F.col("space").isin(list(pivots))
     divided = vectors.where(is_divided).mapInArrow(assign, "space string, id bigint, cell bigint, host boolean")
     members = divided.union(vectors.where(~is_divided).selectExpr("space", "id", "0", "true"))
-    return members.selectExpr("concat(cell, ':', space) AS group", "id", "host", "1 AS weight")
+    weight = f"int(substring_index(space, ':', 1)) + {_VECTOR_WEIGHT} AS weight"
+    return members.selectExpr("concat(cell, ':', space) AS group", "id", "host", weight)
 
 
 def cells_to_join(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, pa.Array, pa.Array]:
@@ -128,11 +132,14 @@ def _join_tiles(seated: DataFrame, min_cosine: float) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         ids, copies, vectors = tile["id"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["vector"])
-        left, right, meets = meetings(tile)
-        a, b = np.nonzero(meets & (vectors[left] @ vectors[right].T >= min_cosine))
-        a, b = left[a], right[b]
-        links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
-        return pa.table({"id": ids, "lower": ids[lowest_connected(len(ids), a, b)], "links": links}).filter(links > 0)
+        all_left, right = sides(tile)
+        others, links, lowest = vectors[right].T, np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for left in np.split(all_left, range(_ROWS_AT_ONCE, len(all_left), _ROWS_AT_ONCE)):
+            a, b = np.nonzero(meetings(tile, left, right) & (vectors[left] @ others >= min_cosine))
+            a, b = left[a], right[b]
+            links += (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+            lowest = lowest_connected(len(ids), lowest[a], lowest[b])[lowest]
+        return pa.table({"id": ids, "lower": ids[lowest], "links": links}).filter(links > 0)
 
     return seated.groupBy(*TILE).applyInArrow(join_tile, "id bigint, lower bigint, links bigint")
 

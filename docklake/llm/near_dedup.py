@@ -23,7 +23,7 @@ from docklake.llm.arrays import RollingHash, as_lists, bounds_of, owners, ranges
 from docklake.llm.graph import components, lowest_connected, with_originals
 from docklake.llm.scratch import Save, working_tables
 from docklake.llm.text import Words, with_text_columns
-from docklake.llm.tiles import TILE, into_tiles, meetings
+from docklake.llm.tiles import TILE, into_tiles, meetings, sides
 from docklake.operators.skew import balanced_join
 from docklake.sources.storage import materialise
 
@@ -173,11 +173,11 @@ def _confirm(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> Data
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        left, right, meets = meetings(tile)
+        left, right = sides(tile)
         shingles, bounds = shingle_sets(tile["text"].combine_chunks(), rule.shingle_words)
         shared, sizes = _intersections(shingles, bounds, left, right), np.diff(bounds)
         union = sizes[left, None] + sizes[right] - shared
-        a, b = np.nonzero(meets & (shared > 0) & (100 * shared >= rule.min_percent * union))
+        a, b = np.nonzero(meetings(tile, left, right) & (shared > 0) & (100 * shared >= rule.min_percent * union))
         ids = tile["id"].to_numpy()
         lower = ids[lowest_connected(len(ids), left[a], right[b])]
         return pa.table({"id": ids[lower != ids], "lower": lower[lower != ids]})

@@ -43,8 +43,11 @@ def into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def meetings(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on a tile's left, those on its right, and a matrix that flags each pair of different rows once."""
-    on_left = tile["on_left"].to_numpy()
-    left, right = np.flatnonzero(on_left), np.flatnonzero(tile["on_right"].to_numpy())
-    return left, right, ~on_left[right] | (left[:, None] < right)
+def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows on a tile's left, and those on its right."""
+    return np.flatnonzero(tile["on_left"].to_numpy()), np.flatnonzero(tile["on_right"].to_numpy())
+
+
+def meetings(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix that flags which of these rows meet. Two that are each on both sides do so only once."""
+    return ~tile["on_left"].to_numpy()[right] | (left[:, None] < right)

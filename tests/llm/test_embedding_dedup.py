@@ -25,7 +25,7 @@ def test_links_match_brute_force_however_the_space_is_cut(spark, max_pivots):
     rows = [(vector, int(number % 3 == 0)) for number, vector in enumerate(vectors)]
     rows += [(vector, label) for vector in odd * 2 for label in (0, None)]
     rows = [(number * 7 % 1999, *row) for number, row in enumerate(rows)]
-    found = embedding_groups(frame(spark, rows, SCHEMA).repartition(3), cell_vectors=64, max_pivots=max_pivots)
+    found = embedding_groups(frame(spark, rows, SCHEMA).repartition(3), max_pivots=max_pivots, block_numbers=10_000)
     expected = {vec_id: (*row, row[1] == vec_id) for vec_id, row in brute_force.embedding_groups(rows).items()}
     assert by_id(found, "n_links", "component_id", "kept", key="vec_id") == expected
 

@@ -13,7 +13,7 @@ from docklake.llm.arrays import RollingHash, scramble
 from docklake.llm.graph import components
 from docklake.llm.scratch import working_tables
 from docklake.llm.text import Words, slices
-from docklake.llm.tiles import TILE, into_tiles, meetings
+from docklake.llm.tiles import TILE, into_tiles, meetings, sides
 from docklake.llm.training import fit_logistic, labelled_sample, sigmoid
 from tests.llm import brute_force
 from tests.llm.corpus import documents
@@ -51,7 +51,8 @@ def test_each_pair_with_a_host_meets_in_one_small_tile(spark):
     for seat in records(into_tiles(frame(spark, members, "group int, id int, host boolean, weight int"), 10)):
         tiles[tuple(map(seat.get, TILE))].append(seat)
     for (group, *_), seats in tiles.items():
-        left, right, meets = meetings(pa.Table.from_pylist(seats))
+        left, right = sides(tile := pa.Table.from_pylist(seats))
+        meets = meetings(tile, left, right)
         met.update((group, *sorted([seats[left[a]]["id"], seats[right[b]]["id"]])) for a, b in np.argwhere(meets))
     pairs = [(group, *pair) for group, sizes in kinds.items() for pair in combinations(range(sum(sizes)), 2)]
     assert met == Counter(pair for pair in pairs if pair[1] < kinds[pair[0]][0])
