@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.llm.arrays import RollingHash, as_lists, bounds_of, owners, ranges, run_starts, scramble, sums
+from docklake.llm.arrays import RollingHash, as_lists, bounds_of, from_lists, owners, ranges, run_starts, scramble, sums
 from docklake.llm.graph import components, lowest_connected, with_originals
 from docklake.llm.scratch import Save, working_tables
 from docklake.llm.text import Words, with_text_columns
@@ -33,9 +33,12 @@ _TRUNK_DEPTH = 2
 _BRANCHES = 2
 # The minwise tokens that crowded nodes select from. One bit of each also tells how alike a node's documents are.
 _SPARE_TOKENS = 32
+# By this depth the tokens are used up, and a node is compared as it is, however large.
+_MAX_DEPTH = 32
 # What a document weighs in a tile on top of its shingles, which bounds the number of short ones.
 _DOCUMENT_WEIGHT = 200
 _MATRIX_CELLS = 1 << 22
+_LEAF_MEMBERS = "group bigint, id bigint, host boolean, weight bigint"
 
 
 @dataclass(frozen=True)
@@ -44,14 +47,15 @@ class NearDuplicates:
 
     Documents are linked if their sets of ``shingle_words`` consecutive words, with A-Z in lower case, overlap by
     at least ``min_percent`` of their union. A pair just at that threshold is found with probability ``recall``, and
-    closer pairs more surely. A node is small with up to ``leaf_documents`` outside its largest clan. A task compares
-    two blocks of about ``block_shingles`` each.
+    closer pairs more surely. A node is small with up to ``leaf_documents`` outside its largest clan. A task branches
+    a node of up to ``task_documents``, or compares two blocks of about ``block_shingles`` each.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     recall: float = 0.9999
     leaf_documents: int = 250
+    task_documents: int = 50_000
     block_shingles: int = 250_000
     seed: int = 0
 
@@ -131,17 +135,49 @@ def _leaders_and_followers(members: DataFrame) -> DataFrame:
 
 
 def _leaves(members: DataFrame, rule: NearDuplicates, save: Save) -> DataFrame:
-    """Branch crowded nodes level by level. In the nodes that remain, the largest clan are the guests."""
-    levels = []
-    while True:
+    """Branch the crowded nodes. In the nodes that remain, the largest clan are the guests.
+
+    Nodes too large for one task are branched by a shuffle per level. The subtree of any other grows within a task.
+    """
+    leaves = []
+    for depth in range(_MAX_DEPTH + 1):
         level = save(balanced_join(members, _contested_nodes(members, rule), ["group"], dealt_by=F.xxhash64("id")))
-        # Once the tokens are used up, a node is compared as it is, however large.
-        is_leaf = F.col("is_leaf") | (len(levels) == _SPARE_TOKENS)
-        levels.append(level.where(is_leaf).selectExpr("group", "id", "clan != main_clan AS host", "weight"))
-        crowded = level.where(~is_leaf).drop("is_leaf", "main_clan")
+        is_leaf, fits_task = F.col("is_leaf") | (depth == _MAX_DEPTH), F.col("documents") <= rule.task_documents
+        subtrees = level.where(~is_leaf & fits_task).groupBy("group")
+        leaves.append(level.where(is_leaf).selectExpr("group", "id", "clan != main_clan AS host", "weight"))
+        leaves.append(save(subtrees.applyInArrow(lambda node: _leaves_below(node, rule), _LEAF_MEMBERS)))
+        crowded = level.where(~is_leaf & ~fits_task).select(members.columns)
         if crowded.isEmpty():
-            return reduce(DataFrame.union, levels)
+            break
         members = save(crowded.withColumn("group", F.explode(F.array(*map(_child, range(_BRANCHES))))))
+    return reduce(DataFrame.union, leaves)
+
+
+def _leaves_below(node: pa.Table, rule: NearDuplicates) -> pa.Table:
+    """Within a task: branch a node down to its leaves, by the rules of :func:`_contested_nodes`."""
+    node = node.sort_by("id")
+    clans, sketches = node["clan"].to_numpy(), node["sketch"].to_numpy()
+    tokens = from_lists(node["tokens"])[0].to_numpy().reshape(len(node), -1)
+    random, leaves = np.random.default_rng(abs(node["group"][0].as_py())), [np.zeros((3, 0), np.int64)]
+
+    def descend(rows: np.ndarray, depth: int) -> None:
+        names, firsts, sizes = np.unique(clans[rows], return_index=True, return_counts=True)
+        if (count := len(names)) == 1:
+            return
+        signs = 2 * (sketches[rows[firsts], None] >> np.arange(_SPARE_TOKENS) & 1) - 1
+        mean_similarity = (np.mean(signs.sum(axis=0) ** 2) - count) / (count * (count - 1))
+        if len(rows) - sizes.max() <= rule.leaf_documents or mean_similarity >= 1 / _BRANCHES or depth == _MAX_DEPTH:
+            leaves.append([np.full(len(rows), random.integers(2**63)), rows, clans[rows] != names[sizes.argmax()]])
+            return
+        for token in random.choice(_SPARE_TOKENS, _BRANCHES, replace=False):
+            _, child_of, counts = np.unique(tokens[rows, token], return_inverse=True, return_counts=True)
+            for child in np.flatnonzero(counts > 1):
+                descend(rows[child_of == child], depth + 1)
+
+    descend(np.arange(len(node)), 0)
+    group, rows, host = np.concatenate(leaves, axis=1)
+    members = node.select(["id", "weight"]).take(rows)
+    return pa.table({"group": group, "id": members["id"], "host": host > 0, "weight": members["weight"]})
 
 
 def _child(branch: int) -> Column:
@@ -161,6 +197,7 @@ def _contested_nodes(members: DataFrame, rule: NearDuplicates) -> DataFrame:
     is_small = F.sum("size") - F.max("size") <= rule.leaf_documents
     nodes = clans.groupBy("group").agg(
         count.alias("clans"),
+        F.sum("size").alias("documents"),
         F.max_by("clan", F.struct("size", "clan")).alias("main_clan"),
         # From this similarity on, the children of a node hold more pairs than the node itself.
         (is_small | (mean_similarity >= 1 / _BRANCHES)).alias("is_leaf"),

@@ -42,7 +42,7 @@ def test_crowded_nodes_branch_and_large_groups_are_never_compared_in_full(spark,
     monkeypatch.setattr(near_dedup, "_confirm", count_pairs)
     monkeypatch.setattr(near_dedup, "_child", lambda branch, child=near_dedup._child: levels.append(1) or child(branch))
     texts = [*sharing, *(edited(text, 0, 2) for text in sharing[:40]), *nearly_alike, *copies]
-    assert_exact(spark, texts, NearDuplicates(leaf_documents=30, block_shingles=20_000))
+    assert_exact(spark, texts, NearDuplicates(leaf_documents=30, task_documents=150, block_shingles=20_000))
     assert levels and sum(compared) < NearDuplicates().trees * 600**2 / 10
 
 
