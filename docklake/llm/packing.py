@@ -78,11 +78,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packing: P
 
     # A row with very many copies would flood one pool, so those are dealt by the partition they come from.
     salts = salts_by_share(rows, ["doc_id"])
-    salted = rows.withColumn("salt", F.lit(0) if salts is None else F.when(salts > 1, F.spark_partition_id()))
+    salted = rows.withColumn("salt", F.lit(0) if salts is None else (salts > 1).cast("int") * F.spark_partition_id())
     pooled = (
         with_text_columns(salted, _ENCODED, encode, slice_bytes=_SLICE_BYTES)
         .selectExpr("doc_id", "doc_tokens", "id_bytes", "salt", "posexplode(chunks) AS (chunk, ids)")
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "chunk", "ids", "salt"), F.lit(pools)))
+        .withColumn("pool", F.expr(f"(pmod(xxhash64(doc_id, chunk, ids), {pools}) + salt) % {pools}"))
         .drop("salt")
     )
     return pooled.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, packing), _PIECES)
