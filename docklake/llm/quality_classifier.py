@@ -17,6 +17,8 @@ from docklake.llm.text import Words, with_text_columns
 from docklake.llm.training import fit_logistic, labelled_sample, sigmoid
 
 _FEATURE_BITS = 20
+# A fitted model is sent to every executor, and three digits of each weight are plenty.
+_STORED = np.float16
 _WORD_NGRAMS, _SHAPE_NGRAMS = (1, 2), (1, 2, 3)
 # The ratio of an n-gram that fewer texts have would only give away the labels of those texts.
 _MIN_TEXTS = 3
@@ -62,7 +64,7 @@ def fit_quality_model(
             classes += batch["label"].to_pylist()[:count]
             room -= bounds[-1]
         model = _fit_calibrated(examples, np.array(classes, np.int64), cost)
-        arrays = {"ratios": [model.ratios.tobytes()], "weights": [model.weights.tobytes()]}
+        arrays = {name: [getattr(model, name).astype(_STORED).tobytes()] for name in ("ratios", "weights")}
         yield pa.record_batch(arrays | {"intercept": [model.intercept], "slope": [model.slope]})
 
     sample = with_text_columns(labelled_sample(docs, labels, "quality", max_examples), "features array<int>", extract)
@@ -71,7 +73,7 @@ def fit_quality_model(
     if not fitted:
         return _fit_calibrated([], np.zeros(0, np.int64), cost)
     ratios, weights, intercept, slope = fitted[0]
-    return QualityModel(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), intercept, slope)
+    return QualityModel(np.frombuffer(ratios, _STORED), np.frombuffer(weights, _STORED), intercept, slope)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -114,7 +116,7 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
 
 def _unit_rows(ratios: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The scaled indicators, with each text's brought to length one, so that long texts do not outweigh short ones."""
-    values = ratios[features]
+    values = ratios[features].astype(np.float32)
     lengths = np.sqrt(np.bincount(owners(bounds), values * values, len(bounds) - 1)).astype(np.float32)
     return values / np.repeat(np.where(lengths > 0, lengths, 1), np.diff(bounds))
 
