@@ -1,6 +1,5 @@
 """The command line: one command per job, for cron or any scheduler to call, and one per report."""
 
-import inspect
 import logging
 import sys
 from argparse import ArgumentParser
@@ -14,6 +13,7 @@ from docklake.functions import clock
 from docklake.jobs.maintenance import RowCountError
 from docklake.learning.outlook import NotTrainedError
 from docklake.operators.expectations import ExpectationError
+from docklake.options import add_options, described
 from docklake.reports import Reports
 from docklake.session import build_session
 from docklake.sources.table import UnfinishedWriteError
@@ -76,32 +76,19 @@ def report(
         rows.show(truncate=False)
 
 
-def _add_options(parser: ArgumentParser, function: Callable) -> None:
-    """Offer the function's parameters as options. Those without a default are required."""
-    for name, parameter in inspect.signature(function).parameters.items():
-        if name in _OPTIONS:
-            default = datetime.now(UTC) if name == "run_time" else parameter.default
-            presence = {"required": True} if default is parameter.empty else {"default": default}
-            parser.add_argument(f"--{name.replace('_', '-')}", **presence, **_OPTIONS[name])
-
-
-def _described(function: Callable) -> dict[str, str]:
-    return {"name": function.__name__.replace("_", "-"), "help": function.__doc__, "description": function.__doc__}
-
-
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="docklake", description=__doc__)
+    parser, now = ArgumentParser(prog="docklake", description=__doc__), datetime.now(UTC)
     jobs = parser.add_subparsers(required=True, metavar="command")
     for command in commands.ALL:
-        for_command = jobs.add_parser(**_described(command))
+        for_command = jobs.add_parser(**described(command))
         for_command.set_defaults(command=command)
-        _add_options(for_command, command)
-    reports = jobs.add_parser(**_described(report)).add_subparsers(required=True, metavar="report")
+        add_options(for_command, command, _OPTIONS, run_time=now)
+    reports = jobs.add_parser(**described(report)).add_subparsers(required=True, metavar="report")
     for method in REPORTS:
-        for_report = reports.add_parser(**_described(method))
+        for_report = reports.add_parser(**described(method))
         for_report.set_defaults(command=report, method=method)
-        _add_options(for_report, report)
-        _add_options(for_report, method)
+        add_options(for_report, report, _OPTIONS, run_time=now)
+        add_options(for_report, method, _OPTIONS)
     return parser
 
 
