@@ -15,6 +15,7 @@ MAX_STEP = 2 * clock.HOUR
 # A longer step could not be laid to one hour.
 MAX_TIDE_STEP = 90 * clock.MINUTE
 ROLLING_DAYS = 7
+_STEP_MIDDLE = "timestamp_micros((unix_micros(previous.update_time) + unix_micros(update_time)) div 2)"
 
 
 def installed(snapshots: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def bike_tides(
     ``local_hour`` 7. A feed that stalls adds nothing, and nor does a station that joins it. ``hours`` says on how
     many hours with any step the mean rests.
     """
-    middle = F.expr("timestamp_micros((unix_micros(previous.update_time) + unix_micros(update_time)) div 2)")
+    middle = F.expr(_STEP_MIDDLE)
     local_time = F.from_utc_timestamp(middle, network.time_zone)
     when = {
         "hour_number": clock.period_number(local_time, clock.HOUR),
@@ -137,6 +138,38 @@ def bike_flows(snapshots: DataFrame, max_step: timedelta = MAX_STEP) -> DataFram
     )
 
 
+def unserved_demand(snapshots: DataFrame, network: Network = PARIS, max_step: timedelta = MAX_TIDE_STEP) -> DataFrame:
+    """The ``lost_rentals`` of each station: its empty hours times its usual departures at that local hour.
+
+    A step that is empty at one end is half empty. Weekdays and weekends have their own rates. Each rate is given one
+    more hour at the station's mean rate, so an hour at which it is always empty still has one. A station that never
+    had a bike gets null. Rentals that a return makes up for within a step are not seen, so the estimate is low.
+    """
+    middle = F.expr(_STEP_MIDDLE)
+    hours = "(unix_micros(update_time) - unix_micros(previous.update_time)) / 3.6e9"
+    empty_share = "(int(previous.bikes = 0) + int(bikes = 0)) / 2"
+    when = (part(middle, network.time_zone) for part in (clock.is_weekend, clock.local_hour))
+    station = Window.partitionBy("station_code")
+    return (
+        _steps(snapshots, max_step)
+        .groupBy("station_code", *when)
+        .agg(
+            F.expr(f"sum({hours} * {empty_share}) AS empty"),
+            F.expr(f"sum({hours} * (1 - {empty_share})) AS stocked"),
+            F.expr("sum(greatest(-change, 0)) AS lent"),
+        )
+        .withColumn("mean_rate", F.try_divide(F.sum("lent").over(station), F.sum("stocked").over(station)))
+        .groupBy("station_code")
+        .agg(
+            F.expr("sum(empty + stocked) AS observed_hours"),
+            F.expr("sum(empty) AS empty_hours"),
+            F.expr("sum(lent) AS departures"),
+            F.expr("sum(empty * (lent + mean_rate) / (stocked + 1)) AS lost_rentals"),
+        )
+        .withColumn("unserved_share", F.expr("try_divide(lost_rentals, lost_rentals + departures)"))
+    )
+
+
 def _histogram(readings: DataFrame, group: Sequence[str]) -> DataFrame:
     """How many ``times`` each group shows each count. A station's docks bound its size, not its readings."""
     return readings.groupBy(*group, "bikes").agg(F.count("*").alias("times"))

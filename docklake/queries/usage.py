@@ -1,10 +1,12 @@
 """How stations are used, how they change, and what lies within a walk of them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.jobs import side_tables
 from docklake.operators.asof import Ticks
-from docklake.plans import history, staging, usage, walking
+from docklake.plans import history, rebalancing, staging, usage, walking
 from docklake.queries import inputs, period
 from docklake.queries.sql import SQL_ACCEPTED, SQL_ON_THE_MAP, sql_containing, sql_grid
 from docklake.sources.datasets import SNAPSHOTS
@@ -47,6 +49,23 @@ def _sql_nearest_with_any(count: str, named: str) -> str:
     FROM grid LEFT JOIN options USING (station_code, normalized_time) WHERE {count} = 0"""
 
 
+def _sql_settling(level: int, density: int) -> str:
+    cell = ", ".join(f"floor({axis} * {density} + {level * rebalancing.GRID_SHIFT})" for axis in ("lon", "lat"))
+    return f"""
+    queues_{level} AS MATERIALIZED (
+        SELECT *, [{cell}] AS cell, sum(bikes) OVER (PARTITION BY cell, gives ORDER BY md5(station_code)) AS up_to
+        FROM open_{level} WHERE bikes > 0),
+    moves_{level} AS MATERIALIZED (
+        SELECT a.normalized_time, a.station_code AS from_code, b.station_code AS to_code,
+               least(a.up_to, b.up_to) - greatest(a.up_to - a.bikes, b.up_to - b.bikes) AS moved,
+               round({_SQL_METRES_APART}) AS distance_m
+        FROM queues_{level} a JOIN queues_{level} b USING (cell) WHERE a.gives AND NOT b.gives AND moved > 0),
+    open_{level + 1} AS (
+        SELECT normalized_time, station_code, lon, lat, gives, bikes - (
+            SELECT coalesce(sum(moved), 0) FROM moves_{level} WHERE station_code IN (from_code, to_code)) AS bikes
+        FROM queues_{level})"""
+
+
 def empty_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a station had no bike to take or no dock to return to."""
     return usage.empty_full_spells(SNAPSHOTS.read(spark, data_dir))
@@ -100,6 +119,30 @@ STATION_BIKE_FLOWS_SQL = f"""
     FROM steps GROUP BY station_code, utc_date"""
 
 
+def unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rentals that each station loses while it is empty, estimated from its usual departures at those hours."""
+    return usage.unserved_demand(SNAPSHOTS.read(spark, data_dir))
+
+
+UNSERVED_DEMAND_SQL = f"""
+    WITH {_sql_readings("is_installed = 'OUI' AND numbikesavailable >= 0")},
+    steps AS (
+        SELECT station_code, bikes, lag(bikes) OVER station AS earlier,
+               epoch_us(update_time) - epoch_us(lag(update_time) OVER station) AS micros,
+               timezone('Europe/Paris', update_time - to_microseconds((micros + 1) // 2)) AS middle,
+               CASE WHEN bikes + earlier = 0 THEN 1 WHEN least(bikes, earlier) = 0 THEN 0.5 ELSE 0 END AS empty_share
+        FROM readings WINDOW station AS (PARTITION BY station_code ORDER BY update_time)),
+    slots AS (
+        SELECT station_code, sum(micros / 3.6e9 * empty_share) AS empty,
+               sum(micros / 3.6e9 * (1 - empty_share)) AS stocked, sum(greatest(earlier - bikes, 0)) AS lent
+        FROM steps WHERE micros <= 90 * 60e6 GROUP BY station_code, isodow(middle) >= 6, hour(middle)),
+    rates AS (SELECT station_code, sum(lent) / nullif(sum(stocked), 0) AS mean_rate FROM slots GROUP BY ALL)
+    SELECT station_code, sum(empty + stocked) AS observed_hours, sum(empty) AS empty_hours,
+           sum(lent)::BIGINT AS departures, sum(empty * (lent + mean_rate) / (stocked + 1)) AS lost_rentals,
+           lost_rentals / nullif(lost_rentals + departures, 0) AS unserved_share
+    FROM slots JOIN rates USING (station_code) GROUP BY station_code"""
+
+
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's typical bike count by local hour, on weekdays and at weekends."""
     return usage.hourly_profile(SNAPSHOTS.read(spark, data_dir))
@@ -217,6 +260,24 @@ def nearest_free_dock(spark: SparkSession, data_dir: str, ticks: Ticks = period.
 NEAREST_FREE_DOCK_SQL = _sql_nearest_with_any("numdocksavailable", "nearest_docks")
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str, tick: datetime = period.MORNING_RUSH) -> DataFrame:
+    """How many bikes to drive from which station to which, to refill those that have run low at one hour."""
+    return rebalancing.moves(rebalancing.imbalances(inputs.mapped_grid(spark, data_dir, Ticks(tick, tick))))
+
+
+REBALANCING_PLAN_SQL = f"""
+    WITH {SQL_ON_THE_MAP}, {sql_grid("on_the_map", Ticks(period.MORNING_RUSH, period.MORNING_RUSH))},
+    open_0 AS (
+        SELECT *, numbikesavailable + numdocksavailable AS size, numbikesavailable - (size + 1) // 2 AS spare,
+               spare > 0 AS gives, least(if(gives, spare, (size + 3) // 4 - numbikesavailable), 40) AS bikes
+        FROM grid
+        WHERE numbikesavailable >= 0 AND numdocksavailable >= 0 AND (lon != 0 OR lat != 0)
+          AND last_record_time >= normalized_time - INTERVAL 2 HOUR),
+    {", ".join(_sql_settling(*level) for level in enumerate(rebalancing.CELLS_PER_DEGREE))}
+    SELECT normalized_time, from_code, to_code, moved::BIGINT AS bikes, distance_m
+    FROM ({" UNION ALL ".join(f"FROM moves_{level}" for level in range(len(rebalancing.CELLS_PER_DEGREE)))})"""
+
+
 def station_walk_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service areas that chains of short walks connect, and the stations that stand alone."""
     return walking.walk_groups(staging.station_info(SNAPSHOTS.read(spark, data_dir), labels=[]))

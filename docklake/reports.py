@@ -9,7 +9,18 @@ from docklake.functions import clock
 from docklake.jobs.corrections import audit_status_mart
 from docklake.jobs.side_tables import COVERAGE_SKETCHES
 from docklake.operators.asof import TICK, Ticks
-from docklake.plans import dashboards, districts, history, monitoring, profiling, registry, status, usage, walking
+from docklake.plans import (
+    dashboards,
+    districts,
+    history,
+    monitoring,
+    profiling,
+    rebalancing,
+    registry,
+    status,
+    usage,
+    walking,
+)
 from docklake.sources import catalog
 from docklake.sources.datasets import BUCKET_LISTING
 from docklake.sources.landing import LandingFolder
@@ -88,6 +99,11 @@ class Reports:
         """For each hour at which a station was full, the nearest one with a free dock."""
         return walking.nearest_free_dock(self._grid_with_positions())
 
+    def rebalancing_plan(self) -> DataFrame:
+        """The bikes to drive to the stations that have run low at the last full hour of the period, and from where."""
+        latest = self._grid_with_positions().where(F.col(TICK) == self._ticks().last)
+        return rebalancing.moves(rebalancing.imbalances(latest))
+
     def mart_audit(self) -> DataFrame:
         """Where the stored status mart differs from a rebuild, and why."""
         return audit_status_mart(self._warehouse, self._ticks())
@@ -138,6 +154,10 @@ class Reports:
         """How many bikes each district usually gains or loses during each hour of the day."""
         return usage.bike_tides(self._summarised(), self._stored(catalog.STATION_DISTRICTS), self._network)
 
+    def unserved_demand(self) -> DataFrame:
+        """The rentals that each station is estimated to lose while it is empty."""
+        return usage.unserved_demand(self._summarised(), self._network)
+
     def hourly_profile(self) -> DataFrame:
         """Each station's typical bike count by local hour, on weekdays and at weekends."""
         return usage.hourly_profile(self._summarised(), self._network)

@@ -88,6 +88,8 @@ def snapshots(rng):
         snapshot("dropped later", "30 12:00", point=inside, duedate=utc("1969-12-31 23:59:59.5")),
         snapshot("gone early", at("17 00:00") - 3 * DAY, point=inside),
         snapshot("after the last tick", "31 00:00:01", point=inside),
+        snapshot("empty two hours before the rush", "30 06:00", 0, inside),
+        snapshot("full at the rush", "30 08:00", 30, inside),
     ]
 
 

@@ -173,6 +173,7 @@ WITHIN_THE_PAST_DAY = {
     "fleet-mix": (usage.FLEET_MIX_SQL, "ingest_date >= '2025-10-30'"),
     "service-levels": (dashboards.DISTRICT_SERVICE_LEVELS_SQL, "tick_date >= '2025-10-30'"),
     "hourly-profile": (usage.STATION_HOURLY_PROFILE_SQL, "true"),
+    "unserved-demand": (usage.UNSERVED_DEMAND_SQL, "true"),
     "bike-tides": (dashboards.DISTRICT_BIKE_TIDES_SQL, "true"),
 }
 
