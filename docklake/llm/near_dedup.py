@@ -6,7 +6,8 @@ are so alike that branching would not part them. Its documents are then compared
 Independent trees are added until a pair at the threshold meets in one of them with the wanted probability.
 
 Groups of copies cost linear work. Equal sets enter the trees once. Each document is also first compared with the
-one that leads most of its nodes, and those that such links connect form a clan, whose members need not meet.
+one that leads most of its nodes, and those that such links connect form a clan, whose members need not meet. Nodes
+that a common template crowds can be thinned out first, by the exact bound of :mod:`docklake.llm.crowds`.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.llm.arrays import RollingHash, as_lists, bounds_of, from_lists, owners, ranges, run_starts, scramble, sums
+from docklake.llm.crowds import crowded_nodes, likely_partners, overlaps, thinned
 from docklake.llm.graph import components, lowest_connected, with_originals
 from docklake.llm.scratch import Save, working_tables
 from docklake.llm.text import Words, with_text_columns
@@ -49,6 +51,9 @@ class NearDuplicates:
     at least ``min_percent`` of their union. A pair just at that threshold is found with probability ``recall``, and
     closer pairs more surely. A node is small with up to ``leaf_documents`` outside its largest clan. A task branches
     a node of up to ``task_documents``, or compares two blocks of about ``block_shingles`` each.
+
+    For a corpus with many pages of one template, set ``crowd_documents`` to a few thousand. Nodes with more are then
+    thinned out, which loses no link, and costs a shuffle of their shingles instead of a comparison of their pairs.
     """
 
     shingle_words: int = 5
@@ -58,6 +63,7 @@ class NearDuplicates:
     task_documents: int = 50_000
     block_shingles: int = 250_000
     seed: int = 0
+    crowd_documents: int | None = None
 
     def __post_init__(self) -> None:
         if not (100 / _BRANCHES < self.min_percent < 100 and 0 < self.recall < 1):
@@ -106,10 +112,15 @@ def _chosen_path_links(originals: DataFrame, texts: DataFrame, rule: NearDuplica
     suspects = members.select("id").distinct()
     # The corpus's text is shuffled here and nowhere else.
     texts = save(texts.join(suspects, "id", "left_semi").distinct())
-    clans = components(_confirm(save(_leaders_and_followers(members)), texts, rule), save)
-    members = members.join(clans, "id", "left").withColumn("clan", F.coalesce("component", "id"))
-    members = members.join(originals.select("id", "tokens", "sketch"), "id").drop("leader", "component")
-    return _confirm(_leaves(save(members), rule, save), texts, rule).union(clans)
+    followers = _followers(members)
+    clans = components(_links_to_leaders(followers.where("group IS NOT NULL"), followers, texts, rule, save), save)
+    seated = _with_clans(members, clans)
+    if rule.crowd_documents is not None and not (crowds := save(crowded_nodes(seated, rule.crowd_documents))).isEmpty():
+        more_links = _links_to_leaders(likely_partners(members, crowds), followers, texts, rule, save)
+        clans = components(more_links.union(clans), save)
+        seated = _with_thinner_crowds(save(_with_clans(members, clans)), crowds, texts, rule, save)
+    seated = save(seated.join(originals.select("id", "tokens", "sketch"), "id"))
+    return _confirm(_leaves(seated, rule, save), texts, rule).union(clans)
 
 
 def _shared_trunk_nodes(originals: DataFrame, rule: NearDuplicates) -> DataFrame:
@@ -124,14 +135,40 @@ def _shared_trunk_nodes(originals: DataFrame, rule: NearDuplicates) -> DataFrame
     return balanced_join(members, shared.where("leader < last").drop("last"), ["group"], dealt_by=F.xxhash64("id"))
 
 
-def _leaders_and_followers(members: DataFrame) -> DataFrame:
-    """Make each document the guest of the one that leads most of its nodes."""
-    chosen = members.groupBy("id").agg(
+def _followers(members: DataFrame) -> DataFrame:
+    """Give each document, as its ``group``, the other one that leads most of its nodes; null if it leads them all."""
+    return members.groupBy("id").agg(
         F.mode(F.nullif("leader", "id"), deterministic=True).alias("group"), F.max("weight").alias("weight")
     )
-    followers = chosen.where("group IS NOT NULL").selectExpr("group", "id", "false AS host", "weight")
-    leaders = chosen.join(followers.selectExpr("group AS id").distinct(), "id", "left_semi")
-    return followers.union(leaders.selectExpr("id AS group", "id", "true AS host", "weight"))
+
+
+def _links_to_leaders(
+    followers: DataFrame, weights: DataFrame, texts: DataFrame, rule: NearDuplicates, save: Save
+) -> DataFrame:
+    """Compare each follower with just the document whose id is its ``group``."""
+    guests = followers.selectExpr("group", "id", "false AS host", "weight")
+    leaders = weights.join(followers.selectExpr("group AS id").distinct(), "id", "left_semi")
+    return _confirm(save(guests.union(leaders.selectExpr("id AS group", "id", "true AS host", "weight"))), texts, rule)
+
+
+def _with_clans(members: DataFrame, clans: DataFrame) -> DataFrame:
+    return members.join(clans, "id", "left").selectExpr("group", "id", "weight", "coalesce(component, id) AS clan")
+
+
+def _with_thinner_crowds(
+    members: DataFrame, crowds: DataFrame, texts: DataFrame, rule: NearDuplicates, save: Save
+) -> DataFrame:
+    """The members without those that can link with nothing in their crowd. Only crowds have their shingles counted."""
+
+    def list_shingles(part: pa.Array) -> dict:
+        shingles, bounds = shingle_sets(part, rule.shingle_words)
+        return {"size": np.diff(bounds), "shingles": as_lists(shingles.view(np.int64), bounds)}
+
+    marked = save(balanced_join(members, crowds, ["group"], dealt_by=F.xxhash64("id"), how="left"))
+    inside, outside = (marked.where(test).drop("is_crowd") for test in ("is_crowd", "is_crowd IS NULL"))
+    chosen = texts.join(inside.select("id", "clan").distinct(), "id").withColumn("checksum", F.hash("text"))
+    sets = save(with_text_columns(chosen, "size bigint, shingles array<bigint>", list_shingles).drop("text"))
+    return outside.unionByName(thinned(inside, overlaps(sets), rule.min_percent, save))
 
 
 def _leaves(members: DataFrame, rule: NearDuplicates, save: Save) -> DataFrame:

@@ -1,10 +1,10 @@
 import pytest
 
-from docklake.llm import near_dedup
+from docklake.llm import crowds, near_dedup
 from docklake.llm.near_dedup import NearDuplicates, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def numbered(prefix, first, end):
@@ -18,6 +18,20 @@ def assert_exact(spark, texts, rule=NearDuplicates()):
     return [row[1] for _, row in sorted(found.items())]
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass of comparisons looks at."""
+    pairs = []
+
+    def count_pairs(members, *others, confirm=near_dedup._confirm):
+        sizes = members.groupBy("group").agg({"*": "count"}).join(members.where("host"), "group")
+        pairs.append(sizes.groupBy().sum("count(1)").first()[0] or 0)
+        return confirm(members, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirm", count_pairs)
+    return pairs
+
+
 def test_groups_match_brute_force_at_the_threshold_and_on_odd_texts(spark):
     just_enough, too_few = [numbered("a", 0, 104), numbered("a", 0, 79)], [numbered("b", 0, 104), numbered("b", 0, 78)]
     chain = [numbered("c", start, start + 104) for start in (30, 0, 20, 10)]
@@ -27,25 +41,44 @@ def test_groups_match_brute_force_at_the_threshold_and_on_odd_texts(spark):
     assert assert_exact(spark, texts)[:13] == [0, 0, 2, 3, 4, 4, 4, 4, 8, 8, 10, 11, 12]
 
 
-def test_crowded_nodes_branch_and_large_groups_are_never_compared_in_full(spark, monkeypatch):
+def test_crowded_nodes_branch_and_large_groups_are_never_compared_in_full(spark, monkeypatch, compared):
     passage, original = prose("passage", 60), prose("original", 300)
     sharing = [f"{passage} {prose(seed, 40)}" for seed in range(300)]
     nearly_alike = [f"{prose('template', 80)} {prose(seed, 12 + seed % 5)}" for seed in range(60)]
     copies = [edited(original, seed, 2) for seed in range(600)] + [original] * 300
-    compared, levels = [], []
-
-    def count_pairs(members, *others, confirm=near_dedup._confirm):
-        sizes = members.groupBy("group").agg({"*": "count"}).join(members.where("host"), "group")
-        compared.append(sizes.groupBy().sum("count(1)").first()[0])
-        return confirm(members, *others)
-
-    monkeypatch.setattr(near_dedup, "_confirm", count_pairs)
+    levels = []
     monkeypatch.setattr(near_dedup, "_child", lambda branch, child=near_dedup._child: levels.append(1) or child(branch))
     texts = [*sharing, *(edited(text, 0, 2) for text in sharing[:40]), *nearly_alike, *copies]
     assert_exact(spark, texts, NearDuplicates(leaf_documents=30, task_documents=150, block_shingles=20_000))
     assert levels and sum(compared) < NearDuplicates().trees * 600**2 / 10
 
 
+def test_pages_of_one_template_lose_no_link_and_are_not_compared_pair_by_pair(spark, compared):
+    half_alike = [f"{prose('form', 94)} {prose(seed, 22)}" for seed in range(400)]
+    twins = [f"{text} more" for text in half_alike[:100]]
+    # Two of these link if their own words add up to 30 or fewer.
+    graded = [f"{prose('letter', 94)} {numbered(f'own{seed}x', 0, 4 + seed % 40)}" for seed in range(400)]
+    texts = [*half_alike, *twins, *graded]
+    groups = assert_exact(spark, texts, NearDuplicates(crowd_documents=20))
+    assert len(set(groups)) == 400 + 1 + 17 * 10 and sum(compared) < 10 * len(texts)
+
+
+def test_documents_with_many_own_shingles_meet_only_those_with_few(spark):
+    # With 90 shared shingles, a pair may have 30 own ones. Documents 6 and 7 are the largest clan.
+    own = {1: 2, 2: 15, 3: 16, 4: 28, 5: 29, 6: 20, 7: 20}
+    members = frame(spark, [(-1, n, min(n, 6)) for n in range(1, 8)], "group bigint, id bigint, clan bigint")
+    overlap = frame(spark, [(n, 90, count) for n, count in own.items()], "id bigint, shared bigint, own bigint")
+    clans = by_id(crowds.thinned(members, overlap, 75, lambda rows: rows), "clan", key="id")
+    assert clans == {1: 1, 2: 2, 3: -1, 4: -1, 6: 6, 7: 6}
+
+
+def test_shingles_are_shared_only_across_clans_and_an_id_counts_by_its_best_text(spark):
+    texts = [(1, 1, 0, [1, 2, 3, 4]), (2, 1, 0, [3, 4, 5]), (3, 3, 0, [1, 2, 6, 7, 8]), (3, 3, 1, [1, 9])]
+    schema = "id bigint, clan bigint, checksum int, shingles array<bigint>, size bigint"
+    sets = frame(spark, [(*text, len(text[-1])) for text in texts], schema)
+    assert_same_rows(crowds.overlaps(sets), [(1, 2, 2), (3, 2, 1)])
+
+
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     text, other = prose(1), prose(2)
     docs = documents(spark, [(5, text), (5, text), (7, text), (7, other), (9, other), (None, text), (3, None)])
