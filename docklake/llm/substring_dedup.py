@@ -1,7 +1,8 @@
 """Removing text that occurred before, by hashing lines and passages.
 
 A unit is a line, or a window of consecutive words, since copied passages seldom start and end with a line. Units are
-normalised, their digests grouped over the whole corpus, and all but the earliest of each group removed.
+normalised, their digests grouped over the whole corpus, and all but the earliest of each group removed. A text
+that is shorter than a window is also a unit as a whole. Short lines recur by chance, so their group must be common.
 
 A digest for the window at every word would outweigh the text. So the first pass sends only anchors along with the
 lines: of the short phrases in a window, the one with the lowest hash. Neighbouring windows mostly share their anchor,
@@ -22,7 +23,7 @@ from docklake.llm.scratch import working_tables
 from docklake.llm.text import Words, slices, unused_name, with_text_columns
 from docklake.sources.storage import materialise
 
-_LINE, _ANCHOR, _WINDOW = range(3)
+_LINE, _SHORT_LINE, _ANCHOR, _WINDOW = range(4)
 _ROW = ["rank", "checksum"]
 _ORDER = [*_ROW, "first"]
 _UNITS = "rank bigint, checksum int, first int, length int, kind tinyint, digest bigint, later boolean, shared boolean"
@@ -35,14 +36,22 @@ _Units = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Repeats:
-    """Lines count from ``min_line_words`` on, as shorter ones recur by chance, and passages from ``passage_words``."""
+    """What counts as a repeat.
+
+    A passage of ``passage_words``, a line of ``min_line_words`` or more, and a whole text of any length need only
+    have come once before. A shorter line may do that by chance, so its later occurrences go if the whole corpus has
+    it ``common_line_count`` times or more.
+    """
 
     min_line_words: int = 5
     passage_words: int = 50
+    common_line_count: int = 5
 
     def __post_init__(self) -> None:
         if self.min_line_words < 1 or self.passage_words < 3:
             raise ValueError("a line needs at least one word, and a passage three")
+        if self.common_line_count < 2:
+            raise ValueError("a common line occurs at least twice")
 
 
 def remove_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
@@ -58,12 +67,13 @@ def remove_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
     """
     texts = docs.select(*_row_key(), "text")
     with working_tables(docs.sparkSession) as save:
-        units = _ranked(texts, lambda words, _: _lines_and_anchors(words, rule))
-        is_line = F.col("kind") == _LINE
-        marks = save(_spans_per_row(units, lines=is_line & F.col("later"), windows=~is_line & F.col("shared")))
+        units = _ranked(texts, rule, lambda words, _: _lines_and_anchors(words, rule))
+        kind = F.col("kind")
+        lines = F.col("later") & ((kind == _LINE) | (kind == _SHORT_LINE) & F.col("common"))
+        marks = save(_spans_per_row(units, lines=lines, windows=(kind == _ANCHOR) & F.col("shared")))
 
         suspects = texts.join(marks.where("size(windows) > 0"), _ROW)
-        windows = _ranked(suspects, lambda words, rows: _marked_windows(words, rows, rule))
+        windows = _ranked(suspects, rule, lambda words, rows: _marked_windows(words, rows, rule))
         cuts = marks.join(_spans_per_row(windows, passages=F.col("later")), _ROW, "left")
         spans = F.concat("lines", F.coalesce(_merged(F.col("passages")), F.array()))
         cuts = materialise(save(cuts.select(*_ROW, spans.alias("spans")).where("size(spans) > 0")))
@@ -80,8 +90,11 @@ def _row_key() -> list[Column]:
     return [rank.alias("rank"), F.hash("text").alias("checksum")]
 
 
-def _ranked(texts: DataFrame, find: Callable[[Words, pa.RecordBatch], Iterator[_Units]]) -> DataFrame:
-    """The units that ``find`` gives, with whether each is ``later`` than an equal one, and ``shared`` with any."""
+def _ranked(texts: DataFrame, rule: Repeats, find: Callable[[Words, pa.RecordBatch], Iterator[_Units]]) -> DataFrame:
+    """The units that ``find`` gives, with whether each is ``later`` than an equal one, and ``shared`` with any.
+
+    Of a short line, ``common`` tells whether all the texts together have it as often as the rule asks.
+    """
 
     def units_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
@@ -89,17 +102,20 @@ def _ranked(texts: DataFrame, find: Callable[[Words, pa.RecordBatch], Iterator[_
             words = Words(pc.utf8_lower(rows["text"]))
             gathered += [_unit_rows(rows, words, *units) for units in find(words, rows)]
             if sum(map(len, gathered)) >= _SETTLED_TOGETHER:
-                yield _settle(pa.concat_batches(gathered))
+                yield _settle(pa.concat_batches(gathered), rule)
                 gathered = []
         if gathered:
-            yield _settle(pa.concat_batches(gathered))
+            yield _settle(pa.concat_batches(gathered), rule)
 
     units = texts.mapInArrow(units_of, _UNITS)
     # A unit that is settled already stays out of its group, so a line that is everywhere sends few rows there.
     units = units.withColumn("digest", F.when(F.col("later"), F.xxhash64(*_ORDER, "kind")).otherwise(F.col("digest")))
     equal = Window.partitionBy("digest").orderBy(*_ORDER)
-    follows, leads = F.rank().over(equal) > 1, F.lead("first").over(equal).isNotNull()
-    return units.withColumns({"later": F.col("later") | follows, "shared": F.col("shared") | follows | leads})
+    units = units.withColumns({"place": F.dense_rank().over(equal), "leads": F.lead("first").over(equal).isNotNull()})
+    settled, follows = F.col("later"), F.col("place") > 1
+    common = settled | (F.max("place").over(Window.partitionBy("digest")) >= rule.common_line_count)
+    flags = {"later": settled | follows, "shared": F.col("shared") | follows | F.col("leads"), "common": common}
+    return units.withColumns(flags).drop("place", "leads")
 
 
 def _spans_per_row(units: DataFrame, **wanted: Column) -> DataFrame:
@@ -118,11 +134,20 @@ def _merged(windows: Column) -> Column:
 
 
 def _lines_and_anchors(words: Words, rule: Repeats) -> Iterator[_Units]:
-    """The lines, and for each anchor the run of words at which its windows start."""
+    """The lines, each short text as one more line, and for each anchor the run of words at which its windows start."""
     hashes = words.hashes()
     line_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-    lines = np.flatnonzero(np.diff(line_bounds) >= rule.min_line_words)
-    first, end = line_bounds[lines], line_bounds[lines + 1]
+    lines = np.flatnonzero(np.diff(line_bounds))
+    first, lengths = line_bounds[lines], np.diff(line_bounds)[lines]
+    text = np.searchsorted(words.bounds, first, side="right") - 1
+    is_part = lengths < words.counts[text]
+    is_short = is_part & (lengths < rule.min_line_words)
+    digests = span_hashes(hashes, first, first + lengths)
+    for kind, chosen in ((_LINE, ~is_short), (_SHORT_LINE, is_short)):
+        yield kind, first[chosen], lengths[chosen], digests[chosen]
+
+    short_texts = np.unique(text[is_part & (words.counts[text] < rule.passage_words)])
+    first, end = words.bounds[short_texts], words.bounds[short_texts + 1]
     yield _LINE, first, end - first, span_hashes(hashes, first, end)
 
     phrase_words = rule.passage_words // 3
@@ -168,13 +193,18 @@ def _unit_rows(
     )
 
 
-def _settle(units: pa.RecordBatch) -> pa.RecordBatch:
-    """Flag the units that are later than, or shared with, another one of these. Of units that tie, one remains."""
+def _settle(units: pa.RecordBatch, rule: Repeats) -> pa.RecordBatch:
+    """Flag the units that are later than, or shared with, another one of these. Of units that tie, one remains.
+
+    Of a short line, as many as make it common are left open, so that they are counted with those of other tasks.
+    """
     _, digest, counts = np.unique(units["digest"].to_numpy(), return_inverse=True, return_counts=True)
     alone = units.filter(counts[digest] == 1)
     shared = units.filter(counts[digest] > 1).sort_by([(name, "ascending") for name in ("digest", *_ORDER)])
     shared = shared.filter(np.any([run_starts(shared[name].to_numpy()) for name in ("digest", *_ORDER)], axis=0))
-    later = np.append(np.zeros(len(alone), bool), ~run_starts(shared["digest"].to_numpy()))
+    places = ranges(0, np.unique(shared["digest"].to_numpy(), return_counts=True)[1])
+    is_short = (shared["kind"].to_numpy() <= _SHORT_LINE) & (shared["length"].to_numpy() < rule.min_line_words)
+    later = np.append(np.zeros(len(alone), bool), places >= np.where(is_short, rule.common_line_count, 1))
     settled = pa.concat_batches([alone, shared]).append_column("later", pa.array(later))
     return settled.append_column("shared", pa.array(np.arange(len(later)) >= len(alone)))
 

@@ -97,16 +97,26 @@ def licence_names(text):
     return len(own), sorted(found)
 
 
-def without_repeats(texts, min_line_words=5, passage_words=50):
-    """By id: the words that are in no line or passage that came before."""
+def without_repeats(texts, min_line_words=5, passage_words=50, common_line_count=5):
+    """By id: the words that are in no text, passage, long line or common line that came before."""
+
+    def lines_of(text):
+        whole, start = tuple(words((text or "").lower())), 0
+        lines = [line for line in map(tuple, map(words, (text or "").lower().split("\n"))) if line]
+        for line in lines:
+            yield start, line
+            start += len(line)
+        if len(lines) > 1 and len(whole) < passage_words:
+            yield 0, whole
+
+    counts = Counter(line for text in texts.values() for _, line in lines_of(text))
     seen_lines, seen_passages, left = set(), set(), {}
     for doc_id, text in sorted(texts.items()):
-        own, in_lines, in_passages = [], set(), set()
-        for line in map(tuple, map(words, (text or "").lower().split("\n"))):
-            if len(line) >= min_line_words and line in seen_lines:
-                in_lines.update(range(len(own), len(own) + len(line)))
+        own, in_lines, in_passages = words((text or "").lower()), set(), set()
+        for start, line in lines_of(text):
+            if line in seen_lines and (len(line) >= min(min_line_words, len(own)) or counts[line] >= common_line_count):
+                in_lines.update(range(start, start + len(line)))
             seen_lines.add(line)
-            own += line
         for start, passage in enumerate(ngrams(own, passage_words)):
             positions = range(start, start + passage_words)
             if not in_lines.issuperset(positions):

@@ -37,6 +37,22 @@ def test_later_lines_and_passages_go_and_the_layout_stays(spark):
     assert assert_exact(spark, [*cases, *ODD_TEXTS], Repeats()) == [*cases.values(), *ODD_TEXTS]
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_short_lines_go_by_their_count_in_the_whole_corpus(spark, tasks):
+    footers = ["All rights reserved."] * 40 + ["Home"] * 5 + ["Yes."] * 4
+    rows = [(n, f"own{n}\n{footer}") for n, footer in enumerate(footers)]
+    # A row that comes again does not make its line more common.
+    rows += [rows[-1]] * 6
+    cut = remove_repeats(documents(spark, [*rows, (99, "more\n" * 5)]).repartition(tasks))
+    expected = [(n, text if n in (0, 40) or n >= 45 else f"own{n}") for n, text in rows]
+    assert_same_rows(cut.select("doc_id", "text"), [*expected, (99, "more\n")])
+
+
+def test_nothing_is_left_of_a_copy_however_short(spark):
+    texts = ["Two words", "three\nshort\nlines", f"{LINE}\nThe end."]
+    assert assert_exact(spark, [*texts, *texts, "the END."], Repeats()) == [*texts, "", "", "", ""]
+
+
 @pytest.mark.parametrize("rule", [Repeats(4, 12), Repeats(1, 3)], ids=str)
 def test_texts_full_of_overlapping_repeats_match_brute_force(spark, rule):
     chance = random.Random(5)
