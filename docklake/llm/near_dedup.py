@@ -33,7 +33,8 @@ from docklake.sources.storage import materialise
 _TRUNK_DEPTH = 2
 # A crowded node selects so many minwise tokens, and each of its documents follows all of them.
 _BRANCHES = 2
-# The minwise tokens that crowded nodes select from. One bit of each also tells how alike a node's documents are.
+# The minwise tokens that crowded nodes select from, drawn anew for each tree. One bit of each also tells how alike a
+# node's documents are.
 _SPARE_TOKENS = 32
 # By this depth the tokens are used up, and a node is compared as it is, however large.
 _MAX_DEPTH = 32
@@ -73,8 +74,13 @@ class NearDuplicates:
     def trees(self) -> int:
         """How many trees reach the recall, however deep they grow."""
         similarity = self.min_percent / 100
-        # Below the trunk, the nodes that a pair shares are a branching process with two trials per node.
-        dies_out = ((1 - similarity) / similarity) ** 2
+        # Below the trunk, the nodes that a pair shares are a branching process with two trials per node. Their odds
+        # depend on how many of the tree's spare tokens the pair happens to agree in.
+        dies_out = 0.0
+        for same in range(_SPARE_TOKENS + 1):
+            other = _SPARE_TOKENS - same
+            chance = math.comb(_SPARE_TOKENS, same) * similarity**same * (1 - similarity) ** other
+            dies_out += chance * (other / max(same, other)) ** 2
         return math.ceil(math.log(1 - self.recall) / math.log(1 - similarity**_TRUNK_DEPTH * (1 - dies_out)))
 
 
@@ -119,14 +125,14 @@ def _chosen_path_links(originals: DataFrame, texts: DataFrame, rule: NearDuplica
         more_links = _links_to_leaders(likely_partners(members, crowds), followers, texts, rule, save)
         clans = components(more_links.union(clans), save)
         seated = _with_thinner_crowds(save(_with_clans(members, clans)), crowds, texts, rule, save)
-    seated = save(seated.join(originals.select("id", "tokens", "sketch"), "id"))
-    return _confirm(_leaves(seated, rule, save), texts, rule).union(clans)
+    seated = save(seated.join(originals.select("id", "sketch"), "id"))
+    return _confirm(_leaves(seated, texts, rule, save), texts, rule).union(clans)
 
 
 def _shared_trunk_nodes(originals: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The ``group`` in which each tree's trunk leaves a document, unless alone, and that node's lowest id."""
     paths = [
-        F.xxhash64(F.lit(tree), F.slice("tokens", _SPARE_TOKENS + tree * _TRUNK_DEPTH + 1, _TRUNK_DEPTH))
+        F.xxhash64(F.lit(tree), F.slice("tokens", tree * _TRUNK_DEPTH + 1, _TRUNK_DEPTH))
         for tree in range(rule.trees)
     ]
     weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
@@ -171,7 +177,7 @@ def _with_thinner_crowds(
     return outside.unionByName(thinned(inside, overlaps(sets), rule.min_percent, save))
 
 
-def _leaves(members: DataFrame, rule: NearDuplicates, save: Save) -> DataFrame:
+def _leaves(members: DataFrame, texts: DataFrame, rule: NearDuplicates, save: Save) -> DataFrame:
     """Branch the crowded nodes. In the nodes that remain, the largest clan are the guests.
 
     Nodes too large for one task are branched by a shuffle per level. The subtree of any other grows within a task.
@@ -180,16 +186,40 @@ def _leaves(members: DataFrame, rule: NearDuplicates, save: Save) -> DataFrame:
     for depth in range(_MAX_DEPTH + 1):
         level = save(balanced_join(members, _contested_nodes(members, rule), ["group"], dealt_by=F.xxhash64("id")))
         is_leaf, fits_task = F.col("is_leaf") | (depth == _MAX_DEPTH), F.col("documents") <= rule.task_documents
-        subtrees = level.where(~is_leaf & fits_task).groupBy("group")
         leaves.append(level.where(is_leaf).selectExpr("group", "id", "clan != main_clan AS host", "weight"))
+        branching = level.where(~is_leaf).select(*members.columns, "documents")
+        if branching.isEmpty():
+            break
+        if depth == 0:
+            branching = save(_with_spare_tokens(branching, texts, rule))
+        subtrees = branching.where(fits_task).groupBy("group")
         leaves.append(save(subtrees.applyInArrow(lambda node: _leaves_below(node, rule), _LEAF_MEMBERS)))
-        crowded = level.where(~is_leaf & ~fits_task).select(members.columns)
+        crowded = branching.where(~fits_task).drop("documents")
         if crowded.isEmpty():
             break
         members = save(crowded.withColumn("group", F.explode(F.array(*map(_child, range(_BRANCHES))))))
     return reduce(DataFrame.union, leaves)
 
 
+def _with_spare_tokens(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Give the members of trunk nodes ``tokens`` and a ``sketch`` that are seeded by the node, and so by its tree."""
+
+    def draw(part: pa.Array, groups: pa.Array) -> dict:
+        shingles, bounds = shingle_sets(part, rule.shingle_words)
+        seeds, seats = from_lists(groups)
+        text = owners(seats)
+        sizes = np.diff(bounds)[text]
+        seeded = scramble(shingles[ranges(bounds[text], sizes)] ^ np.repeat(seeds.to_numpy().view(np.uint64), sizes))
+        tokens = _minwise(seeded, bounds_of(sizes), _SPARE_TOKENS, rule.seed)
+        lists = as_lists(tokens.view(np.int32).ravel(), _SPARE_TOKENS * np.arange(len(text) + 1))
+        return {"tokens": as_lists(lists, seats), "sketch": as_lists(_sketches(tokens), seats)}
+
+    seat = F.struct(*members.drop("id", "sketch").columns)
+    seated = members.groupBy("id").agg(F.collect_set(seat).alias("seat")).join(texts, "id")
+    drawn = with_text_columns(seated, "tokens array<array<int>>, sketch array<int>", draw, also=["seat.group"])
+    return drawn.selectExpr("id", "inline(arrays_zip(seat, tokens, sketch))").select("id", "seat.*", "tokens", "sketch")
+
+
 def _leaves_below(node: pa.Table, rule: NearDuplicates) -> pa.Table:
     """Within a task: branch a node down to its leaves, by the rules of :func:`_contested_nodes`."""
     node = node.sort_by("id")
@@ -275,24 +305,35 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 
 def _signatures(texts: pa.Array, rule: NearDuplicates) -> dict:
-    """Each set's size, a 128-bit digest, its minwise tokens, and one bit of each spare token."""
+    """Each set's size, a 128-bit digest, the minwise tokens of the trunks, and a sketch for the nodes they end in."""
     shingles, bounds = shingle_sets(texts, rule.shingle_words)
-    filled, rows = np.diff(bounds) > 0, np.arange(len(texts) + 1)
-    count = _SPARE_TOKENS + rule.trees * _TRUNK_DEPTH
-    # Multiplying by an odd number permutes the odd numbers.
-    odd = shingles.astype(np.uint32) | 1
-    tokens = np.zeros((len(texts), count), np.uint32)
-    for column, multiplier in enumerate(scramble(np.arange(count) + rule.seed * count).astype(np.uint32) | 1):
-        tokens[filled, column] = np.minimum.reduceat(odd * multiplier, bounds[:-1][filled])
+    count, rows = rule.trees * _TRUNK_DEPTH, np.arange(len(texts) + 1)
+    tokens = _minwise(shingles, bounds, _SPARE_TOKENS + count, rule.seed)
     digests = np.column_stack([sums(shingles, bounds), sums(scramble(shingles), bounds)])
     return {
         "n_shingles": np.diff(bounds),
         "digest": as_lists(digests.view(np.int64).ravel(), 2 * rows),
-        "tokens": as_lists(tokens.view(np.int32).ravel(), count * rows),
-        "sketch": np.packbits(scramble(tokens[:, :_SPARE_TOKENS]) & 1 == 1).view(np.int32),
+        "tokens": as_lists(tokens[:, _SPARE_TOKENS:].ravel().view(np.int32), count * rows),
+        "sketch": _sketches(tokens[:, :_SPARE_TOKENS]),
     }
 
 
+def _minwise(shingles: np.ndarray, bounds: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """A row for each set, with its lowest shingle in each of ``count`` random orders."""
+    filled = np.diff(bounds) > 0
+    # Multiplying by an odd number permutes the odd numbers.
+    odd = shingles.astype(np.uint32) | 1
+    tokens = np.zeros((len(filled), count), np.uint32)
+    for column, multiplier in enumerate(scramble(np.arange(count) + seed * count).astype(np.uint32) | 1):
+        tokens[filled, column] = np.minimum.reduceat(odd * multiplier, bounds[:-1][filled])
+    return tokens
+
+
+def _sketches(tokens: np.ndarray) -> np.ndarray:
+    """One bit of each token, as a number per row."""
+    return np.packbits(scramble(tokens) & 1 == 1).view(np.int32)
+
+
 def _intersections(shingles: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each left set shares with each right set, as products of 0/1 matrices of bounded size."""
     order = np.argsort(shingles)

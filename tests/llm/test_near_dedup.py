@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from docklake.llm import crowds, near_dedup
@@ -53,6 +54,24 @@ def test_crowded_nodes_branch_and_large_groups_are_never_compared_in_full(spark,
     assert levels and sum(compared) < NearDuplicates().trees * 600**2 / 10
 
 
+def test_a_pair_gets_fresh_trials_below_the_trunk_of_every_tree(spark):
+    texts = frame(spark, [(0, numbered("a", 0, 104)), (1, numbered("a", 0, 79))], "id bigint, text string")
+    members = frame(spark, [(group, n) for group in range(2000) for n in (0, 1)], "group bigint, id bigint")
+    drawn = near_dedup._with_spare_tokens(members, texts, NearDuplicates())
+    a, b = (by_id(drawn.where(f"id = {n}"), "tokens", key="group") for n in (0, 1))
+    agreeing = [np.equal(a[group], b[group]).sum() for group in range(2000)]
+    assert np.mean(agreeing) == pytest.approx(32 * 0.75, abs=0.3)
+    assert np.var(agreeing) == pytest.approx(32 * 0.75 * 0.25, rel=0.15)
+
+
+def test_the_trees_reach_the_recall_although_their_levels_share_tokens():
+    agreeing, lost = np.random.default_rng(0).binomial(32, 0.6, 100_000) / 32, 0
+    for _ in range(32):
+        lost = (1 - agreeing * (1 - lost)) ** 2
+    rule = NearDuplicates(min_percent=60)
+    assert (1 - 0.6**2 * (1 - lost.mean())) ** rule.trees <= 1 - rule.recall
+
+
 def test_pages_of_one_template_lose_no_link_and_are_not_compared_pair_by_pair(spark, compared):
     half_alike = [f"{prose('form', 94)} {prose(seed, 22)}" for seed in range(400)]
     twins = [f"{text} more" for text in half_alike[:100]]
