@@ -1,8 +1,8 @@
 """Which bikes to drive where, so that stations that run low are refilled from neighbours with bikes to spare.
 
-Within a map cell, the spare bikes are numbered through, and so are the missing ones. Equal numbers are matched, which
-is an equi-join, so no bike is given twice and no two stations are ever compared. What a cell cannot settle is tried
-again in a larger one. That keeps trips short, though not as short as a global optimum would.
+Within a map cell, the spare bikes are numbered through, and so are the missing ones. Equal numbers are matched, by an
+equi-join on short blocks of them, so no bike is given twice and a station meets few others. What a cell cannot settle
+is tried again in a larger one. That keeps trips short, though not as short as a global optimum would.
 """
 
 from collections.abc import Sequence
@@ -25,10 +25,11 @@ CELLS_PER_DEGREE = (256, 128, 64, 32)
 # Each grid is moved by this much of a cell more than the last, so that no border parts two neighbours every time.
 GRID_SHIFT = 0.375
 _STRIPE_DIGITS = 3
+_BLOCK_BIKES = 32
 
 
-def imbalances(grid: DataFrame, van_load: int = VAN_LOAD, max_age: timedelta = MAX_READING_AGE) -> DataFrame:
-    """Of an hourly status with positions: whether a station ``gives`` or needs ``bikes``, one van load at most.
+def imbalances(grid: DataFrame, max_age: timedelta = MAX_READING_AGE) -> DataFrame:
+    """Of an hourly status with positions: whether a station ``gives`` or needs ``bikes``, and how many.
 
     A station whose counts are old, missing or negative, or whose position is unknown, is left alone.
     """
@@ -37,32 +38,42 @@ def imbalances(grid: DataFrame, van_load: int = VAN_LOAD, max_age: timedelta = M
     is_placed = geometry.on_globe("lon", "lat") & ~geometry.is_placeholder("lon", "lat")
     size = stock.cast("double") + docks
     spare, missing = stock - F.ceil(size * EVEN_FILL), F.ceil(size * LOW_FILL) - stock
-    bikes = F.least(F.greatest(spare, missing), F.lit(van_load))
+    bikes = F.greatest(spare, missing)
     return grid.where(is_fresh & is_placed & (stock >= 0) & (docks >= 0) & (bikes > 0)).select(
         TICK, "station_code", "lon", "lat", (spare > 0).alias("gives"), bikes.alias("bikes")
     )
 
 
-def moves(stations: DataFrame, cells_per_degree: Sequence[int] = CELLS_PER_DEGREE) -> DataFrame:
-    """Settle :func:`imbalances`, each tick on its own: ``from_code``, ``to_code``, ``bikes`` and ``distance_m``."""
+def moves(
+    stations: DataFrame, cells_per_degree: Sequence[int] = CELLS_PER_DEGREE, van_load: int = VAN_LOAD
+) -> DataFrame:
+    """Settle :func:`imbalances`, each tick on its own: ``from_code``, ``to_code``, ``bikes`` and ``distance_m``.
+
+    A move may be of any size, and ``van_loads`` tells how many trips it takes.
+    """
     stations, numbered = materialise(stations), []
     for level, density in enumerate(cells_per_degree):
         corner = (F.floor(F.col(axis) * density + level * GRID_SHIFT) for axis in ("lon", "lat"))
         queued = materialise(_queued(stations.withColumn("cell", F.array(F.lit(level), *corner))))
-        numbers = F.expr("explode(sequence(ahead, ahead + settled - 1))")
-        numbered.append(queued.where("settled > 0").withColumn("number", numbers))
+        blocks = F.expr(f"explode(sequence(ahead div {_BLOCK_BIKES}, (ahead + settled - 1) div {_BLOCK_BIKES}))")
+        numbered.append(queued.where("settled > 0").withColumn("block", blocks))
         unsettled = queued.withColumn("bikes", F.col("bikes") - F.col("settled")).where("bikes > 0")
         stations = unsettled.select(stations.columns)
-    bikes, same_bike = reduce(DataFrame.union, numbered), [TICK, "cell", "number"]
+    bikes, same_block = reduce(DataFrame.union, numbered), [TICK, "cell", "block"]
+    share = f"""struct(lon, lat, greatest(ahead, block * {_BLOCK_BIKES}) AS start,
+                       least(ahead + settled, (block + 1) * {_BLOCK_BIKES}) AS stop)"""
     given, taken = (
-        bikes.where(side).selectExpr(*same_bike, f"station_code AS {end}_code", f"struct(lon, lat) AS {end}_place")
-        for side, end in (("gives", "from"), ("NOT gives", "to"))
+        bikes.where(side).selectExpr(*same_block, f"station_code AS {end}_code", f"{share} AS {role}")
+        for side, end, role in (("gives", "from", "giver"), ("NOT gives", "to", "taker"))
     )
+    matched = F.expr("least(giver.stop, taker.stop) - greatest(giver.start, taker.start)")
     return (
         # Spark's size estimate overlooks the numbering, so it must not be allowed to broadcast either side.
-        given.join(taken.hint("merge"), same_bike)
+        given.join(taken.hint("merge"), same_block)
+        .where(matched > 0)
         .groupBy(TICK, "from_code", "to_code")
-        .agg(F.count("*").alias("bikes"), F.round(F.max(_metres("from_place", "to_place"))).alias("distance_m"))
+        .agg(F.sum(matched).alias("bikes"), F.round(F.max(_metres("giver", "taker"))).alias("distance_m"))
+        .withColumn("van_loads", F.ceil(F.col("bikes") / van_load))
     )
 
 

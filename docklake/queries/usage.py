@@ -1,7 +1,5 @@
 """How stations are used, how they change, and what lies within a walk of them."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.jobs import side_tables
@@ -53,17 +51,21 @@ def _sql_settling(level: int, density: int) -> str:
     cell = ", ".join(f"floor({axis} * {density} + {level * rebalancing.GRID_SHIFT})" for axis in ("lon", "lat"))
     return f"""
     queues_{level} AS MATERIALIZED (
-        SELECT *, [{cell}] AS cell, sum(bikes) OVER (PARTITION BY cell, gives ORDER BY md5(station_code)) AS up_to
+        SELECT *, [{cell}] AS cell,
+               sum(bikes) OVER (PARTITION BY normalized_time, cell, gives ORDER BY md5(station_code)) AS up_to
         FROM open_{level} WHERE bikes > 0),
     moves_{level} AS MATERIALIZED (
         SELECT a.normalized_time, a.station_code AS from_code, b.station_code AS to_code,
                least(a.up_to, b.up_to) - greatest(a.up_to - a.bikes, b.up_to - b.bikes) AS moved,
                round({_SQL_METRES_APART}) AS distance_m
-        FROM queues_{level} a JOIN queues_{level} b USING (cell) WHERE a.gives AND NOT b.gives AND moved > 0),
+        FROM queues_{level} a JOIN queues_{level} b USING (normalized_time, cell)
+        WHERE a.gives AND NOT b.gives AND moved > 0),
     open_{level + 1} AS (
-        SELECT normalized_time, station_code, lon, lat, gives, bikes - (
-            SELECT coalesce(sum(moved), 0) FROM moves_{level} WHERE station_code IN (from_code, to_code)) AS bikes
-        FROM queues_{level})"""
+        SELECT normalized_time, station_code, lon, lat, gives, bikes - coalesce(settled, 0) AS bikes
+        FROM queues_{level} LEFT JOIN (
+            SELECT normalized_time, station_code, sum(moved) AS settled
+            FROM (SELECT normalized_time, unnest([from_code, to_code]) AS station_code, moved FROM moves_{level})
+            GROUP BY ALL) USING (normalized_time, station_code))"""
 
 
 def empty_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,21 +262,22 @@ def nearest_free_dock(spark: SparkSession, data_dir: str, ticks: Ticks = period.
 NEAREST_FREE_DOCK_SQL = _sql_nearest_with_any("numdocksavailable", "nearest_docks")
 
 
-def rebalancing_plan(spark: SparkSession, data_dir: str, tick: datetime = period.MORNING_RUSH) -> DataFrame:
-    """How many bikes to drive from which station to which, to refill those that have run low at one hour."""
-    return rebalancing.moves(rebalancing.imbalances(inputs.mapped_grid(spark, data_dir, Ticks(tick, tick))))
+def rebalancing_plan(spark: SparkSession, data_dir: str, ticks: Ticks = period.WHOLE_PERIOD) -> DataFrame:
+    """For each hour, how many bikes to drive from which station to which, to refill those that have run low."""
+    return rebalancing.moves(rebalancing.imbalances(inputs.mapped_grid(spark, data_dir, ticks)))
 
 
 REBALANCING_PLAN_SQL = f"""
-    WITH {SQL_ON_THE_MAP}, {sql_grid("on_the_map", Ticks(period.MORNING_RUSH, period.MORNING_RUSH))},
+    WITH {SQL_ON_THE_MAP}, {sql_grid("on_the_map", period.WHOLE_PERIOD)},
     open_0 AS (
         SELECT *, numbikesavailable + numdocksavailable AS size, numbikesavailable - (size + 1) // 2 AS spare,
-               spare > 0 AS gives, least(if(gives, spare, (size + 3) // 4 - numbikesavailable), 40) AS bikes
+               spare > 0 AS gives, if(gives, spare, (size + 3) // 4 - numbikesavailable) AS bikes
         FROM grid
         WHERE numbikesavailable >= 0 AND numdocksavailable >= 0 AND (lon != 0 OR lat != 0)
           AND last_record_time >= normalized_time - INTERVAL 2 HOUR),
     {", ".join(_sql_settling(*level) for level in enumerate(rebalancing.CELLS_PER_DEGREE))}
-    SELECT normalized_time, from_code, to_code, moved::BIGINT AS bikes, distance_m
+    SELECT normalized_time, from_code, to_code, moved::BIGINT AS bikes, distance_m,
+           ceil(moved / {rebalancing.VAN_LOAD})::BIGINT AS van_loads
     FROM ({" UNION ALL ".join(f"FROM moves_{level}" for level in range(len(rebalancing.CELLS_PER_DEGREE)))})"""
 
 

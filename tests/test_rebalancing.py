@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+from docklake.operators.asof import Ticks
 from docklake.plans import rebalancing
 from docklake.queries import usage
 from docklake.sources.datasets import SNAPSHOTS
@@ -25,8 +26,19 @@ def test_near_stations_give_first_and_doubtful_ones_are_left_alone(spark, tmp_pa
     ]
     depots = [station("empty depot", 0, (0.2, 0.2), size=400), station("full depot", 400, (0.2, 0.2), size=400)]
     data_dir, tick = write_tables(tmp_path, {SNAPSHOTS: served + doubtful + depots}), at("30 08:00")
-    expected = [("near", "empty", 2, 111.0), ("far", "empty", 3, 2224.0), ("full depot", "empty depot", 40, 0.0)]
-    assert_same_rows(usage.rebalancing_plan(spark, data_dir, tick), [(tick, *move) for move in expected])
+    expected = [
+        ("near", "empty", 2, 111.0, 1),
+        ("far", "empty", 3, 2224.0, 1),
+        ("full depot", "empty depot", 100, 0.0, 3),
+    ]
+    assert_same_rows(usage.rebalancing_plan(spark, data_dir, Ticks(tick, tick)), [(tick, *move) for move in expected])
+
+
+def test_every_hour_of_the_period_is_planned(spark, tmp_path):
+    stocks, loads = {"empty": 0, "full": 20}, ("18 03:30", "30 07:30")
+    rows = [station(code, bikes, (0.5, 0.5), loaded) for code, bikes in stocks.items() for loaded in loads]
+    expected = [(at(tick), "full", "empty", 5, 0.0, 1) for tick in ("18 04:00", "18 05:00", "30 08:00", "30 09:00")]
+    assert_same_rows(usage.rebalancing_plan(spark, write_tables(tmp_path, {SNAPSHOTS: rows})), expected)
 
 
 def test_a_crowded_place_moves_all_it_can_and_no_bike_twice(spark):
