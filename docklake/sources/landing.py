@@ -8,6 +8,7 @@ deals them out to tasks, and each task opens its share with Arrow. Large files a
 
 import io
 import math
+import os
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -93,6 +94,16 @@ def _connect(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri("s3" + folder.removeprefix(scheme) if scheme == "s3a" else folder)
 
 
+def _entries(store: pyarrow.fs.FileSystem, folder: str) -> Iterator[pyarrow.fs.FileInfo]:
+    """All that a folder holds. A mounted one is read a batch at a time, but Arrow lists other stores only whole."""
+    if isinstance(store, pyarrow.fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            for entries in batched(found, _BATCH_ROWS):
+                yield from store.get_file_info([entry.path for entry in entries])
+    else:
+        yield from store.get_file_info(pyarrow.fs.FileSelector(folder))
+
+
 def _size(store: pyarrow.fs.FileSystem, folder: str, name: str) -> int | None:
     """The size of the file with exactly this name in the folder. A name that no file could have finds none."""
     if "/" in name or "\0" in name or len(name.encode()) > _MAX_NAME_BYTES:
@@ -202,7 +213,7 @@ class LandingFolder:
         def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, base = _connect(folder)
             for _ in batches:
-                found = (entry for entry in files.get_file_info(pyarrow.fs.FileSelector(base)) if entry.is_file)
+                found = (entry for entry in _entries(files, base) if entry.is_file)
                 for entries in batched(found, _BATCH_ROWS):
                     names = pa.array([entry.base_name for entry in entries], pa.string())
                     sizes = pa.array([entry.size for entry in entries], pa.int64())

@@ -1,13 +1,14 @@
 import io
 import math
 import struct
+import tracemalloc
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docklake.sources.landing import LandingFolder, _check_piece
+from docklake.sources.landing import LandingFolder, _check_piece, _connect, _entries
 from tests.support import assert_same_rows, at, counts, frame, parquet_bytes, records, source_table, wkb_point
 
 
@@ -87,6 +88,19 @@ def test_drift_looks_at_the_schema_alone(landing):
     )
 
 
+def test_a_mounted_folder_is_listed_in_full_without_being_held_in_memory(monkeypatch, tmp_path):
+    monkeypatch.setattr("docklake.sources.landing._BATCH_ROWS", 16)
+    for number in range(5000):
+        (tmp_path / str(number)).touch()
+    tracemalloc.start()
+    try:
+        total = sum(int(entry.base_name) + 1 for entry in _entries(*_connect(f"file:{tmp_path}")))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert total == sum(range(5001)) and peak < 100_000
+
+
 def test_a_large_file_is_split_but_loads_or_fails_as_a_whole(spark, tmp_path):
     content = parquet_bytes(source_table(*map(str, range(100))), row_group_size=10)
     landing = landed(spark, tmp_path, {"sound": content, "bad at the end": damaged(content, 9)}, split_bytes=3000)
