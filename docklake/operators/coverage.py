@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import geometry
-from docklake.operators.skew import balanced_join
+from docklake.operators.skew import balanced_join, tasks_for
 from docklake.sources.storage import materialise
 
 _STRIPS_PER_POLYGON, _STRIPS_PER_RADIUS = 384, 24
 # Chords that start within one such part of a strip are merged before they are ordered, however many there are.
 _PARTS_PER_STRIP = 4096
 _LEAST_CELL_DEGREES = 0.01
+# About what a dense city has. It only sizes the tasks.
+_CHORDS_PER_STRIP = 12
 
 
 def covered_shares(polygons: DataFrame, key: str, points: DataFrame, radius_m: float) -> DataFrame:
@@ -27,13 +29,17 @@ def covered_shares(polygons: DataFrame, key: str, points: DataFrame, radius_m: f
     ``points`` have ``lon`` and ``lat`` in range. Places near several of them count once.
     """
     radius = math.degrees(radius_m / geometry.EARTH_RADIUS_M)
-    strips = materialise(_strips(_trapezoids(polygons.select(F.col(key).alias("shape"), "geom")), radius))
+    shapes = polygons.select(F.col(key).alias("shape"), "geom")
+    shapes = shapes.repartition(tasks_for(shapes, _STRIPS_PER_POLYGON), "shape")
+    strips = materialise(_strips(_trapezoids(shapes), radius))
     reaches = _reaches(materialise(points.select("lon", "lat").distinct()), strips, radius)
-    pairs = balanced_join(reaches, strips, ["level", "band", "column"], dealt_by=F.xxhash64("lon", "lat"))
+    cell, tasks = ["level", "band", "column"], tasks_for(strips, _CHORDS_PER_STRIP)
+    # Spark takes the strips to be no larger than their polygons, so it must not be allowed to broadcast them.
+    pairs = balanced_join(reaches, strips.hint("merge"), cell, dealt_by=F.xxhash64("lon", "lat"), tasks=tasks)
 
     haversine = f"(pow(sin(radians({radius}D) / 2), 2) - pow(sin(radians(y - lat) / 2), 2))"
     half_chord = f"degrees(2 * asin(sqrt(least({haversine} / (cos(radians(y)) * cos(radians(lat))), 1))))"
-    strip = ["shape", "y", "west", "height"]
+    strip = [*cell, "shape", "y", "west", "height"]
     chords = (
         pairs.where(f"{haversine} > 0 AND abs(y) <= 90")
         .withColumn("half", F.expr(half_chord))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docklake.sources.storage import materialise
 
 MAX_HOT_KEYS = 100
+ROWS_PER_TASK = 500_000
 _NEVER_CROWDED_ROWS = 250
 # Salts fall on partitions by chance, so small ones even out better.
 _SALTS_PER_SHARE = 2
@@ -35,19 +36,33 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def balanced_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], dealt_by: Column, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    dealt_by: Column,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """A join in which each key gets as many tasks as its share of the facts calls for. They are counted first."""
-    return salted_join(facts, lookup, on, salts_by_share(facts, on), dealt_by, how)
+    return salted_join(facts, lookup, on, salts_by_share(facts, on, tasks), dealt_by, how, tasks)
 
 
-def salts_by_share(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
+    """How many tasks keep each within ``ROWS_PER_TASK``, if every row becomes ``fan_out`` rows. They are counted.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory of a sort or a hash table.
+    """
+    needed = math.ceil(rows.count() * fan_out / ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
+def salts_by_share(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> Column | None:
     """How many salts each key needs, a null one included, by its share of these rows. None if all need just one.
 
     A key is crowded if it has more than half of what a shuffle partition should hold. There cannot be more than two
     such keys per partition, however large the table, so all of them go into the expression and none is left out.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
     share = F.greatest(counts.agg(F.sum("count")).scalar() / (2 * partitions), F.lit(_NEVER_CROWDED_ROWS))
     crowded = counts.select("key", (F.col("count") / share).alias("shares")).where("shares > 1").collect()
@@ -58,22 +73,33 @@ def salts_by_share(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Column | None, dealt_by: Column, how: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    salts: Column | None,
+    dealt_by: Column,
+    how: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A join that deals the facts of each key over its :func:`salts_by_share`, and copies its lookup rows to each.
 
     ``dealt_by`` is a whole number that must not be random, so that a retried task deals its rows the same way.
+    Without a number of ``tasks``, Spark chooses it.
     """
     if how not in _FACT_KEEPING_JOINS:
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows once per salt")
+
+    def spread(rows: DataFrame, *salt: str) -> DataFrame:
+        return rows.repartition(tasks, *on, *salt) if tasks else rows
+
     if salts is None:
-        return facts.join(lookup, list(on), how)
+        return spread(facts).join(spread(lookup), list(on), how)
     dealt = facts.withColumn("_salt", F.pmod(dealt_by, salts))
     # A key hashes alike on both sides only if it has the same type.
     typed = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in on})
     copies = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's size estimate overlooks the copies, so it must not be allowed to broadcast them.
-    return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return spread(dealt, "_salt").join(spread(copies, "_salt").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict[object, int]:

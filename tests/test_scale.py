@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from docklake.operators import asof, proximity, skew
+from docklake.operators import asof, coverage, proximity, skew
 from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
@@ -185,3 +185,18 @@ def test_a_short_grid_does_not_sort_old_history(spark, monkeypatch):
     readings = spark.range(5000).selectExpr("id % 2 AS key", f"timestamp_seconds(({last_hour} - id) * 3600) AS time")
     grid = asof.asof_grid(spark.range(2).toDF("key"), readings, "key", "time", period.PAST_DAY)
     assert grid.where("time IS NOT NULL").count() == 50 and ranked == [26]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """A few thousand rows already call for several tasks."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+
+
+def test_the_strips_of_small_polygon_files_are_not_broadcast(spark, small_tasks, tmp_path, capsys):
+    path = str(tmp_path / "squares")
+    frame(spark, [(1, [box(0, 0, 0.001, 0.001)])], f"district bigint, geom {RINGS}").write.parquet(path)
+    points = spark.range(5).selectExpr("id / 5000 AS lon", "0D AS lat")
+    shares = coverage.covered_shares(spark.read.parquet(path), "district", points, 300)
+    assert "Broadcast" not in plan_of(shares, capsys)
+    assert_same_rows(shares, [(1, 1.0)])
