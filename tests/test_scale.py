@@ -10,13 +10,13 @@ from docklake.operators import asof, coverage, proximity, skew
 from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
-from docklake.plans import staging, status
+from docklake.plans import quality, staging, status
 from docklake.queries import dashboards, districts, inputs, period, usage
 from docklake.queries import staging as staging_queries
 from docklake.sources.datasets import SNAPSHOTS
 from docklake.sources.schemas import RINGS
 from docklake.streaming.files import CONFIRMATIONS, unconfirmed
-from tests.support import assert_same_rows, at, box, counts, duck, frame
+from tests.support import assert_same_rows, at, box, counts, duck, frame, snapshot
 
 
 def plan_of(rows, capsys):
@@ -200,3 +200,36 @@ def test_the_strips_of_small_polygon_files_are_not_broadcast(spark, small_tasks,
     shares = coverage.covered_shares(spark.read.parquet(path), "district", points, 300)
     assert "Broadcast" not in plan_of(shares, capsys)
     assert_same_rows(shares, [(1, 1.0)])
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """A hundred keys are too many to broadcast, but their screen is not."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        yield
+
+
+@pytest.fixture
+def shuffled_facts(small_broadcasts, monkeypatch):
+    """How many facts go into each lookup that is too large to broadcast."""
+    sizes, join = [], skew.salted_join
+    monkeypatch.setattr(skew, "salted_join", lambda facts, *rest: sizes.append(facts.count()) or join(facts, *rest))
+    return sizes
+
+
+def test_a_repair_shuffles_only_doubtful_rows(spark, shuffled_facts):
+    kept = [snapshot(str(number), file_name=str(number)) for number in range(3000)]
+    reloaded = [row | {"ingest_time": at("30 09:00")} for row in kept[:100]]
+    stored = frame(spark, kept + reloaded + kept[50:150], SNAPSHOTS.schema)
+    second_loads = frame(spark, reloaded, SNAPSHOTS.schema).select("file_name", "ingest_time")
+    repaired = quality.without_repeats(stored, second_loads, quality.suspected_copies(stored))
+    assert_same_rows(repaired, frame(spark, kept, SNAPSHOTS.schema))
+    assert 300 <= max(shuffled_facts) < 450
+
+
+def test_the_status_is_the_same_with_too_many_codes_to_broadcast(spark, small_tasks, shuffled_facts):
+    rivals = [snapshot(str(code % 300), bikes=code // 300) for code in range(3000)] + [snapshot("0")] * 2000
+    codes = spark.range(200).selectExpr("string(id) AS station_code")
+    found = staging.station_status(frame(spark, rivals, SNAPSHOTS.schema), codes)
+    assert_same_rows(found, [(str(code), at("30 08:01"), 9, 10) for code in range(200)])
+    assert max(shuffled_facts) < 250
