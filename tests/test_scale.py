@@ -233,3 +233,10 @@ def test_the_status_is_the_same_with_too_many_codes_to_broadcast(spark, small_ta
     found = staging.station_status(frame(spark, rivals, SNAPSHOTS.schema), codes)
     assert_same_rows(found, [(str(code), at("30 08:01"), 9, 10) for code in range(200)])
     assert max(shuffled_facts) < 250
+
+
+def test_copies_are_sought_in_tasks_that_follow_the_row_count(spark, small_tasks):
+    single = [snapshot(str(number), f"30 08:{number % 60:02}") for number in range(3000)]
+    stored = frame(spark, single + single[:600] + single[:1] * 3000, SNAPSHOTS.schema)
+    suspects = quality.suspected_copies(stored)
+    assert suspects.count() == 600 and largest_task(suspects) < 0.4
