@@ -4,8 +4,10 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from docklake.jobs import maintenance
 from docklake.operators import asof, coverage, proximity, skew
 from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
@@ -240,3 +242,18 @@ def test_copies_are_sought_in_tasks_that_follow_the_row_count(spark, small_tasks
     stored = frame(spark, single + single[:600] + single[:1] * 3000, SNAPSHOTS.schema)
     suspects = quality.suspected_copies(stored)
     assert suspects.count() == 600 and largest_task(suspects) < 0.4
+
+
+def test_clean_rows_are_written_without_a_sort_and_the_session_is_restored(spark, warehouse, monkeypatch):
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def watched(writer, path, *rest, **named):
+        if maintenance.CLEAN_SNAPSHOTS.name in path:
+            open_files.append(int(spark.conf.get(setting)))
+        write(writer, path, *rest, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    warehouse.history = frame(spark, [snapshot(str(n), f"{17 + n % 3} 08:00") for n in range(60)], SNAPSHOTS.schema)
+    maintenance.quarantine_snapshots(warehouse)
+    assert min(open_files) >= 3 and spark.conf.get(setting) == "0"
+    assert_same_rows(warehouse[maintenance.CLEAN_SNAPSHOTS].read(), warehouse.history)
