@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
-from docklake.operators.skew import greatest_per_key, is_broadcastable
+from docklake.operators.skew import greatest_in_shares, greatest_per_key, is_broadcastable, tasks_for
 from docklake.sources.storage import materialise
 
 TICK = "normalized_time"
@@ -67,7 +67,7 @@ def _without_superseded(readings: DataFrame, key: str, time: str, moment: dateti
     return later.unionByName(old.join(F.broadcast(last_times), [key, time], "left_semi"))
 
 
-def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
+def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks, tasks: int = 1) -> DataFrame:
     """The readings that some tick shows, each with the first and last such hour as ``_from`` and ``_through``."""
     first, last = ticks.hour_numbers
     just_before = F.timestamp_micros(F.unix_micros(time) - 1)
@@ -77,7 +77,12 @@ def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
         shown_from.alias("_from"), key, time, *tiebreaks
     )
     in_order = Window.partitionBy(key).orderBy("_from")
-    return greatest_per_key(candidates, ["_from", key]).withColumns(
+    if tasks > 1:
+        # Ranking a long grid's readings where they lie would sort each input split and drop next to nothing.
+        shown = greatest_in_shares(candidates, key, "_from", tasks, split=False)
+    else:
+        shown = greatest_per_key(candidates, ["_from", key])
+    return shown.withColumns(
         {
             "_through": F.lead("_from", default=last + 1).over(in_order) - 1,
             "_is_earliest": F.row_number().over(in_order) == 1,
@@ -104,10 +109,14 @@ def carry_forward(readings: DataFrame, key: str, time: str, ticks: Ticks) -> Dat
 def asof_grid(entities: DataFrame, readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
     """One row per entity and tick, with the reading that :func:`carry_forward` gives, else nulls."""
     first, last = (F.lit(number) for number in ticks.hour_numbers)
-    if ticks.last - ticks.first <= _SHORT_SPAN:
+    is_long = ticks.last - ticks.first > _SHORT_SPAN
+    if not is_long:
         readings = _without_superseded(readings, key, time, ticks.first)
+    tasks = tasks_for(readings) if is_long else 1
+    if tasks > 1:
+        entities = entities.repartition(tasks, key)
     # The spans leave their window partitioned and sorted by key, which is all that a merge join needs.
-    joined = entities.join(_spans(readings, key, time, ticks).hint("merge"), key, "left")
+    joined = entities.join(_spans(readings, key, time, ticks, tasks).hint("merge"), key, "left")
     # A key's earliest span also brings the ticks before it, and an entity without any brings all ticks.
     start = F.when(~F.col("_is_earliest"), F.col("_from")).otherwise(first)
     repeated = joined.withColumn("_hour", F.explode(F.sequence(start, F.coalesce("_through", last))))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import clock, geometry
 from docklake.operators.asof import TICK
+from docklake.operators.skew import tasks_for
 from docklake.sources.storage import materialise
 
 # A station is filled up to the first share of its working docks, and gives what it has above the second.
@@ -25,7 +26,10 @@ CELLS_PER_DEGREE = (256, 128, 64, 32)
 # Each grid is moved by this much of a cell more than the last, so that no border parts two neighbours every time.
 GRID_SHIFT = 0.375
 _STRIPE_DIGITS = 3
+# With fewer stations than stripes, summing a cell's stripes would only shuffle its rows again.
+_CROWD = 16**_STRIPE_DIGITS
 _BLOCK_BIKES = 32
+_SETTLED = "greatest(least(bikes, moved - ahead), 0) AS settled"
 
 
 def imbalances(grid: DataFrame, max_age: timedelta = MAX_READING_AGE) -> DataFrame:
@@ -52,9 +56,10 @@ def moves(
     A move may be of any size, and ``van_loads`` tells how many trips it takes.
     """
     stations, numbered = materialise(stations), []
-    for level, density in enumerate(cells_per_degree):
-        corner = (F.floor(F.col(axis) * density + level * GRID_SHIFT) for axis in ("lon", "lat"))
-        queued = materialise(_queued(stations.withColumn("cell", F.array(F.lit(level), *corner))))
+    cells = [_cell(level, density) for level, density in enumerate(cells_per_degree)]
+    crowded, tasks = _crowded_cells(stations, cells), tasks_for(stations)
+    for level, cell in enumerate(cells):
+        queued = materialise(_queued(stations, cell, crowded.get(level, []), tasks))
         blocks = F.expr(f"explode(sequence(ahead div {_BLOCK_BIKES}, (ahead + settled - 1) div {_BLOCK_BIKES}))")
         numbered.append(queued.where("settled > 0").withColumn("block", blocks))
         unsettled = queued.withColumn("bikes", F.col("bikes") - F.col("settled")).where("bikes > 0")
@@ -77,33 +82,65 @@ def moves(
     )
 
 
-def _queued(stations: DataFrame) -> DataFrame:
+def _cell(level: int, density: int) -> Column:
+    return F.array(F.lit(level), *(F.floor(F.col(axis) * density + level * GRID_SHIFT) for axis in ("lon", "lat")))
+
+
+def _crowded_cells(stations: DataFrame, cells: Sequence[Column]) -> dict[int, list[int]]:
+    """Per level, the hashes of the cells with more than ``_CROWD`` stations. There is at most one per so many."""
+    sites = stations.select("station_code", "lon", "lat").distinct()
+    hashes = sites.select(F.posexplode(F.array(*map(F.xxhash64, cells))).alias("level", "cell"))
+    crowded = hashes.groupBy("level", "cell").count().where(F.col("count") > _CROWD)
+    return dict(crowded.groupBy("level").agg(F.collect_list("cell")).collect())
+
+
+def _queued(stations: DataFrame, cell: Column, crowded: Sequence[int], tasks: int) -> DataFrame:
     """Add how many bikes are ``ahead`` of each station in its cell's queue, and how many of its own are ``settled``.
 
-    A queue is in the order of the codes' digests, and is summed up in stripes of those, so a cell may be of any size.
+    A queue is in the order of the codes' digests.
     """
-    cell, queue = [TICK, "cell"], [TICK, "cell", "gives"]
-    digest = F.md5("station_code")
-    striped = stations.withColumn("stripe", F.substring(digest, 1, _STRIPE_DIGITS))
+    if not crowded:
+        return _queued_whole(stations, cell, tasks)
+    is_crowded = F.xxhash64(cell).isin(*crowded)
+    striped = _queued_in_stripes(stations.where(is_crowded).withColumn("cell", cell))
+    return _queued_whole(stations.where(~is_crowded), cell, tasks).union(striped)
+
 
-    def before(window: WindowSpec) -> Column:
-        return F.sum("bikes").over(window) - F.col("bikes")
+def _before(window: WindowSpec) -> Column:
+    return F.sum("bikes").over(window) - F.col("bikes")
 
-    def in_cell(side: str) -> Column:
-        return F.sum(F.expr(f"if({side}, bikes, 0)")).over(Window.partitionBy(*cell))
 
+def _moved(cell: WindowSpec) -> Column:
+    return F.least(*(F.sum(F.expr(f"if({side}, bikes, 0)")).over(cell) for side in ("gives", "NOT gives")))
+
+
+def _queued_whole(stations: DataFrame, cell: Column, tasks: int) -> DataFrame:
+    """Queue small cells in one shuffle. A station's hours of a day travel together, so they compress well."""
+    day = clock.utc_date(TICK)
+    gathered = stations.repartition(tasks, cell, day).withColumns({"cell": cell, "day": day})
+    queue = Window.partitionBy("cell", "day", TICK, "gives").orderBy(F.md5("station_code"), "station_code")
+    placed = gathered.withColumn("ahead", _before(queue))
+    totalled = placed.withColumn("moved", _moved(Window.partitionBy("cell", "day", TICK)))
+    return totalled.selectExpr(*stations.columns, "cell", "ahead", _SETTLED)
+
+
+def _queued_in_stripes(stations: DataFrame) -> DataFrame:
+    """Sum up each queue in stripes of the digests, so that a cell may be of any size."""
+    cell, queue = [TICK, "cell"], [TICK, "cell", "gives"]
+    digest = F.md5("station_code")
+    striped = stations.withColumn("stripe", F.substring(digest, 1, _STRIPE_DIGITS))
     stripes = striped.groupBy(*queue, "stripe").agg(F.sum("bikes").alias("bikes"))
     placed = stripes.select(
         *queue,
         "stripe",
-        before(Window.partitionBy(*queue).orderBy("stripe")).alias("ahead"),
-        F.least(in_cell("gives"), in_cell("NOT gives")).alias("moved"),
+        _before(Window.partitionBy(*queue).orderBy("stripe")).alias("ahead"),
+        _moved(Window.partitionBy(*cell)).alias("moved"),
     )
-    in_stripe = before(Window.partitionBy(*queue, "stripe").orderBy(digest, "station_code"))
+    in_stripe = _before(Window.partitionBy(*queue, "stripe").orderBy(digest, "station_code"))
     return (
         striped.join(placed, [*queue, "stripe"])
         .withColumn("ahead", F.col("ahead") + in_stripe)
-        .selectExpr(*stations.columns, "ahead", "greatest(least(bikes, moved - ahead), 0) AS settled")
+        .selectExpr(*stations.columns, "ahead", _SETTLED)
     )
 
 

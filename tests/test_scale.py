@@ -12,7 +12,7 @@ from docklake.operators import asof, coverage, proximity, skew
 from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
-from docklake.plans import quality, staging, status
+from docklake.plans import quality, rebalancing, staging, status
 from docklake.queries import dashboards, districts, inputs, period, usage
 from docklake.queries import staging as staging_queries
 from docklake.sources.datasets import SNAPSHOTS
@@ -257,3 +257,26 @@ def test_clean_rows_are_written_without_a_sort_and_the_session_is_restored(spark
     maintenance.quarantine_snapshots(warehouse)
     assert min(open_files) >= 3 and spark.conf.get(setting) == "0"
     assert_same_rows(warehouse[maintenance.CLEAN_SNAPSHOTS].read(), warehouse.history)
+
+
+def test_small_cells_are_queued_in_one_shuffle_and_like_crowded_ones(spark, small_tasks, monkeypatch, capsys):
+    stations = crowded_points(spark, 0).where("id < 1500").withColumn(asof.TICK, F.lit(at("30 08:00")))
+    stations = stations.selectExpr(
+        asof.TICK, "string(id) AS station_code", "lon", "lat", "id % 11 < 5 AS gives", "id % 9 + 1 AS bikes"
+    )
+    plans, store = [], rebalancing.materialise
+    monkeypatch.setattr(rebalancing, "materialise", lambda rows: plans.append(plan_of(rows, capsys)) or store(rows))
+    whole = rebalancing.moves(stations, cells_per_degree=[8])
+    assert len(re.findall(r"\(\d+\) Exchange", plans[-1])) == 1
+    monkeypatch.setattr(rebalancing, "_CROWD", 100)
+    assert_same_rows(rebalancing.moves(stations, cells_per_degree=[8]), whole)
+    assert "stripe" in plans[-1] and whole.count() > 500
+
+
+def test_a_long_grid_is_the_same_in_many_tasks(spark, small_tasks):
+    first_hour = period.WHOLE_PERIOD.hour_numbers[0]
+    time = f"timestamp_seconds({first_hour} * 3600L + id % 3000 * 500 - 9000) AS time"
+    readings = spark.range(6000).selectExpr("if(id % 2 = 0, 0, id % 20) AS key", time, "id")
+    grid = asof.asof_grid(spark.range(20).toDF("key"), readings, "key", "time", period.WHOLE_PERIOD)
+    assert_same_rows(grid.where("time IS NOT NULL"), asof.carry_forward(readings, "key", "time", period.WHOLE_PERIOD))
+    assert largest_task(grid) < 0.5
