@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import clock
-from docklake.operators.skew import greatest_in_shares, greatest_per_key, is_broadcastable, tasks_for
+from docklake.operators.skew import greatest_in_shares, greatest_per_key, is_broadcastable, screened, tasks_for
 from docklake.sources.storage import materialise
 
 TICK = "normalized_time"
-# A grid of up to this span is taken to be short against the history before it.
+# A grid of up to this span shows few enough readings to rank them where they lie.
 _SHORT_SPAN = 2 * clock.DAY
 
 
@@ -58,12 +58,13 @@ class Ticks:
 def _without_superseded(readings: DataFrame, key: str, time: str, moment: datetime) -> DataFrame:
     """Drop the readings up to ``moment`` that are not their key's last by then, so that they need no sorting.
 
-    With too many keys to broadcast they all stay, since sorting them where they lie costs less than shuffling them.
+    With too many keys to broadcast, a screen drops nearly all of them. The few that stay lose to their key's last.
     """
     old, later = readings.where(F.col(time) <= F.lit(moment)), readings.where(F.col(time) > F.lit(moment))
     last_times = materialise(old.groupBy(key).agg(F.max(time).alias(time)))
     if not is_broadcastable(last_times):
-        return readings
+        candidates = screened(old, last_times, [key, time], "_may_be_last").where("_may_be_last")
+        return later.unionByName(candidates.drop("_may_be_last"))
     return later.unionByName(old.join(F.broadcast(last_times), [key, time], "left_semi"))
 
 
@@ -109,10 +110,8 @@ def carry_forward(readings: DataFrame, key: str, time: str, ticks: Ticks) -> Dat
 def asof_grid(entities: DataFrame, readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
     """One row per entity and tick, with the reading that :func:`carry_forward` gives, else nulls."""
     first, last = (F.lit(number) for number in ticks.hour_numbers)
-    is_long = ticks.last - ticks.first > _SHORT_SPAN
-    if not is_long:
-        readings = _without_superseded(readings, key, time, ticks.first)
-    tasks = tasks_for(readings) if is_long else 1
+    readings = _without_superseded(readings, key, time, ticks.first)
+    tasks = tasks_for(readings) if ticks.last - ticks.first > _SHORT_SPAN else 1
     if tasks > 1:
         entities = entities.repartition(tasks, key)
     # The spans leave their window partitioned and sorted by key, which is all that a merge join needs.

@@ -280,3 +280,13 @@ def test_a_long_grid_is_the_same_in_many_tasks(spark, small_tasks):
     grid = asof.asof_grid(spark.range(20).toDF("key"), readings, "key", "time", period.WHOLE_PERIOD)
     assert_same_rows(grid.where("time IS NOT NULL"), asof.carry_forward(readings, "key", "time", period.WHOLE_PERIOD))
     assert largest_task(grid) < 0.5
+
+
+def test_old_history_is_not_sorted_for_many_keys_either(spark, small_broadcasts, monkeypatch):
+    ranked, rank = [], asof.greatest_per_key
+    monkeypatch.setattr(asof, "greatest_per_key", lambda rows, keys: ranked.append(rows.count()) or rank(rows, keys))
+    first_hour = period.PAST_DAY.hour_numbers[0]
+    time = f"timestamp_seconds(({first_hour} - id) * 3600) AS time"
+    readings = spark.range(20_000).selectExpr("id % 200 AS key", time, "id AS age")
+    grid = asof.asof_grid(spark.range(200).toDF("key"), readings, "key", "time", period.PAST_DAY)
+    assert grid.where("age = key").count() == 200 * 25 and 200 <= max(ranked) < 600
