@@ -1,6 +1,6 @@
 """How stations are used, from their real readings. Nothing here is carried forward."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.network import NO, PARIS, YES, Network
-from docklake.operators.skew import greatest_per_key, lookup_join
+from docklake.operators.skew import SHARE, greatest_per_key, lookup_join, reduce_in_shares, tasks_for
 from docklake.operators.timeline import Timeline
 
 MAX_STEP = 2 * clock.HOUR
@@ -170,9 +170,16 @@ def unserved_demand(snapshots: DataFrame, network: Network = PARIS, max_step: ti
     )
 
 
-def _histogram(readings: DataFrame, group: Sequence[str]) -> DataFrame:
-    """How many ``times`` each group shows each count. A station's docks bound its size, not its readings."""
-    return readings.groupBy(*group, "bikes").agg(F.count("*").alias("times"))
+def _histogram(snapshots: DataFrame, when: Mapping[str, Column]) -> DataFrame:
+    """How many ``times`` a station shows each count of ``bikes`` at each value of ``when``, gathered by those groups.
+
+    A crowded station's shares are counted where they lie, so it can have a row per share for one count.
+    """
+    counts = bike_counts(snapshots)
+    group, tasks = ["station_code", *when], tasks_for(counts)
+    readings = reduce_in_shares(counts, ["station_code"], {"bikes": F.max}, tasks).withColumns(when)
+    histogram = readings.groupBy(*group, SHARE, "bikes").agg(F.count("*").alias("times"))
+    return histogram.drop(SHARE).repartition(tasks, *group)
 
 
 def _median(value: str, group: Sequence[str]) -> Column:
@@ -188,7 +195,7 @@ def hourly_profile(snapshots: DataFrame, network: Network = PARIS) -> DataFrame:
     }
     group = ["station_code", *when]
     return (
-        _histogram(bike_readings(installed(snapshots)).withColumns(when), group)
+        _histogram(installed(snapshots), when)
         .withColumn("median", _median("bikes", group))
         .groupBy(*group)
         .agg(
@@ -214,7 +221,7 @@ def anomalies(
     is_far = (distance > min_bikes) & (distance > deviations * F.col("usual_deviation"))
     rows = installed(snapshots)
     groups_with_anomalies = (
-        _histogram(bike_readings(rows).withColumn("local_hour", local_hour), group)
+        _histogram(rows, {"local_hour": local_hour})
         .withColumn("readings", F.sum("times").over(Window.partitionBy(*group)))
         .withColumn("usual_bikes", _median("bikes", group))
         .where(F.col("readings") >= min_readings)

@@ -18,6 +18,7 @@ from docklake.queries import staging as staging_queries
 from docklake.sources.datasets import SNAPSHOTS
 from docklake.sources.schemas import RINGS
 from docklake.streaming.files import CONFIRMATIONS, unconfirmed
+from tests.awkward import write_tables
 from tests.support import assert_same_rows, at, box, counts, duck, frame, snapshot
 
 
@@ -290,3 +291,19 @@ def test_old_history_is_not_sorted_for_many_keys_either(spark, small_broadcasts,
     readings = spark.range(20_000).selectExpr("id % 200 AS key", time, "id AS age")
     grid = asof.asof_grid(spark.range(200).toDF("key"), readings, "key", "time", period.PAST_DAY)
     assert grid.where("age = key").count() == 200 * 25 and 200 <= max(ranked) < 600
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """A hundred stations with one outlier each, and thousands of rival rows for the first station."""
+    loads = [f"{day} {hour:02}:05" for day in range(20, 28) for hour in range(6)]
+    usual = [snapshot(str(code), loaded, (code + n) % 5) for code in range(100) for n, loaded in enumerate(loads)]
+    outliers = [snapshot(str(code), "22 03:05", 60) for code in range(100)]
+    rivals = [snapshot("0", loaded, bikes % 4) for loaded in loads for bikes in range(60)]
+    return write_tables(tmp_path_factory.mktemp("busy"), {SNAPSHOTS: usual + outliers + rivals})
+
+
+def test_the_hourly_profile_runs_in_tasks_that_follow_the_row_count(spark, small_tasks, busy_dir):
+    profile = usage.station_hourly_profile(spark, busy_dir)
+    assert_same_rows(profile, duck(busy_dir, usage.STATION_HOURLY_PROFILE_SQL))
+    assert largest_task(profile) < 0.33
