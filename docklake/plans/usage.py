@@ -32,7 +32,7 @@ def bike_counts(snapshots: DataFrame) -> DataFrame:
 
 def bike_readings(snapshots: DataFrame) -> DataFrame:
     """One count of ``bikes`` per station and load time: the greatest that any row gives."""
-    return bike_counts(snapshots).groupBy("station_code", "update_time").agg(F.max("bikes").alias("bikes"))
+    return reduce_in_shares(bike_counts(snapshots), ["station_code"], {"bikes": F.max}).drop(SHARE)
 
 
 def _timeline(snapshots: DataFrame) -> Timeline:

@@ -13,6 +13,7 @@ from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
 from docklake.plans import quality, rebalancing, staging, status
+from docklake.plans.usage import bike_readings
 from docklake.queries import dashboards, districts, inputs, period, usage
 from docklake.queries import staging as staging_queries
 from docklake.sources.datasets import SNAPSHOTS
@@ -307,3 +308,9 @@ def test_the_hourly_profile_runs_in_tasks_that_follow_the_row_count(spark, small
     profile = usage.station_hourly_profile(spark, busy_dir)
     assert_same_rows(profile, duck(busy_dir, usage.STATION_HOURLY_PROFILE_SQL))
     assert largest_task(profile) < 0.33
+
+
+def test_readings_are_formed_in_tasks_that_follow_the_row_count(spark, small_tasks, busy_dir):
+    assert largest_task(bike_readings(SNAPSHOTS.read(spark, busy_dir))) < 0.33
+    assert_same_rows(usage.rolling_volatility(spark, busy_dir), duck(busy_dir, usage.ROLLING_VOLATILITY_SQL))
+    assert_same_rows(usage.station_bike_flows(spark, busy_dir), duck(busy_dir, usage.STATION_BIKE_FLOWS_SQL))
