@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from docklake.functions import clock
 from docklake.network import NO, PARIS, YES, Network
-from docklake.operators.skew import SHARE, greatest_per_key, lookup_join, reduce_in_shares, tasks_for
+from docklake.operators.skew import SHARE, greatest_per_key, lookup_join, reduce_in_shares, screened, tasks_for
 from docklake.operators.timeline import Timeline
+from docklake.sources.storage import materialise
 
 MAX_STEP = 2 * clock.HOUR
 # A longer step could not be laid to one hour.
@@ -220,7 +221,7 @@ def anomalies(
     distance = F.abs(F.col("bikes") - F.col("usual_bikes"))
     is_far = (distance > min_bikes) & (distance > deviations * F.col("usual_deviation"))
     rows = installed(snapshots)
-    groups_with_anomalies = (
+    groups_with_anomalies = materialise(
         _histogram(rows, {"local_hour": local_hour})
         .withColumn("readings", F.sum("times").over(Window.partitionBy(*group)))
         .withColumn("usual_bikes", _median("bikes", group))
@@ -233,10 +234,10 @@ def anomalies(
     )
     # The histogram has lost the times, so the readings of these few groups are formed once more.
     counts = bike_counts(rows).withColumn("local_hour", local_hour)
+    candidates = screened(counts, groups_with_anomalies, group, "may_be_far").where("may_be_far").drop("may_be_far")
+    readings = reduce_in_shares(materialise(candidates), ["station_code"], {"bikes": F.max})
     return (
-        lookup_join(counts, groups_with_anomalies, group)
-        .groupBy("station_code", "update_time", *usual)
-        .agg(F.max("bikes").alias("bikes"))
+        lookup_join(readings, groups_with_anomalies, group)
         .where(is_far)
         .select("station_code", "update_time", F.col("bikes").alias("numbikesavailable"), *usual)
     )

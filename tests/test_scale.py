@@ -314,3 +314,9 @@ def test_readings_are_formed_in_tasks_that_follow_the_row_count(spark, small_tas
     assert largest_task(bike_readings(SNAPSHOTS.read(spark, busy_dir))) < 0.33
     assert_same_rows(usage.rolling_volatility(spark, busy_dir), duck(busy_dir, usage.ROLLING_VOLATILITY_SQL))
     assert_same_rows(usage.station_bike_flows(spark, busy_dir), duck(busy_dir, usage.STATION_BIKE_FLOWS_SQL))
+
+
+def test_only_groups_with_anomalies_are_joined_back(spark, small_tasks, shuffled_facts, busy_dir):
+    found = usage.availability_anomalies(spark, busy_dir)
+    assert_same_rows(found, duck(busy_dir, usage.AVAILABILITY_ANOMALIES_SQL))
+    assert found.count() == 100 and 800 <= max(shuffled_facts) < 1000
