@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import clock, file_names
 from docklake.network import PARIS, Network
+from docklake.operators.skew import reduce_in_shares
 from docklake.plans.registry import FAILED, PENDING, PROCESSED, snapshot_objects
 
 STALE_AFTER = 2 * clock.HOUR
@@ -39,9 +40,12 @@ def loads_per_file(snapshots: DataFrame) -> DataFrame:
 
 def file_contents(snapshots: DataFrame, *also_by: str) -> DataFrame:
     """What each loaded file brought: its rows, its distinct stations, and the bikes that they add up to."""
-    return snapshots.groupBy("file_name", *also_by).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("stationcode").alias("station_count"),
+    group = ["file_name", *also_by]
+    rows = snapshots.select(*group, "stationcode", "numbikesavailable", F.lit(1).cast("long").alias("row_count"))
+    stations = reduce_in_shares(rows, group, {"row_count": F.sum, "numbikesavailable": F.sum})
+    return stations.groupBy(*group).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("stationcode").alias("station_count"),
         F.sum("numbikesavailable").alias("total_bikes"),
     )
 

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from docklake.jobs import maintenance
+from docklake.jobs import ingest, maintenance
 from docklake.operators import asof, coverage, proximity, skew
 from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
-from docklake.plans import quality, rebalancing, staging, status
+from docklake.plans import monitoring, quality, rebalancing, staging, status
 from docklake.plans.usage import bike_readings
 from docklake.queries import dashboards, districts, inputs, period, usage
 from docklake.queries import staging as staging_queries
@@ -320,3 +320,12 @@ def test_only_groups_with_anomalies_are_joined_back(spark, small_tasks, shuffled
     found = usage.availability_anomalies(spark, busy_dir)
     assert_same_rows(found, duck(busy_dir, usage.AVAILABILITY_ANOMALIES_SQL))
     assert found.count() == 100 and 800 <= max(shuffled_facts) < 1000
+
+
+def test_imported_rows_are_not_shuffled_and_are_counted_in_bounded_tasks(spark, warehouse, small_tasks):
+    held = [snapshot(code, file_name=str(number)) for number in range(500) for code in ("a", "a", "b", None)]
+    raw = ingest.import_rows(warehouse, frame(spark, held, SNAPSHOTS.schema).repartition(3).localCheckpoint()).read()
+    assert len(raw.inputFiles()) == 3
+    contents = monitoring.file_contents(raw)
+    assert_same_rows(contents, [(str(number), 4, 2, 20) for number in range(500)])
+    assert largest_task(contents) < 0.7
