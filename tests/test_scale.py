@@ -18,6 +18,7 @@ from docklake.queries import dashboards, districts, inputs, period, usage
 from docklake.queries import staging as staging_queries
 from docklake.sources.datasets import SNAPSHOTS
 from docklake.sources.schemas import RINGS
+from docklake.sources.table import Table
 from docklake.streaming.files import CONFIRMATIONS, unconfirmed
 from tests.awkward import write_tables
 from tests.support import assert_same_rows, at, box, counts, duck, frame, snapshot
@@ -34,6 +35,11 @@ def largest_task(rows):
     return max(sizes) / sum(sizes)
 
 
+def metered(rows, column, reads):
+    """The same rows, each of which adds one to the accumulator ``reads`` whenever a scan lets it through."""
+    return rows.where(F.udf(lambda _: reads.add(1) or True, "boolean")(column))
+
+
 @contextmanager
 def configured(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}
@@ -231,6 +237,36 @@ def test_a_repair_shuffles_only_doubtful_rows(spark, shuffled_facts):
     assert 300 <= max(shuffled_facts) < 450
 
 
+def test_a_repair_joins_the_doubtful_rows_once(spark, as_if_large, capsys):
+    stored = frame(spark, [snapshot(), snapshot(), snapshot("2")], SNAPSHOTS.schema)
+    second_loads = frame(spark, [("other", at("30 09:00"))], "file_name string, ingest_time timestamp")
+    repaired = quality.without_repeats(stored, second_loads, quality.suspected_copies(stored))
+    assert "Join" not in plan_of(repaired, capsys)
+    assert_same_rows(repaired, stored.distinct())
+
+
+def test_a_repair_counts_the_raw_rows_once(spark, warehouse, small_tasks, monkeypatch):
+    single = [snapshot(str(number), f"30 08:{number % 60:02}") for number in range(3000)]
+    raw = ingest.import_rows(warehouse, frame(spark, single + single[:1], SNAPSHOTS.schema))
+    reads, read = spark.sparkContext.accumulator(0), Table.read
+
+    def watched(table, days=None):
+        return metered(read(table, days), "capacity", reads) if table.path == raw.path else read(table, days)
+
+    monkeypatch.setattr(Table, "read", watched)
+    maintenance.repair_double_loads(warehouse)
+    # To count the rows, to hash them, to pick the doubtful ones and to write the others.
+    assert reads.value == 4 * 3001
+
+
+def test_stored_counts_give_the_same_tasks_and_salts_as_the_rows(small_tasks, facts):
+    sizes = facts.groupBy("key", F.col("id") % 2).count()
+    assert skew.tasks_for(sizes, 100, "count") == skew.tasks_for(facts, 100) >= 300
+    assert skew.tasks_for(sizes.where("false"), weight="count") == 1
+    weighted, plain = skew.salts_by_share(sizes, ["key"], weight="count"), skew.salts_by_share(facts, ["key"])
+    assert_same_rows(facts.select("id", weighted), facts.select("id", plain))
+
+
 def test_the_status_is_the_same_with_too_many_codes_to_broadcast(spark, small_tasks, shuffled_facts):
     rivals = [snapshot(str(code % 300), bikes=code // 300) for code in range(3000)] + [snapshot("0")] * 2000
     codes = spark.range(200).selectExpr("string(id) AS station_code")
