@@ -4,6 +4,7 @@ A table that is absent is built in full. After that, a run reads only the raw ro
 cost follows the day's data and the number of stations, not the length of the history.
 """
 
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -186,7 +187,7 @@ def _readings_for(warehouse: Warehouse, located: DataFrame, ticks: Ticks) -> Dat
 
     A quiet station's last reading may be years old, but the previous run left it in the mart, at the tick
     that both runs share. Rows loaded since then are later than any of these carried readings. Only for
-    stations that have none, mostly new ones, are older rows looked up, from their first load on.
+    stations that have none, mostly new ones, are older rows looked up.
     """
     mart = warehouse[catalog.STATUS_MART].recover()
     if ticks.days[0] not in mart.days():
@@ -200,9 +201,26 @@ def _readings_for(warehouse: Warehouse, located: DataFrame, ticks: Ticks) -> Dat
     summary = warehouse[catalog.STATION_SUMMARY].read()
     newcomers = summary.join(located, "station_code", "left_semi").join(carried, "station_code", "left_anti")
     (carried_until,) = clock.instants_of(carried, F.max("update_time"))
-    (first_load,) = clock.instants_of(newcomers, F.min("first_ingest_time"))
     readings = staging.status_readings(warehouse.snapshots(since=carried_until))
-    if carried_until and first_load and first_load < carried_until:
-        older = staging.status_readings(warehouse.as_of(carried_until).snapshots(since=first_load))
-        readings = readings.unionByName(staging.of_stations(older, newcomers))
+    if carried_until:
+        for older in _older_readings(warehouse, newcomers, carried_until):
+            readings = readings.unionByName(older)
     return readings.unionByName(carried, allowMissingColumns=True)
+
+
+def _older_readings(warehouse: Warehouse, stations: DataFrame, until: datetime) -> Iterator[DataFrame]:
+    """Sets of readings that between them hold each summarised station's last one before ``until``.
+
+    Feeds list a station every hour, so the day before is searched first, and the rest of the history only for the
+    stations that it lacks. What is found is stored, since a grid reads its readings several times.
+    """
+    for look_back in (clock.DAY, None):
+        (first_load,) = clock.instants_of(stations, F.min("first_ingest_time"))
+        if first_load is None or first_load >= until:
+            return
+        since = max(first_load, until - look_back) if look_back else first_load
+        readings = staging.status_readings(warehouse.as_of(until).snapshots(since=since))
+        found = materialise(staging.of_stations(readings, stations))
+        yield found
+        stations = stations.join(found.select("station_code").distinct(), "station_code", "left_anti")
+        until = since

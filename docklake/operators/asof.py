@@ -55,20 +55,24 @@ class Ticks:
         return clock.is_within(column, self.first, self.last)
 
 
-def _without_superseded(readings: DataFrame, key: str, time: str, moment: datetime) -> DataFrame:
+def _without_superseded(readings: DataFrame, key: str, time: str, moment: datetime, store: bool) -> DataFrame:
     """Drop the readings up to ``moment`` that are not their key's last by then, so that they need no sorting.
 
     With too many keys to broadcast, a screen drops nearly all of them. The few that stay lose to their key's last.
+    If the result is read several times, ``store`` keeps each read from searching the history again.
     """
     old, later = readings.where(F.col(time) <= F.lit(moment)), readings.where(F.col(time) > F.lit(moment))
     last_times = materialise(old.groupBy(key).agg(F.max(time).alias(time)))
-    if not is_broadcastable(last_times):
-        candidates = screened(old, last_times, [key, time], "_may_be_last").where("_may_be_last")
-        return later.unionByName(candidates.drop("_may_be_last"))
-    return later.unionByName(old.join(F.broadcast(last_times), [key, time], "left_semi"))
+    if is_broadcastable(last_times):
+        kept = old.join(F.broadcast(last_times), [key, time], "left_semi")
+    else:
+        kept = screened(old, last_times, [key, time], "_may_be_last").where("_may_be_last").drop("_may_be_last")
+    return later.unionByName(materialise(kept) if store else kept)
 
 
-def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks, tasks: int = 1) -> DataFrame:
+def _spans(
+    readings: DataFrame, key: str, time: str, ticks: Ticks, tasks: int = 1, sizes: DataFrame | None = None
+) -> DataFrame:
     """The readings that some tick shows, each with the first and last such hour as ``_from`` and ``_through``."""
     first, last = ticks.hour_numbers
     just_before = F.timestamp_micros(F.unix_micros(time) - 1)
@@ -80,7 +84,7 @@ def _spans(readings: DataFrame, key: str, time: str, ticks: Ticks, tasks: int =
     in_order = Window.partitionBy(key).orderBy("_from")
     if tasks > 1:
         # Ranking a long grid's readings where they lie would sort each input split and drop next to nothing.
-        shown = greatest_in_shares(candidates, key, "_from", tasks, split=False)
+        shown = greatest_in_shares(candidates, key, "_from", tasks, split=False, sizes=sizes)
     else:
         shown = greatest_per_key(candidates, ["_from", key])
     return shown.withColumns(
@@ -110,12 +114,16 @@ def carry_forward(readings: DataFrame, key: str, time: str, ticks: Ticks) -> Dat
 def asof_grid(entities: DataFrame, readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
     """One row per entity and tick, with the reading that :func:`carry_forward` gives, else nulls."""
     first, last = (F.lit(number) for number in ticks.hour_numbers)
-    readings = _without_superseded(readings, key, time, ticks.first)
-    tasks = tasks_for(readings) if ticks.last - ticks.first > _SHORT_SPAN else 1
+    is_long = ticks.last - ticks.first > _SHORT_SPAN
+    readings = _without_superseded(readings, key, time, ticks.first, store=is_long)
+    tasks, sizes = 1, None
+    if is_long:
+        sizes = materialise(readings.where(F.col(time) <= F.lit(ticks.last)).groupBy(key).count())
+        tasks = tasks_for(sizes, weight="count")
     if tasks > 1:
         entities = entities.repartition(tasks, key)
     # The spans leave their window partitioned and sorted by key, which is all that a merge join needs.
-    joined = entities.join(_spans(readings, key, time, ticks, tasks).hint("merge"), key, "left")
+    joined = entities.join(_spans(readings, key, time, ticks, tasks, sizes).hint("merge"), key, "left")
     # A key's earliest span also brings the ticks before it, and an entity without any brings all ticks.
     start = F.when(~F.col("_is_earliest"), F.col("_from")).otherwise(first)
     repeated = joined.withColumn("_hour", F.explode(F.sequence(start, F.coalesce("_through", last))))

@@ -183,12 +183,17 @@ def reduce_in_shares(
 
 
 def greatest_in_shares(
-    rows: DataFrame, group: str, within: str, tasks: int | None = None, split: bool = True
+    rows: DataFrame,
+    group: str,
+    within: str,
+    tasks: int | None = None,
+    split: bool = True,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`greatest_per_key` by :func:`reduce_in_shares`, for a whole history in which few keys repeat."""
     ranked = [name for name in rows.columns if name not in (group, within)]
     packed = rows.select(group, within, F.struct(*ranked).alias("_best"))
-    return reduce_in_shares(packed, [group], {"_best": F.max}, tasks, split).select(group, within, "_best.*")
+    return reduce_in_shares(packed, [group], {"_best": F.max}, tasks, split, sizes).select(group, within, "_best.*")
 
 
 def broadcast_threshold(spark: SparkSession) -> int:

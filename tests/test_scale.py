@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from docklake.jobs import ingest, maintenance
+from docklake.jobs import ingest, maintenance, transform
 from docklake.operators import asof, coverage, proximity, skew
 from docklake.operators.asof import Ticks
 from docklake.operators.spatial import locate
@@ -16,12 +16,12 @@ from docklake.plans import monitoring, quality, rebalancing, staging, status
 from docklake.plans.usage import bike_readings
 from docklake.queries import dashboards, districts, inputs, period, usage
 from docklake.queries import staging as staging_queries
-from docklake.sources.datasets import SNAPSHOTS
+from docklake.sources.datasets import DISTRICTS, SNAPSHOTS
 from docklake.sources.schemas import RINGS
 from docklake.sources.table import Table
 from docklake.streaming.files import CONFIRMATIONS, unconfirmed
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, at, box, counts, duck, frame, snapshot
+from tests.support import assert_same_rows, at, box, counts, district, duck, frame, snapshot
 
 
 def plan_of(rows, capsys):
@@ -330,6 +330,47 @@ def test_old_history_is_not_sorted_for_many_keys_either(spark, small_broadcasts,
     assert grid.where("age = key").count() == 200 * 25 and 200 <= max(ranked) < 600
 
 
+@pytest.mark.parametrize("threshold", ["10m", "256", "-1"], ids=["broadcast", "screened", "neither"])
+def test_a_long_grid_searches_old_history_once(spark, small_tasks, threshold):
+    ticks, reads = period.WHOLE_PERIOD, spark.sparkContext.accumulator(0)
+    time = f"timestamp_seconds({ticks.hour_numbers[0]} * 3600L + (id % 3000 - 999) * 700) AS time"
+    readings = spark.range(6000).selectExpr("nullif(if(id % 2 = 0, 0, id % 20), 7) AS key", time, "id")
+    old, later = readings.where(F.col("time") <= ticks.first), readings.where(F.col("time") > ticks.first)
+    expected = asof.carry_forward(readings, "key", "time", ticks).where("key IS NOT NULL")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        grid = asof.asof_grid(spark.range(20).toDF("key"), metered(old, "id", reads).union(later), "key", "time", ticks)
+        assert_same_rows(grid.where("time IS NOT NULL"), expected)
+    # To find each key's last time, and to fetch the readings of that time.
+    assert old.count() < reads.value <= 2 * old.count()
+
+
+@pytest.mark.parametrize("with_gap", [False, True], ids=["listed the day before", "one was not"])
+def test_a_daily_run_searches_the_history_only_for_a_newcomer_after_a_gap(spark, warehouse, tmp_path, with_gap):
+    def stored(name, snapshots):
+        frame(spark, snapshots, SNAPSHOTS.schema).write.parquet(path := str(tmp_path / name))
+        return spark.read.parquet(path)
+
+    def run(run_time):
+        so_far = warehouse.as_of(run_time)
+        located = transform.place_stations(so_far, transform.update_stations(so_far, run_time), shapes).read()
+        return transform.update_status_mart(so_far, located, shapes, run_time).read()
+
+    shapes = staging.district_info(frame(spark, [district(1, box(0, 0, 1, 1))], DISTRICTS.schema))
+    expected = {"listed": 4, "no counts": None} | ({"gap": 2} if with_gap else {})
+    old = [snapshot(code, "20 10:01", bikes, is_installed="NON") for code in expected for bikes in (1, 2, 2, None)]
+    waiting = [("listed", 3), ("listed", 4), ("listed", 4), ("listed", None), ("no counts", None), (None, 7)]
+    recent = [snapshot(code, "29 10:01", bikes, is_installed="NON") for code, bikes in waiting]
+    recent += [snapshot("steady", "29 23:01", 5), *(snapshot(code, "30 12:01", 9) for code in (*expected, "new"))]
+    reads = spark.sparkContext.accumulator(0)
+    warehouse.history = metered(stored("old", old), "capacity", reads).union(stored("recent", recent))
+    run(at("30 00:20"))
+    reads.value = 0
+    shared_tick = run(at("31 00:20")).where(F.col(asof.TICK) == at("30 00:00"))
+    found = shared_tick.select("station_code", "numbikesavailable")
+    assert_same_rows(found, [*expected.items(), ("steady", 5), ("new", None)])
+    assert reads.value == (len(old) if with_gap else 0)
+
+
 @pytest.fixture(scope="module")
 def busy_dir(tmp_path_factory):
     """A hundred stations with one outlier each, and thousands of rival rows for the first station."""
