stream_status_grid: rank and order readings in one shuffle

Symptom: Catching up on 0.09 GB of snapshots shuffled 449 MB, nearly five times the input.
Evidence: The rows were shuffled by tick and station (139 MB), by station (174 MB) and by day (136 MB). Hourly readings hardly collapse: 6,965,626 rows were still 5,974,245 after the first.
Fix: Deal the readings by station once, in tasks sized by the scan that already found the batch's time range. Crowded stations, dense feeds and mostly older batches are still reduced first. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 750 -> 752 s, shuffle 5.41 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 4040 -> 3404 s, shuffle 34.31 -> 21.57 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 8.14 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 797 -> 655 s, shuffle 4.67 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -95,7 +95,21 @@ def _spans(
     )
 
 
-def carry_forward(readings: DataFrame, key: str, time: str, ticks: Ticks) -> DataFrame:
+def sizes_by_key(readings: DataFrame, key: str, time: str) -> DataFrame:
+    """Each key's ``count`` of readings, and their ``earliest`` and ``latest`` time."""
+    return readings.groupBy(key).agg(
+        F.count("*").alias("count"), F.min(time).alias("earliest"), F.max(time).alias("latest")
+    )
+
+
+def _is_mostly_superseded(sizes: DataFrame, ticks: Ticks) -> bool:
+    """Whether the ticks show under half of the readings, so that two shuffles of those cost less than one of all."""
+    period = clock.seconds_between(F.greatest("earliest", F.lit(ticks.first)), F.least("latest", F.lit(ticks.last)))
+    most_shown = F.least("count", F.greatest(F.ceil(period / clock.HOUR.total_seconds()), F.lit(0)) + 1)
+    return bool(sizes.agg(2 * F.sum(most_shown) < F.sum("count")).first()[0])
+
+
+def carry_forward(readings: DataFrame, key: str, time: str, ticks: Ticks, sizes: DataFrame | None = None) -> DataFrame:
     """Give each key its last reading at or before every tick, from the key's first reading on.
 
     Readings at the same time are ranked by their other columns from left to right; the greatest wins.
@@ -104,10 +118,14 @@ def carry_forward(readings: DataFrame, key: str, time: str, ticks: Ticks) -> Dat
     all older history to the first one, so a map-side aggregate leaves one reading per key and tick. That
     reading is then repeated until the next one takes over. However many readings a key has, no task
     gets more rows of it than there are ticks.
+
+    Hourly readings gain nothing from that aggregate. If ``sizes``, their stored :func:`sizes_by_key`, show that, it
+    is kept for crowded keys only, and one shuffle by key serves both to rank the readings and to order them.
     """
+    tasks = 1 if sizes is None or _is_mostly_superseded(sizes, ticks) else tasks_for(sizes, weight="count")
     hours = F.explode(F.sequence("_from", "_through")).alias("_hour")
     values = [name for name in readings.columns if name != key]
-    repeated = _spans(readings, key, time, ticks).select(key, hours, *values)
+    repeated = _spans(readings, key, time, ticks, tasks, sizes).select(key, hours, *values)
     return repeated.select(key, clock.numbered_hour(F.col("_hour")).alias(TICK), *values)
 
 

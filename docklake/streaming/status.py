@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docklake.functions import clock
-from docklake.operators.asof import TICK, Ticks, carry_forward
+from docklake.operators.asof import TICK, Ticks, carry_forward, sizes_by_key
 from docklake.operators.skew import greatest_per_key, lookup_join
 from docklake.operators.spatial import locate
 from docklake.plans.districts import boundaries
@@ -66,16 +66,19 @@ def status_grid(
     by tick, the greater of the stored grid and that of the micro-batch alone. So no earlier row needs to be
     kept or read again.
     """
+    key, time = "station_code", "last_record_time"
 
     def update(batch: DataFrame) -> None:
         table = warehouse[STATUS_GRID].recover()
         stored_until = table.latest(TICK)
-        touched = _ticks_touched(batch, ticks, stored_until)
+        sizes = materialise(sizes_by_key(batch, key, time))
+        touched = _ticks_touched(sizes, ticks, stored_until)
         if touched is None:
             return
         if stored_until and stored_until < touched.last:
-            batch = batch.unionByName(table.since(stored_until).drop(TICK))
-        grid = carry_forward(batch, "station_code", "last_record_time", touched)
+            carried = table.since(stored_until).drop(TICK)
+            batch, sizes = batch.unionByName(carried), sizes.unionByName(materialise(sizes_by_key(carried, key, time)))
+        grid = carry_forward(batch, key, time, touched, sizes)
         with runner.keeping_greatest(warehouse, STATUS_GRID, grid, touched.days) as days:
             log.info("%s: %d days changed", STATUS_GRID.name, len(days))
 
@@ -83,9 +86,9 @@ def status_grid(
     return runner.start(readings, warehouse, "status_grid", update, every)
 
 
-def _ticks_touched(readings: DataFrame, ticks: Ticks | None, stored_until: datetime | None) -> Ticks | None:
-    """The ticks that new readings can change, and those by which they make an open grid grow."""
-    earliest, latest = clock.instants_of(readings, F.min("last_record_time"), F.max("last_record_time"))
+def _ticks_touched(sizes: DataFrame, ticks: Ticks | None, stored_until: datetime | None) -> Ticks | None:
+    """The ticks that new readings of these ``sizes`` can change, and those by which they make an open grid grow."""
+    earliest, latest = clock.instants_of(sizes, F.min("earliest"), F.max("latest"))
     if earliest is None:
         return None
     first, last = clock.next_full_hour(earliest), clock.next_full_hour(latest)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from docklake.functions.clock import HOUR
 from docklake.jobs import ingest, maintenance, transform
 from docklake.operators import asof, coverage, proximity, skew
 from docklake.operators.asof import Ticks
@@ -14,7 +15,7 @@ from docklake.operators.spatial import locate
 from docklake.operators.timeline import Timeline
 from docklake.plans import monitoring, quality, rebalancing, staging, status
 from docklake.plans.usage import bike_readings
-from docklake.queries import dashboards, districts, inputs, period, usage
+from docklake.queries import dashboards, districts, inputs, period, streams, usage
 from docklake.queries import staging as staging_queries
 from docklake.sources.datasets import DISTRICTS, SNAPSHOTS
 from docklake.sources.schemas import RINGS
@@ -371,6 +372,48 @@ def test_a_daily_run_searches_the_history_only_for_a_newcomer_after_a_gap(spark,
     assert reads.value == (len(old) if with_gap else 0)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of each write that the test makes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *rest, **named):
+        plans.append(plan_of(writer._df, capsys))
+        write(writer, *rest, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
+def test_a_streamed_grid_is_shuffled_once_by_station_and_once_by_day(spark, small_tasks, tmp_path, written_plans):
+    loads = [at("28 00:05") + number * HOUR for number in range(80) if number % 7]
+    hourly = [snapshot(str(code), loaded, code % 5) for code in range(40) for loaded in loads[code:]]
+    odd = [snapshot(None), snapshot(""), snapshot("old", "01 00:00", None), snapshot("1", loads[9], 0, file_name="z")]
+    data_dir = write_tables(tmp_path, {SNAPSHOTS: hourly + hourly[:50] + odd})
+    assert_same_rows(streams.stream_status_grid(spark, data_dir), duck(data_dir, streams.STREAM_STATUS_GRID_SQL))
+    assert len(re.findall(r"\(\d+\) Exchange", written_plans[-1])) == 2
+
+
+def test_a_batch_without_any_station_leaves_the_grid_empty(spark, tmp_path):
+    assert streams.stream_status_grid(spark, write_tables(tmp_path, {SNAPSHOTS: [snapshot(None)]})).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("seconds", "is_dealt_by_key"),
+    [("id * 180", True), ("id * 3", False), ("(300 - id) * 180", False)],
+    ids=["hourly", "every minute", "mostly older"],
+)
+def test_readings_are_ranked_where_they_lie_if_that_drops_most(spark, small_tasks, capsys, seconds, is_dealt_by_key):
+    ticks = period.WHOLE_PERIOD
+    time = f"if(id % 97 = 0, NULL, timestamp_seconds({ticks.hour_numbers[0]} * 3600L + {seconds})) AS time"
+    readings = spark.range(6000).selectExpr("if(id % 5 = 0, 0, nullif(id % 21, 7)) AS key", time, "id")
+    grid = asof.carry_forward(readings, "key", "time", ticks, asof.sizes_by_key(readings, "key", "time"))
+    plan = plan_of(grid, capsys)
+    assert ("REPARTITION_BY_NUM" in plan) == is_dealt_by_key
+    assert re.search(r"hashpartitioning\(.*_from", plan), "the crowded key is reduced before it is gathered"
+    assert_same_rows(grid, asof.carry_forward(readings, "key", "time", ticks))
+
+
 @pytest.fixture(scope="module")
 def busy_dir(tmp_path_factory):
     """A hundred stations with one outlier each, and thousands of rival rows for the first station."""

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from docklake.functions.clock import utc
 from docklake.jobs import ingest
+from docklake.operators import skew
 from docklake.plans.registry import file_status
 from docklake.queries import inputs, period, streams
 from docklake.sources import catalog
@@ -111,6 +112,18 @@ def test_an_open_grid_grows_in_both_directions(spark, warehouse, tmp_path):
     )
 
 
+def test_an_open_grid_is_the_same_when_its_batches_take_many_tasks(spark, monkeypatch, warehouse, tmp_path):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    early = [snapshot(str(code), "30 20:30", code % 7) for code in range(200)]
+    crowded = [snapshot("0", "30 23:30", bikes % 5 or None) for bikes in range(300)]
+    late = [snapshot(str(code), "30 19:30", 9) for code in range(150, 300)]
+    for batch in (early, crowded + early, late):
+        arrive(tmp_path, SNAPSHOTS, arrow(batch, SNAPSHOTS.schema))
+        status.status_grid(warehouse, SNAPSHOTS.stream(spark, str(tmp_path))).awaitTermination()
+    expected = duck(str(tmp_path), streams.STREAM_STATUS_GRID_SQL)
+    assert_same_rows(warehouse[status.STATUS_GRID].read().select(*expected.column_names), expected)
+
+
 def test_reports_from_years_ago_share_a_partition_per_year_but_keep_their_dates(spark, warehouse, tmp_path):
     for reported in (["2020-05-01", "2021-03-01", "2021-06-02"], ["2021-06-02 12:00"]):
         arrive(tmp_path, SNAPSHOTS, arrow([snapshot(duedate=utc(time)) for time in reported], SNAPSHOTS.schema))
